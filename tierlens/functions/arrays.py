@@ -13,8 +13,8 @@ def text_array(names: Iterable[str]) -> Column:
 
 def as_numbers(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles. Booleans become 0 or 1, and NaN becomes null."""
-    items = ", ".join(f"nanvl(cast(`{name}` as double), null)" for name in columns)
-    return F.expr(f"array({items})")
+    items = ", ".join(f"double(`{name}`)" for name in columns)
+    return F.expr(f"transform(array({items}), x -> nanvl(x, null))")
 
 
 def array_count(values: Column) -> Column:

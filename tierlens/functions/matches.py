@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlens.functions.rosters import roster, roster_size
-
 NO_PLAYLIST = "no_playlist"
 UNSUPPORTED_PLAYLIST = "unsupported_playlist"
 
@@ -24,6 +22,17 @@ def match_winner() -> Column:
     return F.when(blue_won(), "blue").otherwise("orange")
 
 
+def _flaw() -> Column:
+    return F.expr("""CASE
+        WHEN min_rank.tier IS NULL THEN 'no_tier'
+        WHEN blue.stats.core.goals IS NULL OR orange.stats.core.goals IS NULL THEN 'no_goals'
+        WHEN greatest(size(blue.players.id), size(orange.players.id), 0) = 0 THEN 'no_players'
+        WHEN exists(blue.players.id, who -> who.platform IS NULL OR who.id IS NULL)
+            OR exists(orange.players.id, who -> who.platform IS NULL OR who.id IS NULL)
+            THEN 'no_player_id'
+    END""")
+
+
 def rejection_reason(playlists: Iterable[str] | None = None) -> Column:
     """The first thing that makes a replay unusable, or null if there is none.
 
@@ -33,20 +42,14 @@ def rejection_reason(playlists: Iterable[str] | None = None) -> Column:
     reason = F.when(playlist.isNull(), NO_PLAYLIST)
     if playlists is not None:
         reason = reason.when(~playlist.isin(list(playlists)), UNSUPPORTED_PLAYLIST)
-    unidentified = F.exists(roster("id"), lambda who: who["platform"].isNull() | who["id"].isNull())
-    return (
-        reason.when(F.col("min_rank.tier").isNull(), "no_tier")
-        .when(blue_won().isNull(), "no_goals")
-        .when(roster_size() == 0, "no_players")
-        .when(unidentified, "no_player_id")
-    )
+    return reason.otherwise(_flaw())
 
 
 def is_usable(playlists: Iterable[str] | None = None) -> Column:
     """Whether a replay has no rejection reason, worded so that the scan can skip row groups."""
     playlist = F.col("playlist_id")
     wanted = playlist.isNotNull() if playlists is None else playlist.isin(list(playlists))
-    return wanted & F.col("min_rank.tier").isNotNull() & rejection_reason().isNull()
+    return wanted & F.isnotnull("min_rank.tier") & F.isnull(_flaw())
 
 
 def season_code(season: Column) -> Column:

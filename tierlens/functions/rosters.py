@@ -10,25 +10,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlens.domain import TEAMS
+
+def _listed(team: str, field: str) -> str:
+    return f"coalesce({team}.players.{field}, array())"
 
 
 def team_roster(team: str, field: str) -> Column:
     """One field of each of a team's players. A missing roster is empty."""
-    return F.expr(f"coalesce({team}.players.{field}, array())")
+    return F.expr(_listed(team, field))
 
 
 def roster(field: str) -> Column:
     """One field of every player of the replay, in slot order."""
-    return F.concat(*(team_roster(team, field) for team in TEAMS))
+    return F.expr(f"concat({_listed('blue', field)}, {_listed('orange', field)})")
 
 
 def team_size(team: str) -> Column:
-    return F.size(team_roster(team, "id.platform"))
+    return F.expr(f"size({_listed(team, 'id')})")
 
 
 def roster_size() -> Column:
-    return team_size("blue") + team_size("orange")
+    return F.size(roster("id"))
 
 
 def per_player(blue: Column, orange: Column) -> Column:

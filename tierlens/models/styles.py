@@ -26,6 +26,18 @@ TEAM_PLAYLISTS = ("ranked-doubles", "ranked-standard")
 _SETTLED = 0.003
 
 
+def _centres(points: DataFrame, styles: int, seed: int) -> list[list[float]]:
+    """The styles' centres, sorted. Where there are no more points than styles, each is its own."""
+    (roughly,) = points.agg(F.approx_count_distinct("features")).first()
+    if roughly <= 2 * styles:
+        distinct = [point for (point,) in points.distinct().take(styles + 1)]
+        if len(distinct) <= styles:
+            return sorted(distinct) or [[0.0] * len(TRAITS)]
+    vectors = points.withColumn("features", array_to_vector(F.col("features")))
+    model = KMeans(k=styles, seed=seed, tol=_SETTLED, maxIter=300).fit(vectors)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def play_styles(
     players: DataFrame, population: DataFrame, styles: int = 4, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
@@ -39,12 +51,7 @@ def play_styles(
             *ROW_KEY, F.array(*TRAITS).alias("features")
         )
     )
-    if points.isEmpty():
-        centres = [[0.0] * len(TRAITS)]
-    else:
-        vectors = points.select(array_to_vector(F.col("features")).alias("features"))
-        model = KMeans(k=styles, seed=seed, tol=_SETTLED, maxIter=300).fit(vectors)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    centres = _centres(points.select("features"), styles, seed)
 
     choices = []
     for style, centre in enumerate(centres):

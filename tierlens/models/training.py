@@ -33,11 +33,12 @@ _MOST_TASK_ROWS = 4_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Trees see a bootstrap sample and try every feature at every split."""
+    """How a forest is grown. `feature_subset` is what each split may choose from, or "all"."""
 
     trees: int = 10
     max_depth: int = 8
     max_bins: int = 32
+    feature_subset: str = "onethird"
     min_leaf_rows: int = 5
     seed: int = SEED
 
@@ -109,7 +110,7 @@ def fit_regressor(training: TrainingSet) -> RandomForestRegressionModel:
     examples = training.rows.select("tier", feature_vector(training.features).alias("features"))
     regressor = RandomForestRegressor(
         labelCol="tier",
-        featureSubsetStrategy="all",
+        featureSubsetStrategy=settings.feature_subset,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,

@@ -15,16 +15,11 @@ from tierlens.domain import ROW_KEY, TEAMS
 from tierlens.functions.matches import is_usable
 from tierlens.functions.rosters import player_ids, team_roster
 from tierlens.functions.tags import ROLES, SMURF_GAP
-from tierlens.functions.times import age, match_time
-from tierlens.operators.analysis import analyzed_players
+from tierlens.functions.times import age
+from tierlens.operators.analysis import analyzed_players, timed_players
 from tierlens.operators.evaluation import has_tag, tier_gap
 
 
-def timed_players(scored: DataFrame) -> DataFrame:
-    """The players of scored or analyzed replays, with their `match_time`."""
-    return analyzed_players(scored, match_time().alias("match_time"))
-
-
 def player_careers(analyzed: DataFrame) -> DataFrame:
     """One profile per account: activity, wins, latest name and tier, and most frequent role."""
     role_counts = F.array(*(F.count_if(has_tag(role)) for role in ROLES))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup
 from tierlens.domain import ROW_KEY, STRATUM
-from tierlens.functions.matches import blue_won, is_usable, match_winner, rejection_reason
 from tierlens.functions.arrays import array_mean
+from tierlens.functions.matches import blue_won, is_usable, match_winner, rejection_reason
 from tierlens.functions.numbers import round_tier
 from tierlens.functions.rosters import (
     first_listings,
@@ -20,17 +20,18 @@ from tierlens.functions.rosters import (
     player_ids,
     player_key,
     roster,
-    team_roster,
+    roster_size,
     team_size,
     zip_fields,
 )
 from tierlens.functions.tags import ROLES, SMURF_GAP, STANDOUT_PERCENTILE, tag_array
+from tierlens.functions.times import match_time
 from tierlens.models.scoring import MAX_MISSING, Models, predicted_tier, roster_scores
 from tierlens.operators.percentiles import newcomer_percentile
 from tierlens.operators.players import statistic_values
 
 _CORE_FIELDS = ("mvp", "goals", "saves", "assists", "score")
-_WORKING_COLUMNS = ("players", "best_slot", "match_tier", "player_tags")
+_WORKING_COLUMNS = ("tier", "players", "best_slot", "match_tier", "player_tags")
 
 
 def rejected_replays(replays: DataFrame, playlists: Iterable[str] | None = None) -> DataFrame:
@@ -56,30 +57,38 @@ def _best_slot(players: Column) -> Column:
 def score_replays(
     replays: DataFrame, models: Models, max_missing: int | None = MAX_MISSING
 ) -> DataFrame:
-    """The valid replays that have a model, with `winner`, `players`, `best_slot` and `match_tier`.
+    """The valid replays that have a model, with `tier`, `winner`, `players`, `best_slot`, `match_tier`.
 
     `players` has one struct per slot with the player's identity, core statistics and prediction.
     `match_tier` rounds the mean of the players' already rounded tiers.
     """
-    scored = replays.where(is_usable(models)).withColumns(
-        {"scores": roster_scores(models), "accounts": player_ids(roster("id"))}
-    )
-    won, accounts = blue_won(), F.col("accounts")
-    players = zip_fields({
-        "slot": F.sequence(F.lit(0), F.size(accounts) - 1),
+    won, accounts = blue_won(), player_ids(roster("id"))
+    facts = {
+        "slot": F.sequence(F.lit(0), roster_size() - 1),
         "team": per_player(F.lit("blue"), F.lit("orange")),
         "player_id": accounts,
-        "first_listing": first_listings(accounts),
         "name": roster("name"),
         "winner": per_player(won, ~won),
         **{f"stats_core_{field}": roster(f"stats.core.{field}") for field in _CORE_FIELDS},
+    }
+    players = zip_fields({
+        **{name: F.col(f"facts.{name}") for name in facts},
+        "first_listing": first_listings(F.col("facts.player_id")),
         "missing": F.col("scores.missing"),
         "raw_prediction": F.col("scores.raw_prediction"),
         "predicted_tier": F.transform("scores", lambda score: predicted_tier(score, max_missing)),
     })
+    # Only the first projection may touch the teams: Spark prunes the scan by that one alone.
     return (
-        scored.withColumns({"winner": match_winner(), "players": players})
-        .drop("scores", "accounts")
+        replays.where(is_usable(models))
+        .withColumns({
+            "tier": F.col("min_rank.tier"),
+            "winner": match_winner(),
+            "facts": F.struct(*(values.alias(name) for name, values in facts.items())),
+            "scores": roster_scores(models),
+        })
+        .withColumn("players", players)
+        .drop("facts", "scores")
         .withColumns({
             "best_slot": _best_slot(F.col("players")),
             "match_tier": round_tier(array_mean(F.col("players.predicted_tier"))),
@@ -133,8 +142,7 @@ def tag_replays(
         is_best = player["slot"] == F.col("best_slot")
         return tag_array(player, F.col("tier"), is_best, stands_out, smurf_gap)
 
-    ranked = scored.withColumn("tier", F.col("min_rank.tier"))
-    return lookup(ranked, role_thresholds(population, cut), STRATUM).select(
+    return lookup(scored, role_thresholds(population, cut), STRATUM).select(
         *scored.columns, F.transform("players", tags).alias("player_tags")
     )
 
@@ -152,8 +160,7 @@ def analyzed_players(analyzed: DataFrame, *keep: Column | str) -> DataFrame:
     # The outer form keeps Spark from deriving a not-empty filter that would score each row twice.
     entries = analyzed.select(
         F.col("id").alias("replay_id"),
-        "playlist_id",
-        "min_rank.tier",
+        *STRATUM,
         "match_tier",
         "best_slot",
         *keep,
@@ -163,6 +170,11 @@ def analyzed_players(analyzed: DataFrame, *keep: Column | str) -> DataFrame:
     return entries.select("*", "player.*", is_best.alias("is_best")).drop("player", "best_slot")
 
 
+def timed_players(analyzed: DataFrame) -> DataFrame:
+    """`analyzed_players` with their `match_time`."""
+    return analyzed_players(analyzed, match_time().alias("match_time"))
+
+
 def tag_rows(analyzed: DataFrame) -> DataFrame:
     """One row per tag of each player, numbered from 1 in `position`."""
     tags = analyzed_players(analyzed).select(*ROW_KEY, F.posexplode("tags").alias("index", "tag"))
@@ -210,7 +222,7 @@ def document_players(documents: DataFrame) -> DataFrame:
         "min_rank.tier",
         "winner",
         F.col("predict.tier").alias("match_tier"),
-        F.size(team_roster("blue", "key")).alias("blue_size"),
+        team_size("blue").alias("blue_size"),
         F.posexplode(zip_fields({"key": roster("key"), "predict": roster("predict")})).alias(
             "slot", "entry"
         ),

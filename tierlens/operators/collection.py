@@ -13,13 +13,7 @@ from tierlens.domain import RANKED_PLAYLISTS, RANKS, Ranks
 from tierlens.functions.matches import season_code
 from tierlens.functions.numbers import rank_label
 from tierlens.functions.times import match_time, newest_first
-from tierlens.operators.fetches import (
-    ARRIVAL,
-    classify_fetches,
-    decode_bodies,
-    good_fetches,
-    succeeded,
-)
+from tierlens.operators.fetches import ARRIVAL, classify_fetches, decode_bodies, good_fetches, succeeded
 from tierlens.schema import COUNT, INT, TEXT, struct
 from tierlens.sources.tables import literal_table
 
@@ -83,6 +77,25 @@ def collection_coverage(replays: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def repeat_uploads(replays: DataFrame) -> DataFrame:
+    """The replays whose match was uploaded before under another id, which the store cannot see.
+
+    The `original_id` is the match's earliest upload; among equally early ones, the smallest id.
+    """
+    uploads = replays.where("match_guid != ''").select(
+        F.col("id").alias("replay_id"), "match_guid", match_time("created").alias("uploaded_at")
+    )
+    earliest = F.struct(F.isnull("uploaded_at"), "uploaded_at", "replay_id")
+    matches = uploads.groupBy("match_guid").agg(
+        F.min_by("replay_id", earliest).alias("original_id"), F.count("*").alias("uploads")
+    )
+    return (
+        lookup(uploads, matches.where("uploads > 1"), ["match_guid"], "inner")
+        .where("replay_id != original_id")
+        .select("replay_id", "match_guid", "uploaded_at", "original_id", "uploads")
+    )
+
+
 def search_hits(searches: DataFrame) -> DataFrame:
     """The linked hits of successful searches, with their `position` on the page, from 1."""
     hits = searches.where(succeeded()).select(

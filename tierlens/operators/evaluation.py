@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.domain import RANKS, STRATUM, TEAMS, Ranks
+from tierlens.functions.arrays import array_mean, text_array
 from tierlens.functions.matches import team_goals
-from tierlens.functions.arrays import array_mean
 from tierlens.functions.numbers import percent_text, rank_label
 from tierlens.functions.tags import SMURF_GAP, TAGS, tag_names
 from tierlens.functions.times import match_time, utc_month
 from tierlens.models.scoring import MAX_MISSING
 from tierlens.operators.analysis import analyzed_players
 from tierlens.operators.percentiles import with_cohort_size
-from tierlens.functions.arrays import text_array
 from tierlens.schema import numeric_columns
 
 

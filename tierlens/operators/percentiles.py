@@ -23,6 +23,7 @@ from tierlens.schema import statistic_columns
 
 SERIES = [*STRATUM, "statistic"]
 
+_TESTS = {"below": "<", "through": "<="}
 _LIST_OVERHEAD_BYTES = 96
 
 
@@ -52,23 +53,43 @@ def _sorted_cohorts(population: DataFrame, statistics: Sequence[str]) -> DataFra
     return population.groupBy(STRATUM).agg(F.expr(f"array({lists})").alias("lists"))
 
 
+def _steps(longest: int) -> list[int]:
+    """The strides of a binary search over at most `longest` elements."""
+    return [2**bit for bit in reversed(range(max(longest, 1).bit_length()))]
+
+
+def _advance(count: str, stride: int | str, test: str, peers: str, value: str) -> str:
+    """One step of the search: take the stride if the peer at its end still passes the test."""
+    return f"{count} + if(get({peers}, {count} + {stride} - 1) {test} {value}, {stride}, 0)"
+
+
 def _search(rows: DataFrame, longest: int) -> DataFrame:
     """Locate each `value` in its sorted array `peers`, which has at most `longest` elements.
 
-    The binary search is unrolled into one projection per step, so it stays in generated code.
+    This runs 84 times per player, so the search is unrolled into one projection per step. Unlike a
+    higher-order function, that stays in generated code and never copies the array.
     """
-    bounds = {"below": "<", "through": "<="}
-    rows = rows.withColumns({name: F.lit(0) for name in bounds})
-    for step in (2**bit for bit in reversed(range(longest.bit_length()))):
+    rows = rows.withColumns({name: F.lit(0) for name in _TESTS})
+    for stride in _steps(longest):
         rows = rows.withColumns({
-            name: F.expr(f"{name} + if(get(peers, {name} + {step - 1}) {test} value, {step}, 0)")
-            for name, test in bounds.items()
+            name: F.expr(_advance(name, stride, test, "peers", "value"))
+            for name, test in _TESTS.items()
         })
     place = F.expr("struct(below, through - below AS equal, nvl(array_size(peers), 0) AS total)")
-    others = [name for name in rows.columns if name not in ("peers", *bounds)]
+    others = [name for name in rows.columns if name not in ("peers", *_TESTS)]
     return rows.select(*others, once(place).alias("place")).select(*others, "place.*")
 
 
+def _search_in_row(peers: str, value: str, longest: int) -> tuple[Column, Column, Column]:
+    """The same search as plain expressions, for ranking a few columns side by side."""
+    strides = ", ".join(map(str, _steps(longest)))
+    below, through = (
+        F.expr(f"aggregate(array({strides}), 0, (n, s) -> {_advance('n', 's', test, peers, value)})")
+        for test in _TESTS.values()
+    )
+    return below, through - below, F.expr(f"nvl(array_size({peers}), 0)")
+
+
 def _value_counts(
     peers: DataFrame, statistics: Sequence[str], newcomers: DataFrame | None = None
 ) -> DataFrame:
@@ -86,10 +107,6 @@ def _place() -> tuple[Column, Column, Column]:
     return F.col("below"), F.col("equal"), F.col("total")
 
 
-def _cohort_percentile() -> Column:
-    return F.when(F.col("value").isNotNull(), newcomer_percentile(*_place()))
-
-
 def _attach(
     players: DataFrame, counts: DataFrame, percentile: Column, columns: dict[str, str]
 ) -> DataFrame:
@@ -122,12 +139,13 @@ def cohort_percentiles(
         counts = _value_counts(population, statistics, newcomers=players)
         return _attach(players, counts, newcomer_percentile(*_place()), columns)
 
-    rows = players.join(F.broadcast(_sorted_cohorts(population, statistics)), STRATUM, "left")
+    ranks = []
     for position, (output, statistic) in enumerate(columns.items()):
-        value = F.nanvl(F.col(statistic).cast("double"), F.lit(None))
-        located = _search(rows.withColumns({"value": value, "peers": F.get("lists", position)}), longest)
-        rows = located.select(*rows.columns, _cohort_percentile().alias(output))
-    return rows.select(*players.columns, *columns)
+        place = _search_in_row(f"lists[{position}]", f"`{statistic}`", longest)
+        known = F.isnotnull(statistic) & ~F.isnan(F.col(statistic).cast("double"))
+        ranks.append(F.when(known, newcomer_percentile(*place)).alias(output))
+    cohorts = F.broadcast(_sorted_cohorts(population, statistics))
+    return players.join(cohorts, STRATUM, "left").select(*players.columns, *ranks)
 
 
 def corpus_percentiles(players: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -158,7 +176,8 @@ def percentile_profiles(players: DataFrame, population: DataFrame) -> DataFrame:
     """The cohort percentile of every statistic, as one row per player row and statistic."""
     statistics = _shared_statistics(players, population)
     located = _locate_all(players, population, statistics, _longest_cohort(population, statistics))
-    profiles = located.select(*ROW_KEY, "statistic", _cohort_percentile().alias("percentile"))
+    percentile = F.when(F.isnotnull("value"), newcomer_percentile(*_place()))
+    profiles = located.select(*ROW_KEY, "statistic", percentile.alias("percentile"))
     return name_statistics(profiles, statistics)
 
 

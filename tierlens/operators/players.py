@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from tierlens.distributed.ordered import first_per_group
 from tierlens.functions.arrays import array_count, array_sum, as_numbers, text_array
 from tierlens.functions.matches import blue_won, is_usable
-from tierlens.functions.rosters import (
-    first_listings,
-    player_ids,
-    player_key,
-    roster,
-    team_size,
-    zip_fields,
-)
+from tierlens.functions.rosters import first_listings, player_ids, player_key, roster, team_size, zip_fields
 from tierlens.schema import REAL, leaves, statistic_columns, statistic_paths
 
 
@@ -132,7 +125,8 @@ def statistic_values(players: DataFrame, statistics: Sequence[str], keep: list[s
     `statistic` is a position in `statistics`, which is cheaper to hash and shuffle than a name.
     `name_statistics` turns it back.
     """
-    return players.select(*keep, F.posexplode(as_numbers(statistics)).alias("statistic", "value"))
+    packed = players.select(*keep, as_numbers(statistics).alias("values"))
+    return packed.select(*keep, F.posexplode_outer("values").alias("statistic", "value"))
 
 
 def name_statistics(rows: DataFrame, statistics: Sequence[str]) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tierlens.distributed.joins import lookup, measure
 from tierlens.functions.matches import NO_PLAYLIST, UNSUPPORTED_PLAYLIST, rejection_reason
 from tierlens.functions.tags import tag_names
-from tierlens.functions.times import match_time
 from tierlens.models.scoring import Models
-from tierlens.operators.analysis import analyze_replays, analyzed_players, rejected_replays
+from tierlens.operators.analysis import analyze_replays, rejected_replays, timed_players
 from tierlens.operators.search import name_listings, newest_per_name
 
 BY_ID = "replay"
@@ -56,12 +55,8 @@ def resolve_requests(requests: DataFrame, replays: DataFrame, playlists: Iterabl
 
 def last_match_analysis(replays: DataFrame, models: Models, population: DataFrame) -> DataFrame:
     """Every player name's own analysis in its newest replay, or the `reason` that has none."""
-    entries = analyzed_players(
-        analyze_replays(replays, models, population),
-        match_time().alias("match_time"),
-        F.col("players.name").alias("names"),
-    )
-    accepted = entries.where(F.array_position("names", F.col("name")) == F.col("slot") + 1).select(
+    entries = timed_players(analyze_replays(replays, models, population))
+    accepted = entries.where("name IS NOT NULL").select(
         "name",
         "replay_id",
         "match_time",
@@ -73,5 +68,5 @@ def last_match_analysis(replays: DataFrame, models: Models, population: DataFram
         "match_tier",
     )
     rejected = name_listings(rejected_replays(replays, models), "reason")
-    newest = newest_per_name(rejected.unionByName(accepted, allowMissingColumns=True))
+    newest = newest_per_name(rejected.unionByName(accepted, allowMissingColumns=True), "slot")
     return newest.drop("match_time", "replay_count")

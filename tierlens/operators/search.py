@@ -27,15 +27,15 @@ def name_listings(replays: DataFrame, *keep: Column | str) -> DataFrame:
     return listed.withColumn("name", F.explode_outer("name")).where("name IS NOT NULL")
 
 
-def newest_per_name(listings: DataFrame) -> DataFrame:
-    """Each name's newest listing, and its `replay_count`.
+def newest_per_name(listings: DataFrame, *ties: str) -> DataFrame:
+    """Each name's newest listing, and their number as `replay_count`. `ties` order those of one replay.
 
     This is an aggregate rather than a window, so a name in millions of replays is reduced before
     the shuffle, and the same code serves a stream.
     """
     details = F.struct(*(name for name in listings.columns if name != "name"))
     newest = listings.groupBy("name").agg(
-        F.min_by(details, age()).alias("newest"), F.count("*").alias("replay_count")
+        F.min_by(details, age(*ties)).alias("newest"), F.count("*").alias("replay_count")
     )
     return newest.select("name", "newest.*", "replay_count")
 
@@ -72,7 +72,7 @@ def _contenders(replays: DataFrame, names: DataFrame, count: int) -> DataFrame:
         F.col("max_rank.tier").alias("max_tier"),
     ]
     nameless = replays.select(F.col("id").alias("replay_id"), match_time().alias("match_time"), *traits)
-    named = lookup(name_listings(replays, *traits), names, ["name"], "left_semi")
+    named = name_listings(replays, *traits).join(names, "name", "left_semi")
     listings = nameless.unionByName(
         named.withColumnRenamed("name", "player_name"), allowMissingColumns=True
     )
@@ -88,23 +88,25 @@ def search_replays(searches: DataFrame, replays: DataFrame, ranks: Ranks) -> Dat
     equi-join with the rank bounds checked on top.
     """
     asked = _questions(searches, ranks)
-    questions = measure(asked.groupBy(_QUESTION).agg(F.max("max_hits").alias("wanted"))).table
-    longest = questions.agg(F.max("wanted")).first()[0] or 0
-    names = questions.select(F.col("exact.player_name").alias("name")).dropna().distinct()
+    distinct = asked.groupBy(_QUESTION).agg(F.max("max_hits").alias("wanted"))
+    questions = measure(distinct.withColumn("question", F.monotonically_increasing_id()))
+    longest = questions.table.agg(F.max("wanted")).first()[0] or 0
+    names = questions.table.select(F.col("exact.player_name").alias("name")).dropna()
 
     offers = _contenders(replays, names, longest)
     for trait in _EXACT_FILTERS[1:]:
         offers = offers.withColumn(trait, F.explode(F.array_distinct(F.array(trait, F.lit(None)))))
     matches = (
         offers.withColumn("exact", F.struct(*_EXACT_FILTERS))
-        .join(questions, "exact")
+        .join(questions.table, "exact")
         .where("bounds.lowest IS NULL OR min_tier >= bounds.lowest")
         .where("bounds.highest IS NULL OR max_tier <= bounds.highest")
-        .select(*_QUESTION, "wanted", "replay_id", "match_time")
+        .select("question", "wanted", "replay_id", "match_time")
     )
-    answers = top_per_group(matches, _QUESTION, newest_first(), longest).where("position <= wanted")
+    answers = top_per_group(matches, ["question"], newest_first(), longest)
+    answers = answers.where("position <= wanted").select("question", "position", "replay_id")
     return (
-        lookup(asked, answers.select(*_QUESTION, "position", "replay_id"), _QUESTION, "inner")
+        lookup(asked.join(questions.table, _QUESTION), answers, ["question"], "inner")
         .where("position <= max_hits")
         .select("search_id", "position", "replay_id")
     )

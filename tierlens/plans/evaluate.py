@@ -44,7 +44,7 @@ def replays_for_rows(
     return analyzed_players(analyzed).join(weights.table.toDF("replay_id", "weight"), "replay_id")
 
 
-def evaluate(
+def evaluate_test_set(
     test_rows: DataFrame,
     replays: DataFrame,
     models: Models,

@@ -1,6 +1,6 @@
 """Jobs that write the flat player table and keep it current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tierlens.distributed.joins import absent_from
 from tierlens.distributed.staging import cached, write_and_read
@@ -22,13 +22,14 @@ def import_player_csv(lines: DataFrame, folder: str) -> list[DataFrame]:
         ])
 
 
-def refresh_player_table(spark: SparkSession, store: ReplayStore, path: str) -> DataFrame:
+def refresh_player_table(store: ReplayStore, path: str) -> DataFrame:
     """Bring the player table at `path` up to date with the store, and return it.
 
     The rows of the store's base are written once, under `origin=base`. After that, only replays
     that were added to the store and are not in the table yet are flattened and appended. A replay's
     rows always share a file, so a refresh that stopped halfway leaves no replay half done.
     """
+    spark = store.spark
     base, fetched = f"{path}/origin={BASE}", f"{path}/origin={FETCHED}"
     if store.base is not None and not folders.exists(spark, f"{base}/_SUCCESS"):
         player_rows(store.base).write.parquet(base, mode="overwrite")

@@ -13,7 +13,7 @@ from tierlens.domain import RANKED_PLAYLISTS
 from tierlens.models.training import ForestSettings
 from tierlens.operators.players import filter_segment, player_rows
 from tierlens.operators.sampling import SPLITS, SplitSizes
-from tierlens.plans.evaluate import evaluate
+from tierlens.plans.evaluate import evaluate_test_set
 from tierlens.plans.prepare import prepare_splits
 from tierlens.plans.train import train_tier_models
 from tierlens.sources import folders
@@ -56,7 +56,8 @@ class Rebuild:
     def evaluate(self) -> None:
         models = load_models(self.store.spark, f"{self.folder}/models")
         test, peers = self._set("test"), self._set("population")
-        evaluate(test, self.store.read(), models, f"{self.folder}/evaluation", peers, RANKED_PLAYLISTS)
+        reports = f"{self.folder}/evaluation"
+        evaluate_test_set(test, self.store.read(), models, reports, peers, RANKED_PLAYLISTS)
 
     def summary(self) -> DataFrame:
         spark = self.store.spark

@@ -4,3 +4,29 @@ The folder's tables are described in the README. A query that runs a job lets it
 folder under `spark.checkpoint.dir`, and returns rows read from there. To choose the folder, or any
 other setting, call the job in `tierlens.plans` or `tierlens.streaming` directly.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tierlens.queries import (
+    accounts,
+    analysis,
+    corpus,
+    evaluation,
+    preparation,
+    statistics,
+    streams,
+    training,
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (corpus, preparation, analysis, evaluation, statistics, accounts, training, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

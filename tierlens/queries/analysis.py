@@ -15,7 +15,7 @@ from tierlens.sources.versioned import SnapshotTable
 
 
 def scored_replays(tables: Tables) -> DataFrame:
-    return analysis.score_replays(tables.spread("replays"), tables.models())
+    return analysis.score_replays(tables["replays"], tables.models())
 
 
 def analyzed_replays(tables: Tables) -> DataFrame:
@@ -45,7 +45,7 @@ def answer_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     answers = analyze.answer_requests(
         tables["analysis_requests"],
-        tables.spread("replays"),
+        tables["replays"],
         tables.models(),
         tables["population"],
         scratch_folder(spark, "answers"),
@@ -58,7 +58,7 @@ def answer_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_last_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every player name did in its last match."""
     tables = Tables(spark, data_dir)
-    return requests.last_match_analysis(tables.spread("replays"), tables.models(), tables["population"])
+    return requests.last_match_analysis(tables["replays"], tables.models(), tables["population"])
 
 
 def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,11 @@ def match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted replay's estimated tier next to its real one."""
     return scored_replays(Tables(spark, data_dir)).select(
         F.col("id").alias("replay_id"),
-        "playlist_id",
-        "min_rank.tier",
+        *STRATUM,
         F.size("players").alias("players"),
         array_count(F.col("players.predicted_tier")).alias("predicted_players"),
         "match_tier",
-        (F.col("match_tier") - F.col("min_rank.tier")).alias("tier_gap"),
+        (F.col("match_tier") - F.col("tier")).alias("tier_gap"),
     )
 
 

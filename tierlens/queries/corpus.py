@@ -102,6 +102,11 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.collection_coverage(tables["replays"], Grid(ranks=tables.ranks()))
 
 
+def repeat_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored replays that repeat a match which is also stored under another id."""
+    return collection.repeat_uploads(Tables(spark, data_dir)["replays"])
+
+
 def search_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged searches from the store."""
     tables = Tables(spark, data_dir)

@@ -4,25 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlens.distributed.staging import scratch_folder
 from tierlens.models.metrics import regression_metrics
-from tierlens.operators import evaluation
+from tierlens.operators import evaluation, profiles
 from tierlens.operators.players import player_rows
 from tierlens.operators.sampling import only_sampled
-from tierlens.plans.evaluate import evaluate, replays_for_rows
+from tierlens.plans.evaluate import Evaluation, evaluate_test_set, replays_for_rows
 from tierlens.queries.analysis import analyzed_replays, scored_replays
 from tierlens.sources.tables import Tables
 
 
+def _evaluate(tables: Tables, **settings) -> Evaluation:
+    folder = scratch_folder(tables.spark, "evaluation")
+    return evaluate_test_set(tables["test_rows"], tables["replays"], tables.models(), folder, **settings)
+
+
 def evaluate_tier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against real tiers among the players of the test set's doubles replays."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "evaluation")
-    return evaluate(tables["test_rows"], tables["replays"], tables.models(), folder).confusion
+    return _evaluate(Tables(spark, data_dir)).confusion
 
 
 def evaluate_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag is given among the players of the test set's doubles replays."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "evaluation")
-    reports = evaluate(tables["test_rows"], tables["replays"], tables.models(), folder, tables["population"])
-    return reports.tag_frequency
+    tables = Tables(spark, data_dir)
+    return _evaluate(tables, population=tables["population"]).tag_frequency
+
+
+def evaluate_tier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the tiers that users see, in every playlist, counting each test replay once."""
+    return _evaluate(Tables(spark, data_dir), playlists=None, distinct=True).accuracy
+
+
+def playlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the test set is spread over the playlists, largest first."""
+    return profiles.playlist_counts(Tables(spark, data_dir)["test_rows"])
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def refresh_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = open_store(tables.spread("replays"))
     store.merge(tables["replay_fetches"])
-    table = player_table.refresh_player_table(spark, store, scratch_folder(spark, "players"))
+    table = player_table.refresh_player_table(store, scratch_folder(spark, "players"))
     return table.groupBy(STRATUM).agg(
         F.count_if(F.col("origin") == player_table.BASE).alias("rows_before"),
         F.count_if(F.col("origin") == player_table.FETCHED).alias("rows_added"),

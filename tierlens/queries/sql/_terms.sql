@@ -195,6 +195,8 @@ request_statuses AS (
 fetches AS (
     SELECT *,
         CASE WHEN status_code = 200 AND json_valid(body) AND regexp_matches(body, '^\s*\{')
+            -- json_valid lets a comma before a closing bracket pass.
+            AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]')
             THEN body END AS doc,
         doc ->> '$.id' AS id,
         doc ->> '$.playlist_id' AS playlist_id,

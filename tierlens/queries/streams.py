@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder
-from tierlens.domain import STRATUM
+from tierlens.domain import STRATUM, TEAMS
 from tierlens.operators.analysis import document_summaries
 from tierlens.queries.corpus import open_store, store_listing
 from tierlens.sources.documents import read_annotations
@@ -14,6 +14,20 @@ from tierlens.sources.tables import Tables
 from tierlens.streaming import analysis, downloads, players
 from tierlens.streaming.runner import backfill
 
+# Feeding a table to a stream means copying it, so each job is fed only the fields that it reads.
+_NAME_FIELDS = ["id", "date", "playlist_id", *(f"{team}.players.name" for team in TEAMS)]
+_PLAYER_FIELDS = [
+    *_NAME_FIELDS,
+    "duration",
+    "min_rank.tier",
+    *(f"{team}.stats.core.goals" for team in TEAMS),
+    *(
+        f"{team}.players.{field}"
+        for team in TEAMS
+        for field in ("id", "start_time", "end_time", "mvp", "stats")
+    ),
+]
+
 
 def ingest_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetches into the replay store, and list the store."""
@@ -57,7 +71,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of real against predicted tiers, after the last replay."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "confusion")
     job = partial(analysis.confusion_stream, models=tables.models(), folder=folder)
-    backfill(job, tables.spread("replays"))
+    backfill(job, tables.replay_fields(_PLAYER_FIELDS))
     return analysis.confusion_table(spark, folder).read()
 
 
@@ -74,7 +88,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player name's last match, kept current as the replays arrive."""
     folder = scratch_folder(spark, "latest")
-    replays = Tables(spark, data_dir).spread("replays")
+    replays = Tables(spark, data_dir).replay_fields(_NAME_FIELDS)
     backfill(partial(players.latest_replay_stream, folder=folder), replays)
     return players.latest_replay_table(spark, folder).read()
 
@@ -82,7 +96,7 @@ def stream_latest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_population_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of a peer population that is resampled as the replays arrive."""
     folder = scratch_folder(spark, "population")
-    replays = Tables(spark, data_dir).spread("replays")
+    replays = Tables(spark, data_dir).replay_fields(_PLAYER_FIELDS)
     backfill(partial(players.population_stream, folder=folder), replays)
     return players.read_population(spark, folder).select("id", "replay_id", "player_id", *STRATUM)
 
@@ -91,5 +105,5 @@ def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's sittings of back-to-back matches, after the last replay."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "sessions")
     job = partial(players.sessions_stream, models=tables.models(), folder=folder)
-    backfill(job, tables.spread("replays"))
+    backfill(job, tables.replay_fields(_PLAYER_FIELDS))
     return players.read_sessions(spark, folder)

@@ -1,6 +1,6 @@
-"""The declared layout of a replay document and of the flat player table."""
+"""The declared layout of a replay document, the flat player table and the other inputs."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -99,6 +99,18 @@ def leaves(kind: DataType, *path: str) -> Iterator[tuple[tuple[str, ...], DataTy
         yield path, kind
 
 
+def narrowed(kind: DataType, paths: Iterable[str]) -> DataType:
+    """`kind` with only the fields on the dotted `paths`, which may lead through arrays."""
+    paths = list(paths)
+    if "" in paths:
+        return kind
+    if isinstance(kind, ArrayType):
+        return ArrayType(narrowed(kind.elementType, paths))
+    steps = [path.partition(".") for path in paths]
+    below = {name: [rest for head, _, rest in steps if head == name] for name in kind.names}
+    return struct(**{name: narrowed(kind[name].dataType, rest) for name, rest in below.items() if rest})
+
+
 PLAYER_STATS = _statistics(_PLAYER_STATISTICS)
 
 RANK = struct(id=TEXT, tier=INT, division=INT, name=TEXT)
@@ -191,6 +203,17 @@ REQUEST = struct(
     request_id=COUNT, requested_at=TimestampType(), endpoint=TEXT, replay_id=TEXT, caller_name=TEXT
 )
 
+TEST_ROW = struct(replay_id=TEXT, player_id=TEXT, playlist_id=TEXT)
+
+CSV_FILE = struct(file_id=COUNT, file_name=TEXT, content=TEXT)
+
+RANK_NAME = struct(rank_id=TEXT, tier=INT)
+
+_NODE = struct(feature=INT, threshold=REAL, left_child=INT, right_child=INT, value=REAL)
+TIER_MODEL = struct(
+    playlist_id=TEXT, features=ArrayType(TEXT), trees=ArrayType(struct(nodes=ArrayType(_NODE)))
+)
+
 
 def statistic_paths(replays: DataFrame) -> dict[str, str]:
     """Each player statistic that `replays` carries: its flat name and its path in a player."""

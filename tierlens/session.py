@@ -1,30 +1,39 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Session settings that suit these jobs. They affect speed and memory, never a result."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Streams keep every key they have seen, so their state belongs on disk rather than on the heap.
-STATE_SETTINGS = {
+_TUNING = {
+    # Fusing operators over all 96 player columns makes a method too long for the JVM to compile,
+    # which is several times slower than leaving just those operators unfused.
+    "spark.sql.codegen.maxFields": "50",
+    # A replay has hundreds of columns; a smaller batch of them stays in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep every key they have seen, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SETTINGS = {
-    **STATE_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_AT_STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression is slow on wide player tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the library's tuning to a running session, except where it has a setting of its own."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def get_spark(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master, memory and folders are left to `spark-submit`."""
+    """Get or create a tuned session. Master, memory and folders are left to `spark-submit`."""
     builder = SparkSession.builder.appName("tierlens")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate())

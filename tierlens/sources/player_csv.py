@@ -11,8 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import materialize
-from tierlens.functions.arrays import once
-from tierlens.functions.arrays import text_array
+from tierlens.functions.arrays import once, text_array
 from tierlens.schema import COUNT, FLAG, INT, PLAYER_TABLE, REAL, TEXT
 
 _DIALECT = {
@@ -22,6 +21,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 _QUOTED = r'(?s)\A"(.*)"\z'
@@ -65,7 +66,7 @@ def _fields(line: Column) -> Column:
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add a header's `width`, and the `places` of the player table's columns in it (-1 if absent)."""
     headings = F.transform(
-        _fields(F.ltrim(header, F.lit("﻿"))), lambda name: F.translate(name, ".", "_")
+        _fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK))), lambda name: F.translate(name, ".", "_")
     )
     places = F.transform(
         text_array(PLAYER_TABLE.names),

@@ -1,6 +1,6 @@
 """The input tables of a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -9,10 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierlens import schema
 from tierlens.domain import Ranks
 from tierlens.models.forest import Forest
+from tierlens.session import tune
 from tierlens.sources import folders
 
+# Replays and the population are read with the schema they have, so new statistics show up.
+_LAYOUTS = {
+    "search_pages": schema.SEARCH_PAGE,
+    "replay_fetches": schema.FETCH,
+    "analysis_requests": schema.REQUEST,
+    "test_rows": schema.TEST_ROW,
+    "player_csv_files": schema.CSV_FILE,
+    "tier_models": schema.TIER_MODEL,
+    "rank_names": schema.RANK_NAME,
+}
+
 _ROW_GROUP_BYTES = 128 * 2**20
 
 # Models and rank names are settings, with one row per playlist or tier. More rows than this means
@@ -20,10 +33,10 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MOST_SETTINGS_ROWS = 1_000
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], layout: StructType) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan and needs no Python worker."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
 def _settings(table: DataFrame) -> pa.Table:
@@ -65,13 +78,21 @@ def spread(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.parquet`."""
+    """A folder that holds each table as `<name>.parquet`. Opening one tunes the session."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", _LAYOUTS.get(name))
+
+    def replay_fields(self, paths: Iterable[str]) -> DataFrame:
+        """The replays with only some of their fields, still nested."""
+        layout = schema.narrowed(self["replays"].schema, paths)
+        return self.spark.read.load(f"{self.folder}/replays.parquet", "parquet", layout)
 
     def spread(self, name: str) -> DataFrame:
         return spread(self[name])

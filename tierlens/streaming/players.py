@@ -8,8 +8,7 @@ from tierlens.distributed.ordered import first_per_group
 from tierlens.domain import RANKED_PLAYLISTS, SEED
 from tierlens.functions.times import period_number
 from tierlens.models.scoring import Models
-from tierlens.operators.accounts import timed_players
-from tierlens.operators.analysis import score_replays
+from tierlens.operators.analysis import score_replays, timed_players
 from tierlens.operators.players import distinct_player_rows, filter_segment
 from tierlens.operators.sampling import COHORT_SIZE, stratified_sample
 from tierlens.operators.search import latest_replay

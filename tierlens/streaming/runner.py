@@ -1,7 +1,6 @@
 """Feeding and running stream jobs."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierlens.distributed.staging import scratch_folder
-from tierlens.session import STATE_SETTINGS
+from tierlens.schema import REPLAY
 from tierlens.sources import folders
 
 Writers = DataStreamWriter | Sequence[DataStreamWriter]
 
 
 def landing_stream(
-    spark: SparkSession, landing: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, landing: str, schema: StructType = REPLAY, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear under `landing`, at most `max_files` to a batch."""
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
@@ -30,25 +29,12 @@ def checkpointed(stream: DataFrame, folder: str, name: str = "main") -> DataStre
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def run_available(spark: SparkSession, writers: Writers) -> None:
+def run_available(writers: Writers) -> None:
     """Resume a job from its checkpoint, process all that has arrived, and stop."""
     queries = []
     try:
-        with _state_on_disk(spark):
-            for writer in [writers] if isinstance(writers, DataStreamWriter) else writers:
-                queries.append(writer.trigger(availableNow=True).start())
+        for writer in [writers] if isinstance(writers, DataStreamWriter) else writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -80,4 +66,4 @@ def backfill(job: Callable[..., Writers], *tables: DataFrame, deliveries: int =
             waiting = f"{inbox}/waiting/delivery={delivery}"
             if folders.exists(spark, waiting):
                 folders.move(spark, waiting, f"{inbox}/landing/{delivery}")
-        run_available(spark, writers)
+        run_available(writers)
