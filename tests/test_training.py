@@ -85,9 +85,9 @@ def test_features_leave_out_keys_the_label_and_sparse_statistics(spark, trained)
 def test_saved_models_predict_as_before_and_other_playlists_are_reported(spark, trained, tmp_path):
     players, folder, run = trained
     columns = ["replay_id", "slot", "missing", "raw_prediction", "predicted_tier"]
-    scored = score_players(players, folder, str(tmp_path / "report"))
+    scored = score_players(players, folder, str(tmp_path))
     assert rows_of(scored, *columns) == rows_of(predict_tiers(players, run.models), *columns)
-    assert ("private",) in rows_of(spark.read.json(str(tmp_path / "report")), "playlist_id")
+    assert ("private",) in rows_of(spark.read.json(f"{tmp_path}/unserved_playlists"), "playlist_id")
 
 
 def test_importances_add_up_and_are_led_by_a_feature_that_follows_the_tier(spark, trained):

@@ -32,9 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows`, and return the written table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -104,9 +104,10 @@ def export_forest(
 
 
 def fit_regressor(training: TrainingSet) -> RandomForestRegressionModel:
+    """Fit on a checkpoint of the examples, which Spark ML reads three times and after any loss."""
     size, settings = training.row_count, training.settings
     cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size / _FEWEST_TASK_ROWS, max(cores, size / _MOST_TASK_ROWS))
+    tasks = math.ceil(min(size / _FEWEST_TASK_ROWS, max(cores, size / _MOST_TASK_ROWS)))
     examples = training.rows.select("tier", feature_vector(training.features).alias("features"))
     regressor = RandomForestRegressor(
         labelCol="tier",
@@ -117,7 +118,7 @@ def fit_regressor(training: TrainingSet) -> RandomForestRegressionModel:
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return regressor.fit(examples.coalesce(math.ceil(tasks)))
+    return regressor.fit(materialize(examples.coalesce(tasks)))
 
 
 def fit_forests(spark: SparkSession, trainings: Mapping[str, TrainingSet]) -> dict[str, Forest]:

@@ -42,14 +42,27 @@ def prediction_pairs(players: DataFrame) -> DataFrame:
     return players.where("predicted_tier IS NOT NULL").withColumnRenamed("predicted_tier", "prediction")
 
 
-def confusion_counts(players: DataFrame) -> DataFrame:
-    """How often each real tier got each prediction, counting a player `weight` times."""
+def outcome_counts(players: DataFrame) -> DataFrame:
+    """Analyzed players, each counted `weight` times, reduced to all that the three reports below need.
+
+    There is one row per playlist, tier, prediction and, if the players are tagged, set of tag names.
+    `n` counts its players, and `replays` the replays whose first player is among them.
+    """
+    outcome = [*STRATUM, F.col("predicted_tier").alias("prediction")]
+    if "tags" in players.columns:
+        outcome.append(F.col("tags.name").alias("tag_names"))
+    return players.groupBy(outcome).agg(
+        F.sum("weight").alias("n"), F.expr("sum(if(slot = 0, weight, 0))").alias("replays")
+    )
+
+
+def confusion_counts(outcomes: DataFrame) -> DataFrame:
+    """How often each real tier got each prediction."""
     by_prediction = Window.partitionBy("tier").orderBy("prediction")
     return (
-        prediction_pairs(players)
-        .where(F.col("tier").between(min(RANKS), max(RANKS)))
+        outcomes.where(F.isnotnull("prediction") & F.col("tier").between(min(RANKS), max(RANKS)))
         .groupBy("tier", "prediction")
-        .agg(F.sum("weight").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .withColumns({
             "is_correct": F.col("tier") == F.col("prediction"),
             "position": F.row_number().over(by_prediction),
@@ -57,22 +70,21 @@ def confusion_counts(players: DataFrame) -> DataFrame:
     )
 
 
-def tier_accuracy(players: DataFrame) -> DataFrame:
-    """Per playlist, the mean error and hit rate of predicted tiers, each counted `weight` times."""
-    return prediction_pairs(players).groupBy("playlist_id").agg(
-        F.sum("weight").alias("pairs"),
-        F.expr("sum(weight * abs(prediction - tier)) / sum(weight)").alias("mae"),
-        F.expr("sum(if(prediction = tier, weight, 0)) / sum(weight)").alias("accuracy"),
+def tier_accuracy(outcomes: DataFrame) -> DataFrame:
+    """Per playlist, the mean error and the hit rate of the predicted tiers."""
+    return outcomes.where("prediction IS NOT NULL").groupBy("playlist_id").agg(
+        F.sum("n").alias("pairs"),
+        F.expr("sum(n * abs(prediction - tier)) / sum(n)").alias("mae"),
+        F.expr("sum(if(prediction = tier, n, 0)) / sum(n)").alias("accuracy"),
     )
 
 
-def tag_frequency(players: DataFrame) -> DataFrame:
-    """How many of the players got each tag, most frequent first, counting each `weight` times."""
-    weight = F.col("weight")
-    totals = players.agg(
-        F.sum(F.when(F.col("slot") == 0, weight)).alias("total_replays"),
-        F.sum(weight).alias("total_players"),
-        *(F.sum(F.when(has_tag(name), weight)).alias(name) for name in TAGS),
+def tag_frequency(outcomes: DataFrame) -> DataFrame:
+    """How many of the players got each tag, most frequent first."""
+    totals = outcomes.agg(
+        F.sum("replays").alias("total_replays"),
+        F.sum("n").alias("total_players"),
+        *(F.sum(F.when(F.array_contains("tag_names", name), F.col("n"))).alias(name) for name in TAGS),
     )
     counts = totals.unpivot(["total_replays", "total_players"], list(TAGS), "tag", "n")
     return counts.where("n > 0").select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlens.distributed.joins import absent_from
+from tierlens.distributed.joins import absent_from, lookup
 from tierlens.distributed.ordered import first_per_group
 from tierlens.distributed.staging import materialize
 from tierlens.functions.arrays import once
@@ -72,6 +72,12 @@ def decode_bodies(
 
 
 def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPLAY) -> DataFrame:
-    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`."""
-    first_copies = materialize(first_per_group(good_fetches(fetches), ["id"], ARRIVAL))
-    return decode_bodies(absent_from(first_copies, stored, ["id"]), schema)
+    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`.
+
+    The copies are chosen from ids and times alone, so the bodies of the others never move.
+    """
+    firsts = first_per_group(good_fetches(fetches).select("id", *ARRIVAL), ["id"], ARRIVAL)
+    chosen = absent_from(materialize(firsts), stored, ["id"]).select("fetch_id")
+    bodies = lookup(fetches.select("body", *ARRIVAL), chosen, ["fetch_id"], "left_semi")
+    # A log file that is delivered twice repeats its fetches, ids and all.
+    return decode_bodies(first_per_group(bodies, ["fetch_id"], ["fetched_at"]), schema)

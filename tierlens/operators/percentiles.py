@@ -23,6 +23,10 @@ from tierlens.schema import statistic_columns
 
 SERIES = [*STRATUM, "statistic"]
 
+# A sketch of this accuracy misplaces a quantile by at most half a percent of the values. That is
+# twice its nominal error, since in a small group the error is rounded up to a whole value.
+QUANTILE_ACCURACY = 400
+
 _TESTS = {"below": "<", "through": "<="}
 _LIST_OVERHEAD_BYTES = 96
 
@@ -181,17 +185,17 @@ def percentile_profiles(players: DataFrame, population: DataFrame) -> DataFrame:
     return name_statistics(profiles, statistics)
 
 
-def approximate_profiles(players: DataFrame, points: int = 63, accuracy: int = 200) -> DataFrame:
+def approximate_profiles(players: DataFrame, points: int = 63) -> DataFrame:
     """Estimate the percentile of every statistic among all of `players` in the same stratum.
 
     Each series is summarised by `points` evenly spaced quantiles, which then stand in for the
-    peers. The estimate is off by at most `1 / (2 * points) + 1 / accuracy`: 0.013 by default.
+    peers. The estimate is off by at most `1 / (2 * points)` plus the sketch's error: 0.013 in all.
     """
     statistics = statistic_columns(players)
     values = statistic_values(players, statistics, [*ROW_KEY, *STRATUM])
     shares = ", ".join(f"{(point + 0.5) / points}d" for point in range(points))
     summaries = values.groupBy(SERIES).agg(
-        F.expr(f"percentile_approx(value, array({shares}), {accuracy})").alias("peers"),
+        F.expr(f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})").alias("peers"),
         F.count("value").alias("n"),
     )
     below, equal, _ = _place()

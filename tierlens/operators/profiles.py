@@ -13,14 +13,13 @@ from tierlens.functions.arrays import array_count, array_sum
 from tierlens.functions.matches import is_usable
 from tierlens.functions.rosters import roster_size, team_roster
 from tierlens.functions.tags import STANDOUT_PERCENTILE
-from tierlens.operators.percentiles import SERIES
+from tierlens.operators.percentiles import QUANTILE_ACCURACY, SERIES
 from tierlens.operators.players import name_statistics, player_rows, statistic_values
 from tierlens.schema import FLAG, statistic_columns
 
 AUDITED_FIELDS = ("goals", "shots", "saves", "assists", "score")
 
-# A sketch of this accuracy misplaces a quantile by at most half a percent of the values.
-_QUANTILE_ACCURACY = 200
+# Twice as far from the middle as the quantile sketch can err.
 _MEDIAN_BRACKET = [0.49, 0.51]
 
 # 2^14 registers give a standard error of 0.8%.
@@ -92,7 +91,7 @@ def standout_thresholds(players: DataFrame, share: float = STANDOUT_PERCENTILE)
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx("value", share, _QUANTILE_ACCURACY).alias("threshold"),
+            F.percentile_approx("value", share, QUANTILE_ACCURACY).alias("threshold"),
         )
     )
     return name_statistics(thresholds, statistics)
@@ -114,7 +113,7 @@ def stat_profile(players: DataFrame) -> DataFrame:
             F.stddev_pop("value").alias("std_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.percentile_approx("value", _MEDIAN_BRACKET, _QUANTILE_ACCURACY).alias("bracket"),
+            F.percentile_approx("value", _MEDIAN_BRACKET, QUANTILE_ACCURACY).alias("bracket"),
         )
     )
     brackets = measure(summaries.select(*SERIES, "bracket"))

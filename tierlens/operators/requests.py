@@ -11,7 +11,7 @@ from tierlens.functions.matches import NO_PLAYLIST, UNSUPPORTED_PLAYLIST, reject
 from tierlens.functions.tags import tag_names
 from tierlens.models.scoring import Models
 from tierlens.operators.analysis import analyze_replays, rejected_replays, timed_players
-from tierlens.operators.search import name_listings, newest_per_name
+from tierlens.operators.search import latest_replay, name_listings, newest_per_name
 
 BY_ID = "replay"
 LAST_MATCH = "last"
@@ -19,30 +19,28 @@ LAST_MATCH = "last"
 _SUBJECT = ["endpoint", "subject"]
 
 
-def resolve_requests(requests: DataFrame, replays: DataFrame, playlists: Iterable[str]) -> DataFrame:
+def replay_directory(replays: DataFrame, playlists: Iterable[str]) -> DataFrame:
+    """Everything that can be asked for: each id and each name, with the replay that it means.
+
+    `reason` says why that replay cannot be analyzed by models for these `playlists`, if so.
+    """
+    reason = rejection_reason(playlists).alias("reason")
+    by_id = replays.select(F.lit(BY_ID), "id", "id", reason)
+    by_name = latest_replay(replays, reason).select(F.lit(LAST_MATCH), "name", "replay_id", "reason")
+    return by_name.union(by_id).toDF(*_SUBJECT, "found_id", "reason")
+
+
+def resolve_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Add to each request its HTTP `status` and the `found_id` of the replay it means.
 
     The status is the first that applies: 401 without a caller, 404 if nothing is found, 400 if the
-    replay's playlist is not among `playlists`, 422 if it is invalid otherwise, else 200. Each
-    distinct id or name is looked up once, however often it is requested.
+    replay's playlist has no model, 422 if it is invalid otherwise, else 200.
     """
     endpoint, caller = F.col("endpoint"), F.col("caller_name")
     subject = F.when(endpoint == BY_ID, F.col("replay_id")).when(endpoint == LAST_MATCH, caller)
     asked = requests.withColumn("subject", F.when(caller.isNotNull(), subject))
     wanted = measure(asked.select(_SUBJECT).dropna().distinct())
-
-    reason = rejection_reason(playlists).alias("reason")
-    by_id = replays.select(
-        F.lit(BY_ID).alias("endpoint"), F.col("id").alias("subject"), F.col("id").alias("found_id"), reason
-    )
-    listings = name_listings(replays, reason).withColumns(
-        {"endpoint": F.lit(LAST_MATCH), "subject": F.col("name")}
-    )
-    by_name = newest_per_name(wanted.prefilter(listings, _SUBJECT)).select(
-        *_SUBJECT, F.col("replay_id").alias("found_id"), "reason"
-    )
-    found = wanted.prefilter(by_id, _SUBJECT).unionByName(by_name)
-
+    found = wanted.prefilter(directory, _SUBJECT)
     status = (
         F.when(caller.isNull(), HTTPStatus.UNAUTHORIZED.value)
         .when(F.col("found_id").isNull(), HTTPStatus.NOT_FOUND.value)

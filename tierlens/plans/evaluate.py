@@ -12,7 +12,7 @@ from tierlens.distributed.staging import materialize, write_and_read
 from tierlens.distributed.threads import concurrently
 from tierlens.models.scoring import Models
 from tierlens.operators.analysis import analyzed_players, score_replays, tag_replays
-from tierlens.operators.evaluation import confusion_counts, tag_frequency, tier_accuracy
+from tierlens.operators.evaluation import confusion_counts, outcome_counts, tag_frequency, tier_accuracy
 from tierlens.operators.players import filter_segment
 from tierlens.operators.profiles import playlist_counts
 
@@ -59,18 +59,13 @@ def evaluate_test_set(
     """
     chosen = filter_segment(test_rows, playlists).select("replay_id")
     players = replays_for_rows(chosen.distinct() if distinct else chosen, replays, models, population)
-    # Players that look alike in all reports are merged, so that only a summary is kept.
-    traits = ["playlist_id", "tier", "predicted_tier", F.least("slot", F.lit(1)).alias("slot")]
-    if population is not None:
-        traits.append(F.arrays_zip(F.col("tags.name").alias("name")).alias("tags"))
-    summary = materialize(players.groupBy(traits).agg(F.sum("weight").alias("weight")))
-
+    outcomes = materialize(outcome_counts(players))
     reports = {
         "test_rows": playlist_counts(test_rows),
-        "accuracy": tier_accuracy(summary),
-        "confusion": confusion_counts(summary),
+        "accuracy": tier_accuracy(outcomes),
+        "confusion": confusion_counts(outcomes),
     }
     if population is not None:
-        reports["tag_frequency"] = tag_frequency(summary)
+        reports["tag_frequency"] = tag_frequency(outcomes)
     writes = [partial(write_and_read, rows, f"{folder}/{name}") for name, rows in reports.items()]
     return Evaluation(*concurrently(replays.sparkSession, writes))

@@ -34,7 +34,15 @@ def names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql") and name[0] != "_")
 
 
+def _text(name: str) -> str:
+    return (files(__name__) / f"{name}.sql").read_text()
+
+
+def with_terms(query: str) -> str:
+    """A query that uses the shared terms, as a complete statement."""
+    return Template(f"{_text('_terms')}SELECT * FROM (\n{query})").safe_substitute(_column_lists())
+
+
 def statement(name: str) -> str:
     """The complete statement of one query."""
-    terms, query = ((files(__name__) / f"{part}.sql").read_text() for part in ("_terms", name))
-    return Template(f"{terms}SELECT * FROM (\n{query})").safe_substitute(_column_lists())
+    return with_terms(_text(name))

@@ -43,7 +43,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save models, then score every player row with the ones loaded back."""
     folder, players = scratch_folder(spark, "models"), _all_players(spark, data_dir)
     run = train.train_tier_models(players, folder)
-    scored = train.score_players(run.mark_holdout(players), folder, f"{folder}/unserved_playlists")
+    scored = train.score_players(run.mark_holdout(players), folder, scratch_folder(spark, "scoring"))
     return scored.select(*ROW_KEY, *STRATUM, "held_out", "missing", "raw_prediction", "predicted_tier")
 
 

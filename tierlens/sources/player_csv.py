@@ -7,7 +7,7 @@ for all files and cannot say which line was bad, so those are read as lines and
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import materialize
@@ -25,10 +25,15 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
-_QUOTED = r'(?s)\A"(.*)"\z'
 
-# Spark's cast would also accept Java's literals, such as `1d` and `0x1p3`.
-_NUMBER = r"(?i)\A\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
+# What a line's cells must look like once they are in column order, joined by line breaks. A cast
+# alone would also take Java's literals, such as `1d` and `0x1p3`, for numbers.
+_NUMBER = r"(?i:[ \t]*[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?|infinity|inf)[ \t]*|nan)?"
+_CELLS = {TEXT: r"[^\n]*+", FLAG: "(?:True|False)?", INT: _NUMBER, COUNT: _NUMBER, REAL: _NUMBER}
+_ROW = r"\A" + r"\n".join(_CELLS[field.dataType] for field in PLAYER_TABLE) + r"\z"
+
+# Counts are read through a decimal, since they may be written `3.0` and a double would round them.
+_EXACT = "decimal(38, 18)"
 
 
 def _heading(column: str) -> str:
@@ -56,8 +61,8 @@ def read_splits(spark: SparkSession, path: str, columns: StructType = PLAYER_TAB
 
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.rlike(_QUOTED), inner).otherwise(field)
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), unquoted)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
@@ -124,16 +129,16 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _cell_fits(cell: Column, kind: Column) -> Column:
-    exact = cell.try_cast("decimal(38, 18)")
-    return (
-        F.when(cell.isNull() | (kind == TEXT.simpleString()), True)
-        .when(kind == FLAG.simpleString(), cell.isin("True", "False"))
-        .when(~cell.rlike(_NUMBER), F.lower(cell) == "nan")
-        .when(kind == INT.simpleString(), (exact.try_cast(INT) == exact).eqNullSafe(True))
-        .when(kind == COUNT.simpleString(), (exact.try_cast(COUNT) == exact).eqNullSafe(True))
-        .otherwise(True)
-    )
+def _whole_numbers_fit(kind: DataType) -> Column:
+    """Whether the cells of all columns of an integer type are missing, or whole and in range."""
+
+    def fits(position: Column) -> Column:
+        cell = F.get("cells", position)
+        exact = cell.try_cast(_EXACT)
+        return F.coalesce(exact.try_cast(kind) == exact, F.lower(cell) == "nan", F.lit(True))
+
+    positions = [position for position, field in enumerate(PLAYER_TABLE) if field.dataType == kind]
+    return F.forall(F.lit(positions), fits)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -141,11 +146,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The status is `bad_field_count`, `bad_value` or `ok`. Absent and empty cells are null.
     """
-    kinds = text_array([field.dataType.simpleString() for field in PLAYER_TABLE])
     cells = F.transform("places", lambda place: F.nullif(F.get("fields", place), F.lit("")))
+    fit = F.array_join("cells", "\n", "").rlike(_ROW) & _whole_numbers_fit(INT) & _whole_numbers_fit(COUNT)
     status = (
         F.when(F.size("fields") != F.col("width"), "bad_field_count")
-        .when(F.array_contains(F.zip_with("cells", kinds, _cell_fits), False), "bad_value")
+        .when(~fit, "bad_value")
         .otherwise("ok")
     )
     return (
@@ -162,7 +167,7 @@ def typed_rows(checked: DataFrame) -> DataFrame:
     for position, field in enumerate(PLAYER_TABLE):
         value = f"cells[{position}]"
         if field.dataType in (INT, COUNT):
-            value = f"try_cast({value} as decimal(38, 18))"
+            value = f"try_cast({value} as {_EXACT})"
         value = f"try_cast({value} as {field.dataType.simpleString()})"
         if field.dataType == REAL:
             value = f"nanvl({value}, null)"

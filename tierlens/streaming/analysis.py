@@ -18,7 +18,7 @@ from tierlens.operators.analysis import (
     score_replays,
 )
 from tierlens.operators.evaluation import prediction_pairs
-from tierlens.operators.requests import resolve_requests
+from tierlens.operators.requests import replay_directory, resolve_requests
 from tierlens.sources.versioned import SnapshotTable
 from tierlens.streaming.runner import checkpointed
 
@@ -62,13 +62,16 @@ def outcome_table(spark: SparkSession, folder: str) -> SnapshotTable:
 def request_stream(
     requests: DataFrame, replays: DataFrame, playlists: Iterable[str], folder: str
 ) -> DataStreamWriter:
-    """Write each request's status once to `statuses`, and keep the outcomes counted per hour."""
-    playlists = list(playlists)
+    """Write each request's status once to `statuses`, and keep the outcomes counted per hour.
+
+    The replays are read once, into a directory of ids and names in which the batches look.
+    """
+    directory = write_and_read(replay_directory(replays, playlists), f"{folder}/directory")
     table = outcome_table(requests.sparkSession, folder)
     outcome = ["hour_start", "endpoint", "status"]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolve_requests(materialize(batch), replays, playlists)
+        resolved = resolve_requests(materialize(batch), directory)
         statuses = write_and_read(resolved, f"{folder}/statuses/batch={batch_id}")
         counts = statuses.withColumn("hour_start", utc_hour("requested_at")).select(
             *outcome, F.lit(1).alias("requests"), F.col("requested_at").alias("last_requested_at")
