@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import player, replay, rows_of, table
+from tierlens.domain import SERIES
 from tierlens.models.styles import TEAM_PLAYLISTS, TRAITS, play_styles
 from tierlens.operators.percentiles import approximate_profiles, cohort_percentiles
 from tierlens.operators.players import filter_segment, player_rows
@@ -12,8 +13,6 @@ from tierlens.operators.profiles import distinct_accounts, standout_thresholds,
 from tierlens.operators.ratings import infer_tiers, result_ratings
 from tierlens.schema import PLAYER_TABLE
 
-SERIES = ["playlist_id", "tier", "statistic"]
-
 
 @pytest.fixture(scope="module")
 def players(spark):

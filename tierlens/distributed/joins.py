@@ -26,10 +26,14 @@ class JoinSide:
     from an aggregate, adaptive execution is then free to split the partitions of a hot key.
     """
 
-    table: DataFrame
+    stored: DataFrame
     rows: int
     small: bool
 
+    @property
+    def table(self) -> DataFrame:
+        return F.broadcast(self.stored) if self.small else self.stored
+
     def prefilter(self, other: DataFrame, keys: list[str]) -> DataFrame:
         """Drop the rows of `other` that cannot match, if that costs no shuffle.
 
@@ -41,6 +45,15 @@ class JoinSide:
         """Ready a table that is no larger than this one for a join, without measuring it."""
         return F.broadcast(table) if self.small else materialize(table)
 
+    def absent_from(self, history: DataFrame, keys: list[str]) -> DataFrame:
+        """This table's rows whose keys a much larger `history` lacks.
+
+        An anti join alone would shuffle every key of the history, however few the rows are. So the
+        history is first cut down to the keys in question whenever those can be broadcast.
+        """
+        known = self.prefilter(history.select(keys), keys)
+        return self.stored.join(F.broadcast(known.distinct()) if self.small else known, keys, "left_anti")
+
 
 def _bytes_of(path: str, kind: DataType) -> str:
     if isinstance(kind, StringType):
@@ -60,21 +73,9 @@ def measure(table: DataFrame) -> JoinSide:
         for path, kind in leaves(table.schema)
     )
     rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    small = size <= broadcast_limit(table.sparkSession)
-    return JoinSide(F.broadcast(table) if small else table, rows, small)
+    return JoinSide(table, rows, size <= broadcast_limit(table.sparkSession))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, with a `table` that is often but not always small."""
     return rows.join(measure(table).table, keys, how)
-
-
-def absent_from(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows` whose keys a much larger `history` lacks.
-
-    An anti join alone would shuffle every key of the history, however few the rows are. So the
-    history is first cut down to the keys in question whenever those can be broadcast.
-    """
-    wanted = measure(rows.select(keys).distinct())
-    known = wanted.prefilter(history.select(keys), keys)
-    return rows.join(F.broadcast(known.distinct()) if wanted.small else known, keys, "left_anti")

@@ -25,6 +25,9 @@ RANKS: Ranks = dict(enumerate(_LADDER, start=1))
 # Players are sampled from, and compared within, one playlist and tier.
 STRATUM = ["playlist_id", "tier"]
 
+# The values of one statistic within one stratum.
+SERIES = [*STRATUM, "statistic"]
+
 # A player row is one roster entry. An account can be listed twice, so the slot is part of the key.
 ROW_KEY = ["replay_id", "slot"]
 

@@ -30,6 +30,9 @@ from tierlens.models.scoring import MAX_MISSING, Models, predicted_tier, roster_
 from tierlens.operators.percentiles import newcomer_percentile
 from tierlens.operators.players import statistic_values
 
+# What the player-level operators need of a scored replay, for a caller that wants to store it.
+SCORED_COLUMNS = ["id", "playlist_id", "tier", "players", "best_slot", "match_tier"]
+
 _CORE_FIELDS = ("mvp", "goals", "saves", "assists", "score")
 _WORKING_COLUMNS = ("tier", "players", "best_slot", "match_tier", "player_tags")
 

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import absent_from, lookup
+from tierlens.distributed.joins import lookup, measure
 from tierlens.distributed.ordered import first_per_group, top_per_group
 from tierlens.domain import RANKED_PLAYLISTS, RANKS, Ranks
 from tierlens.functions.matches import season_code
@@ -131,12 +131,13 @@ def hydrate_listing(searches: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def pending_downloads(searches: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataFrame:
     """The listed links that are neither stored nor fetched successfully, and what was tried."""
-    hits = search_hits(searches).groupBy("link", "id")
-    hits = hits.agg(F.count("*").alias("listings"), F.min("searched_at").alias("first_listed_at"))
-    # Hits without an id bypass the join, where they would all meet in one partition.
-    unstored = absent_from(hits.where("id IS NOT NULL"), stored, ["id"])
+    hits = measure(
+        search_hits(searches)
+        .groupBy("link", "id")
+        .agg(F.count("*").alias("listings"), F.min("searched_at").alias("first_listed_at"))
+    )
     listed = (
-        unstored.unionByName(hits.where("id IS NULL"))
+        hits.absent_from(stored, ["id"])
         .groupBy("link")
         .agg(F.sum("listings").alias("listings"), F.min("first_listed_at").alias("first_listed_at"))
     )

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlens.distributed.joins import absent_from, lookup
+from tierlens.distributed.joins import measure
 from tierlens.distributed.ordered import first_per_group
-from tierlens.distributed.staging import materialize
 from tierlens.functions.arrays import once
 from tierlens.schema import REPLAY
 
@@ -76,8 +75,8 @@ def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPL
 
     The copies are chosen from ids and times alone, so the bodies of the others never move.
     """
-    firsts = first_per_group(good_fetches(fetches).select("id", *ARRIVAL), ["id"], ARRIVAL)
-    chosen = absent_from(materialize(firsts), stored, ["id"]).select("fetch_id")
-    bodies = lookup(fetches.select("body", *ARRIVAL), chosen, ["fetch_id"], "left_semi")
+    firsts = measure(first_per_group(good_fetches(fetches).select("id", *ARRIVAL), ["id"], ARRIVAL))
+    chosen = firsts.alike(firsts.absent_from(stored, ["id"]).select("fetch_id"))
+    bodies = fetches.select("body", *ARRIVAL).join(chosen, "fetch_id", "left_semi")
     # A log file that is delivered twice repeats its fetches, ids and all.
     return decode_bodies(first_per_group(bodies, ["fetch_id"], ["fetched_at"]), schema)

@@ -16,17 +16,12 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import broadcast_limit, lookup, measure
 from tierlens.distributed.ordered import running_totals
-from tierlens.domain import ROW_KEY, STRATUM
+from tierlens.domain import ROW_KEY, SERIES, STRATUM
 from tierlens.functions.arrays import once
 from tierlens.operators.players import name_statistics, statistic_values
+from tierlens.operators.quantiles import approximate_quantiles
 from tierlens.schema import statistic_columns
 
-SERIES = [*STRATUM, "statistic"]
-
-# A sketch of this accuracy misplaces a quantile by at most half a percent of the values. That is
-# twice its nominal error, since in a small group the error is rounded up to a whole value.
-QUANTILE_ACCURACY = 400
-
 _TESTS = {"below": "<", "through": "<="}
 _LIST_OVERHEAD_BYTES = 96
 
@@ -189,15 +184,12 @@ def approximate_profiles(players: DataFrame, points: int = 63) -> DataFrame:
     """Estimate the percentile of every statistic among all of `players` in the same stratum.
 
     Each series is summarised by `points` evenly spaced quantiles, which then stand in for the
-    peers. The estimate is off by at most `1 / (2 * points)` plus the sketch's error: 0.013 in all.
+    peers. The estimate is off by `1 / (2 * points)` plus the sketch's error: about 0.012 at worst.
     """
     statistics = statistic_columns(players)
     values = statistic_values(players, statistics, [*ROW_KEY, *STRATUM])
-    shares = ", ".join(f"{(point + 0.5) / points}d" for point in range(points))
-    summaries = values.groupBy(SERIES).agg(
-        F.expr(f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})").alias("peers"),
-        F.count("value").alias("n"),
-    )
+    shares = [(point + 0.5) / points for point in range(points)]
+    summaries = approximate_quantiles(players, statistics, shares).withColumnRenamed("quantiles", "peers")
     below, equal, _ = _place()
     estimate = F.least((2 * below + equal) / (2 * points) + 0.5 / F.col("n"), F.lit(1.0))
     profiles = _search(lookup(values, summaries, SERIES), points).select(

@@ -1,26 +1,26 @@
 """Descriptive statistics of the corpus: its size, its typical players and its inconsistencies."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import measure
+from tierlens.distributed.joins import lookup
 from tierlens.distributed.ordered import running_totals
-from tierlens.distributed.staging import materialize
-from tierlens.domain import STRATUM, TEAMS
+from tierlens.domain import SERIES, STRATUM, TEAMS
 from tierlens.functions.arrays import array_count, array_sum
 from tierlens.functions.matches import is_usable
 from tierlens.functions.rosters import roster_size, team_roster
 from tierlens.functions.tags import STANDOUT_PERCENTILE
-from tierlens.operators.percentiles import QUANTILE_ACCURACY, SERIES
 from tierlens.operators.players import name_statistics, player_rows, statistic_values
+from tierlens.operators.quantiles import approximate_quantiles
 from tierlens.schema import FLAG, statistic_columns
 
 AUDITED_FIELDS = ("goals", "shots", "saves", "assists", "score")
 
-# Twice as far from the middle as the quantile sketch can err.
-_MEDIAN_BRACKET = [0.49, 0.51]
+# Six times as far from the middle as the quantile sketch is likely to err.
+_MEDIAN_BRACKET = [0.48, 0.52]
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -85,53 +85,54 @@ def standout_thresholds(players: DataFrame, share: float = STANDOUT_PERCENTILE)
     """The approximate `share` quantile of every numeric statistic in every stratum."""
     schema = players.schema
     statistics = [name for name in statistic_columns(players) if schema[name].dataType != FLAG]
-    thresholds = (
-        statistic_values(players, statistics, STRATUM)
-        .where("value IS NOT NULL")
-        .groupBy(SERIES)
+    quantiles = approximate_quantiles(players, statistics, [share]).where("n > 0")
+    return name_statistics(quantiles.selectExpr(*SERIES, "n", "quantiles[0] AS threshold"), statistics)
+
+
+def _bins_around_the_median(players: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """Each series in bins: one per distinct value near its median, and one for either side.
+
+    Sums are taken from a `centre` near the median, which keeps a variance from cancelling out.
+    """
+    brackets = approximate_quantiles(players, statistics, _MEDIAN_BRACKET).selectExpr(
+        *SERIES, "quantiles[0] AS low", "quantiles[1] AS high"
+    )
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    place = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    return (
+        lookup(statistic_values(players, statistics, STRATUM), brackets, SERIES)
+        .groupBy(*SERIES, place.alias("bin"))
         .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("value", share, QUANTILE_ACCURACY).alias("threshold"),
+            F.count(value).alias("n"),
+            F.min(value).alias("smallest"),
+            F.max(value).alias("largest"),
+            F.max(low).alias("centre"),
+            F.sum(value - low).alias("offsets"),
+            F.sum((value - low) * (value - low)).alias("squares"),
         )
     )
-    return name_statistics(thresholds, statistics)
 
 
 def stat_profile(players: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact median of every statistic in every stratum.
 
-    The first pass also brackets each median with a quantile sketch. Moving the values outside a
-    bracket onto its ends leaves the median where it is, so the second pass only has to count the
-    few percent of distinct values that lie inside.
+    A first pass brackets each median with a sketch, so the second has to tell apart only the few
+    percent of values inside. Should a bracket ever miss its median, the query fails rather than guess.
     """
     statistics = statistic_columns(players)
-    values = statistic_values(players, statistics, STRATUM)
-    summaries = materialize(
-        values.groupBy(SERIES).agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", _MEDIAN_BRACKET, QUANTILE_ACCURACY).alias("bracket"),
-        )
-    )
-    brackets = measure(summaries.select(*SERIES, "bracket"))
-    counts = (
-        values.where("value IS NOT NULL")
-        .join(brackets.table, SERIES)
-        .groupBy(*SERIES, F.expr("least(greatest(value, bracket[0]), bracket[1])").alias("value"))
-        .count()
-    )
-    holds_a_middle = "before < total div 2 + 1 AND before + count >= (total + 1) div 2"
-    medians = (
-        running_totals(counts, SERIES, ["value"], "count")
-        .where(holds_a_middle)
-        .groupBy(SERIES)
-        .agg(F.avg("value").alias("median_value"))
-    )
-    profile = summaries.join(medians, SERIES, "left").select(
-        *SERIES, "n", "mean_value", "std_value", "min_value", "median_value", "max_value"
+    bins = running_totals(_bins_around_the_median(players, statistics), SERIES, ["bin"], "n")
+    middle = F.expr("""CASE
+        WHEN n = 0 OR before > total div 2 OR before + n < (total + 1) div 2 THEN NULL
+        WHEN smallest = largest THEN smallest
+        ELSE raise_error('a median lies outside its sketched bracket; run the query again')
+    END""")
+    profile = bins.groupBy(SERIES).agg(
+        F.sum("n").alias("n"),
+        F.expr("max(centre) + try_divide(sum(offsets), sum(n))").alias("mean_value"),
+        F.expr("try_divide(sqrt(sum(n) * sum(squares) - pow(sum(offsets), 2)), sum(n))").alias("std_value"),
+        F.min("smallest").alias("min_value"),
+        F.avg(middle).alias("median_value"),
+        F.max("largest").alias("max_value"),
     )
     return name_statistics(profile, statistics)
 

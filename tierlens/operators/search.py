@@ -90,7 +90,7 @@ def search_replays(searches: DataFrame, replays: DataFrame, ranks: Ranks) -> Dat
     asked = _questions(searches, ranks)
     distinct = asked.groupBy(_QUESTION).agg(F.max("max_hits").alias("wanted"))
     questions = measure(distinct.withColumn("question", F.monotonically_increasing_id()))
-    longest = questions.table.agg(F.max("wanted")).first()[0] or 0
+    longest = questions.stored.agg(F.max("wanted")).first()[0] or 0
     names = questions.table.select(F.col("exact.player_name").alias("name")).dropna()
 
     offers = _contenders(replays, names, longest)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tierlens.distributed.joins import absent_from
+from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import cached, write_and_read
 from tierlens.distributed.threads import concurrently
 from tierlens.operators.players import player_rows
@@ -35,6 +35,7 @@ def refresh_player_table(store: ReplayStore, path: str) -> DataFrame:
         player_rows(store.base).write.parquet(base, mode="overwrite")
 
     folders.create(spark, fetched)
-    present = spark.read.schema("replay_id string").parquet(fetched).toDF("id")
-    player_rows(absent_from(store.added(), present, ["id"])).write.parquet(fetched, mode="append")
+    added, present = store.added(), spark.read.schema("replay_id string").parquet(fetched).toDF("id")
+    pending = added.select("id").join(present, "id", "left_anti")
+    player_rows(lookup(added, pending, ["id"], "left_semi")).write.parquet(fetched, mode="append")
     return spark.read.parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.distributed.staging import scratch_folder
+from tierlens.distributed.staging import materialize, scratch_folder
 from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.arrays import array_count
 from tierlens.functions.tags import tag_names
@@ -100,7 +100,8 @@ def match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_with_corpus_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tags, move their roles from the sampled peers to the corpus, and list the changes."""
     tables = Tables(spark, data_dir)
-    scored, population = scored_replays(tables), tables["population"]
+    scored = materialize(scored_replays(tables).select(analysis.SCORED_COLUMNS))
+    population = tables["population"]
     table = SnapshotTable(spark, scratch_folder(spark, "tags"))
     table.write(analysis.tag_rows(analysis.tag_replays(scored, population)))
     return retag.retag_with_corpus_peers(table, scored, population)
