@@ -9,14 +9,16 @@ from tierlens.distributed.ordered import LARGE_GROUP_ROWS
 from tierlens.session import get_spark
 from tierlens.sources.tables import Tables
 
+# The tests run many tiny plans once, so the JVM's optimising compiler would never pay off.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xmn512m"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_spark({
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
-        # The tests run many tiny plans once, so the JVM's optimising compiler would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",

@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 
 from tests.building import START, cell_search, fetch, peer, player, replay, request, search
 
+# Every tenth peer is enough to fill the cohorts.
+PEER_STRIDE = 10
+
 AWKWARD_TEXT = ' "quoted", back\\slash\nand a second line '
 
 UNUSABLE_BODIES = {
@@ -185,5 +188,5 @@ def write_odd_tables(source: Path, target: Path) -> None:
     }
     for name, more in additions.items():
         original = pq.read_table(source / f"{name}.parquet")
-        rows = original.to_pylist()
+        rows = original.to_pylist()[:: PEER_STRIDE if name == "population" else 1]
         pq.write_table(pa.Table.from_pylist(more(rows) + rows, original.schema), target / f"{name}.parquet")

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tierlens.operators.analysis import analyze_replays, annotate_replays
+from tierlens.operators.analysis import analyze_replays
+from tierlens.operators.annotation import annotate_replays
 from tierlens.queries import catalog
 
 SCORING_QUERIES = [

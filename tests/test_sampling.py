@@ -81,6 +81,13 @@ def test_written_splits_hold_every_player_row_once_and_unchanged(odd, tmp_path):
     assert header.split(",")[11:14] == ["id", "stats.core.shots", "stats.core.shots_against"]
 
 
+def test_splits_can_be_written_as_parquet(spark, tmp_path):
+    replays = table(spark, [replay("m", ["a", "c"])])
+    sets = prepare_splits(replays, str(tmp_path), SplitSizes(1, 1), file_format="parquet")
+    assert rows_of(sets, "split") == [("population",), ("test",), ("train",)]
+    assert spark.read.parquet(f"{tmp_path}/sets/split=train").schema == PLAYER_TABLE
+
+
 def test_a_strict_split_refuses_a_small_stratum(spark, tmp_path):
     with pytest.raises(ValueError, match="too small"):
         prepare_splits(table(spark, [replay("m")]), str(tmp_path), strict=True)

@@ -83,9 +83,10 @@ def prepare(
     test_size=SplitSizes.test,
     seed=SEED,
     strict=False,
+    file_format="csv",
 ):
-    """Write stratified population, test and train sets as CSV."""
-    prepare_splits(replays, out, SplitSizes(population_size, test_size), seed, strict)
+    """Write stratified population, test and train sets."""
+    prepare_splits(replays, out, SplitSizes(population_size, test_size), seed, strict, file_format)
 
 
 @command

@@ -14,6 +14,7 @@ from tierlens.sources import folders
 from tierlens.sources.documents import json_files_as_fetches
 from tierlens.sources.model_store import load_models
 from tierlens.sources.player_csv import read_player_csv
+from tierlens.sources.splits import FILE_FORMATS
 from tierlens.sources.tables import models_from_table
 
 
@@ -83,6 +84,7 @@ OPTIONS = {
     "trees": Option("trees per forest", parsing=_NUMBER),
     "max_depth": Option("the depth of a tree", parsing=_NUMBER),
     "depths": Option("the tree depths to try", parsing=_NUMBER | _MANY),
+    "file_format": Option("the format of the sets", parsing={"choices": FILE_FORMATS}),
     "strict": Option("fail if a stratum is too small for both samples", parsing=_SWITCH),
     "distinct": Option("count a replay once, however many test rows it has", parsing=_SWITCH),
 }

@@ -15,7 +15,7 @@ def team_goals(team: str) -> Column:
 
 def blue_won() -> Column:
     """Blue needs strictly more goals, so a draw counts for orange."""
-    return team_goals("blue") > team_goals("orange")
+    return F.expr("blue.stats.core.goals > orange.stats.core.goals")
 
 
 def match_winner() -> Column:

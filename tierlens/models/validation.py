@@ -1,4 +1,4 @@
-"""Experiments that judge a way of training: cross-validation, backtests and head-to-heads."""
+"""Experiments that assess a way of training: cross-validation, backtests and head-to-heads."""
 
 from collections.abc import Sequence
 from dataclasses import replace

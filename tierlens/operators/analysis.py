@@ -14,16 +14,7 @@ from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.arrays import array_mean
 from tierlens.functions.matches import blue_won, is_usable, match_winner, rejection_reason
 from tierlens.functions.numbers import round_tier
-from tierlens.functions.rosters import (
-    first_listings,
-    per_player,
-    player_ids,
-    player_key,
-    roster,
-    roster_size,
-    team_size,
-    zip_fields,
-)
+from tierlens.functions.rosters import first_listings, per_player, player_ids, roster, roster_size, zip_fields
 from tierlens.functions.tags import ROLES, SMURF_GAP, STANDOUT_PERCENTILE, tag_array
 from tierlens.functions.times import match_time
 from tierlens.models.scoring import MAX_MISSING, Models, predicted_tier, roster_scores
@@ -34,7 +25,6 @@ from tierlens.operators.players import statistic_values
 SCORED_COLUMNS = ["id", "playlist_id", "tier", "players", "best_slot", "match_tier"]
 
 _CORE_FIELDS = ("mvp", "goals", "saves", "assists", "score")
-_WORKING_COLUMNS = ("tier", "players", "best_slot", "match_tier", "player_tags")
 
 
 def rejected_replays(replays: DataFrame, playlists: Iterable[str] | None = None) -> DataFrame:
@@ -42,19 +32,12 @@ def rejected_replays(replays: DataFrame, playlists: Iterable[str] | None = None)
     return replays.withColumn("reason", rejection_reason(playlists)).where("reason IS NOT NULL")
 
 
-def _best_slot(players: Column) -> Column:
-    """Highest predicted tier, then highest score, then lowest slot. Null sorts below any value."""
-    best = F.array_max(
-        F.transform(
-            players,
-            lambda player: F.struct(
-                player["predicted_tier"].alias("tier"),
-                player["stats_core_score"].alias("score"),
-                (-player["slot"]).alias("precedence"),
-            ),
-        )
-    )
-    return F.when(best["tier"].isNotNull(), -best["precedence"])
+def _best_slot() -> Column:
+    """Highest predicted tier, then highest score, then lowest slot. A null score sorts lowest."""
+    return F.expr("""-array_max(transform(
+        filter(players, p -> p.predicted_tier IS NOT NULL),
+        p -> struct(p.predicted_tier, p.stats_core_score, -p.slot AS precedence)
+    )).precedence""")
 
 
 def score_replays(
@@ -93,7 +76,7 @@ def score_replays(
         .withColumn("players", players)
         .drop("facts", "scores")
         .withColumns({
-            "best_slot": _best_slot(F.col("players")),
+            "best_slot": _best_slot(),
             "match_tier": round_tier(array_mean(F.col("players.predicted_tier"))),
         })
     )
@@ -187,66 +170,3 @@ def tag_rows(analyzed: DataFrame) -> DataFrame:
         F.col("tag.name").alias("tag"),
         "tag.description",
     )
-
-
-def annotate_replays(analyzed: DataFrame) -> DataFrame:
-    """Analyzed replays as documents for clients.
-
-    Every original field stays. Each player gains `key` and `predict {tier, mvp, tags}`, and the
-    replay gains `winner` and `predict {tier}`.
-    """
-
-    def annotated_team(team: str, first_slot: Column) -> Column:
-        def annotated(player: Column, index: Column) -> Column:
-            slot = first_slot + index
-            result = F.get("players", slot)
-            predict = F.struct(
-                result["predicted_tier"].alias("tier"),
-                slot.eqNullSafe(F.col("best_slot")).alias("mvp"),
-                F.get("player_tags", slot).alias("tags"),
-            )
-            key = player_key(F.col("id"), result["player_id"])
-            return player.withField("key", key).withField("predict", predict)
-
-        return F.col(team).withField("players", F.transform(f"{team}.players", annotated))
-
-    return analyzed.withColumns({
-        "blue": annotated_team("blue", F.lit(0)),
-        "orange": annotated_team("orange", team_size("blue")),
-        "predict": F.struct(F.col("match_tier").alias("tier")),
-    }).drop(*_WORKING_COLUMNS)
-
-
-def document_players(documents: DataFrame) -> DataFrame:
-    """One row per roster entry of annotated documents, with the annotations that concern it."""
-    entries = documents.select(
-        F.col("id").alias("replay_id"),
-        "playlist_id",
-        "min_rank.tier",
-        "winner",
-        F.col("predict.tier").alias("match_tier"),
-        team_size("blue").alias("blue_size"),
-        F.posexplode(zip_fields({"key": roster("key"), "predict": roster("predict")})).alias(
-            "slot", "entry"
-        ),
-    )
-    return entries.withColumns({
-        "team": F.when(F.col("slot") < F.col("blue_size"), "blue").otherwise("orange"),
-        "player_key": F.col("entry.key"),
-        "predicted_tier": F.col("entry.predict.tier"),
-        "is_best": F.col("entry.predict.mvp"),
-        "tags": F.col("entry.predict.tags"),
-    }).drop("blue_size", "entry")
-
-
-def document_summaries(documents: DataFrame) -> DataFrame:
-    """One row per annotated document: its winner, match tier, best player and number of tags."""
-    best_slot = F.nullif(F.array_position(roster("predict.mvp"), True), F.lit(0)).cast("int") - 1
-    return documents.select(
-        F.col("id").alias("replay_id"),
-        "winner",
-        F.col("predict.tier").alias("match_tier"),
-        best_slot.alias("best_slot"),
-        F.get(player_ids(roster("id")), best_slot).alias("best_player_id"),
-        F.size(F.flatten(roster("predict.tags"))).alias("tag_count"),
-    )

@@ -18,8 +18,8 @@ from tierlens.plans.prepare import prepare_splits
 from tierlens.plans.train import train_tier_models
 from tierlens.sources import folders
 from tierlens.sources.model_store import load_models, read_manifest
-from tierlens.sources.player_csv import read_splits
 from tierlens.sources.replay_store import ReplayStore
+from tierlens.sources.splits import read_splits
 
 log = logging.getLogger(__name__)
 

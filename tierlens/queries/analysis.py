@@ -9,6 +9,7 @@ from tierlens.functions.arrays import array_count
 from tierlens.functions.tags import tag_names
 from tierlens.operators import analysis, evaluation, requests
 from tierlens.operators.analysis import analyzed_players
+from tierlens.operators.annotation import document_players
 from tierlens.plans import analyze, retag
 from tierlens.sources.tables import Tables
 from tierlens.sources.versioned import SnapshotTable
@@ -28,7 +29,7 @@ def analyze_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = analyze.analyze_corpus(
         tables.spread("replays"), tables.models(), tables["population"], scratch_folder(spark, "analysis")
     )
-    return analysis.document_players(documents).select(
+    return document_players(documents).select(
         *ROW_KEY,
         "team",
         "player_key",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder
 from tierlens.domain import STRATUM, TEAMS
-from tierlens.operators.analysis import document_summaries
+from tierlens.operators.annotation import document_summaries
 from tierlens.queries.corpus import open_store, store_listing
 from tierlens.sources.documents import read_annotations
 from tierlens.sources.tables import Tables

@@ -8,7 +8,8 @@ from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.tags import tag_names
 from tierlens.models import styles, validation
 from tierlens.models.training import train_models
-from tierlens.operators.analysis import analyze_replays, analyzed_players, annotate_replays
+from tierlens.operators.analysis import analyze_replays, analyzed_players
+from tierlens.operators.annotation import annotate_replays
 from tierlens.operators.fetches import new_replays
 from tierlens.operators.players import filter_segment, player_rows
 from tierlens.operators.sampling import exclude_sampled, only_sampled

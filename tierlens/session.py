@@ -19,8 +19,12 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These cannot be changed once a session runs.
 _AT_STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Code for the nested replay schema is slow to compile, and a job's stages share much of it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,26 +1,18 @@
-"""Player tables as CSV, with statistics headed `stats.<group>.<field>`.
+"""CSV exports of player rows, with statistics headed `stats.<group>.<field>`.
 
-Files that this library wrote share one header and are read by Spark's CSV source. Exports from
-elsewhere each have their own column order and may be damaged. Spark's source assumes one layout
-for all files and cannot say which line was bad, so those are read as lines and parsed here.
+Each export has its own column order and may be damaged. Spark's CSV source assumes one layout for
+all files and cannot say which line was bad, so exports are read as lines and split here.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import materialize
 from tierlens.functions.arrays import once, text_array
 from tierlens.schema import COUNT, FLAG, INT, PLAYER_TABLE, REAL, TEXT
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
@@ -36,29 +28,6 @@ _ROW = r"\A" + r"\n".join(_CELLS[field.dataType] for field in PLAYER_TABLE) + r"
 _EXACT = "decimal(38, 18)"
 
 
-def _heading(column: str) -> str:
-    return column.replace("_", ".", 2) if column.startswith("stats_") else column
-
-
-def write_splits(players: DataFrame, path: str) -> None:
-    """Replace `path` with one folder of CSV files per value of `split`."""
-    cells = [
-        f"initcap(cast(`{field.name}` as string))" if field.dataType == FLAG else f"`{field.name}`"
-        for field in players.schema
-    ]
-    headed = players.selectExpr(*cells).toDF(*map(_heading, players.columns))
-    headed.write.partitionBy("split").options(**_DIALECT).csv(path, mode="overwrite")
-
-
-def read_splits(spark: SparkSession, path: str, columns: StructType = PLAYER_TABLE) -> DataFrame:
-    """What `write_splits` wrote from a table of these `columns`, with `split`."""
-    fields = [StructField(_heading(field.name), field.dataType) for field in columns]
-    reader = spark.read.schema(StructType([*fields, StructField("split", TEXT)])).options(**_DIALECT)
-    # With a null marker that never occurs, a quoted empty text stays apart from an absent one.
-    rows = reader.csv(path, multiLine=True, enforceSchema=False, nullValue="\0")
-    return rows.toDF(*columns.names, "split")
-
-
 def _fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -10,13 +10,8 @@ from tierlens.distributed.staging import materialize, write_and_read
 from tierlens.domain import STRATUM
 from tierlens.functions.times import utc_hour
 from tierlens.models.scoring import Models
-from tierlens.operators.analysis import (
-    analyze_replays,
-    analyzed_players,
-    annotate_replays,
-    rejected_replays,
-    score_replays,
-)
+from tierlens.operators.analysis import analyze_replays, analyzed_players, rejected_replays, score_replays
+from tierlens.operators.annotation import annotate_replays
 from tierlens.operators.evaluation import prediction_pairs
 from tierlens.operators.requests import replay_directory, resolve_requests
 from tierlens.sources.versioned import SnapshotTable
