@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "3",
         # No result may depend on the session's zone, so the tests use one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

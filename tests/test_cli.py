@@ -5,6 +5,8 @@ import pytest
 from tests.building import player, replay, rows_of
 from tierlens.cli.commands import COMMANDS
 from tierlens.cli.main import build_parser, main
+from tierlens.cli.options import OPTIONS
+from tierlens.sources.versioned import SnapshotTable
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -14,6 +16,12 @@ def test_every_command_explains_itself(command, capsys):
     assert f"tierlens {command}" in capsys.readouterr().out
 
 
+def test_a_versioned_population_is_read_at_its_latest_version(spark, tmp_path):
+    for size in (1, 2):
+        SnapshotTable(spark, str(tmp_path)).write(spark.range(size))
+    assert OPTIONS["population"].load(spark, str(tmp_path)).count() == 2
+
+
 def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys):
     matches = [
         replay(f"m{i:02}", [player("a", i % 2)], [player("b", i % 2)], tier=3 + i % 2) for i in range(40)

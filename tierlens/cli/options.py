@@ -16,6 +16,7 @@ from tierlens.sources.model_store import load_models
 from tierlens.sources.player_csv import read_player_csv
 from tierlens.sources.splits import FILE_FORMATS
 from tierlens.sources.tables import models_from_table
+from tierlens.sources.versioned import SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,18 @@ def _replays(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _fetches(spark: SparkSession, path: str) -> DataFrame:
-    if _holds(spark, path, ".json") or _holds(spark, path, ".jsonl"):
-        return json_files_as_fetches(spark, path, whole_files=_holds(spark, path, ".json"))
+    for suffix, whole_files in ((".json", True), (".jsonl", False)):
+        if _holds(spark, path, suffix):
+            return json_files_as_fetches(spark, path, whole_files)
     return spark.read.parquet(path)
 
 
 def _players(spark: SparkSession, path: str) -> DataFrame:
-    return read_player_csv(spark, path) if _holds(spark, path, ".csv") else spark.read.parquet(path)
+    if _holds(spark, path, ".csv"):
+        return read_player_csv(spark, path)
+    # Read as a plain table, a folder of versions would give the rows of all of them.
+    versions = SnapshotTable(spark, path)
+    return versions.read() if versions.latest() >= 0 else spark.read.parquet(path)
 
 
 def _models(spark: SparkSession, path: str) -> Models:
