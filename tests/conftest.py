@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tierlens.distributed.components import TASK_EDGES
 from tierlens.distributed.joins import BROADCAST_BYTES
 from tierlens.distributed.ordered import LARGE_GROUP_ROWS
 from tierlens.session import get_spark
@@ -57,6 +58,7 @@ def as_if_large(spark):
     settings = {
         BROADCAST_BYTES: "-1",
         LARGE_GROUP_ROWS: "4",
+        TASK_EDGES: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -1,3 +1,10 @@
 """Skill-tier analytics for ranked two-team matches, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks receive the library code they call along with their function, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

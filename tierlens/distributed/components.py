@@ -1,10 +1,22 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder, write_and_read
 
+TASK_EDGES = "spark.tierlens.taskEdges"
+_DEFAULT_TASK_EDGES = 200_000
+
+
+def task_edges(spark: SparkSession) -> int:
+    """The most edges of a graph that one task may hold."""
+    return int(spark.conf.get(TASK_EDGES, str(_DEFAULT_TASK_EDGES)))
+
 
 def _choose_leaders(edges: DataFrame, level: int) -> DataFrame:
     """Each node follows whichever of itself and its neighbours hashes lowest at this level."""
@@ -32,21 +44,43 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each root to its lowest neighbouring root until no edge joins two trees."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    nodes = ends.dictionary
+    a, b = ends.indices.to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes), dtype=a.dtype)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges `(a, b)` with a member of its `component`.
 
     Every level shrinks the graph by a constant factor in expectation, so even a long chain takes a
-    logarithmic number of levels. Levels are written as tables, which cuts the lineage and tells
-    Spark their true size.
+    logarithmic number of levels. Contraction ends when the remainder is counted to be within
+    `task_edges`, which saves the many nearly empty last levels. Levels are written as tables, which
+    cuts the lineage and tells Spark their true size.
     """
-    folder = scratch_folder(edges.sparkSession, "components")
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "components")
+    edges = write_and_read(edges.select("a", "b"), f"{folder}/edges")
     levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
+    while edges.count() > task_edges(spark):
         level = len(levels)
         levels.append(write_and_read(_choose_leaders(edges, level), f"{folder}/leaders-{level}"))
         edges = write_and_read(_contract(edges, levels[-1]), f"{folder}/edges-{level}")
 
-    labels = levels.pop().toDF("node", "component")
+    remainder = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
+    labels = write_and_read(remainder, f"{folder}/remainder")
     for leaders in reversed(levels):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")

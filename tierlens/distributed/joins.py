@@ -1,10 +1,11 @@
 """Joins that broadcast a side only after measuring it."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType
 
 from tierlens.distributed.staging import materialize
 from tierlens.schema import leaves
@@ -12,11 +13,22 @@ from tierlens.schema import leaves
 BROADCAST_BYTES = "spark.tierlens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# A Bloom filter is a table of 64-bit words. It lets through 0.5% of other keys, or 12% when fullest.
+_MOST_BLOOM_WORDS = 2**22
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 13
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def _bloom_bits(keys: list[Column], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key belongs to, and the four bits that it sets there."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(n), *keys)) for n in range(4)]
+    return F.pmod(F.xxhash64(*keys), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 @dataclass(frozen=True)
 class JoinSide:
     """A computed table of known size.
@@ -35,11 +47,17 @@ class JoinSide:
         return F.broadcast(self.stored) if self.small else self.stored
 
     def prefilter(self, other: DataFrame, keys: list[str]) -> DataFrame:
-        """Drop the rows of `other` that cannot match, if that costs no shuffle.
+        """Drop all but a few of the rows of `other` that cannot match. The join must still follow.
 
-        This only saves work. The join itself must still follow, after `other` has been narrowed.
+        `other` is not shuffled as long as the keys, or a Bloom filter of them, can be broadcast.
         """
-        return other.join(self.table, keys, "left_semi") if self.small else other
+        if self.small or self.rows > _MOST_BLOOM_WORDS * _MOST_KEYS_PER_WORD:
+            return other.join(self.table, keys, "left_semi")
+        words = min(self.rows // _KEYS_PER_WORD + 1, _MOST_BLOOM_WORDS)
+        word, bits = _bloom_bits([F.col(key).cast(self.stored.schema[key].dataType) for key in keys], words)
+        bloom = self.stored.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+        passes = (word == F.col("bloom_word")) & (bits.bitwiseAND(F.col("bloom_bits")) == bits)
+        return other.join(F.broadcast(bloom), passes, "left_semi")
 
     def alike(self, table: DataFrame) -> DataFrame:
         """Ready a table that is no larger than this one for a join, without measuring it."""
@@ -49,14 +67,14 @@ class JoinSide:
         """This table's rows whose keys a much larger `history` lacks.
 
         An anti join alone would shuffle every key of the history, however few the rows are. So the
-        history is first cut down to the keys in question whenever those can be broadcast.
+        history is first cut down to the keys in question.
         """
         known = self.prefilter(history.select(keys), keys)
         return self.stored.join(F.broadcast(known.distinct()) if self.small else known, keys, "left_anti")
 
 
 def _bytes_of(path: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16L + coalesce(octet_length({path}), 0)"
     if isinstance(kind, AtomicType):
         return "8L"

@@ -101,6 +101,39 @@ def running_totals(
     return totals.unionByName(_sliced_totals(large, keys, order, F.col(weight)))
 
 
+def overall_totals(rows: DataFrame, order: list[str], weight: str | None = None) -> DataFrame:
+    """Sort all rows, and add their `position` from 0, the weight `before` them and the `total` weight.
+
+    Without a `weight` column each row weighs 1. Ranges of the order are numbered side by side and
+    then offset, so only one row per range meets in a single task and is broadcast.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(
+        ranges.withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    )
+    sizes = sliced.groupBy("slice").agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("rows"),
+        F.sum(weight or F.lit(1)).alias("weight"),
+    )
+    so_far = Window.orderBy("slice")
+    offsets = sizes.select(
+        "slice",
+        (F.sum("rows").over(so_far) - F.col("rows") - F.col("first")).alias("row_offset"),
+        (F.sum("weight").over(so_far) - F.col("weight")).alias("weight_offset"),
+        F.sum("weight").over(Window.partitionBy()).alias("total"),
+    )
+    before = position = F.col("position") + F.col("row_offset")
+    if weight is not None:
+        in_slice = Window.partitionBy("slice").orderBy("position")
+        before = F.col("weight_offset") + F.sum(weight).over(in_slice) - F.col(weight)
+    return (
+        sliced.join(F.broadcast(materialize(offsets)), "slice")
+        .withColumns({"position": position, "before": before})
+        .drop("slice", "row_offset", "weight_offset")
+    )
+
+
 def trailing_window(
     rows: DataFrame,
     keys: list[str],

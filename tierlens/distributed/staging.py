@@ -13,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tierlens-")
     if context.getCheckpointDir() is None:
@@ -38,6 +38,11 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now, once, as a scratch table whose size Spark knows and whose columns it can prune."""
+    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block that reads them many times."""

@@ -1,15 +1,10 @@
 """A fitted regression forest, and its evaluation on one Arrow batch of players."""
 
-import sys
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with the scoring function, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE = pa.struct([
     ("feature", pa.int32()),

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as it must be given to code that lacks Spark's defaults."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
