@@ -32,15 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with `rows`, and return the written table."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` now, once, as a scratch table whose size Spark knows and whose columns it can prune."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.distributed.staging import cached, materialize, scratch_folder
+from tierlens.distributed.staging import materialize, scratch_folder, staged
 from tierlens.distributed.threads import concurrently
 from tierlens.domain import RANKED_PLAYLISTS, SEED
 from tierlens.models.forest import NODE, Forest
@@ -25,10 +25,12 @@ from tierlens.schema import statistic_columns
 
 MIN_TRAINING_ROWS = 8
 
-# Every task of a fit sends a histogram per open node, whatever its number of rows. Tasks are
-# therefore kept within these sizes, and to one per core in between.
-_FEWEST_TASK_ROWS = 4_000
-_MOST_TASK_ROWS = 4_000_000
+# Every task of a fit sends a histogram per open node, whatever its number of rows. So tasks grow
+# with the square root of the rows, from the first size to the second.
+_FEWEST_TASK_ROWS = 1_000
+_MOST_TASK_ROWS = 500_000
+
+_ROW_KEY = ("replay_id", "player_id", "slot")
 
 
 @dataclass(frozen=True)
@@ -36,16 +38,16 @@ class ForestSettings:
     """How a forest is grown. `feature_subset` is what each split may choose from, or "all"."""
 
     trees: int = 10
-    max_depth: int = 8
-    max_bins: int = 32
-    feature_subset: str = "onethird"
-    min_leaf_rows: int = 5
+    max_depth: int = 12
+    max_bins: int = 64
+    feature_subset: str = "all"
+    min_leaf_rows: int = 1
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One forest to fit. `row_count` only sizes the tasks, so an estimate will do."""
+    """One forest to fit. `row_count` only sizes the tasks, so a repeatable estimate will do."""
 
     rows: DataFrame
     row_count: int
@@ -63,6 +65,10 @@ class TrainingRun:
     dropped_statistics: DataFrame
 
 
+def _key_of(players: DataFrame) -> list[str]:
+    return [name for name in _ROW_KEY if name in players.columns]
+
+
 def feature_vector(features: Sequence[str]) -> Column:
     """The features as an ML vector. Gaps become 0, and infinities, which ML rejects, very large."""
     items = ", ".join(
@@ -104,11 +110,19 @@ def export_forest(
 
 
 def fit_regressor(training: TrainingSet) -> RandomForestRegressionModel:
-    """Fit on a checkpoint of the examples, which Spark ML reads three times and after any loss."""
-    size, settings = training.row_count, training.settings
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(min(size / _FEWEST_TASK_ROWS, max(cores, size / _MOST_TASK_ROWS)))
-    examples = training.rows.select("tier", feature_vector(training.features).alias("features"))
+    """Fit a forest that depends on the rows and the seed, but not on their layout or on the cluster.
+
+    Spark ML draws its bootstrap by partition and position. The examples are therefore dealt and
+    sorted by a hash of their key, which also lets a lost task rebuild exactly the same partition.
+    """
+    size, settings, rows = training.row_count, training.settings, training.rows
+    tasks = math.ceil(max(math.sqrt(size / _FEWEST_TASK_ROWS), size / _MOST_TASK_ROWS))
+    examples = (
+        rows.withColumn("features", feature_vector(training.features))
+        .select("tier", "features", F.xxhash64(*_key_of(rows), "tier", "features").alias("draw"))
+        .repartition(tasks, "draw")
+        .sortWithinPartitions("draw")
+    )
     regressor = RandomForestRegressor(
         labelCol="tier",
         featureSubsetStrategy=settings.feature_subset,
@@ -118,7 +132,7 @@ def fit_regressor(training: TrainingSet) -> RandomForestRegressionModel:
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return regressor.fit(materialize(examples.coalesce(tasks)))
+    return regressor.fit(examples)
 
 
 def fit_forests(spark: SparkSession, trainings: Mapping[str, TrainingSet]) -> dict[str, Forest]:
@@ -141,23 +155,22 @@ def train_models(
     A playlist with fewer than `MIN_TRAINING_ROWS` rows gets no model.
     """
     statistics = statistic_columns(players)
-    key = [name for name in ("replay_id", "player_id", "slot") if name in players.columns]
-    with cached(filter_segment(players, playlists)) as rows:
-        counts = materialize(null_counts(rows).where(F.col("player_rows") >= MIN_TRAINING_ROWS))
-        mark_holdout = draw_holdout(rows, key, seed=settings.seed)
-        fitted_on = mark_holdout(rows).where("NOT held_out")
-        models = fit_forests(players.sparkSession, {
-            playlist: TrainingSet(filter_segment(fitted_on, [playlist]), size, features, settings)
-            for playlist, size, features in select_features(counts, statistics).collect()
-        })
-        measured = regression_metrics(predict_tiers(mark_holdout(rows).where("held_out"), models))
-        metrics = materialize(
-            measured.join(counts, "playlist_id").select(
-                "playlist_id",
-                (F.col("player_rows") - F.col("n")).alias("train_rows"),
-                F.col("n").alias("holdout_rows"),
-                *METRICS,
-            )
+    rows = staged(filter_segment(players, playlists).drop("id", "date", "team"), "examples", "playlist_id")
+    counts = materialize(null_counts(rows).where(F.col("player_rows") >= MIN_TRAINING_ROWS))
+    mark_holdout = draw_holdout(rows, _key_of(rows), seed=settings.seed)
+    fitted_on = mark_holdout(rows).where("NOT held_out")
+    models = fit_forests(players.sparkSession, {
+        playlist: TrainingSet(filter_segment(fitted_on, [playlist]), size, features, settings)
+        for playlist, size, features in select_features(counts, statistics).collect()
+    })
+    measured = regression_metrics(predict_tiers(mark_holdout(rows).where("held_out"), models))
+    metrics = materialize(
+        measured.join(counts, "playlist_id").select(
+            "playlist_id",
+            (F.col("player_rows") - F.col("n")).alias("train_rows"),
+            F.col("n").alias("holdout_rows"),
+            *METRICS,
         )
+    )
     dropped = null_profile(counts, statistics).where("dropped")
     return TrainingRun(models, mark_holdout, metrics, dropped)
