@@ -20,6 +20,12 @@ def table(spark, rows, layout=schema.REPLAY):
     return spark.createDataFrame(arrow_table(rows, layout), layout)
 
 
+def stored(spark, folder, replays) -> str:
+    """Write replays as a Parquet table, and return its path."""
+    table(spark, replays).write.parquet(path := f"{folder}/base")
+    return path
+
+
 def rows_of(frame, *columns) -> list[tuple]:
     """Some columns of a result as tuples, in a fixed order."""
     found = (frame.select(*columns) if columns else frame).toArrow()

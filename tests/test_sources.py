@@ -2,17 +2,20 @@ import json
 
 import pytest
 
-from tests.building import cell_search, fetch, replay, rows_of, speed_models, table
+from tests.building import cell_search, fetch, player, replay, rows_of, speed_models, stored, table
 from tests.odd_tables import AWKWARD_TEXT, UNUSABLE_BODIES
 from tierlens.operators.collection import Grid, collect_capped
-from tierlens.operators.fetches import classify_fetches
+from tierlens.operators.fetches import classify_fetches, decode_bodies, good_fetches
 from tierlens.plans.collect import collect_replays
 from tierlens.plans.player_table import import_player_csv, refresh_player_table
 from tierlens.schema import FETCH, PLAYER_TABLE, SEARCH_PAGE
 from tierlens.sources.documents import read_json_replays
+from tierlens.sources.id_index import IdIndex
 from tierlens.sources.model_store import load_models, save_models
 from tierlens.sources.player_csv import check_lines, lines_of_contents, lines_of_files, read_player_csv
+from tierlens.sources.quarantine import BadInput
 from tierlens.sources.replay_store import ReplayStore
+from tierlens.sources.tables import Tables
 from tierlens.sources.versioned import SnapshotTable, UpsertTable
 
 
@@ -31,28 +34,86 @@ def test_replays_survive_a_trip_through_json_lines(spark, odd, tmp_path):
     assert as_text(read_json_replays(spark, f"{tmp_path}/lines")) == as_text(odd["replays"])
 
 
-def test_whole_json_files_are_read_and_a_cut_off_one_is_skipped(spark, tmp_path):
+def test_whole_json_files_are_read_and_a_cut_off_one_is_refused_or_quarantined(spark, tmp_path):
     text = json.dumps(replay("m", title=AWKWARD_TEXT), indent=4)
     (tmp_path / "whole.json").write_text(text)
     (tmp_path / "cut.json").write_text(text[:-20])
-    replays = read_json_replays(spark, str(tmp_path), whole_files=True)
+    with pytest.raises(BadInput, match="cut.json"):
+        read_json_replays(spark, f"{tmp_path}/*.json", whole_files=True)
+    replays = read_json_replays(spark, f"{tmp_path}/*.json", whole_files=True, quarantine=f"{tmp_path}/bad")
     assert rows_of(replays, "id", "title") == [("m", AWKWARD_TEXT)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "outcome", "body") == [("malformed", text[:-20])]
 
 
-def test_a_store_keeps_whole_first_copies_and_repairs_a_half_committed_merge(spark, tmp_path):
+def test_only_json_strings_come_out_as_text(spark):
+    values = [{"a": 1}, ["x"], 123, 1.5, True, "123"]
+    ids = table(spark, [fetch(i, {"id": value}) for i, value in enumerate(values)], FETCH)
+    assert rows_of(classify_fetches(ids), "outcome", "id") == [("no_id", None)] * 5 + [("ok", "123")]
+
+    bodies = [
+        replay("m", [player("a", id={"platform": "pc", "id": value})], title=value, playlist_id=value)
+        for value in values
+    ]
+    decoded = decode_bodies(good_fetches(table(spark, [fetch(i, body) for i, body in enumerate(bodies)], FETCH)))
+    found = rows_of(decoded.selectExpr("title", "playlist_id", "blue.players[0].id.id AS account", "duration"))
+    assert found == [("123", "123", "123", 300)] + [(None, None, None, 300)] * 5
+
+
+def test_a_store_keeps_whole_first_copies_and_repairs_a_half_committed_merge(spark, tmp_path, monkeypatch):
     firsts = [replay("a", title="first"), replay("b", playlist_id="")]
     copies = [fetch(0, replay("a", title="late"), minute=1), fetch(1, firsts[0]), fetch(2, firsts[1])]
     store, fetches = ReplayStore(spark, str(tmp_path)), table(spark, copies * 2, FETCH)
-    store.merge(fetches)
-    for lost in tmp_path.glob("shelf=other/*.parquet"):
-        lost.unlink()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tierlens.sources.folders.move", stop)
+        store.merge(fetches)
+    assert store.read().isEmpty()
     store.merge(fetches)
     store.merge(fetches)
     assert as_text(store.read().drop("fetch_id")) == as_text(table(spark, firsts))
 
 
+def test_a_store_is_whole_when_opened_by_its_path_alone(spark, tmp_path):
+    path = f"{tmp_path}/store"
+    fetches = table(spark, [fetch(0, replay("old")), fetch(1, replay("new")), fetch(1, replay("same hash"))], FETCH)
+    ReplayStore(spark, path, stored(spark, tmp_path, [replay("old")])).merge(fetches)
+    ReplayStore(spark, path).merge(fetches)
+    assert rows_of(ReplayStore(spark, path).read(), "id", "fetch_id") == [("new", 1), ("old", None), ("same hash", 1)]
+    with pytest.raises(ValueError, match="started as"):
+        ReplayStore(spark, path, f"{tmp_path}/another")
+
+
+def test_small_batches_are_compacted_and_a_playlist_filter_skips_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierlens.sources.replay_store._MOST_SMALL_BATCHES", 2)
+    store = ReplayStore(spark, str(tmp_path))
+    for number, playlist in enumerate(["ranked-duels", "ranked-doubles"]):
+        store.merge(table(spark, [fetch(number, replay(playlist, playlist_id=playlist))], FETCH))
+    assert len({name.split("/")[-3] for name in store.read().inputFiles()}) == 1 and store.read().count() == 2
+
+    # With the doubles' files ruined on purpose, only work that never opens them can succeed.
+    for ruined in tmp_path.glob("replays/*/shelf=ranked-doubles/*.parquet"):
+        ruined.write_bytes(b"not Parquet at all")
+    store.merge(table(spark, [fetch(2, replay("ranked-doubles", playlist_id="ranked-duels"))], FETCH))
+    assert rows_of(store.read().where("playlist_id = 'ranked-duels'"), "id") == [("ranked-duels",)]
+
+
+def test_an_id_lookup_reads_a_few_buckets_of_a_few_runs(spark, tmp_path):
+    def ids(start, stop):
+        return spark.range(start, stop).selectExpr("string(id) AS id")
+
+    index = IdIndex(spark, str(tmp_path), bucket_ids=50).including(ids(0, 1000), 1000)
+    for start in range(1000, 1040, 10):
+        index = index.including(ids(start, start + 10), 10)
+    near = {found for (found,) in rows_of(index.near(ids(999, 1001)))}
+    assert [run.ids for run in index.runs] == [1000, 40]
+    assert near >= {"999", "1000"} and len(near) < 200
+
+
 def test_collecting_follows_the_given_grid_and_never_changes_a_stored_replay(spark, tmp_path):
-    store = ReplayStore(spark, str(tmp_path), table(spark, [replay("old", title="stored")]))
+    store = ReplayStore(spark, f"{tmp_path}/store", stored(spark, tmp_path, [replay("old", title="stored")]))
     searches = [cell_search(0, ["old", "new"], season="f9"), cell_search(1, ["outside"])]
     names = ["old", "new", "outside"]
     fetches = [fetch(i, replay(name, title="fetched"), name) for i, name in enumerate(names)]
@@ -69,7 +130,7 @@ def test_a_full_cell_keeps_its_newest_replays(spark):
 
 
 def test_refreshing_the_player_table_appends_each_new_replay_once(spark, tmp_path):
-    store = ReplayStore(spark, f"{tmp_path}/store", table(spark, [replay("old")]))
+    store = ReplayStore(spark, f"{tmp_path}/store", stored(spark, tmp_path, [replay("old")]))
     refresh_player_table(store, f"{tmp_path}/players")
     base_files = set(tmp_path.glob("players/origin=base/*"))
     for tier in (None, 5):
@@ -101,7 +162,10 @@ def test_csv_lines_are_typed_by_their_own_header_or_quarantined(spark, tmp_path)
     players, quarantine = import_player_csv(lines_of_files(spark, str(exports)), f"{tmp_path}/out")
     assert rows_of(players, "id", "stats_core_goals") == [("x", 3), ("z", 4)]
     assert rows_of(quarantine, "line_no", "text", "status") == [(4, "y,1.5", "bad_value")]
-    assert read_player_csv(spark, str(exports)).schema == PLAYER_TABLE
+    with pytest.raises(BadInput, match="1 unusable.*a.csv.*4.*bad_value"):
+        read_player_csv(spark, str(exports))
+    assert read_player_csv(spark, str(exports), f"{tmp_path}/bad").schema == PLAYER_TABLE
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "text") == [("y,1.5",)]
 
 
 def test_saving_models_replaces_the_earlier_ones(spark, tmp_path):
@@ -115,6 +179,13 @@ def test_saving_models_replaces_the_earlier_ones(spark, tmp_path):
     assert load_models(spark, str(tmp_path)) == {}
 
 
+def test_opening_tables_leaves_the_session_alone(spark, data_root):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables(session, str(data_root / "sf0.001")).ranks()
+    assert session.conf.getAll == before
+
+
 def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

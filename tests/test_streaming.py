@@ -5,7 +5,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import START, arrow_table, fetch, replay, request, rows_of, search, speed_models, table
+from tests.building import START, arrow_table, fetch, replay, request, rows_of, search, speed_models, stored, table
 from tierlens.operators.players import distinct_player_rows
 from tierlens.operators.sampling import stratified_sample
 from tierlens.schema import FETCH, PLAYER_TABLE, REPLAY, REQUEST, SEARCH_PAGE
@@ -53,15 +53,15 @@ def played(replay_id, minute, **fields):
 
 def test_ingest_keeps_the_first_copy_to_arrive(spark, tmp_path, folder, run_and_crash):
     inbox = Inbox(spark, tmp_path / "in", FETCH)
-    store = ReplayStore(spark, f"{tmp_path}/store", table(spark, [replay("old", title="stored")]))
+    store = ReplayStore(spark, f"{tmp_path}/store", stored(spark, tmp_path, [replay("old", title="stored")]))
     job = downloads.ingest_stream(inbox.stream, store, folder)
     first = [fetch(5, replay("new", title="first")), fetch(6, replay("old"))]
     inbox.deliver([*first, fetch(7, "{"), fetch(8, None, status_code=500)])
     run_and_crash(job)
     inbox.deliver([*first, fetch(1, replay("new", title="late"), minute=-99_999), fetch(9, {"id": "bare"})])
     run_available(job)
-    stored = [("bare", 9, None), ("new", 5, "first"), ("old", None, "stored")]
-    assert rows_of(store.read(), "id", "fetch_id", "title") == stored
+    expected = [("bare", 9, None), ("new", 5, "first"), ("old", None, "stored")]
+    assert rows_of(store.read(), "id", "fetch_id", "title") == expected
     quarantine = spark.read.parquet(f"{folder}/quarantine")
     assert rows_of(quarantine, "fetch_id", "outcome") == [(7, "malformed"), (8, "http_error")]
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlens.distributed.joins import measure
+from tierlens.distributed.joins import JoinSide, measure
 from tierlens.distributed.ordered import first_per_group
 from tierlens.functions.arrays import once
-from tierlens.schema import REPLAY
+from tierlens.functions.json_text import strict_text, text_as_variant
+from tierlens.schema import REPLAY, TEXT
 
 HTTP_OK = 200
 
@@ -32,21 +33,21 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
 
     Spark's JSON parser stops after the first value and ignores whatever follows. So the body is
     parsed as the first item of a list whose second item is a known mark: if exactly that comes
-    next, the body was one complete value.
+    next, the body was one complete value. An id that is not a JSON string counts as null.
     """
     listed = F.concat(F.lit("["), "body", F.lit(f',{{"id":"{_END_MARK}"}}]'))
-    items = F.from_json(F.when(succeeded(), listed), "array<struct<id: string>>", _JSON_OPTIONS)
-    document, mark = F.get("items", 0), F.get("items", 1)
-    complete = (F.array_size("items") == 2) & document.isNotNull() & (mark["id"] == _END_MARK)
+    items = F.from_json(F.when(succeeded(), listed), "array<struct<id: variant>>", _JSON_OPTIONS)
+    replay_id, mark = (F.expr(strict_text(f"get(items, {place}).id", TEXT)) for place in range(2))
+    complete = (F.array_size("items") == 2) & F.get("items", 0).isNotNull() & (mark == _END_MARK)
     outcome = (
         F.when(~succeeded(), "http_error")
         .when(~complete.eqNullSafe(True), "malformed")
-        .when(document["id"].isNull(), "no_id")
+        .when(replay_id.isNull(), "no_id")
         .otherwise("ok")
     )
     return (
         fetches.withColumn("items", once(items))
-        .withColumns({"outcome": outcome, "id": F.when(complete, document["id"])})
+        .withColumns({"outcome": outcome, "id": F.when(complete, replay_id)})
         .drop("items")
     )
 
@@ -66,17 +67,39 @@ def decode_bodies(
     good: DataFrame, schema: StructType = REPLAY, keep: Sequence[str] = ("fetch_id",)
 ) -> DataFrame:
     """Good fetches as typed documents. Unknown fields are ignored and mistyped values are null."""
-    document = once(F.from_json("body", schema, _JSON_OPTIONS))
-    return good.select(*keep, document.alias("document")).select("document.*", *keep)
+    document = once(F.from_json("body", text_as_variant(schema), _JSON_OPTIONS))
+    fields = (f"{strict_text(f'document.`{field.name}`', field.dataType)} AS `{field.name}`" for field in schema)
+    return good.select(*keep, document.alias("document")).selectExpr(*fields, *keep)
 
 
-def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPLAY) -> DataFrame:
-    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`.
+def first_copies(fetches: DataFrame) -> JoinSide:
+    """Per fetched `id`, the `fetch_id` of its first good copy and how many `deliveries` that fetch had.
 
-    The copies are chosen from ids and times alone, so the bodies of the others never move.
+    A log file that is delivered twice repeats its fetches, ids and all.
     """
-    firsts = measure(first_per_group(good_fetches(fetches).select("id", *ARRIVAL), ["id"], ARRIVAL))
-    chosen = firsts.alike(firsts.absent_from(stored, ["id"]).select("fetch_id"))
-    bodies = fetches.select("body", *ARRIVAL).join(chosen, "fetch_id", "left_semi")
-    # A log file that is delivered twice repeats its fetches, ids and all.
-    return decode_bodies(first_per_group(bodies, ["fetch_id"], ["fetched_at"]), schema)
+    copies = good_fetches(fetches).groupBy("id", "fetch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.count("*").alias("deliveries")
+    )
+    return measure(first_per_group(copies, ["id"], ARRIVAL).drop("fetched_at"))
+
+
+def decode_unseen(fetches: DataFrame, copies: JoinSide, stored: DataFrame, schema: StructType) -> DataFrame:
+    """The documents of those `first_copies` whose id `stored` lacks, with their `fetch_id`.
+
+    While the chosen ids can be broadcast, only the bodies of repeated fetches are shuffled.
+    """
+    chosen = measure(copies.absent_from(stored, ["id"]).withColumnRenamed("id", "chosen_id"))
+    bodies = fetches.where(succeeded()).select("fetch_id", "body")
+    if not chosen.small:
+        bodies = chosen.prefilter(bodies, ["fetch_id"])
+    bodies, repeated = bodies.join(chosen.table, "fetch_id"), F.col("deliveries") > 1
+    if not chosen.stored.where(repeated).isEmpty():
+        own = good_fetches(bodies.where(repeated).withColumn("status_code", F.lit(HTTP_OK))).where("id = chosen_id")
+        bodies = bodies.where(~repeated).union(first_per_group(own, ["id"], ["body"]).select(bodies.columns))
+    # Fetches of files are numbered by a hash, so two documents may share a `fetch_id`.
+    return decode_bodies(bodies, schema, ["fetch_id", "chosen_id"]).where("id = chosen_id").drop("chosen_id")
+
+
+def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPLAY) -> DataFrame:
+    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`."""
+    return decode_unseen(fetches, first_copies(fetches), stored, schema)

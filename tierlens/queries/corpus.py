@@ -4,23 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder
-from tierlens.functions.matches import blue_won, match_winner, rejection_reason, team_goals
+from tierlens.functions.matches import blue_won, match_winner, team_goals
 from tierlens.functions.rosters import roster, roster_size
 from tierlens.functions.times import match_time
 from tierlens.operators import collection, profiles, search
-from tierlens.operators.analysis import rejected_replays
 from tierlens.operators.collection import Grid
 from tierlens.operators.fetches import good_fetches
-from tierlens.plans import collect
+from tierlens.plans import analyze, collect
 from tierlens.schema import PLAYER_STATS, leaves
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import Tables
 
 
-def open_store(replays: DataFrame) -> ReplayStore:
-    """A new store that starts as `replays`."""
-    spark = replays.sparkSession
-    return ReplayStore(spark, scratch_folder(spark, "store"), replays)
+def open_store(tables: Tables) -> ReplayStore:
+    """A new store that starts as the folder's replays."""
+    return ReplayStore(tables.spark, scratch_folder(tables.spark, "store"), tables.path("replays"))
 
 
 def store_listing(store: ReplayStore) -> DataFrame:
@@ -32,7 +30,7 @@ def store_listing(store: ReplayStore) -> DataFrame:
 def collect_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the download job, and list the replays that it added to the store."""
     tables = Tables(spark, data_dir)
-    store = open_store(tables["replays"])
+    store = open_store(tables)
     grid = Grid(ranks=tables.ranks())
     collect.collect_replays(tables["search_pages"], tables["replay_fetches"], store, grid)
     return store.added().select(
@@ -43,7 +41,7 @@ def collect_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetches into the store, and list it with how often each replay was fetched."""
     tables = Tables(spark, data_dir)
-    store, fetches = open_store(tables["replays"]), tables["replay_fetches"]
+    store, fetches = open_store(tables), tables["replay_fetches"]
     store.merge(fetches)
     copies = good_fetches(fetches).groupBy("id").agg(F.count("*").alias("copies"))
     return store_listing(store).join(copies, "id", "left").fillna({"copies": 0})
@@ -121,10 +119,7 @@ def latest_replay_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each replay can be analyzed, and why not. Rejected replays are quarantined."""
     tables = Tables(spark, data_dir)
-    replays, playlists = tables["replays"], list(tables.models())
-    rejected_replays(replays, playlists).write.parquet(scratch_folder(spark, "quarantine"))
-    routes = replays.withColumn("reason", rejection_reason(playlists))
-    return routes.selectExpr("id AS replay_id", "playlist_id", "reason IS NULL AS accepted", "reason")
+    return analyze.route_replays(tables["replays"], tables.models(), scratch_folder(spark, "routes"))
 
 
 def match_winners(spark: SparkSession, data_dir: str) -> DataFrame:

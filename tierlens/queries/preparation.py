@@ -43,7 +43,7 @@ def read_player_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_player_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly fetched replays to the player table, and count its growth per stratum."""
     tables = Tables(spark, data_dir)
-    store = open_store(tables.spread("replays"))
+    store = open_store(tables)
     store.merge(tables["replay_fetches"])
     table = player_table.refresh_player_table(store, scratch_folder(spark, "players"))
     return table.groupBy(STRATUM).agg(

@@ -32,7 +32,7 @@ _PLAYER_FIELDS = [
 def ingest_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetches into the replay store, and list the store."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "ingest")
-    store = open_store(tables["replays"])
+    store = open_store(tables)
     backfill(partial(downloads.ingest_stream, store=store, folder=folder), tables["replay_fetches"])
     return store_listing(store)
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tierlens.distributed.staging import materialize, scratch_folder
 from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.tags import tag_names
-from tierlens.models import styles, validation
+from tierlens.models import validation
 from tierlens.models.training import train_models
 from tierlens.operators.analysis import analyze_replays, analyzed_players
 from tierlens.operators.annotation import annotate_replays
 from tierlens.operators.fetches import new_replays
-from tierlens.operators.players import filter_segment, player_rows
+from tierlens.operators.players import player_rows
 from tierlens.operators.sampling import exclude_sampled, only_sampled
 from tierlens.plans import train
 from tierlens.plans.rebuild import Rebuild
@@ -86,16 +86,11 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group team players into four play styles, and write each style's centre and size."""
     tables = Tables(spark, data_dir)
-    players = player_rows(tables["replays"], list(styles.TRAITS.values()))
-    members, centres = styles.play_styles(
-        filter_segment(players, styles.TEAM_PLAYLISTS), tables["population"]
-    )
-    centres.write.json(scratch_folder(spark, "styles"))
-    return members
+    return train.cluster_play_styles(tables["replays"], tables["population"], scratch_folder(spark, "styles"))
 
 
 def rebuild_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, split, train and evaluate in one restartable run."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "rebuild")
-    store = ReplayStore(spark, f"{folder}/store", tables.spread("replays"))
+    store = ReplayStore(spark, f"{folder}/store", tables.path("replays"))
     return Rebuild(store, tables["replay_fetches"], folder).run()

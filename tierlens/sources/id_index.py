@@ -1,0 +1,59 @@
+"""A set of ids on storage, in which a lookup reads only the buckets that its ids hash to.
+
+The set is a few immutable runs. A new run absorbs the runs before it that are less than twice its
+size, so their number stays logarithmic and an id is rewritten only a logarithmic number of times.
+"""
+
+import math
+import uuid
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET_IDS = 1_000_000
+
+
+class Run(NamedTuple):
+    name: str
+    ids: int
+    buckets: int
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.buckets)).alias("bucket")
+
+
+@dataclass(frozen=True)
+class IdIndex:
+    """The `runs` under `path`. Whoever owns the index records which runs it consists of."""
+
+    spark: SparkSession
+    path: str
+    runs: tuple[Run, ...] = ()
+    bucket_ids: int = BUCKET_IDS
+
+    def _read(self, run: Run) -> DataFrame:
+        return self.spark.read.schema("id string, bucket long").parquet(f"{self.path}/{run.name}")
+
+    def near(self, asked: DataFrame) -> DataFrame:
+        """Indexed ids among which are all that `asked` holds too."""
+        found = asked.select("id").limit(0)
+        for run in self.runs:
+            ids = self._read(run)
+            if run.buckets > 1:
+                buckets = [bucket for (bucket,) in asked.select(run.bucket()).distinct().collect()]
+                ids = ids.where(F.col("bucket").isin(buckets))
+            found = found.union(ids.select("id"))
+        return found
+
+    def including(self, ids: DataFrame, count: int) -> Self:
+        """Write a run with `count` more ids, and return the index that has them. This one stays valid."""
+        runs, ids = list(self.runs), ids.select("id")
+        while runs and runs[-1].ids < 2 * count:
+            absorbed = runs.pop()
+            ids, count = ids.union(self._read(absorbed).select("id")), count + absorbed.ids
+        run = Run(uuid.uuid4().hex, count, max(1, math.ceil(count / self.bucket_ids)))
+        by_bucket = ids.select("id", run.bucket()).repartition("bucket")
+        by_bucket.write.parquet(f"{self.path}/{run.name}", partitionBy="bucket")
+        return replace(self, runs=(*runs, run))

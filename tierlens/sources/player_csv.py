@@ -12,6 +12,7 @@ from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import materialize
 from tierlens.functions.arrays import once, text_array
 from tierlens.schema import COUNT, FLAG, INT, PLAYER_TABLE, REAL, TEXT
+from tierlens.sources.quarantine import set_aside
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -149,6 +150,11 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("status != 'ok'").drop("cells")
 
 
-def read_player_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The sound lines of any population, test or train CSV files, as a player table."""
-    return typed_rows(check_lines(lines_of_files(spark, path))).select(PLAYER_TABLE.names)
+def read_player_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Any population, test or train CSV files as a player table.
+
+    Bad lines raise `BadInput`, unless a `quarantine` table is named to take them.
+    """
+    checked = check_lines(lines_of_files(spark, path))
+    set_aside(bad_lines(checked), quarantine, "file_name", "line_no", "status")
+    return typed_rows(checked).select(PLAYER_TABLE.names)

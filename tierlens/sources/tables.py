@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from tierlens import schema
 from tierlens.domain import Ranks
 from tierlens.models.forest import Forest
-from tierlens.session import tune
 from tierlens.sources import folders
 
 # Replays and the population are read with the schema they have, so new statistics show up.
@@ -78,21 +77,21 @@ def spread(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.parquet`. Opening one tunes the session."""
+    """A folder that holds each table as `<name>.parquet`."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", _LAYOUTS.get(name))
+        return self.spark.read.load(self.path(name), "parquet", _LAYOUTS.get(name))
 
     def replay_fields(self, paths: Iterable[str]) -> DataFrame:
         """The replays with only some of their fields, still nested."""
         layout = schema.narrowed(self["replays"].schema, paths)
-        return self.spark.read.load(f"{self.folder}/replays.parquet", "parquet", layout)
+        return self.spark.read.load(self.path("replays"), "parquet", layout)
 
     def spread(self, name: str) -> DataFrame:
         return spread(self[name])
