@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import player, replay, rows_of, table
+from tierlens.distributed import networks, solver
+from tierlens.distributed.components import TASK_EDGES
 from tierlens.domain import SERIES
 from tierlens.models.styles import TEAM_PLAYLISTS, TRAITS, play_styles
 from tierlens.operators.percentiles import approximate_profiles, cohort_percentiles
 from tierlens.operators.players import filter_segment, player_rows
 from tierlens.operators.profiles import distinct_accounts, standout_thresholds, stat_profile
 from tierlens.operators.ratings import infer_tiers, result_ratings
+from tierlens.plans.train import cluster_play_styles
 from tierlens.schema import PLAYER_TABLE
 
 
@@ -55,8 +58,9 @@ def test_thresholds_are_values_within_a_percent_of_their_rank(players, values):
         assert (series.value <= series.threshold).mean() >= 0.84
 
 
-def test_medians_are_exact_in_groups_far_larger_than_the_sketch(players, values):
-    medians = stat_profile(players).toArrow().to_pandas().set_index(SERIES).sort_index().median_value
+@pytest.mark.parametrize("bracket", [(0.48, 0.52), (0.1, 0.2)], ids=["hit", "missed"])
+def test_medians_are_exact_in_groups_far_larger_than_the_sketch(players, values, bracket):
+    medians = stat_profile(players, bracket).toArrow().to_pandas().set_index(SERIES).sort_index().median_value
     exact = values.groupby(SERIES).value.median()
     assert medians.tolist() == pytest.approx(exact.tolist(), rel=1e-12, nan_ok=True)
 
@@ -109,9 +113,27 @@ def test_inferred_tiers_rise_evenly_along_a_chain_and_islands_get_none(spark, ei
     ]
 
 
-def test_each_player_has_the_style_of_the_nearest_settled_centre(sample):
+@pytest.mark.parametrize("task_edges", [200_000, 1_500], ids=["in a task", "distributed"])
+def test_a_chain_of_a_thousand_replays_takes_few_rounds(spark, monkeypatch, task_edges):
+    chain = [replay(f"link{i:04}", [f"p{i}"], [f"p{i + 1}"], tier=None) for i in range(1000)]
+    ends = [replay("low", ["p0"], [], tier=1), replay("high", ["p1000"], [], tier=22)]
+    rounds = []
+    for module, name in ((solver, "write_and_read"), (networks, "_without")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *arguments, step=step: rounds.append(1) or step(*arguments))
+    spark.conf.set(TASK_EDGES, task_edges)
+    try:
+        found = rows_of(infer_tiers(table(spark, chain + ends)), "replay_id", "estimated_tier")
+    finally:
+        spark.conf.unset(TASK_EDGES)
+    assert [tier for _, tier in found] == pytest.approx(np.linspace(1, 22, 1002)[1:-1], abs=1e-5)
+    assert len(rounds) <= 36
+
+
+def test_each_player_has_the_style_of_the_nearest_settled_centre(sample, tmp_path):
     players = filter_segment(player_rows(sample["replays"], list(TRAITS.values())), TEAM_PLAYLISTS)
-    members, styles = (frame.toArrow().to_pandas() for frame in play_styles(players, sample["population"]))
+    members = cluster_play_styles(sample["replays"], sample["population"], str(tmp_path)).toPandas()
+    styles = sample.spark.read.json(f"{tmp_path}/centres").toPandas()
     described = cohort_percentiles(players, sample["population"], TRAITS).dropna(subset=list(TRAITS))
     rows = members.merge(described.toArrow().to_pandas(), how="outer", validate="1:1")
     points, centres = rows[list(TRAITS)].to_numpy(), styles.sort_values("style")[list(TRAITS)].to_numpy()

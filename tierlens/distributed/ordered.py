@@ -14,6 +14,7 @@ from tierlens.distributed.staging import materialize
 LARGE_GROUP_ROWS = "spark.tierlens.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 20_000
 _HEATS = 256
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 Order = Sequence[Column | str]
 
@@ -36,10 +37,22 @@ def top_per_group(rows: DataFrame, keys: list[str], order: Order, count: int) ->
     """
     heats = rows.withColumn("heat", F.spark_partition_id() % _HEATS)
     finalists = _best(heats, [*keys, "heat"], order, count).drop("heat", "position")
-    return _best(finalists, keys, order, count)
-
-
-def _large_group_rows(rows: DataFrame) -> int:
+    top, settings = _best(finalists, keys, order, count), rows.sparkSession.conf
+    if count <= int(settings.get(_GROUP_LIMIT)):
+        return top
+    # An untuned session would shuffle every row for so large a count, so this one job runs with a higher limit.
+    chosen = settings.get(_GROUP_LIMIT, None)
+    settings.set(_GROUP_LIMIT, count)
+    try:
+        return materialize(top)
+    finally:
+        settings.unset(_GROUP_LIMIT)
+        if chosen is not None:
+            settings.set(_GROUP_LIMIT, chosen)
+
+
+def large_group_rows(rows: DataFrame) -> int:
+    """The most rows of one group that a single task may be given."""
     return int(rows.sparkSession.conf.get(LARGE_GROUP_ROWS, str(_DEFAULT_LARGE_GROUP_ROWS)))
 
 
@@ -47,7 +60,7 @@ def _split_by_group_size(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, D
     """The rows of ordinary groups, and those of large groups if there are any."""
     rows = materialize(rows)
     sizes = rows.groupBy(keys).count()
-    large = measure(sizes.where(F.col("count") > _large_group_rows(rows)).select(keys))
+    large = measure(sizes.where(F.col("count") > large_group_rows(rows)).select(keys))
     if large.rows == 0:
         return rows, None
     return rows.join(large.table, keys, "left_anti"), rows.join(large.table, keys, "left_semi")
@@ -92,7 +105,7 @@ def running_totals(
     Large groups are cut into ranges that are summed side by side and then offset. A caller that
     can prove a bound on the size of a group may pass it, to save the search for large ones.
     """
-    if max_group_rows is not None and max_group_rows <= _large_group_rows(rows):
+    if max_group_rows is not None and max_group_rows <= large_group_rows(rows):
         return _window_totals(rows, keys, order, F.col(weight))
     ordinary, large = _split_by_group_size(rows, keys)
     totals = _window_totals(ordinary, keys, order, F.col(weight))
@@ -154,7 +167,7 @@ def trailing_window(
     if large is None:
         return result
 
-    block_rows = max(_large_group_rows(rows), lookback)
+    block_rows = max(large_group_rows(rows), lookback)
     own_block = F.expr(f"before div {block_rows}")
     last_block = F.expr(f"(before + {lookback}) div {block_rows}")
     by_block = Window.partitionBy(*keys, "block").orderBy("before")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup
 from tierlens.distributed.ordered import running_totals
+from tierlens.distributed.staging import materialize
 from tierlens.domain import SERIES, STRATUM, TEAMS
 from tierlens.functions.arrays import array_count, array_sum
 from tierlens.functions.matches import is_usable
@@ -20,7 +21,7 @@ from tierlens.schema import FLAG, statistic_columns
 AUDITED_FIELDS = ("goals", "shots", "saves", "assists", "score")
 
 # Six times as far from the middle as the quantile sketch is likely to err.
-_MEDIAN_BRACKET = [0.48, 0.52]
+_MEDIAN_BRACKET = (0.48, 0.52)
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -35,27 +36,28 @@ def playlist_counts(players: DataFrame) -> DataFrame:
 
 def corpus_totals(replays: DataFrame) -> DataFrame:
     """Replays, roster entries and accounts per playlist, largest first, and in total."""
-    valid, entries = is_usable(), roster_size()
+    valid, entries = is_usable(), F.col("entries")
     sizes = {
         "replay_count": F.count("*"),
         "roster_entries": F.sum(entries),
         "valid_replays": F.count_if("valid"),
         "player_rows": F.sum(F.when(F.col("valid"), entries)),
     }
-    counts = replays.withColumn("valid", valid).groupBy("playlist_id")
-    counts = counts.agg(*(size.alias(name) for name, size in sizes.items()))
-    members = player_rows(replays, []).select("playlist_id", "player_id").distinct()
-    accounts = members.groupBy("playlist_id").agg(F.count("*").alias("accounts"))
-    everyone = members.agg(F.count_distinct("player_id").alias("accounts"))
+    is_total = (F.grouping("playlist_id") == 1).alias("is_total")
+    counts = replays.withColumn("valid", valid).select("playlist_id", "valid", roster_size().alias("entries"))
+    counts = counts.rollup("playlist_id").agg(is_total, *(size.alias(name) for name, size in sizes.items()))
+    members = player_rows(replays, []).rollup("playlist_id")
+    accounts = members.agg(is_total, F.count_distinct("player_id").alias("accounts"))
+    even_if_empty = replays.sparkSession.sql("SELECT true AS is_total")
 
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*sizes, "accounts")]
-    playlists = counts.unionByName(accounts, allowMissingColumns=True).groupBy("playlist_id").agg(*sums)
-    total = counts.unionByName(everyone, allowMissingColumns=True).agg(*sums)
-    largest_first = Window.orderBy(F.desc("player_rows"), F.asc_nulls_last("playlist_id"))
-    return playlists.select(
-        F.row_number().over(largest_first).alias("position"), F.lit(False).alias("is_total"), "*"
-    ).unionByName(
-        total.withColumns({"position": F.lit(0), "is_total": F.lit(True)}), allowMissingColumns=True
+    total_first = Window.orderBy(F.desc("is_total"), F.desc("player_rows"), F.asc_nulls_last("playlist_id"))
+    return (
+        counts.unionByName(accounts, allowMissingColumns=True)
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy("is_total", "playlist_id")
+        .agg(*sums)
+        .select((F.row_number().over(total_first) - 1).alias("position"), "*")
     )
 
 
@@ -89,52 +91,52 @@ def standout_thresholds(players: DataFrame, share: float = STANDOUT_PERCENTILE)
     return name_statistics(quantiles.selectExpr(*SERIES, "n", "quantiles[0] AS threshold"), statistics)
 
 
-def _bins_around_the_median(players: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """Each series in bins: one per distinct value near its median, and one for either side.
+def _profile_within(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """The profile of each series that has a bracket, and whether that bracket `missed` its median.
 
+    A series is counted in bins: one per distinct value from `low` to `high`, and one for either side.
     Sums are taken from a `centre` near the median, which keeps a variance from cancelling out.
     """
-    brackets = approximate_quantiles(players, statistics, _MEDIAN_BRACKET).selectExpr(
-        *SERIES, "quantiles[0] AS low", "quantiles[1] AS high"
+    value, offset = F.col("value"), F.col("value") - F.col("centre")
+    place = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
+    bins = lookup(values, brackets, SERIES, "inner").groupBy(*SERIES, place.alias("bin")).agg(
+        F.count(value).alias("n"),
+        F.min(value).alias("smallest"),
+        F.max(value).alias("largest"),
+        F.max("centre").alias("centre"),
+        F.sum(offset).alias("offsets"),
+        F.sum(offset * offset).alias("squares"),
     )
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    place = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
-    return (
-        lookup(statistic_values(players, statistics, STRATUM), brackets, SERIES)
-        .groupBy(*SERIES, place.alias("bin"))
-        .agg(
-            F.count(value).alias("n"),
-            F.min(value).alias("smallest"),
-            F.max(value).alias("largest"),
-            F.max(low).alias("centre"),
-            F.sum(value - low).alias("offsets"),
-            F.sum((value - low) * (value - low)).alias("squares"),
-        )
+    holds_middle = F.expr("n > 0 AND before <= total div 2 AND before + n >= (total + 1) div 2")
+    return running_totals(bins, SERIES, ["bin"], "n").groupBy(SERIES).agg(
+        F.sum("n").alias("n"),
+        F.expr("max(centre) + try_divide(sum(offsets), sum(n))").alias("mean_value"),
+        F.expr("try_divide(sqrt(sum(n) * sum(squares) - pow(sum(offsets), 2)), sum(n))").alias("std_value"),
+        F.min("smallest").alias("min_value"),
+        F.avg(F.when(holds_middle, F.col("smallest"))).alias("median_value"),
+        F.max("largest").alias("max_value"),
+        F.max("centre").alias("centre"),
+        F.bool_or(holds_middle & F.expr("smallest < largest")).alias("missed"),
     )
 
 
-def stat_profile(players: DataFrame) -> DataFrame:
+def stat_profile(players: DataFrame, bracket: Sequence[float] = _MEDIAN_BRACKET) -> DataFrame:
     """Count, mean, deviation, extremes and exact median of every statistic in every stratum.
 
     A first pass brackets each median with a sketch, so the second has to tell apart only the few
-    percent of values inside. Should a bracket ever miss its median, the query fails rather than guess.
+    percent of values inside. A series whose bracket misses its median is done again without one.
     """
     statistics = statistic_columns(players)
-    bins = running_totals(_bins_around_the_median(players, statistics), SERIES, ["bin"], "n")
-    middle = F.expr("""CASE
-        WHEN n = 0 OR before > total div 2 OR before + n < (total + 1) div 2 THEN NULL
-        WHEN smallest = largest THEN smallest
-        ELSE raise_error('a median lies outside its sketched bracket; run the query again')
-    END""")
-    profile = bins.groupBy(SERIES).agg(
-        F.sum("n").alias("n"),
-        F.expr("max(centre) + try_divide(sum(offsets), sum(n))").alias("mean_value"),
-        F.expr("try_divide(sqrt(sum(n) * sum(squares) - pow(sum(offsets), 2)), sum(n))").alias("std_value"),
-        F.min("smallest").alias("min_value"),
-        F.avg(middle).alias("median_value"),
-        F.max("largest").alias("max_value"),
+    values = statistic_values(players, statistics, STRATUM)
+    brackets = approximate_quantiles(players, statistics, bracket).selectExpr(
+        *SERIES, "quantiles[0] AS centre", "quantiles[0] AS low", "quantiles[1] AS high"
     )
-    return name_statistics(profile, statistics)
+    profile = materialize(_profile_within(values, brackets))
+    missed = profile.where("missed").select(*SERIES, "centre")
+    if not missed.isEmpty():
+        unbounded = missed.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+        profile = profile.where("NOT missed").union(_profile_within(values, unbounded))
+    return name_statistics(profile.drop("centre", "missed"), statistics)
 
 
 def tier_correlation(players: DataFrame) -> DataFrame:

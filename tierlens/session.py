@@ -12,6 +12,8 @@ _TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let every task cut its rows down to a group's top ones before the shuffle, however many are asked for.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     # Streams keep every key they have seen, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
