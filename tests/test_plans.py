@@ -3,9 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.building import replay, rows_of, table
+from tierlens.distributed.joins import lookup
+from tierlens.models import scoring
 from tierlens.operators.analysis import analyze_replays
 from tierlens.operators.annotation import annotate_replays
+from tierlens.operators.fetches import new_replays
+from tierlens.operators.percentiles import cohort_percentiles
+from tierlens.operators.players import distinct_player_rows, player_rows
+from tierlens.operators.requests import last_match_analysis
+from tierlens.operators.sampling import stratified_sample
+from tierlens.plans.evaluate import replays_for_rows
 from tierlens.queries import catalog
 
 SCORING_QUERIES = [
@@ -70,3 +80,60 @@ def test_unused_statistics_are_not_read(name, sample, plan_of):
     assert "players" in columns_read(plan)
     assert not re.search("camera|title|boost", columns_read(plan))
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+
+
+def test_only_the_wanted_replays_reach_the_model(spark, sample, monkeypatch, either_size):
+    scored, score = spark.sparkContext.accumulator(0), scoring.score_roster_batch
+
+    def counting(forests, playlists, rosters):
+        scored.add(len(rosters))
+        return score(forests, playlists, rosters)
+
+    monkeypatch.setattr(scoring, "score_roster_batch", counting)
+    replays = table(spark, [replay(f"m{number:03}", [f"p{number % 10}"]) for number in range(300)])
+    test_rows = spark.range(20).select(F.format_string("m%03d", "id").alias("replay_id"))
+    assert len(replays_for_rows(test_rows, replays, sample.models()).toArrow()) == 40
+    assert 20 <= scored.value <= 30
+
+    scored.value = 0
+    assert len(last_match_analysis(replays, sample.models(), sample["population"]).toArrow()) == 11
+    assert 10 <= scored.value <= 20
+
+
+def test_dotted_replay_ids_do_not_make_player_rows_move(odd, plan_of):
+    players = distinct_player_rows(odd["replays"])
+    assert "Exchange" not in operators(plan_of(players))
+    assert rows_of(players.where("id = 'x.pc.pc.y'"), "replay_id") == [("x.pc",)]
+
+
+def test_a_large_quota_is_still_applied_before_each_shuffle(sample, plan_of):
+    nodes = operators(plan_of(stratified_sample(player_rows(sample["replays"], []), 5000)))
+    assert [nodes[at - 1] for at, node in enumerate(nodes) if node == "Exchange"] == ["WindowGroupLimit"] * 2
+
+
+def test_players_are_ranked_without_carrying_their_cohort(sample, plan_of):
+    players = player_rows(sample["replays"], ["stats_core_goals"])
+    plan = plan_of(cohort_percentiles(players, sample["population"], {"rank": "stats_core_goals"}))
+    assert "Exchange" not in operators(plan) and "collect_list" not in plan
+
+
+def test_bodies_that_were_delivered_once_cross_no_exchange(sample, plan_of):
+    assert "Exchange" not in operators(plan_of(new_replays(sample["replay_fetches"], sample["replays"])))
+
+
+def test_a_hot_account_is_split_when_its_lookup_is_too_large_to_broadcast(spark, as_if_large, plan_of):
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    entries = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS account", "xxhash64(id) AS match")
+    for key, value in small_partitions.items():
+        spark.conf.set(key, value)
+    try:
+        joined = lookup(entries, entries.groupBy("account").count(), ["account"])
+        assert len(joined.collect()) == 60_000
+    finally:
+        for key in small_partitions:
+            spark.conf.unset(key)
+    assert "skew=true" in plan_of(joined)

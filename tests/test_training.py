@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import fetch, forest, player, replay, rows_of, speed_models, table
+from tests.building import fetch, forest, player, replay, rows_of, speed_models, stored, table
 from tierlens.models.metrics import METRICS, regression_metrics
 from tierlens.models.scoring import predict_tiers, row_score
 from tierlens.models.training import (
@@ -19,14 +19,20 @@ from tierlens.models.validation import compare_models, season_backtest
 from tierlens.operators.players import player_rows
 from tierlens.operators.sampling import SplitSizes
 from tierlens.plans.rebuild import Rebuild
-from tierlens.plans.train import feature_ranking, score_players, train_tier_models, tune_tier_models
+from tierlens.plans.train import (
+    feature_ranking,
+    score_players,
+    train_tier_models,
+    tune_tier_models,
+    write_training_matrix,
+)
 from tierlens.schema import FETCH, INT, REAL, TEXT, struct
 from tierlens.sources.model_store import load_models, read_manifest
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import literal_table
 
 SPEED = ["stats_movement_avg_speed"]
-QUICK = ForestSettings(trees=3, max_depth=3, feature_subset="all", min_leaf_rows=1)
+QUICK = ForestSettings(trees=3, max_depth=3)
 
 
 def telling_replays(count, prefix="m", **fields):
@@ -112,6 +118,22 @@ def test_an_exported_forest_predicts_like_spark_ml_at_every_depth(spark, sample)
         assert both.select(F.max(F.abs(ours - F.col("prediction")))).first()[0] < 1e-9
 
 
+def test_a_fit_does_not_depend_on_how_its_rows_are_laid_out(sample):
+    players = player_rows(sample["replays"], ["stats_core_score", "stats_boost_bpm", *SPEED])
+    one, other = (
+        train_models(rows, ForestSettings(max_depth=6), ["ranked-doubles"]).models["ranked-doubles"]
+        for rows in (players.repartition(4), players.repartition(7, "tier").sortWithinPartitions("date"))
+    )
+    assert one.trees.equals(other.trees)
+
+
+def test_the_training_matrix_is_written_with_the_features_that_training_uses(spark, trained, tmp_path):
+    players, _, run = trained
+    write_training_matrix(players, str(tmp_path))
+    written = dict(rows_of(spark.read.parquet(f"{tmp_path}/features"), "playlist_id", "features"))
+    assert all(written[playlist] == model.features for playlist, model in run.models.items())
+
+
 def test_held_out_rows_are_not_trained_on_and_a_tiny_playlist_gets_no_model(spark):
     replays = telling_replays(20) + telling_replays(3, "d", playlist_id="ranked-duels")
     replays.append(replay("fast", [player("a", math.inf)], [], tier=4))
@@ -152,8 +174,8 @@ def test_models_are_compared_on_the_same_rows(spark):
 
 
 def test_a_rebuild_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkeypatch):
-    stored = telling_replays(40) + telling_replays(1, "d", playlist_id="ranked-duels")
-    store = ReplayStore(spark, f"{tmp_path}/store", table(spark, stored))
+    base = telling_replays(40) + telling_replays(1, "d", playlist_id="ranked-duels")
+    store = ReplayStore(spark, f"{tmp_path}/store", stored(spark, tmp_path, base))
     fetches = table(spark, [fetch(i, body) for i, body in enumerate(telling_replays(44))], FETCH)
     rebuild = Rebuild(store, fetches, str(tmp_path), SplitSizes(8, 12), QUICK)
 
@@ -170,4 +192,7 @@ def test_a_rebuild_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkey
     ]
     confusion = spark.read.parquet(f"{tmp_path}/evaluation/confusion")
     assert rows_of(confusion, "tier", "prediction", "n") == [(tier, tier, 6) for tier in range(1, 5)]
+    by_playlist = spark.read.parquet(f"{tmp_path}/evaluation/playlist_confusion")
+    assert rows_of(by_playlist) == [("ranked-doubles", *row) for row in rows_of(confusion)]
+    assert ReplayStore(spark, f"{tmp_path}/store").read().count() == 45
     assert ("Winner", 12) in rows_of(spark.read.parquet(f"{tmp_path}/evaluation/tag_frequency"), "tag", "n")

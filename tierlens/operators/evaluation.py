@@ -56,12 +56,12 @@ def outcome_counts(players: DataFrame) -> DataFrame:
     )
 
 
-def confusion_counts(outcomes: DataFrame) -> DataFrame:
-    """How often each real tier got each prediction."""
-    by_prediction = Window.partitionBy("tier").orderBy("prediction")
+def confusion_counts(outcomes: DataFrame, *within: str) -> DataFrame:
+    """How often each real tier got each prediction, overall or `within` such columns as the playlist."""
+    by_prediction = Window.partitionBy(*within, "tier").orderBy("prediction")
     return (
         outcomes.where(F.isnotnull("prediction") & F.col("tier").between(min(RANKS), max(RANKS)))
-        .groupBy("tier", "prediction")
+        .groupBy(*within, "tier", "prediction")
         .agg(F.sum("n").alias("n"))
         .withColumns({
             "is_correct": F.col("tier") == F.col("prediction"),

@@ -2,9 +2,9 @@
 
 No player is ever paired with a peer. A value is located in one of two ways:
 
-* by binary search in the peers' sorted values, when those are few enough to broadcast, which
-  leaves the players unshuffled;
-* by a join with a table of running counts per distinct value, which works at any size.
+* by a join with a table of running counts per distinct value, which works at any size;
+* when all 84 statistics are ranked and most values are distinct, by binary search in the peers'
+  sorted values, provided that those are few enough to broadcast.
 
 Either way it ends up with `below`, `equal` and `total` counts of non-null peer values.
 """
@@ -79,16 +79,6 @@ def _search(rows: DataFrame, longest: int) -> DataFrame:
     return rows.select(*others, once(place).alias("place")).select(*others, "place.*")
 
 
-def _search_in_row(peers: str, value: str, longest: int) -> tuple[Column, Column, Column]:
-    """The same search as plain expressions, for ranking a few columns side by side."""
-    strides = ", ".join(map(str, _steps(longest)))
-    below, through = (
-        F.expr(f"aggregate(array({strides}), 0, (n, s) -> {_advance('n', 's', test, peers, value)})")
-        for test in _TESTS.values()
-    )
-    return below, through - below, F.expr(f"nvl(array_size({peers}), 0)")
-
-
 def _value_counts(
     peers: DataFrame, statistics: Sequence[str], newcomers: DataFrame | None = None
 ) -> DataFrame:
@@ -131,20 +121,10 @@ def cohort_percentiles(
     """Rank each player as if they alone were added to their cohort of `population`.
 
     `columns` maps each column to add to the statistic it ranks. A null value has no percentile.
+    Each distinct value is ranked once and then looked up, so a player's cost ignores the cohort's size.
     """
-    statistics = list(columns.values())
-    longest = _longest_cohort(population, statistics)
-    if longest is None:
-        counts = _value_counts(population, statistics, newcomers=players)
-        return _attach(players, counts, newcomer_percentile(*_place()), columns)
-
-    ranks = []
-    for position, (output, statistic) in enumerate(columns.items()):
-        place = _search_in_row(f"lists[{position}]", f"`{statistic}`", longest)
-        known = F.isnotnull(statistic) & ~F.isnan(F.col(statistic).cast("double"))
-        ranks.append(F.when(known, newcomer_percentile(*place)).alias(output))
-    cohorts = F.broadcast(_sorted_cohorts(population, statistics))
-    return players.join(cohorts, STRATUM, "left").select(*players.columns, *ranks)
+    counts = _value_counts(population, list(columns.values()), newcomers=players)
+    return _attach(players, counts, newcomer_percentile(*_place()), columns)
 
 
 def corpus_percentiles(players: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.distributed.ordered import first_per_group
+from tierlens.distributed.joins import JoinSide, measure
 from tierlens.functions.arrays import array_count, array_sum, as_numbers, text_array
 from tierlens.functions.matches import blue_won, is_usable
 from tierlens.functions.rosters import first_listings, player_ids, player_key, roster, team_size, zip_fields
@@ -98,16 +98,27 @@ def player_rows(
     return flatten_stats(explode_players(replays, statistics, keep))
 
 
-def distinct_player_rows(replays: DataFrame, statistics: Sequence[str] | None = None) -> DataFrame:
+def clashing_rows(replays: DataFrame) -> JoinSide:
+    """`(replay_id, slot)` of the player rows that lose their `id` to a row of another replay.
+
+    An `id` joins three parts with dots, so it can only be ambiguous if a part holds a dot itself.
+    """
+    keys = explode_players(replays, [], repeats=False).where(F.col("id").like("%.%.%.%"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("slot", "replay_id"))
+    return measure(keys.withColumn("place", place).where("place > 1").select("replay_id", "slot"))
+
+
+def distinct_player_rows(
+    replays: DataFrame, statistics: Sequence[str] | None = None, clashes: JoinSide | None = None
+) -> DataFrame:
     """The player table with each `id` once, from its lowest slot.
 
-    An `id` starts with the replay's id and a dot, so its rows share a replay and are told apart
-    without a shuffle. Only replay ids that hold dots themselves can clash across replays.
+    Repeats within a replay are told apart inside its row. Those across replays, the `clashing_rows`,
+    are found from the key columns and removed by an anti join, so the wide rows are not shuffled.
     """
     players = flatten_stats(explode_players(replays, statistics, repeats=False))
-    if replays.where(F.col("id").contains(".")).isEmpty():
-        return players
-    return first_per_group(players, ["id"], ["slot", "replay_id"])
+    losers = (clashes or clashing_rows(replays)).table
+    return players.join(losers, ["replay_id", "slot"], "left_anti").select(players.columns)
 
 
 def filter_segment(

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup, measure
+from tierlens.distributed.ordered import first_per_group
+from tierlens.distributed.staging import materialize
 from tierlens.functions.matches import NO_PLAYLIST, UNSUPPORTED_PLAYLIST, rejection_reason
 from tierlens.functions.tags import tag_names
 from tierlens.models.scoring import Models
-from tierlens.operators.analysis import analyze_replays, rejected_replays, timed_players
-from tierlens.operators.search import latest_replay, name_listings, newest_per_name
+from tierlens.operators.analysis import analyze_replays, analyzed_players
+from tierlens.operators.search import latest_replay
 
 BY_ID = "replay"
 LAST_MATCH = "last"
@@ -52,19 +54,15 @@ def resolve_requests(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def last_match_analysis(replays: DataFrame, models: Models, population: DataFrame) -> DataFrame:
-    """Every player name's own analysis in its newest replay, or the `reason` that has none."""
-    entries = timed_players(analyze_replays(replays, models, population))
-    accepted = entries.where("name IS NOT NULL").select(
-        "name",
-        "replay_id",
-        "match_time",
-        "slot",
-        "tier",
-        "predicted_tier",
-        "is_best",
-        tag_names(F.col("tags")).alias("tags"),
-        "match_tier",
+    """Every player name's own analysis in its newest replay, or the `reason` that has none.
+
+    The newest replays are found from ids, dates and names, and only those are scored.
+    """
+    newest = materialize(latest_replay(replays, rejection_reason(models).alias("reason")))
+    wanted = measure(newest.where("reason IS NULL").select(F.col("replay_id").alias("id")).distinct())
+    analyzed = analyze_replays(wanted.prefilter(replays, ["id"]), models, population)
+    listing = ["name", "replay_id"]
+    entries = analyzed_players(analyzed).select(
+        *listing, "slot", "tier", "predicted_tier", "is_best", tag_names(F.col("tags")).alias("tags"), "match_tier"
     )
-    rejected = name_listings(rejected_replays(replays, models), "reason")
-    newest = newest_per_name(rejected.unionByName(accepted, allowMissingColumns=True), "slot")
-    return newest.drop("match_time", "replay_count")
+    return newest.select(*listing, "reason").join(first_per_group(entries, listing, ["slot"]), listing, "left")

@@ -80,12 +80,16 @@ def three_way_split(players: DataFrame, drawn: DataFrame) -> DataFrame:
     return lookup(players, drawn, ["id"]).select(*players.columns, split.alias("split"))
 
 
-def split_distribution(quotas: DataFrame) -> DataFrame:
-    """Rows per split by tier, by playlist and in all. The quotas settle these without a draw."""
+def set_sizes(quotas: DataFrame) -> DataFrame:
+    """Add a column per split with the stratum's rows in it. The quotas settle these without a draw."""
     population = F.least("players", "population_quota")
     test = F.least(F.col("players") - population, F.col("test_quota"))
-    shares = dict(zip(SPLITS, (population, test, F.col("players") - population - test)))
-    cells = quotas.withColumns(shares).unpivot(STRATUM, list(SPLITS), "split", "rows")
+    return quotas.withColumns(dict(zip(SPLITS, (population, test, F.col("players") - population - test))))
+
+
+def split_distribution(quotas: DataFrame) -> DataFrame:
+    """Rows per split by tier, by playlist and in all."""
+    cells = set_sizes(quotas).unpivot(STRATUM, list(SPLITS), "split", "rows")
     by_tier, by_playlist = F.grouping("tier") == 0, F.grouping("playlist_id") == 0
     dimension = F.when(by_tier, "tier").when(by_playlist, "playlist").otherwise("all")
     member = F.coalesce(F.col("tier").cast("string"), "playlist_id", F.lit("all"))

@@ -1,5 +1,7 @@
 """Finding replays: by id, by player name, and by many filter combinations at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tierlens.functions.numbers import rank_tier
 from tierlens.functions.rosters import player_names
 from tierlens.functions.times import age, match_time, newest_first
 
+MAX_HITS = 200
+
 _EXACT_FILTERS = ("player_name", "season", "playlist_id", "pro")
 _QUESTION = ["exact", "bounds"]
 
@@ -27,22 +31,46 @@ def name_listings(replays: DataFrame, *keep: Column | str) -> DataFrame:
     return listed.withColumn("name", F.explode_outer("name")).where("name IS NOT NULL")
 
 
-def newest_per_name(listings: DataFrame, *ties: str) -> DataFrame:
-    """Each name's newest listing, and their number as `replay_count`. `ties` order those of one replay.
+def latest_replay(replays: DataFrame, *keep: Column | str) -> DataFrame:
+    """The last match of every player name, valid or not, with `keep` evaluated on that replay.
 
-    This is an aggregate rather than a window, so a name in millions of replays is reduced before
-    the shuffle, and the same code serves a stream.
+    `replay_count` counts the name's replays. This is an aggregate rather than a window, so a name in
+    millions of replays is reduced before the shuffle, and the same code serves a stream.
     """
+    listings = name_listings(replays, *keep)
     details = F.struct(*(name for name in listings.columns if name != "name"))
     newest = listings.groupBy("name").agg(
-        F.min_by(details, age(*ties)).alias("newest"), F.count("*").alias("replay_count")
+        F.min_by(details, age()).alias("newest"), F.count("*").alias("replay_count")
     )
     return newest.select("name", "newest.*", "replay_count")
 
 
-def latest_replay(replays: DataFrame, *keep: Column | str) -> DataFrame:
-    """The last match of every player name, valid or not, with `keep` evaluated on that replay."""
-    return newest_per_name(name_listings(replays, *keep))
+def find_replays(
+    replays: DataFrame,
+    playlists: Sequence[str] | None = None,
+    seasons: Sequence[int] | None = None,
+    min_tier: int | None = None,
+    max_tier: int | None = None,
+    pro: bool | None = None,
+    player_name: str | None = None,
+    count: int = MAX_HITS,
+) -> DataFrame:
+    """One search: the headlines of the newest `count` replays that pass every filter that is set."""
+    filters = [
+        (playlists, lambda wanted: F.col("playlist_id").isin(list(wanted))),
+        (seasons, lambda wanted: F.col("season").isin(list(wanted))),
+        (min_tier, lambda tier: F.col("min_rank.tier") >= tier),
+        (max_tier, lambda tier: F.col("max_rank.tier") <= tier),
+        (pro, lambda wanted: F.col("pro") == wanted),
+        (player_name, lambda name: F.array_contains(player_names(), name)),
+    ]
+    for value, passes in filters:
+        if value is not None:
+            replays = replays.where(passes(value))
+    headlines = replays.select(
+        F.col("id").alias("replay_id"), "link", match_time().alias("match_time"), "playlist_id", "min_rank.tier"
+    )
+    return headlines.orderBy(newest_first()).limit(count)
 
 
 def _questions(searches: DataFrame, ranks: Ranks) -> DataFrame:

@@ -26,6 +26,7 @@ class Evaluation:
     test_rows: DataFrame
     accuracy: DataFrame
     confusion: DataFrame
+    playlist_confusion: DataFrame
     tag_frequency: DataFrame | None = None
 
 
@@ -64,6 +65,7 @@ def evaluate_test_set(
         "test_rows": playlist_counts(test_rows),
         "accuracy": tier_accuracy(outcomes),
         "confusion": confusion_counts(outcomes),
+        "playlist_confusion": confusion_counts(outcomes, "playlist_id"),
     }
     if population is not None:
         reports["tag_frequency"] = tag_frequency(outcomes)

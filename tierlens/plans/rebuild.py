@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tierlens.domain import RANKED_PLAYLISTS
 from tierlens.models.training import ForestSettings
 from tierlens.operators.players import filter_segment, player_rows
-from tierlens.operators.sampling import SPLITS, SplitSizes
+from tierlens.operators.sampling import SPLITS, SplitSizes, set_sizes
 from tierlens.plans.evaluate import evaluate_test_set
 from tierlens.plans.prepare import prepare_splits
 from tierlens.plans.train import train_tier_models
@@ -20,6 +20,7 @@ from tierlens.sources import folders
 from tierlens.sources.model_store import load_models, read_manifest
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.splits import read_splits
+from tierlens.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ class Rebuild:
         self.store.merge(self.fetches)
 
     def split(self) -> None:
-        prepare_splits(self.store.read(), f"{self.folder}/splits", self.sizes, self.settings.seed)
+        prepare_splits(spread(self.store.read()), f"{self.folder}/splits", self.sizes, self.settings.seed)
 
     def train(self) -> None:
         train_tier_models(self._set("train"), f"{self.folder}/models", self.settings)
@@ -61,8 +62,9 @@ class Rebuild:
 
     def summary(self) -> DataFrame:
         spark = self.store.spark
-        sizes = filter_segment(self._sets(), RANKED_PLAYLISTS).groupBy("playlist_id").agg(
-            *(F.count_if(F.col("split") == split).alias(f"{split}_size") for split in SPLITS)
+        strata = filter_segment(spark.read.parquet(f"{self.folder}/splits/strata"), RANKED_PLAYLISTS)
+        sizes = set_sizes(strata).groupBy("playlist_id").agg(
+            *(F.sum(split).alias(f"{split}_size") for split in SPLITS)
         )
         modelled = read_manifest(spark, f"{self.folder}/models").select(
             "playlist_id", F.lit(True).alias("has_model")
@@ -81,11 +83,9 @@ class Rebuild:
         stage()
         folders.touch(self.store.spark, marker)
 
-    def _sets(self) -> DataFrame:
-        return read_splits(self.store.spark, f"{self.folder}/splits/sets", self._columns)
-
     def _set(self, split: str) -> DataFrame:
-        return self._sets().where(F.col("split") == split).drop("split")
+        sets = read_splits(self.store.spark, f"{self.folder}/splits/sets", self._columns)
+        return sets.where(F.col("split") == split).drop("split")
 
     @cached_property
     def _columns(self) -> StructType:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlens.distributed.joins import measure
 from tierlens.distributed.staging import materialize
 from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.tags import ROLES, STANDOUT_PERCENTILE, tag, tag_order
@@ -50,8 +51,11 @@ def retag_with_corpus_peers(
         .withColumn("action", F.when(earned, "insert").otherwise("delete"))
     )
     if not changes.isEmpty():
-        kept = stored.join(changes.where("action = 'delete'"), _TAG_KEY, "left_anti").drop("position")
+        touched = measure(changes.select(ROW_KEY).distinct()).table
+        kept = stored.join(touched, ROW_KEY, "left_semi").drop("position")
+        kept = kept.join(changes.where("action = 'delete'"), _TAG_KEY, "left_anti")
         merged = kept.unionByName(changes.where("action = 'insert'").select(kept.columns))
         in_order = Window.partitionBy(ROW_KEY).orderBy(tag_order(F.col("tag")))
-        table.write(merged.withColumn("position", F.row_number().over(in_order)).select(stored.columns))
+        renumbered = merged.withColumn("position", F.row_number().over(in_order))
+        table.write(stored.join(touched, ROW_KEY, "left_anti").unionByName(renumbered).select(stored.columns))
     return changes.select(*_TAG_KEY, "action", "old_pct", "new_pct")

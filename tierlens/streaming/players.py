@@ -38,23 +38,26 @@ def population_stream(
     replays: DataFrame, folder: str, cohort_size: int = COHORT_SIZE, seed: int = SEED
 ) -> DataStreamWriter:
     """Keep a stratified sample of all players so far, the same that one batch draw would give."""
-    table = _sample_table(replays.sparkSession, folder)
+    published = _sample_table(replays.sparkSession, folder)
+    # The next batch also needs each row's slot, which a population does not have.
+    with_slots = SnapshotTable(replays.sparkSession, f"{folder}/state")
 
     def resample(batch: DataFrame, batch_id: int) -> None:
         candidates = filter_segment(distinct_player_rows(batch), RANKED_PLAYLISTS)
         sample = stratified_sample(candidates, cohort_size, seed).drop("position")
         if batch_id > 0:
-            both = sample.unionByName(table.read(batch_id - 1))
+            both = sample.unionByName(with_slots.read(batch_id - 1))
             finalists = first_per_group(both, ["id"], ["slot", "replay_id"])
             sample = stratified_sample(finalists, cohort_size, seed).drop("position")
-        table.write(sample, batch_id)
+        with_slots.write(sample, batch_id)
+        published.write(with_slots.read(batch_id).drop("slot"), batch_id)
 
     return checkpointed(replays, folder).foreachBatch(resample)
 
 
 def read_population(spark: SparkSession, folder: str) -> DataFrame:
     """The current sample, with the columns of a population."""
-    return _sample_table(spark, folder).read().drop("slot")
+    return _sample_table(spark, folder).read()
 
 
 def _stint_table(spark: SparkSession, folder: str) -> UpsertTable:
