@@ -2,13 +2,20 @@ import json
 
 import pytest
 
-from tests.building import player, replay, rows_of
+from tests.building import player, replay, rows_of, speed_models, stored, table
 from tierlens.cli.commands import COMMANDS
 from tierlens.cli.main import build_parser, main
 from tierlens.cli.options import OPTIONS
+from tierlens.schema import PLAYER_TABLE
+from tierlens.sources.model_store import save_models
 from tierlens.sources.versioned import SnapshotTable
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    return lambda line: main([word.replace("./", f"{tmp_path}/") for word in line.split()])
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -22,15 +29,12 @@ def test_a_versioned_population_is_read_at_its_latest_version(spark, tmp_path):
     assert OPTIONS["population"].load(spark, str(tmp_path)).count() == 2
 
 
-def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys):
+def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys, run):
     matches = [
         replay(f"m{i:02}", [player("a", i % 2)], [player("b", i % 2)], tier=3 + i % 2) for i in range(40)
     ]
     (tmp_path / "replays.jsonl").write_text("\n".join(map(json.dumps, matches)))
 
-    def run(line):
-        return main([word.replace("./", f"{tmp_path}/") for word in line.split()])
-
     inputs = "--replays ./store --models ./models --population ./splits/sets/split=population"
     assert run("merge --fetches ./replays.jsonl --store ./store") == 0
     assert run("prepare --replays ./store --out ./splits --population-size 10 --test-size 6") == 0
@@ -45,3 +49,40 @@ def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys):
     assert document["predict"]["tier"] in (3, 4)
     assert run(f"replay --replay-id nowhere {inputs}") == 1
     assert "not_found" in capsys.readouterr().err
+
+
+def test_searching_a_store_that_is_named_by_its_path_alone(spark, tmp_path, capsys, run):
+    stored(spark, tmp_path, [replay("old", tier=5), replay("duel", playlist_id="ranked-duels", pro=False)])
+    fetched = [replay("old"), replay("new", ["z"], date="2024-07-01T00:00:00Z", season=15)]
+    (tmp_path / "fetched.jsonl").write_text("\n".join(map(json.dumps, fetched)))
+    assert run("merge --fetches ./fetched.jsonl --store ./store --base ./base") == 0
+    assert run("merge --fetches ./fetched.jsonl --store ./store") == 0
+    for filters, expected in {
+        "": ["new", "duel", "old"],
+        "--count 1": ["new"],
+        "--playlists ranked-doubles --seasons 13 14": ["old"],
+        "--min-rank gold-1 --no-pro": ["duel"],
+        "--max-rank gold-1": ["old"],
+        "--name z --pro": ["new"],
+    }.items():
+        capsys.readouterr()
+        assert run(f"search --replays ./store {filters}") == 0
+        assert [json.loads(line)["replay_id"] for line in capsys.readouterr().out.splitlines()] == expected
+
+
+def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
+    (tmp_path / "in").mkdir()
+    for document in (replay("good", [player("a", 7)], [player("b", 9)]), replay("unranked", tier=None)):
+        (tmp_path / "in" / f"{document['id']}.json").write_text(json.dumps(document, indent=2))
+    save_models(spark, speed_models(), f"{tmp_path}/models")
+    table(spark, [], PLAYER_TABLE).write.parquet(f"{tmp_path}/peers")
+
+    assert run("analyze --replays ./in --models ./models --population ./peers --out ./out") == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/out/documents"), "id", "predict.tier") == [("good", 8)]
+    assert run("route --replays ./in --models ./models --out ./routes") == 0
+    rejected = spark.read.parquet(f"{tmp_path}/routes/rejected")
+    assert rows_of(rejected, "id", "reason", "duration") == [("unranked", "no_tier", 300)]
+
+    (tmp_path / "in" / "cut.json").write_text('{"id": ')  # Cut off on purpose.
+    assert run("route --replays ./in --models ./models --out ./routes") == 1
+    assert "cut.json" in capsys.readouterr().err

@@ -7,14 +7,21 @@ from tierlens.models.validation import DEPTHS
 from tierlens.operators.analysis import analyze_replays, score_replays, tag_rows
 from tierlens.operators.collection import Grid
 from tierlens.operators.sampling import SplitSizes
-from tierlens.plans.analyze import analyze_by_id, analyze_corpus, analyze_last_match, answer_requests
+from tierlens.operators.search import MAX_HITS, find_replays
+from tierlens.plans.analyze import (
+    analyze_by_id,
+    analyze_corpus,
+    analyze_last_match,
+    answer_requests,
+    route_replays,
+)
 from tierlens.plans.collect import collect_replays, decode_documents
 from tierlens.plans.evaluate import EVALUATED_PLAYLISTS, evaluate_test_set
 from tierlens.plans.player_table import import_player_csv, refresh_player_table
 from tierlens.plans.prepare import prepare_splits, top_up_population
 from tierlens.plans.rebuild import Rebuild
 from tierlens.plans.retag import retag_with_corpus_peers
-from tierlens.plans.train import train_tier_models, tune_tier_models
+from tierlens.plans.train import cluster_play_styles, train_tier_models, tune_tier_models
 from tierlens.sources.player_csv import lines_of_files
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.versioned import SnapshotTable
@@ -97,15 +104,57 @@ def top_up(spark, replays, population, test_set, out, seed=SEED):
 
 
 @command
-def train(spark, players, out, trees=ForestSettings.trees, max_depth=ForestSettings.max_depth, seed=SEED):
+def train(
+    spark,
+    players,
+    out,
+    trees=ForestSettings.trees,
+    max_depth=ForestSettings.max_depth,
+    max_bins=ForestSettings.max_bins,
+    feature_subset=ForestSettings.feature_subset,
+    seed=SEED,
+):
     """Fit, measure and save one tier model per ranked playlist."""
-    train_tier_models(players, out, ForestSettings(trees, max_depth, seed=seed)).metrics.show()
+    settings = ForestSettings(trees, max_depth, max_bins, feature_subset, seed=seed)
+    train_tier_models(players, out, settings).metrics.show()
 
 
 @command
-def tune(spark, players, out, depths=DEPTHS, trees=ForestSettings.trees, seed=SEED):
+def tune(
+    spark,
+    players,
+    out,
+    depths=DEPTHS,
+    trees=ForestSettings.trees,
+    max_bins=ForestSettings.max_bins,
+    feature_subset=ForestSettings.feature_subset,
+    seed=SEED,
+):
     """Choose each playlist's tree depth by cross-validation, and save the best models."""
-    tune_tier_models(players, out, depths, ForestSettings(trees, seed=seed)).show()
+    settings = ForestSettings(trees, max_bins=max_bins, feature_subset=feature_subset, seed=seed)
+    tune_tier_models(players, out, depths, settings).show()
+
+
+@command
+def styles(spark, replays, population, out):
+    """Cluster team players into play styles, and write the styles' centres and members."""
+    cluster_play_styles(replays, population, out)
+
+
+@command
+def search(
+    spark, replays, playlists=None, seasons=None, min_rank=None, max_rank=None, pro=None, name=None, count=MAX_HITS
+):
+    """Print the newest replays that pass the given filters, one JSON line each."""
+    hits = find_replays(replays, playlists, seasons, min_rank, max_rank, pro, name, count)
+    for (line,) in hits.selectExpr("to_json(struct(*))").collect():
+        print(line)
+
+
+@command
+def route(spark, replays, models, out):
+    """Set aside the replays that cannot be analyzed, and count the reasons."""
+    route_replays(replays, models, out).groupBy("reason").count().show()
 
 
 @command

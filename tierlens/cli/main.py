@@ -9,6 +9,7 @@ from tierlens.cli.commands import COMMANDS
 from tierlens.cli.options import OPTIONS
 from tierlens.plans.analyze import NoAnalysis
 from tierlens.session import get_spark
+from tierlens.sources.quarantine import BadInput
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,12 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     values = vars(build_parser().parse_args(arguments))
     command, spark = COMMANDS[values.pop("command")], get_spark()
-    for name, value in values.items():
-        if value is not None and (load := OPTIONS[name].load):
-            values[name] = load(spark, value)
     try:
+        for name, value in values.items():
+            if value is not None and (load := OPTIONS[name].load):
+                values[name] = load(spark, value)
         command(spark, **values)
-    except NoAnalysis as error:
+    except (NoAnalysis, BadInput) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

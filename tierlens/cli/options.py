@@ -1,5 +1,6 @@
 """The options that commands share, and how each becomes the value that a job expects."""
 
+from argparse import BooleanOptionalAction
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -11,9 +12,10 @@ from tierlens import queries
 from tierlens.domain import RANKS
 from tierlens.models.scoring import Models
 from tierlens.sources import folders
-from tierlens.sources.documents import json_files_as_fetches
+from tierlens.sources.documents import json_files_as_fetches, read_json_replays
 from tierlens.sources.model_store import load_models
 from tierlens.sources.player_csv import read_player_csv
+from tierlens.sources.replay_store import ReplayStore, is_store
 from tierlens.sources.splits import FILE_FORMATS
 from tierlens.sources.tables import models_from_table
 from tierlens.sources.versioned import SnapshotTable
@@ -34,18 +36,32 @@ def _parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _json_layout(spark: SparkSession, path: str) -> str | None:
+    return next((suffix for suffix in (".json", ".jsonl") if _holds(spark, path, suffix)), None)
+
+
+def _replay_source(spark: SparkSession, path: str) -> DataFrame:
+    if is_store(spark, path):
+        return ReplayStore(spark, path).read().drop("fetch_id")
+    if layout := _json_layout(spark, path):
+        return read_json_replays(spark, path, whole_files=layout == ".json")
+    return spark.read.parquet(path).drop("fetch_id")
+
+
 def _replays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    tables = (spark.read.parquet(path).drop("fetch_id", "shelf") for path in paths)
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(DataFrame.unionByName, (_replay_source(spark, path) for path in paths))
 
 
 def _fetches(spark: SparkSession, path: str) -> DataFrame:
-    for suffix, whole_files in ((".json", True), (".jsonl", False)):
-        if _holds(spark, path, suffix):
-            return json_files_as_fetches(spark, path, whole_files)
+    if layout := _json_layout(spark, path):
+        return json_files_as_fetches(spark, path, whole_files=layout == ".json")
     return spark.read.parquet(path)
 
 
+def _tier(spark: SparkSession, rank: str) -> int:
+    return next(tier for tier, name in RANKS.items() if name == rank)
+
+
 def _players(spark: SparkSession, path: str) -> DataFrame:
     if _holds(spark, path, ".csv"):
         return read_player_csv(spark, path)
@@ -61,14 +77,15 @@ def _models(spark: SparkSession, path: str) -> Models:
 
 
 _NUMBER, _MANY, _SWITCH = {"type": int}, {"nargs": "+"}, {"action": "store_true"}
+_RANK = {"choices": list(RANKS.values()), "metavar": "RANK"}
 
 OPTIONS = {
     "out": Option("the folder to write to"),
     "data": Option("a folder that holds each table as <name>.parquet"),
     "query": Option("the query to run", parsing={"choices": list(queries.catalog()), "metavar": "NAME"}),
-    "replays": Option("Parquet tables of replays, or replay stores", _replays, _MANY),
+    "replays": Option("replay stores, Parquet tables, .json files of one replay, or .jsonl files", _replays, _MANY),
     "store": Option("the folder of the replay store"),
-    "base": Option("a Parquet table of replays that the store starts as", _parquet),
+    "base": Option("a Parquet table of replays that a new store starts as"),
     "searches": Option("a Parquet table of search pages", _parquet),
     "fetches": Option("a Parquet table of fetches, .json files of one replay, or .jsonl files", _fetches),
     "requests": Option("a Parquet table of analysis requests", _parquet),
@@ -83,12 +100,18 @@ OPTIONS = {
     "name": Option("the player's name"),
     "seasons": Option("season numbers", parsing=_NUMBER | _MANY),
     "playlists": Option("playlist ids", parsing=_MANY),
-    "ranks": Option("rank names", parsing={"choices": list(RANKS.values()), "metavar": "RANK"} | _MANY),
+    "ranks": Option("rank names", parsing=_RANK | _MANY),
+    "min_rank": Option("the lowest rank that a match may have", _tier, _RANK),
+    "max_rank": Option("the highest rank that a match may have", _tier, _RANK),
+    "pro": Option("only matches with, or without, a professional", parsing={"action": BooleanOptionalAction}),
+    "count": Option("how many replays to list", parsing=_NUMBER),
     "population_size": Option("peers per playlist, over all tiers", parsing=_NUMBER),
     "test_size": Option("test rows per playlist, over all tiers", parsing=_NUMBER),
     "seed": Option("the seed of every random draw", parsing=_NUMBER),
     "trees": Option("trees per forest", parsing=_NUMBER),
     "max_depth": Option("the depth of a tree", parsing=_NUMBER),
+    "max_bins": Option("the most thresholds tried per feature", parsing=_NUMBER),
+    "feature_subset": Option("the features that a split may use: all, onethird, sqrt, log2 or a share"),
     "depths": Option("the tree depths to try", parsing=_NUMBER | _MANY),
     "file_format": Option("the format of the sets", parsing={"choices": FILE_FORMATS}),
     "strict": Option("fail if a stratum is too small for both samples", parsing=_SWITCH),
