@@ -1,4 +1,4 @@
-"""What must hold for the registered queries whose rows are not fixed: one function per query.
+"""What must hold for the queries whose rows are not fixed: one function per query.
 
 Each takes the result and `term`, which gives one of the library's shared SQL terms as a pandas table.
 """
@@ -35,6 +35,12 @@ def _ranked(term):
     return term("players")[lambda rows: rows.playlist_id.isin(RANKED_PLAYLISTS)]
 
 
+def _modelled(rows):
+    """The ranked playlists that have enough of these player rows for a model."""
+    sizes = rows[rows.playlist_id.isin(RANKED_PLAYLISTS)].groupby("playlist_id").size()
+    return sorted(sizes.index[sizes >= 8])
+
+
 def _features(rows):
     dense = [name for name in rows if name.startswith("stats_") and rows[name].isna().mean() <= 0.02]
     return ["duration", "start_time", "end_time", "mvp", "winner", *dense]
@@ -115,6 +121,7 @@ def result_based_ratings(result, term):
 
 
 def infer_missing_tiers(result, term):
+    assert sorted(result.replay_id) == sorted(term("matches").query("tier.isna()").id)
     entries = term("entries").assign(account=lambda rows: rows.p.map(lambda p: p and p["id"]))
     entries = entries[entries.account.map(lambda who: bool(who) and None not in who.values())]
     links = entries[["replay_id", "account", "tier"]].astype({"account": str}).drop_duplicates()
@@ -141,6 +148,7 @@ def play_style_clusters(result, term):
 
 
 def train_tier_models(result, term):
+    assert sorted(result.playlist_id) == _modelled(term("players"))
     for row in result.itertuples():
         rows = _ranked(term)[lambda rows: rows.playlist_id == row.playlist_id]
         assert (row.feature_count, row.holdout_rows) == (len(_features(rows)), math.ceil(len(rows) / 4))
@@ -192,6 +200,10 @@ def tune_tier_models(result, term):
 
 def season_backtest(result, term):
     seasons = term("matches").set_index("id").season
+    sizes = _ranked(term).assign(season=lambda rows: rows.replay_id.map(seasons))
+    sizes = sizes.groupby(["playlist_id", "season"]).size()
+    earlier = sizes.groupby("playlist_id").cumsum() - sizes
+    assert _keys(result, ["playlist_id", "season"]) == sorted(earlier.index[earlier >= 8])
     for row in result.itertuples():
         rows = _ranked(term)[lambda rows: rows.playlist_id == row.playlist_id]
         season = rows.replay_id.map(seasons)
@@ -204,6 +216,13 @@ def season_backtest(result, term):
 
 def rebuild_and_evaluate(result, term):
     assert sorted(result.playlist_id) == sorted(RANKED_PLAYLISTS)
+    sizes = result.set_index("playlist_id")
+    strata = term("refresh_player_table")
+    repeats = term("players")[lambda rows: rows.id.duplicated()].groupby(STRATUM).size()
+    rows, quota = strata.set_index(STRATUM).rows_after.sub(repeats, fill_value=0), 3000 // strata.tier.nunique()
+    for column, before, most in (("population_size", 0, quota), ("test_size", 1, quota), ("train_size", 2, None)):
+        expected = (rows - before * quota).clip(0, most).groupby("playlist_id").sum()
+        assert sizes[column].to_dict() == expected[sizes.index].to_dict()
     assert (result.has_model == (result.train_size >= 8)).all()
     assert (result.mae.isna() == (result.pairs == 0)).all()
     assert not (result.mae < 1 - result.accuracy - 1e-12).any()
