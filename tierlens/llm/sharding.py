@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.distributed.ordered import overall_totals, running_totals
+from tierlens.distributed.ordered import overall_totals
 from tierlens.distributed.staging import staged
 
 BITS = 8
@@ -67,11 +67,13 @@ def _cell_bounds(points: DataFrame, bits: int) -> list[Column]:
     """Per column of `points`, its exact quantiles at the `2**bits - 1` borders between cells."""
     names, cells = points.columns, 2**bits
     counts = points.groupingSets([[name] for name in names], *names).agg(
-        F.grouping_id().alias("dimension"), F.count("*").alias("rows")
+        F.grouping_id().alias("dimension"), F.count("*").alias("copies")
     )
-    first, last = (F.expr(f"({rows}) * {cells} div total") for rows in ("before", "before + rows"))
+    # The dimensions follow one another in one running total, and each counts every row once.
+    rows = f"(total div {len(names)})"
+    first, last = (F.expr(f"(before % {rows} + {more}) * {cells} div {rows}") for more in (0, "copies"))
     borders = (
-        running_totals(counts.dropna("all", subset=names), ["dimension"], names, "rows")
+        overall_totals(counts, ["dimension", *names], "copies")
         .where(last > first)
         .select(*names, F.explode(F.sequence(first + 1, last)).alias("border"))
         .where(F.col("border") < cells)
