@@ -10,6 +10,8 @@ _TUNING = {
     "spark.sql.codegen.maxFields": "50",
     # A replay has hundreds of columns; a smaller batch of them stays in the processor's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # An Arrow batch is held several times over outside the heap, on both sides of a Python step.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let every task cut its rows down to a group's top ones before the shuffle, however many are asked for.
