@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. Its result is written as
-Parquet and read again as the next stage's `docs`, so a lost executor costs only part of one stage.
+Parquet and read again as the next stage's `docs`, so a lost executor costs only part of one stage. Stages
+apply the library's tuning where the session has no setting of its own, which keeps Arrow batches small.
 """
 
 import argparse
@@ -18,7 +19,7 @@ from tierlens.llm.privacy.replacement import replace_personal_data
 from tierlens.llm.quality.classifier import filter_by_quality, train_classifier
 from tierlens.llm.queries import PACKING_TOKENIZER, held_out
 from tierlens.llm.tokens.files import tokenizer_file
-from tierlens.session import get_spark
+from tierlens.session import get_spark, tune
 from tierlens.sources.tables import Tables
 
 
@@ -27,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null texts are scored as empty. Repeated rows share their verdict, and all columns are kept.
     """
-    labels = Tables(spark, sf_dir)["labels"].where(~held_out())
+    labels = Tables(tune(spark), sf_dir)["labels"].where(~held_out())
     return filter_by_quality(docs, train_classifier(docs, labels))
 
 
@@ -36,6 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts are in no group and stay. All columns are kept.
     """
+    tune(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +51,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null or empty text is the end id alone. Columns other than `doc_id` and `text` are left behind.
     """
+    tune(spark)
     packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
