@@ -81,7 +81,7 @@ def _place(lengths: np.ndarray, capacity: int, effort: int) -> tuple[np.ndarray,
 
 def _problems(
     batches: Iterator[pa.RecordBatch], most_pieces: int
-) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+) -> Iterator[tuple[int, int, pa.Table]]:
     """Each pool's rows, at most `most_pieces` at a time, with the pool and how many came before them."""
     parts = (
         (batch["pool"][start].as_py(), batch[start:stop].drop_columns("pool"))
@@ -91,12 +91,12 @@ def _problems(
     for pool, own_parts in groupby(parts, itemgetter(0)):
         held, before = [], 0
         for _, part in own_parts:
-            rows = pa.concat_batches([*held, part])
+            rows = pa.Table.from_batches([*held, part])
             while len(rows) > most_pieces:
                 yield pool, before, rows[:most_pieces]
                 rows, before = rows[most_pieces:], before + most_pieces
-            held = [rows]
-        yield pool, before, held[0]
+            held = rows.to_batches()
+        yield pool, before, rows
 
 
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, effort: int = EFFORT) -> DataFrame:
@@ -113,7 +113,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, effort:
         for pool, before, rows in _problems(batches, 2 * POOL_DOCUMENTS):
             sequences, offsets = _place(rows["length"].to_numpy(), capacity, effort)
             rows = rows.append_column("sequence_id", pa.array((pool << _POOL_SHIFT) + before + sequences))
-            yield rows.append_column("offset", pa.array(offsets))
+            yield from rows.append_column("offset", pa.array(offsets)).to_batches()
 
     draw = F.xxhash64(*pieces.columns)
     return (

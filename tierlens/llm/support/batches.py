@@ -13,6 +13,11 @@ T = TypeVar("T")
 SLAB_BYTES = 2**20
 
 
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. An idle worker would keep them while later stages run."""
+    pa.default_memory_pool().release_unused()
+
+
 def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows that weigh at most `limit`. A heavier row is a run of its own."""
     totals = np.cumsum(weights, dtype=np.int64)
@@ -50,6 +55,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield rows[:last]
         unfinished = [rows[last:]]
     yield from unfinished
+    release_memory()
 
 
 def per_worker(spark: SparkSession, build: Callable[[bytes], T], definition: bytes) -> Callable[[], T]:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierlens.llm.support.batches import by_slabs
+from tierlens.llm.support.batches import by_slabs, release_memory
 from tierlens.llm.support.ragged import Ragged
 
 # The characters before which a text may be cut.
@@ -73,4 +73,6 @@ class WordCache:
         """The value of every word in order, and the offsets of each text's words. A null text has none."""
         words, bounds = self._cut(Ragged.of_texts(texts))
         coded = words.dictionary_encode()
-        return self._values_of(coded.dictionary).take(coded.indices), bounds
+        values = self._values_of(coded.dictionary).take(coded.indices)
+        release_memory()
+        return values, bounds
