@@ -121,7 +121,7 @@ def result_based_ratings(result, term):
 
 
 def infer_missing_tiers(result, term):
-    assert sorted(result.replay_id) == sorted(term("matches").query("tier.isna()").id)
+    assert sorted(result.replay_id) == sorted(term("replays WHERE min_rank.tier IS NULL").id)
     entries = term("entries").assign(account=lambda rows: rows.p.map(lambda p: p and p["id"]))
     entries = entries[entries.account.map(lambda who: bool(who) and None not in who.values())]
     links = entries[["replay_id", "account", "tier"]].astype({"account": str}).drop_duplicates()
