@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierlens.distributed.components import connected_components
 from tierlens.distributed.joins import lookup, measure
 from tierlens.distributed.staging import staged
-from tierlens.llm.dedup.minhash import MinHash, band_of
+from tierlens.llm.dedup.minhash import MinHash, band_of, bucket_key
 from tierlens.llm.dedup.tiles import TILE, Matcher
 
 BLOCK_BYTES = 4 * 2**20
@@ -46,7 +46,8 @@ def _band_join(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """`(bucket, node, leader)` for the buckets that several nodes share. The least node leads."""
     entries = sets.select("node", F.explode(minhash.buckets("signature")).alias("bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    return staged(lookup(entries, leaders.where("nodes > 1").drop("nodes"), ["bucket"], "inner"), "buckets")
+    shared = staged(leaders.where("nodes > 1").drop("nodes"), "leaders")
+    return staged(entries.join(shared, "bucket"), "buckets")
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
@@ -65,31 +66,48 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     ).withColumns({"component": F.col("node"), "band": F.lit(0)})
 
 
-def _blocks(weight: Column, block_bytes: int) -> Column:
-    return F.ceil(weight / block_bytes).cast("int")
+def _open_members(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """The members of buckets that hold several components; `inside` marks the heaviest component's.
 
-
-def _remaining_tiles(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that hold every pair of `nodes` that shares a bucket but not yet a component.
-
-    The heaviest component of a bucket fills its last blocks, which are not compared with one another.
+    A large group of near copies crowds a bucket in almost every band. It meets the outsiders of all
+    those buckets in one `pooled` bucket per leader, and only the outsiders stay in their own.
     """
-    members = staged(members.join(nodes, "node").drop("leader"), "labelled")
-    weights = members.groupBy("bucket", "component").agg(
-        F.sum(F.least("weight", F.lit(block_bytes))).alias("weight")
-    )
+    members = staged(members.join(nodes, "node"), "labelled")
+    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = weights.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("heaviest"),
-        _blocks(F.max("weight"), block_bytes).alias("inner"),
-        _blocks(F.sum("weight") - F.max("weight"), block_bytes).alias("outer"),
+        (F.max("weight") > block_bytes).alias("crowded"),
+        F.count("*").alias("components"),
     )
-    inner, outer, block, draw = F.col("inner"), F.col("outer"), F.col("block"), F.hash("node")
+    crowded, pooled = F.col("crowded"), F.col("pooled")
     inside = F.col("component") == F.col("heaviest")
+    bucket = F.when(pooled, bucket_key(0, "leader", "heaviest")).otherwise(F.col("bucket"))
+    return (
+        lookup(members, buckets.where("components > 1"), ["bucket"], "inner")
+        .withColumn("pooled", F.explode(F.lit([False, True])))
+        .where(F.when(pooled, crowded).otherwise(~(crowded & inside)))
+        .select(bucket.alias("bucket"), pooled, "node", "component", "weight", inside.alias("inside"))
+        .distinct()
+    )
+
+
+def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that hold every pair of `_open_members` that is still to be compared.
+
+    Outsiders fill a bucket's first blocks and insiders its last, which never meet one another.
+    """
+    inside, inner, outer, block = map(F.col, ("inside", "inner", "outer", "block"))
+    members, draw = staged(members, "open"), F.hash("node")
+    blocks = members.groupBy("bucket").agg(*(
+        F.ceil(F.sum(side.cast("long") * F.col("weight")) / block_bytes).cast("int").alias(name)
+        for name, side in (("inner", inside), ("outer", ~inside))
+    ))
+    first_partner = F.when(F.col("pooled") & ~inside, outer).otherwise(0)
     last_partner = F.when(inside, outer).otherwise(outer + inner) - 1
     return (
-        lookup(members, buckets.where(outer > 0), ["bucket"], "inner")
+        lookup(members, blocks, ["bucket"], "inner")
         .withColumn("block", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"left": F.least(block, "partner"), "right": F.greatest(block, "partner")})
         .select(*TILE, "block", "node", "component", band_of("bucket").alias("band"))
     )
@@ -146,9 +164,12 @@ def link_documents(documents: DataFrame, matcher: Matcher, block_bytes: int = BL
 
     first_links = _verified_links(_leader_tiles(members), sets, texts, matcher)
     nodes = sets.join(connected_components(first_links), "node", "left").select(
-        "node", "weight", F.coalesce("component", "node").alias("component")
+        "node",
+        F.least("weight", F.lit(block_bytes)).alias("weight"),
+        F.coalesce("component", "node").alias("component"),
     )
-    other_links = _verified_links(_remaining_tiles(members, nodes, block_bytes), sets, texts, matcher)
+    tiles = _remaining_tiles(_open_members(members, nodes, block_bytes), block_bytes)
+    other_links = _verified_links(tiles, sets, texts, matcher)
 
     groups = _group_ids(sets, connected_components(first_links.union(other_links)))
     return lookup(sketches, groups, ["set_digest"]).select(

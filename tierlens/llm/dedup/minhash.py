@@ -87,11 +87,14 @@ class MinHash:
         """One bucket key per band of a signature."""
         width = 2 * self.band_rows
         return F.array(*(
-            F.shiftleft(F.xxhash64(F.substring(signature, band * width + 1, width)), _BAND_BITS) + band
-            for band in range(self.bands)
+            bucket_key(band, F.substring(signature, band * width + 1, width)) for band in range(self.bands)
         ))
 
 
+def bucket_key(band: int, *values: Column | str) -> Column:
+    return F.shiftleft(F.xxhash64(*values), _BAND_BITS) + band
+
+
 def band_of(bucket: Column | str) -> Column:
     """The band that a bucket key was made from."""
     return F.pmod(bucket, F.lit(2**_BAND_BITS))
