@@ -115,10 +115,12 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, effort:
             rows = rows.append_column("sequence_id", pa.array((pool << _POOL_SHIFT) + before + sequences))
             yield from rows.append_column("offset", pa.array(offsets)).to_batches()
 
+    # Pools are few and heavy, so they are dealt in turn; hashing would give some task several.
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     draw = F.xxhash64(*pieces.columns)
     return (
-        pieces.withColumn("pool", F.pmod(draw, F.lit(pools)))
-        .repartition("pool")
+        pieces.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int"))
+        .repartitionById(tasks, "pool")
         .sortWithinPartitions("pool", "length", draw)
         .mapInArrow(pack, layout)
     )
