@@ -217,9 +217,9 @@ def season_backtest(result, term):
 def rebuild_and_evaluate(result, term):
     assert sorted(result.playlist_id) == sorted(RANKED_PLAYLISTS)
     sizes = result.set_index("playlist_id")
-    strata = term("refresh_player_table")
-    repeats = term("players")[lambda rows: rows.id.duplicated()].groupby(STRATUM).size()
-    rows, quota = strata.set_index(STRATUM).rows_after.sub(repeats, fill_value=0), 3000 // strata.tier.nunique()
+    fetched = term("fetched_players").assign(id=lambda rows: rows.id + "." + rows.player_id)
+    players = pd.concat([rows[["id", *STRATUM]] for rows in (term("players"), fetched)]).drop_duplicates("id")
+    rows, quota = players.groupby(STRATUM).size(), 3000 // players.tier.nunique()
     for column, before, most in (("population_size", 0, quota), ("test_size", 1, quota), ("train_size", 2, None)):
         expected = (rows - before * quota).clip(0, most).groupby("playlist_id").sum()
         assert sizes[column].to_dict() == expected[sizes.index].to_dict()

@@ -233,4 +233,14 @@ strata AS (
         (SELECT count(DISTINCT tier) FROM players)::INT AS tier_count
     FROM players
     GROUP BY playlist_id, tier
+),
+-- The roster entries of the valid replays that a merge adds.
+fetched_players AS (
+    SELECT id, playlist_id, tier, (p ->> '$.id.platform') || '.' || (p ->> '$.id.id') AS player_id,
+        try_cast(p ->> '$.stats.core.goals' AS BIGINT) AS goals
+    FROM first_copies, unnest(roster) AS t(p)
+    WHERE playlist_id IS NOT NULL AND tier IS NOT NULL
+        AND try_cast(doc ->> '$.blue.stats.core.goals' AS BIGINT) IS NOT NULL
+        AND try_cast(doc ->> '$.orange.stats.core.goals' AS BIGINT) IS NOT NULL
+    QUALIFY bool_and(player_id IS NOT NULL) OVER (PARTITION BY id)
 )

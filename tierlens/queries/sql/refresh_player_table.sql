@@ -1,17 +1,8 @@
-WITH fetched AS (
-    SELECT id, playlist_id, tier, (p ->> '$.id.platform') || '.' || (p ->> '$.id.id') AS player_id,
-        try_cast(p ->> '$.stats.core.goals' AS BIGINT) AS goals
-    FROM first_copies, unnest(roster) AS t(p)
-    WHERE playlist_id IS NOT NULL AND tier IS NOT NULL
-        AND try_cast(doc ->> '$.blue.stats.core.goals' AS BIGINT) IS NOT NULL
-        AND try_cast(doc ->> '$.orange.stats.core.goals' AS BIGINT) IS NOT NULL
-    QUALIFY bool_and(player_id IS NOT NULL) OVER (PARTITION BY id)
-)
 SELECT playlist_id, tier, count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_added,
     count(*) AS rows_after, count(DISTINCT player_id) AS accounts, coalesce(sum(goals), 0)::BIGINT AS goals
 FROM (
     SELECT playlist_id, tier, player_id, stats_core_goals AS goals, false AS added FROM players
     UNION ALL
-    SELECT playlist_id, tier, player_id, goals, true FROM fetched
+    SELECT playlist_id, tier, player_id, goals, true FROM fetched_players
 )
 GROUP BY playlist_id, tier
