@@ -3,6 +3,7 @@
 Each takes the result and `term`, which gives one of the library's shared SQL terms as a pandas table.
 """
 
+import json
 import math
 from functools import cache
 
@@ -11,7 +12,7 @@ import pandas as pd
 import pytest
 
 from tests.comparing import run_sql
-from tierlens.domain import RANKED_PLAYLISTS, ROW_KEY, SERIES, STRATUM
+from tierlens.domain import RANKED_PLAYLISTS, RANKS, ROW_KEY, SERIES, STRATUM
 from tierlens.models.styles import TEAM_PLAYLISTS, TRAITS
 from tierlens.queries import sql
 
@@ -214,15 +215,66 @@ def season_backtest(result, term):
         assert len(past) < 500 or len(now) < 100 or row.mae < row.baseline_mae
 
 
+def _merged_strata(term):
+    """The size of each stratum once the fetches are merged, and the quota of either sample."""
+    fetched = term("fetched_players").assign(id=lambda rows: rows.id + "." + rows.player_id)
+    players = pd.concat([rows[["id", *STRATUM]] for rows in (term("players"), fetched)]).drop_duplicates("id")
+    return players.groupby(STRATUM).size(), 3000 // players.tier.nunique()
+
+
 def rebuild_and_evaluate(result, term):
     assert sorted(result.playlist_id) == sorted(RANKED_PLAYLISTS)
     sizes = result.set_index("playlist_id")
-    fetched = term("fetched_players").assign(id=lambda rows: rows.id + "." + rows.player_id)
-    players = pd.concat([rows[["id", *STRATUM]] for rows in (term("players"), fetched)]).drop_duplicates("id")
-    rows, quota = players.groupby(STRATUM).size(), 3000 // players.tier.nunique()
+    rows, quota = _merged_strata(term)
     for column, before, most in (("population_size", 0, quota), ("test_size", 1, quota), ("train_size", 2, None)):
         expected = (rows - before * quota).clip(0, most).groupby("playlist_id").sum()
         assert sizes[column].to_dict() == expected[sizes.index].to_dict()
     assert (result.has_model == (result.train_size >= 8)).all()
     assert (result.mae.isna() == (result.pairs == 0)).all()
     assert not (result.mae < 1 - result.accuracy - 1e-12).any()
+
+
+def rebuild_confusion_by_playlist(result, term):
+    sizes, quota = _merged_strata(term)
+    strata = [key for key in sizes.index if key[0] in RANKED_PLAYLISTS and key[1] in RANKS]
+    assert _keys(result, [*STRATUM, "prediction"]) == sorted((*key, tier) for key in strata for tier in RANKS)
+    size = sizes[pd.MultiIndex.from_frame(result[STRATUM])].to_numpy()
+    assert (result.test_size == (size - quota).clip(0, quota)).all()
+    assert (result.train_size == (size - 2 * quota).clip(0)).all()
+    assert (result.is_correct == (result.tier == result.prediction)).all()
+    for _, rows in result.groupby("playlist_id"):
+        trained, counted = rows.tier[rows.train_size > 0], rows[rows.n > 0]
+        assert (counted.test_size > 0).all() and counted.prediction.between(trained.min(), trained.max()).all()
+        assert counted.empty == (rows.train_size[rows.is_correct].sum() < 8)
+        known = counted[counted.train_size >= 100]
+        assert known.empty or np.average((known.tier - known.prediction).abs(), weights=known.n) < 3
+
+
+def analyze_json_documents(result, term):
+    decoded = term("read_replay_documents").set_index("fetch_id").sort_index()
+    result, usable = result.set_index("fetch_id").sort_index(), decoded.outcome == "ok"
+    assert result.index.equals(decoded.index) and result.replay_id.equals(decoded.id)
+    assert result.outcome[~usable].equals(decoded.outcome[~usable])
+    analyzed = result[result.outcome == "analyzed"]
+    assert len(analyzed) and result.drop(analyzed.index).loc[:, "title":].isna().all(axis=None)
+    bodies, facts = term("fetches").set_index("fetch_id").body[analyzed.index], decoded.loc[analyzed.index]
+    assert analyzed.title.equals(facts.title)
+    for row, fact, body in zip(analyzed.itertuples(), facts.itertuples(), bodies.map(json.loads)):
+        tiers = row.predicted_tiers.split(",")
+        known = [int(tier) for tier in tiers if tier != "-"]
+        assert len(tiers) == fact.players and (row.winner == "blue") == (fact.blue_goals > fact.orange_goals)
+        assert row.field_count == sum(value is not None for value in body.values()) + 2
+        if known:
+            assert int(tiers[int(row.best_slot)]) == max(known) and row.match_tier == round(np.mean(known))
+        assert (row.tag_count > 0) == bool(known)
+
+
+def document_field_census(result, term):
+    expected = term(r"""(
+        SELECT regexp_replace(replace(v.fullkey[3:], '"', ''), '\[\d+\]', '[]', 'g') AS path,
+            CASE WHEN v.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                WHEN v.type = 'VARCHAR' THEN 'string' ELSE lower(v.type) END AS kind,
+            count(*) AS occurrences, count(DISTINCT fetch_id) AS fetches, min(fetched_at) AS first_seen
+        FROM fetches, json_tree(doc) v WHERE v.fullkey != '$' GROUP BY 1, 2
+    )""")
+    assert _keys(result, list(expected)) == _keys(expected, list(expected))

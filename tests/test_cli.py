@@ -86,3 +86,12 @@ def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
     (tmp_path / "in" / "cut.json").write_text('{"id": ')  # Cut off on purpose.
     assert run("route --replays ./in --models ./models --out ./routes") == 1
     assert "cut.json" in capsys.readouterr().err
+
+    assert run("analyze-raw --fetches ./in --models ./models --population ./peers --out ./raw") == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/raw/documents"), "id", "predict.tier") == [("good", 8)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw/quarantine"), "outcome") == [("malformed",), ("no_tier",)]
+    assert run("census --fetches ./in --out ./fields") == 0
+    tiers = spark.read.parquet(f"{tmp_path}/fields").where("path = 'min_rank.tier'")
+    assert rows_of(tiers, "kind", "fetches") == [("null", 1), ("number", 1)]
+    assert run("explain --replays ./in/good.json --models ./models --population ./peers --out ./reasons") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reasons"), "predicted_tier", "lifting") == [(7, 0), (9, 0)]

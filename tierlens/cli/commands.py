@@ -2,15 +2,18 @@
 
 from tierlens import queries, schema
 from tierlens.domain import RANKED_PLAYLISTS, RANKS, SEED
+from tierlens.models.explanation import explain_tiers
 from tierlens.models.training import ForestSettings
 from tierlens.models.validation import DEPTHS
 from tierlens.operators.analysis import analyze_replays, score_replays, tag_rows
+from tierlens.operators.census import field_census
 from tierlens.operators.collection import Grid
 from tierlens.operators.sampling import SplitSizes
 from tierlens.operators.search import MAX_HITS, find_replays
 from tierlens.plans.analyze import (
     analyze_by_id,
     analyze_corpus,
+    analyze_json,
     analyze_last_match,
     answer_requests,
     route_replays,
@@ -69,6 +72,13 @@ def decode(spark, fetches, out):
     decode_documents(fetches, out)
 
 
+@command
+def census(spark, fetches, out):
+    """Write a table of every field that raw documents hold, and print some that decoding would lose."""
+    field_census(fetches).write.parquet(out)
+    spark.read.parquet(out).where("status != 'known'").orderBy("fetches", ascending=False).show(truncate=False)
+
+
 @command
 def import_csv(spark, csv, out):
     """Turn CSV exports into a typed player table, and quarantine bad lines."""
@@ -163,6 +173,18 @@ def analyze(spark, replays, models, population, out):
     analyze_corpus(replays, models, population, out)
 
 
+@command
+def analyze_raw(spark, fetches, models, population, out):
+    """Annotate raw JSON documents, keeping even their unknown fields, and quarantine what is unusable."""
+    analyze_json(fetches, models, population, out).groupBy("outcome").count().show()
+
+
+@command
+def explain(spark, replays, models, population, out):
+    """Write a table of the statistics that lift and lower each player's predicted tier most."""
+    explain_tiers(replays, models, population).write.parquet(out)
+
+
 @command
 def replay(spark, replay_id, replays, models, population):
     """Print the annotated document of one replay."""

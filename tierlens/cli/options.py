@@ -58,10 +58,6 @@ def _fetches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _tier(spark: SparkSession, rank: str) -> int:
-    return next(tier for tier, name in RANKS.items() if name == rank)
-
-
 def _players(spark: SparkSession, path: str) -> DataFrame:
     if _holds(spark, path, ".csv"):
         return read_player_csv(spark, path)
@@ -101,8 +97,8 @@ OPTIONS = {
     "seasons": Option("season numbers", parsing=_NUMBER | _MANY),
     "playlists": Option("playlist ids", parsing=_MANY),
     "ranks": Option("rank names", parsing=_RANK | _MANY),
-    "min_rank": Option("the lowest rank that a match may have", _tier, _RANK),
-    "max_rank": Option("the highest rank that a match may have", _tier, _RANK),
+    "min_rank": Option("the lowest rank that a match may have", parsing=_RANK),
+    "max_rank": Option("the highest rank that a match may have", parsing=_RANK),
     "pro": Option("only matches with, or without, a professional", parsing={"action": BooleanOptionalAction}),
     "count": Option("how many replays to list", parsing=_NUMBER),
     "population_size": Option("peers per playlist, over all tiers", parsing=_NUMBER),

@@ -1,6 +1,6 @@
 """A fitted regression forest, and its evaluation on one Arrow batch of players."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,58 @@ NODE = pa.struct([
 ])
 
 
+class _Nodes:
+    """The nodes of all trees of a forest as flat arrays."""
+
+    def __init__(self, trees: pa.ListArray) -> None:
+        self.sizes = trees.value_lengths().to_numpy()
+        self.roots = np.cumsum(self.sizes) - self.sizes
+        nodes = trees.flatten()
+        feature, self.threshold, left, right, self.value = (
+            nodes.field(field.name).fill_null(-1).to_numpy() for field in NODE
+        )
+        self.feature = feature.astype(np.int64)
+        self.children = (np.stack([left, right], axis=1) + np.repeat(self.roots, self.sizes)[:, None]).ravel()
+
+    def walk(
+        self,
+        tree: int,
+        walkers: int,
+        read: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        max_depth: int | None = None,
+    ) -> np.ndarray:
+        """The value that each walker reaches. `read(nodes, walkers)` gives what those nodes test."""
+        reached = np.full(walkers, self.roots[tree])
+        walking, at = np.arange(walkers), reached
+        for _ in range(self.sizes[tree] if max_depth is None else max_depth):
+            inner = self.feature[at] >= 0
+            walking, at = walking[inner], at[inner]
+            if not walking.size:
+                break
+            at = self.children[2 * at + (read(at, walking) > self.threshold[at])]
+            reached[walking] = at
+        return self.value[reached]
+
+    def detours(self, tree: int, matrix: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each player's leaf value; then the feature, player and new leaf value of each diverted path."""
+        diverts = np.zeros(matrix.shape, bool)
+
+        def read_own(at: np.ndarray, walking: np.ndarray) -> np.ndarray:
+            cells, threshold = (self.feature[at], walking), self.threshold[at]
+            values = matrix[cells]
+            diverts[cells] |= (values > threshold) != (substitutes[cells] > threshold)
+            return values
+
+        leaves = self.walk(tree, matrix.shape[1], read_own)
+        features, players = diverts.nonzero()
+
+        def read_replaced(at: np.ndarray, walking: np.ndarray) -> np.ndarray:
+            cells = self.feature[at], players[walking]
+            return np.where(self.feature[at] == features[walking], substitutes[cells], matrix[cells])
+
+        return leaves, features, players, self.walk(tree, len(players), read_replaced)
+
+
 class Forest:
     """Regression trees over named player-row columns.
 
@@ -39,29 +91,25 @@ class Forest:
         With `max_depth`, trees answer from the node they reach in that many steps. That needs
         values on the inner nodes, which freshly fitted forests have.
         """
-        sizes = self.trees.value_lengths().to_numpy()
-        roots = np.cumsum(sizes) - sizes
-        nodes = self.trees.flatten()
-        feature, threshold, left, right, value = (
-            nodes.field(field.name).fill_null(-1).to_numpy() for field in NODE
-        )
-        children = (np.stack([left, right], axis=1) + np.repeat(roots, sizes)[:, None]).ravel()
-        players = matrix.shape[1]
-        cells, first_cell = matrix.ravel(), feature.astype(np.int64) * players
-
+        nodes, players = _Nodes(self.trees), matrix.shape[1]
+        cells, first_cell = matrix.ravel(), nodes.feature * players
         total = np.zeros(players)
-        for root, size in zip(roots, sizes):
-            reached = np.full(players, root)
-            walking, at = np.arange(players), reached
-            for _ in range(size if max_depth is None else max_depth):
-                inner = feature[at] >= 0
-                walking, at = walking[inner], at[inner]
-                if not walking.size:
-                    break
-                at = children[2 * at + (cells[first_cell[at] + walking] > threshold[at])]
-                reached[walking] = at
-            total += value[reached]
-        return total / len(roots)
+        for tree in range(len(self.trees)):
+            total += nodes.walk(tree, players, lambda at, walking: cells[first_cell[at] + walking], max_depth)
+        return total / len(self.trees)
+
+    def effects(self, matrix: np.ndarray, substitutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions, and how far each falls when one cell of `matrix` alone takes its substitute.
+
+        A tree is walked again only for the few features whose substitute leaves the player's own path.
+        """
+        nodes, count = _Nodes(self.trees), len(self.trees)
+        total, shifts = np.zeros(matrix.shape[1]), np.zeros(matrix.shape)
+        for tree in range(count):
+            leaves, features, players, others = nodes.detours(tree, matrix, substitutes)
+            total += leaves
+            shifts[features, players] += others - leaves[players]
+        return total / count, total / count - (total + shifts) / count
 
 
 def _numeric_columns(players: pa.StructArray, prefix: str = "") -> dict[str, np.ndarray]:
@@ -76,6 +124,34 @@ def _numeric_columns(players: pa.StructArray, prefix: str = "") -> dict[str, np.
     return columns
 
 
+def feature_matrices(
+    forests: Mapping[str, Forest], keys: pa.Array, players: pa.StructArray
+) -> Iterator[tuple[Forest, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each forest that a key names, with its players' positions, their features, and which were missing."""
+    columns = _numeric_columns(players)
+    for key in forests.keys() & keys.unique().to_pylist():
+        forest = forests[key]
+        rows = pc.indices_nonzero(pc.equal(keys, key)).to_numpy().astype(np.int64)
+        matrix = np.full((len(forest.features), len(rows)), np.nan)
+        for position, name in enumerate(forest.features):
+            if name in columns:
+                matrix[position] = columns[name][rows]
+        gaps = np.isnan(matrix)
+        matrix[gaps] = 0.0
+        yield forest, rows, matrix, gaps
+
+
+def roster_owners(rosters: pa.ListArray) -> np.ndarray:
+    """For each player of the flattened rosters, the position of their roster."""
+    return np.repeat(np.arange(len(rosters)), rosters.value_lengths().fill_null(0).to_numpy())
+
+
+def per_roster(rosters: pa.ListArray, values: pa.Array) -> pa.ListArray:
+    """One value per player of the flattened rosters, cut into rosters again."""
+    sizes = rosters.value_lengths().fill_null(0).to_numpy()
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+
+
 def score_batch(
     forests: Mapping[str, Forest],
     keys: pa.Array,
@@ -87,17 +163,8 @@ def score_batch(
     A feature that is null, NaN or absent counts as missing and enters the trees as 0. A player
     whose key names no forest gets nulls.
     """
-    columns = _numeric_columns(players)
     missing, raw = np.zeros(len(players), np.int32), np.full(len(players), np.nan)
-    for key in forests.keys() & keys.unique().to_pylist():
-        forest = forests[key]
-        rows = pc.indices_nonzero(pc.equal(keys, key)).to_numpy().astype(np.int64)
-        matrix = np.full((len(forest.features), len(rows)), np.nan)
-        for position, name in enumerate(forest.features):
-            if name in columns:
-                matrix[position] = columns[name][rows]
-        gaps = np.isnan(matrix)
-        matrix[gaps] = 0.0
+    for forest, rows, matrix, gaps in feature_matrices(forests, keys, players):
         missing[rows] = gaps.sum(axis=0)
         raw[rows] = forest.predict(matrix, max_depth)
     unscored = np.isnan(raw)
@@ -111,7 +178,4 @@ def score_roster_batch(
     forests: Mapping[str, Forest], keys: pa.Array, rosters: pa.ListArray
 ) -> pa.ListArray:
     """`score_batch` for one key and one list of players per replay."""
-    sizes = rosters.value_lengths().fill_null(0).to_numpy()
-    owners = np.repeat(np.arange(len(rosters)), sizes)
-    scores = score_batch(forests, keys.take(owners), rosters.flatten())
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), scores)
+    return per_roster(rosters, score_batch(forests, keys.take(roster_owners(rosters)), rosters.flatten()))

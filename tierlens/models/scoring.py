@@ -1,6 +1,6 @@
 """Applying tier models, to nested rosters or to flat player rows.
 
-The tree walk is the library's one Python step. It runs on Arrow batches inside the scan's own
+The tree walk is the analysis's one Python step. It runs on Arrow batches inside the scan's own
 tasks, serves all playlists in a single pass, and keeps the plan small however large a forest is.
 """
 
@@ -30,14 +30,8 @@ def predicted_tier(score: Column, max_missing: int | None = MAX_MISSING) -> Colu
     return tier if max_missing is None else F.when(score["missing"] <= max_missing, tier)
 
 
-def roster_scores(models: Models) -> Column:
-    """For a valid replay, `(missing, raw_prediction)` of each player in slot order."""
-    forests = dict(models)
-
-    @F.arrow_udf(ArrayType(_SCORE))
-    def score_rosters(playlists: pa.Array, rosters: pa.Array) -> pa.Array:
-        return score_roster_batch(forests, playlists, rosters)
-
+def roster_features(models: Models) -> Column:
+    """For a valid replay, what the models may read of each player, in slot order."""
     size, won = roster_size(), blue_won()
     inputs = {
         "duration": F.array_repeat("duration", size),
@@ -48,9 +42,20 @@ def roster_scores(models: Models) -> Column:
         "tier": F.array_repeat("min_rank.tier", size),
         "slot": F.sequence(F.lit(0), size - 1),
     }
-    features = {name for forest in forests.values() for name in forest.features}
+    features = {name for forest in models.values() for name in forest.features}
     used = {name: values for name, values in inputs.items() if name in features}
-    return score_rosters("playlist_id", zip_fields({**used, "stats": roster("stats")}))
+    return zip_fields({**used, "stats": roster("stats")})
+
+
+def roster_scores(models: Models) -> Column:
+    """For a valid replay, `(missing, raw_prediction)` of each player in slot order."""
+    forests = dict(models)
+
+    @F.arrow_udf(ArrayType(_SCORE))
+    def score_rosters(playlists: pa.Array, rosters: pa.Array) -> pa.Array:
+        return score_roster_batch(forests, playlists, rosters)
+
+    return score_rosters("playlist_id", roster_features(forests))
 
 
 def row_score(

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup, measure
 from tierlens.distributed.ordered import top_per_group
-from tierlens.domain import Ranks
+from tierlens.domain import RANKS, Ranks
 from tierlens.functions.matches import season_code
 from tierlens.functions.numbers import rank_tier
 from tierlens.functions.rosters import player_names
@@ -49,18 +49,23 @@ def find_replays(
     replays: DataFrame,
     playlists: Sequence[str] | None = None,
     seasons: Sequence[int] | None = None,
-    min_tier: int | None = None,
-    max_tier: int | None = None,
+    min_rank: str | None = None,
+    max_rank: str | None = None,
     pro: bool | None = None,
     player_name: str | None = None,
     count: int = MAX_HITS,
+    ranks: Ranks = RANKS,
 ) -> DataFrame:
-    """One search: the headlines of the newest `count` replays that pass every filter that is set."""
+    """One search: the headlines of the newest `count` replays that pass every filter that is set.
+
+    They are numbered from 1 in `position`. A null in a replay fails a set filter, and a name that is
+    not in `ranks` matches nothing. Each task passes on only its own newest `count`.
+    """
     filters = [
         (playlists, lambda wanted: F.col("playlist_id").isin(list(wanted))),
         (seasons, lambda wanted: F.col("season").isin(list(wanted))),
-        (min_tier, lambda tier: F.col("min_rank.tier") >= tier),
-        (max_tier, lambda tier: F.col("max_rank.tier") <= tier),
+        (min_rank, lambda name: F.col("min_rank.tier") >= rank_tier(F.lit(name), ranks)),
+        (max_rank, lambda name: F.col("max_rank.tier") <= rank_tier(F.lit(name), ranks)),
         (pro, lambda wanted: F.col("pro") == wanted),
         (player_name, lambda name: F.array_contains(player_names(), name)),
     ]
@@ -70,7 +75,8 @@ def find_replays(
     headlines = replays.select(
         F.col("id").alias("replay_id"), "link", match_time().alias("match_time"), "playlist_id", "min_rank.tier"
     )
-    return headlines.orderBy(newest_first()).limit(count)
+    newest = headlines.orderBy(newest_first()).limit(count)
+    return newest.select(F.row_number().over(Window.orderBy(*newest_first())).alias("position"), "*")
 
 
 def _questions(searches: DataFrame, ranks: Ranks) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlens.domain import RANKED_PLAYLISTS
+from tierlens.domain import RANKED_PLAYLISTS, RANKS, STRATUM
 from tierlens.models.training import ForestSettings
 from tierlens.operators.players import filter_segment, player_rows
 from tierlens.operators.sampling import SPLITS, SplitSizes, set_sizes
@@ -62,8 +62,7 @@ class Rebuild:
 
     def summary(self) -> DataFrame:
         spark = self.store.spark
-        strata = filter_segment(spark.read.parquet(f"{self.folder}/splits/strata"), RANKED_PLAYLISTS)
-        sizes = set_sizes(strata).groupBy("playlist_id").agg(
+        sizes = self._strata().groupBy("playlist_id").agg(
             *(F.sum(split).alias(f"{split}_size") for split in SPLITS)
         )
         modelled = read_manifest(spark, f"{self.folder}/models").select(
@@ -75,6 +74,23 @@ class Rebuild:
             .fillna({"has_model": False, "pairs": 0})
         )
 
+    def confusion(self) -> DataFrame:
+        """Of a finished run: how often each ranked stratum with players got each prediction, zeros included."""
+        keys = [*STRATUM, "prediction"]
+        cells = self._strata().where("players > 0").where(F.col("tier").isin(list(RANKS))).select(
+            *STRATUM,
+            F.explode(F.lit(list(RANKS))).alias("prediction"),
+            F.col("test").alias("test_size"),
+            F.col("train").alias("train_size"),
+        )
+        counts = self.store.spark.read.parquet(f"{self.folder}/evaluation/playlist_confusion")
+        filled = cells.join(counts.select(*keys, "n"), keys, "left").fillna({"n": 0})
+        return filled.withColumn("is_correct", F.col("tier") == F.col("prediction"))
+
+    def _strata(self) -> DataFrame:
+        quotas = self.store.spark.read.parquet(f"{self.folder}/splits/strata")
+        return set_sizes(filter_segment(quotas, RANKED_PLAYLISTS))
+
     def _run_once(self, stage: Callable[[], None]) -> None:
         marker = f"{self.folder}/finished/{stage.__name__}"
         if folders.exists(self.store.spark, marker):

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlens.distributed.staging import materialize, scratch_folder
 from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.arrays import array_count
+from tierlens.functions.rosters import roster
 from tierlens.functions.tags import tag_names
+from tierlens.models.explanation import explain_tiers
 from tierlens.operators import analysis, evaluation, requests
 from tierlens.operators.analysis import analyzed_players
-from tierlens.operators.annotation import document_players
+from tierlens.operators.annotation import document_players, document_summaries
+from tierlens.operators.fetches import decode_bodies
+from tierlens.operators.raw_analysis import ANALYZED
 from tierlens.plans import analyze, retag
+from tierlens.schema import REPLAY
+from tierlens.sources.documents import ANNOTATIONS
 from tierlens.sources.tables import Tables
 from tierlens.sources.versioned import SnapshotTable
 
@@ -41,6 +48,26 @@ def analyze_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analyze_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyze every fetched body without a store, and give its outcome and a summary of what was written."""
+    tables = Tables(spark, data_dir)
+    results = analyze.analyze_json(
+        tables.spread("replay_fetches"), tables.models(), tables["population"], scratch_folder(spark, "analysis")
+    )
+    analyzed = F.col("outcome") == ANALYZED
+    fields = array_count(F.map_values(F.from_json("body", "map<string, string>")))
+    kept = ["fetch_id", "outcome", "field_count"]
+    documents = decode_bodies(
+        results.where(analyzed).withColumn("field_count", fields), StructType([*ANNOTATIONS, REPLAY["title"]]), kept
+    )
+    tiers = F.array_join(roster("predict.tier").cast("array<string>"), ",", "-").alias("predicted_tiers")
+    summaries = document_summaries(documents, *kept, "title", tiers)
+    set_aside = results.where(~analyzed).select("fetch_id", "outcome", "replay_id")
+    return summaries.unionByName(set_aside, allowMissingColumns=True).select(
+        *set_aside.columns, "title", "winner", "match_tier", "predicted_tiers", "best_slot", "tag_count", "field_count"
+    )
+
+
 def answer_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with a status and, if it succeeds, a summary of the analysis."""
     tables = Tables(spark, data_dir)
@@ -74,6 +101,12 @@ def predict_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.select(*ROW_KEY, *STRATUM, "missing", "raw_prediction", "predicted_tier")
 
 
+def explain_predicted_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that lift and lower each player's prediction most, against a typical peer."""
+    tables = Tables(spark, data_dir)
+    return explain_tiers(tables["replays"], tables.models(), tables["population"])
+
+
 def player_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag of every player, in order and with its description."""
     return analysis.tag_rows(analyzed_replays(Tables(spark, data_dir)))

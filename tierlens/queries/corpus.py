@@ -1,13 +1,17 @@
 """Collecting, storing and searching replays."""
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder
+from tierlens.domain import RANKED_PLAYLISTS
 from tierlens.functions.matches import blue_won, match_winner, team_goals
 from tierlens.functions.rosters import roster, roster_size
 from tierlens.functions.times import match_time
-from tierlens.operators import collection, profiles, search
+from tierlens.operators import census, collection, profiles, search
 from tierlens.operators.collection import Grid
 from tierlens.operators.fetches import good_fetches
 from tierlens.plans import analyze, collect
@@ -15,6 +19,21 @@ from tierlens.schema import PLAYER_STATS, leaves
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import Tables
 
+# Where the log of fetches is cut for the first of two merges. The store ends up the same for any time.
+_FIRST_MERGE_UNTIL = datetime(2025, 1, 10, tzinfo=UTC)
+
+_SEARCHES = {
+    "download": {
+        "seasons": [15],
+        "playlists": RANKED_PLAYLISTS,
+        "min_rank": "champion-1",
+        "max_rank": "champion-1",
+        "pro": True,
+        "count": 200,
+    },
+    "last": {"player_name": "Zelvorqui Relay", "count": 1},
+}
+
 
 def open_store(tables: Tables) -> ReplayStore:
     """A new store that starts as the folder's replays."""
@@ -54,6 +73,28 @@ def _statistics_present() -> Column:
     return F.expr(f"size(array_compact(flatten(transform(stats, s -> array({values})))))")
 
 
+def reopen_replay_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a store in runs that share only its path, open it once more, and describe every document."""
+    tables = Tables(spark, data_dir)
+    path, fetches = open_store(tables).path, tables["replay_fetches"]
+    ReplayStore(spark, path).merge(fetches.where(F.col("fetched_at") < _FIRST_MERGE_UNTIL))
+    ReplayStore(spark, path).merge(fetches)
+    return ReplayStore(spark, path).read().withColumn("stats", roster("stats")).select(
+        "id",
+        "playlist_id",
+        "title",
+        "min_rank.tier",
+        match_time().alias("match_time"),
+        roster_size().alias("players"),
+        _statistics_present().alias("stat_values"),
+    )
+
+
+def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the fetched documents, and whether decoding keeps it or it is unknown or mistyped."""
+    return census.field_census(Tables(spark, data_dir).spread("replay_fetches"))
+
+
 def read_replay_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every fetch, and give its outcome and the main facts of its document."""
     fetches = Tables(spark, data_dir).spread("replay_fetches")
@@ -111,6 +152,18 @@ def search_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_replays(tables["search_pages"], tables["replays"], tables.ranks())
 
 
+def find_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two searches from plain filters: a download's, for one season and rank, and one name's last match."""
+    tables = Tables(spark, data_dir)
+    replays, ranks = tables["replays"], tables.ranks()
+    answers = (
+        search.find_replays(replays, ranks=ranks, **filters).withColumn("search_name", F.lit(name))
+        for name, filters in _SEARCHES.items()
+    )
+    hits = reduce(DataFrame.union, answers)
+    return hits.select("search_name", "position", "replay_id", "link", "playlist_id", "match_time")
+
+
 def latest_replay_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last match of every player name."""
     return search.latest_replay(Tables(spark, data_dir)["replays"])

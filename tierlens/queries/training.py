@@ -89,8 +89,19 @@ def play_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.cluster_play_styles(tables["replays"], tables["population"], scratch_folder(spark, "styles"))
 
 
+def _new_rebuild(tables: Tables) -> Rebuild:
+    folder = scratch_folder(tables.spark, "rebuild")
+    store = ReplayStore(tables.spark, f"{folder}/store", tables.path("replays"))
+    return Rebuild(store, tables["replay_fetches"], folder)
+
+
 def rebuild_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, split, train and evaluate in one restartable run."""
-    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "rebuild")
-    store = ReplayStore(spark, f"{folder}/store", tables.path("replays"))
-    return Rebuild(store, tables["replay_fetches"], folder).run()
+    return _new_rebuild(Tables(spark, data_dir)).run()
+
+
+def rebuild_confusion_by_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild everything, and count each playlist's real against predicted tiers under its new model."""
+    rebuild = _new_rebuild(Tables(spark, data_dir))
+    rebuild.run()
+    return rebuild.confusion()
