@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierlens.distributed.joins import lookup, measure
+from tierlens.distributed.joins import measure
 from tierlens.llm.archives.records import Record, parse_record
 from tierlens.llm.archives.storage import locate
 from tierlens.llm.archives.writer import MANIFEST
@@ -30,6 +30,7 @@ from tierlens.llm.archives.zip_directory import (
     read_directory,
     read_range,
 )
+from tierlens.llm.support.skew import salted_lookup
 from tierlens.sources import folders
 
 # The stretch of a package that one task reads, and the longest gap that is read rather than skipped.
@@ -186,10 +187,11 @@ def read_records(entries: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("page_id", "payload")) -> DataFrame:
     """Add `original`: these `columns` of the record that a revisit refers to, and null for all others.
 
-    `records` is read three times, so pass a stored table.
+    `records` is read several times, so pass a stored table.
     """
     wanted = measure(records.select(F.col("refers_to").alias("record_id")).dropna().distinct())
     originals = wanted.prefilter(records, ["record_id"]).select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )
-    return lookup(records.drop("original"), originals.dropDuplicates(["refers_to"]), ["refers_to"])
+    one_each = originals.dropDuplicates(["refers_to"])
+    return salted_lookup(records.drop("original"), one_each, ["refers_to"], ["record_id"])

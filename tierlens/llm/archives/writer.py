@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import lookup
 from tierlens.llm.archives.records import Record, format_record
 from tierlens.llm.archives.storage import locate
 from tierlens.llm.archives.zip_directory import GZIP
+from tierlens.llm.support.skew import salted_lookup
 from tierlens.sources import folders
 
 REVISIT_BYTES = 1000
@@ -36,7 +36,7 @@ def _plan_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """`(page_id, url, record_id, refers_to, payload_digest, payload)`, with no payload for a revisit.
 
     Equal payloads are found from their digests, so no payload is shuffled while the list of the
-    repeated ones can be broadcast.
+    repeated ones can be broadcast. Beyond that, the copies of a common one are spread over tasks.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     identity = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "content", "url"))
@@ -51,7 +51,7 @@ def _plan_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("n > 1")
     )
     refers_to = F.nullif(F.col("keeper"), F.col("record_id"))
-    return lookup(rows, keepers, ["content"]).select(
+    return salted_lookup(rows, keepers, ["content"], ["record_id"]).select(
         "page_id",
         "url",
         "record_id",

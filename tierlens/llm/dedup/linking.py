@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.distributed.components import connected_components
-from tierlens.distributed.joins import lookup, measure
+from tierlens.distributed.joins import measure
 from tierlens.distributed.staging import staged
 from tierlens.llm.dedup.minhash import MinHash, band_of, bucket_key
 from tierlens.llm.dedup.tiles import TILE, Matcher
+from tierlens.llm.support.skew import salted_lookup
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -83,7 +84,7 @@ def _open_members(members: DataFrame, nodes: DataFrame, block_bytes: int) -> Dat
     inside = F.col("component") == F.col("heaviest")
     bucket = F.when(pooled, bucket_key(0, "leader", "heaviest")).otherwise(F.col("bucket"))
     return (
-        lookup(members, buckets.where("components > 1"), ["bucket"], "inner")
+        salted_lookup(members, buckets.where("components > 1"), ["bucket"], ["node"], "inner")
         .withColumn("pooled", F.explode(F.lit([False, True])))
         .where(F.when(pooled, crowded).otherwise(~(crowded & inside)))
         .select(bucket.alias("bucket"), pooled, "node", "component", "weight", inside.alias("inside"))
@@ -105,7 +106,7 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     first_partner = F.when(F.col("pooled") & ~inside, outer).otherwise(0)
     last_partner = F.when(inside, outer).otherwise(outer + inner) - 1
     return (
-        lookup(members, blocks, ["bucket"], "inner")
+        salted_lookup(members, blocks, ["bucket"], ["node"], "inner")
         .withColumn("block", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"left": F.least(block, "partner"), "right": F.greatest(block, "partner")})
@@ -142,7 +143,7 @@ def _group_ids(sets: DataFrame, components: DataFrame) -> DataFrame:
         grouped.select("set_digest", "doc_id", F.coalesce("component", "node").alias("component")), "groups"
     )
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(grouped, least, ["component"]).select("set_digest", "component_id")
+    return salted_lookup(grouped, least, ["component"], ["set_digest"]).select("set_digest", "component_id")
 
 
 def link_documents(documents: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -172,6 +173,6 @@ def link_documents(documents: DataFrame, matcher: Matcher, block_bytes: int = BL
     other_links = _verified_links(tiles, sets, texts, matcher)
 
     groups = _group_ids(sets, connected_components(first_links.union(other_links)))
-    return lookup(sketches, groups, ["set_digest"]).select(
+    return salted_lookup(sketches, groups, ["set_digest"], ["row_hash"]).select(
         "doc_id", "row_hash", "n_shingles", "signature", F.coalesce("component_id", "doc_id").alias("component_id")
     )
