@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlens.llm.privacy.lexicon import GIVEN_NAMES, TITLES
+from tierlens.llm.privacy.lexicon import GIVEN_NAMES, IBAN_COUNTRIES, STREET_WORDS, TITLES
 
 
 class Shape(NamedTuple):
@@ -31,6 +31,23 @@ _PHONE_FORMS = [
     r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
     r"(?=[(\d])(?<=\+\d{1,3}[ .-]?)(?:[ ()-]{0,2}\d){7,12}(?!\.\d)",
 ]
+_IBAN_FORMS = [
+    rf"{_any_of(countries.split())}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
+]
+
+_AFTER, _BEFORE, _JOINED = (_any_of(STREET_WORDS[place]) + _END for place in ("after", "before", "joined"))
+_PROPER = rf"(?!{_AFTER}|{_BEFORE})\p{{Lu}}\p{{Ll}}{{1,30}}"
+_PROPER_RUN = rf"{_PROPER}+(?:[ -]{_PROPER}+){{0,2}}"
+_ARTICLES = r"(?:(?:de|del|des|du|la|las|los) ){0,2}"
+# A year is no house number, nor is the start of a longer number.
+_HOUSE = rf"(?!(?:19|20)\d\d(?!\d))[1-9]\d{{0,3}}+[a-cA-C]?(?![.:-]\d| \d){_END}"
+_STREET_FORMS = [
+    rf"{_HOUSE},? (?:{_PROPER_RUN} {_AFTER}|{_BEFORE} {_ARTICLES}{_PROPER_RUN}{_END})",
+    rf"(?=\p{{Lu}})(?:{_BEFORE} {_ARTICLES}{_PROPER_RUN},?|{_PROPER}+(?= \d)(?<={_JOINED})) {_HOUSE}",
+]
+
+# The street's own name within a street address.
+STREET_NAME = rf"{_START}(?:{_PROPER}(?={_JOINED})|{_PROPER_RUN})"
 
 SHAPES = {
     "email": Shape("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
@@ -40,14 +57,18 @@ SHAPES = {
         r"""(?=[^\s"']{0,8}[\p{L}\p{N}])[^\s"']{6,}+""",
     ),
     "access_key": Shape(r"(?:AKIA|ASIA|gh[opsu]_|xox[abp]-|sk-(?=[\w-]{0,32}\d))", r"\w[\w-]{15,}+"),
+    "web_token": Shape("eyJ", r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    "iban": Shape("", r"(?=[A-Z]{2}\d\d)" + _any_of(_IBAN_FORMS) + _END),
     "ipv4": Shape("", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d){_END}"),
     "ipv6": Shape("", r"(?=[a-fA-F:]{0,20}+\d)" + _any_of(_IPV6_FORMS) + _END),
+    "mac": Shape("", r"(?=..[:-])(?=[\d:-]{0,16}+[a-fA-F])\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}" + _END),
     "card": Shape("", r"(?<!\d\.)" + _any_of(_CARD_FORMS) + _END),
     "national_id": Shape("", r"\d{3}-\d{2}-\d{4}" + _END),
     "phone": Shape(r"(?:\+(?:1|\d{1,3}(?=[ .(-])|\d\d)[ .-]?)?", _any_of(_PHONE_FORMS) + _END),
+    "street": Shape("", _any_of(_STREET_FORMS)),
 }
-DIGIT_KINDS = ("card", "national_id", "phone")
-CASELESS_KINDS = ("email", "ipv6")
+PUNCTUATED_KINDS = ("card", "iban", "mac", "national_id", "phone")
+CASELESS_KINDS = ("email", "ipv6", "mac")
 GIVEN_KINDS = ("female_name", "male_name")
 
 
@@ -114,8 +135,5 @@ def label_of(mention: Column, kind: Column) -> Column:
 
 def canonical(body: Column, kind: Column) -> Column:
     """The same value for every spelling of an entity."""
-    return (
-        F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(body, r"\D", ""))
-        .when(kind.isin(*CASELESS_KINDS), F.lower(body))
-        .when(kind.isNotNull(), body)
-    )
+    bare = F.when(kind.isin(*PUNCTUATED_KINDS), F.regexp_replace(body, r"\W", "")).otherwise(body)
+    return F.when(kind.isin(*CASELESS_KINDS), F.lower(bare)).when(kind.isNotNull(), bare)

@@ -23,6 +23,27 @@ TITLES = {
     "any": "Dr Prof".split(),
 }
 
+# Words for a street, by where they stand: after its name, before it, or joined to its end.
+STREET_WORDS = {
+    "after": "Avenue Ave Boulevard Blvd Lane Road Rd Street St".split(),
+    "before": "Avenida Calle Paseo Rue avenue boulevard chemin rue".split(),
+    "joined": "allee gasse strasse straße".split(),
+}
+
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT EE LT LU",
+    21: "CH HR LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    27: "FR GR IT",
+    28: "HU PL",
+}
+
 # Surnames are a stem and an ending. Each style has the pattern of the surnames that it stands in for.
 _CYRILLIC_STEMS = "Берёз Ветр Гром Дуб Звон Клён Луг Мост Озер Снег Холм Ястреб".split()
 _GREEK_STEMS = "Αλεξ Ανδρε Βασιλ Γεωργ Θεοδωρ Μιχαλ Νικολ Πετρ".split()

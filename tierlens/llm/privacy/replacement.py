@@ -8,10 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import materialize, staged
 from tierlens.llm.privacy import detection
 from tierlens.llm.privacy.surrogates import surrogate_table
+from tierlens.llm.support.skew import salted_lookup
 
 SECRET = "spark.tierlens.surrogateSecret"
 
@@ -56,14 +56,10 @@ def _corpus_key(entities: DataFrame) -> str:
 def _respelled() -> Column:
     """The surrogate in the mention's own punctuation and case."""
     body, kind, surrogate = map(F.col, ("body", "kind", "surrogate"))
-    punctuated = _interleave(F.split(body, r"\d"), detection.matches(surrogate, r"\d"))
-    spelled = (
-        F.when(kind.isNull(), body)
-        .when(kind.isin(*detection.DIGIT_KINDS), punctuated)
-        .when(kind.isin(*detection.CASELESS_KINDS) & (body == F.upper(body)), F.upper(surrogate))
-        .otherwise(surrogate)
-    )
-    return F.concat("label", spelled)
+    punctuated = _interleave(F.split(body, r"\w"), detection.matches(surrogate, r"\w"))
+    spelled = F.when(kind.isNull(), body).when(kind.isin(*detection.PUNCTUATED_KINDS), punctuated).otherwise(surrogate)
+    in_capitals = kind.isin(*detection.CASELESS_KINDS) & (body == F.upper(body))
+    return F.concat("label", F.when(in_capitals, F.upper(spelled)).otherwise(spelled))
 
 
 def _edits(mentions: DataFrame, key: str | None) -> DataFrame:
@@ -73,7 +69,7 @@ def _edits(mentions: DataFrame, key: str | None) -> DataFrame:
     surrogates = surrogate_table(entities, key or _corpus_key(entities))
     edit = F.struct("place", _respelled().alias("text"), "kind")
     return (
-        lookup(known, surrogates, ["kind", "value"])
+        salted_lookup(known, surrogates, ["kind", "value"], ["row_id"])
         .unionByName(other_words, allowMissingColumns=True)
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
@@ -85,10 +81,11 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row of `documents`, with surrogates for the personal data in its `text`.
 
-    Replaced are e-mail and IP addresses, phone, card and national id numbers, access keys, assigned
-    secrets, and names that start with a title or a known given name. Once a document has named a
-    person, each word of the name is replaced wherever it stands in that document. An entity has the
-    same surrogate throughout the corpus, however it is spelled, and no two entities share one.
+    Replaced are e-mail, street, IP and hardware addresses, phone, card, bank account and national id
+    numbers, access keys, web tokens, assigned secrets, and names that start with a title or a known
+    given name. Once a document has named a person, each word of the name is replaced wherever it stands
+    in that document. An entity has the same surrogate throughout the corpus, however it is spelled, and
+    no two entities share one.
 
     Surrogates follow from `key`, else from the setting `spark.tierlens.surrogateSecret`, else from a
     digest of all entities found. The key is part of the query plan and the originals are in the

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import measure
 from tierlens.distributed.staging import scratch_folder, write_and_read
-from tierlens.llm.privacy.detection import GIVEN_KINDS, matches
+from tierlens.llm.privacy.detection import GIVEN_KINDS, STREET_NAME, matches
 from tierlens.llm.privacy.lexicon import ALPHABETS, GIVEN_NAMES, SURNAME_STYLES
 
 # A format has only so many values. After this many collisions a surrogate starts to grow: a name by
@@ -56,6 +56,30 @@ def _card(value: Column, scrambled: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _mod_97(iban: Column) -> Column:
+    """The remainder that ISO 13616 checks: the first four characters go last, and letters count from 10."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4)))
+    return F.aggregate(matches(rotated, "."), F.lit(0), carry)
+
+
+def _iban(value: Column, scrambled: Column) -> Column:
+    """Keeps the country, and has valid check digits exactly if the original does."""
+    country, account = F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))
+    check = F.pmod(_mod_97(value) - _mod_97(F.concat(country, F.lit("02"), account)), F.lit(97)) + 2
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
+def _street(value: Column, name: Column, seed: Column) -> Column:
+    """Keeps the word for street. The street gets `name`, and the house a number of as many digits."""
+    least = F.pow(F.lit(10), F.length(F.regexp_extract(value, r"\d+", 0)) - 1).cast("int")
+    renumbered = F.regexp_replace(value, F.lit(r"\d+"), (least + _draw(9 * least, seed)).cast("string"))
+    return F.regexp_replace(renumbered, F.lit(STREET_NAME), name)
+
+
 def _ipv4(value: Column, seed: Column, attempt: Column) -> Column:
     """Octets with as many digits as before, or any octets once those keep colliding."""
 
@@ -97,7 +121,9 @@ def _proposal_steps(key: str) -> list[dict[str, Column]]:
     host, top_level = (F.regexp_extract(value, r"(@.*)(\..*)", group) for group in (1, 2))
     domain = F.concat(_scramble(host, F.col("host_seed"), F.lit(False)), top_level)
     surrogate = (
-        F.when(kind.isin("surname", *GIVEN_KINDS), _name(kind, value, seed, attempt))
+        F.when(kind.isin("surname", *GIVEN_KINDS), F.col("name"))
+        .when(kind == "street", _street(value, F.col("name"), seed))
+        .when(kind == "iban", _iban(value, scrambled))
         .when(kind == "email", F.concat(scrambled, domain))
         .when(kind == "card", _card(value, scrambled))
         .when(kind == "ipv4", F.concat(scrambled, _ipv4(value, seed, attempt)))
@@ -106,10 +132,11 @@ def _proposal_steps(key: str) -> list[dict[str, Column]]:
     seeds = {
         "seed": _keyed(key, kind, value, attempt.cast("string")),
         "host_seed": F.when(kind == "email", _keyed(key, host)),
-        "hexadecimal": (kind == "ipv6") | value.rlike(r"^\p{XDigit}{16,}+\W*+$"),
+        "hexadecimal": kind.isin("ipv6", "mac") | value.rlike(r"^\p{XDigit}{16,}+\W*+$"),
     }
     scrambling = _scramble(F.concat(growth, own), seed, F.col("hexadecimal"))
-    return [seeds, {"scrambled": scrambling}, {"surrogate": surrogate}]
+    naming = F.when(kind.isin("street", "surname", *GIVEN_KINDS), _name(kind, value, seed, attempt))
+    return [seeds, {"scrambled": scrambling, "name": naming}, {"surrogate": surrogate}]
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
