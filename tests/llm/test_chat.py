@@ -80,6 +80,19 @@ def test_any_role_and_text_is_read_back_and_cannot_forge_a_turn(spark, template)
         assert whole.count(control) == len(turns) * "".join(template.markers).count(control)
 
 
+def test_a_message_that_is_regenerated_again_and_again_keeps_its_role_and_last_version(spark):
+    events = spark.range(30_000).selectExpr(
+        "1 AS conv_id",
+        "id AS seq",
+        "0 AS turn",
+        "0 AS message_id",
+        "if(id % 3 = 0, 'regenerate', 'delta') AS kind",
+        "if(id = 0, 'assistant', NULL) AS role",
+        "id || ' ' AS text",
+    )
+    assert rows_of(fold_events(events.union(events)), "role", "text") == [("assistant", "29997 29998 29999 ")]
+
+
 def test_null_keys_and_tied_turns_have_a_fixed_order(spark):
     events = [
         (None, None, None, None, "message", "user", "last"),

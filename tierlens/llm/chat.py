@@ -15,7 +15,7 @@ import re
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART_TURNS = 128
@@ -23,6 +23,10 @@ EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 _LAST_TURN = 2**63 - 1
 
+# A kind is shuffled as its place in this list, counted from 1.
+_KINDS_IN_ORDER = sorted(EVENT_KINDS)
+_DELETE, _DELTA = (_KINDS_IN_ORDER.index(kind) + 1 for kind in ("delete", "delta"))
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -65,31 +69,39 @@ def fold_events(events: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     `seq` are ordered by kind, role and text, and a null `seq` comes first. A message's role is the
     last one given; null roles and texts count as empty. A null `conv_id`, `turn` or `message_id` is a
     value like any other. Other columns are ignored.
+
+    Events are sorted, on disk if need be, and only those of a message's last version are gathered.
+    So memory follows the final text, however often it was edited or regenerated.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    history = (
+    message, order = ["conv_id", "part", "turn", "message_id"], ["seq", "kind", "role", "text"]
+    latest_first = Window.partitionBy(*message).orderBy(*map(F.desc, order))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         events.where(F.col("kind").isin(*EVENT_KINDS))
         .select(
             "conv_id",
             F.call_function("div", turn, F.lit(part_turns)).alias("part"),
             "turn",
             "message_id",
-            F.struct("seq", "kind", "role", "text").alias("event"),
+            "seq",
+            F.array_position(F.lit(_KINDS_IN_ORDER), F.col("kind")).alias("kind"),
+            "role",
+            "text",
         )
         .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(F.sort_array(F.collect_set("event")).alias("events"))
-    )
-    restarts = F.transform("events", lambda event, at: F.when(event["kind"] != "delta", at).otherwise(0))
-    current = F.slice("events", F.array_max(restarts) + 1, F.size("events"))
-    return (
-        history.withColumn("current", current)
-        .where(F.col("current")[0]["kind"] != "delete")
+        .withColumn("superseded", F.count_if(F.col("kind") != _DELTA).over(later) > 0)
+        .groupBy(*message)
+        .agg(
+            F.max(F.when(F.isnotnull("role"), F.struct("seq", "kind", "role"))).alias("named"),
+            F.sort_array(F.collect_set(F.when(~F.col("superseded"), F.struct(*order)))).alias("current"),
+        )
+        .where(F.col("current")[0]["kind"] != _DELETE)
         .select(
             "conv_id",
             "part",
             "turn",
-            F.coalesce(F.try_element_at(F.array_compact("events.role"), F.lit(-1)), F.lit("")).alias("role"),
+            F.coalesce("named.role", F.lit("")).alias("role"),
             F.array_join("current.text", "").alias("text"),
         )
     )
