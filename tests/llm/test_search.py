@@ -75,6 +75,7 @@ def test_shards_and_query_blocks_add_up_to_a_scan(spark):
     ([], []),
     ([(0, [1.0])], []),
     ([(0, []), (1, [])], [(0, 1, 1, 0)]),
+    ([(0, [128.0]), (1, [-128.0, 5.0]), (2, [32768.0])], [(0, 1, 2, 2**22), (0, 2, 1, -(2**14))]),
     ([(0, [1.0, 2.0]), (1, [3.0]), (2, []), (None, [9.0]), (3, [1e30])], [(0, 1, 1, 3), (0, 2, 2, 0)]),
 ])
 def test_few_short_and_unusable_vectors(spark, rows, expected):

@@ -1,11 +1,12 @@
 """Exact top-k search: an M-tree per shard of the vectors, each met by every block of the queries."""
 
+import io
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,12 +21,18 @@ BLOCK_QUERIES = 16_384
 _PAGE = pa.schema({
     "shard": pa.int32(),
     "page": pa.int32(),
+    "vectors": pa.binary(),
     "ids": pa.list_(pa.int64()),
-    "vectors": pa.list_(pa.int64()),
     "parent_distances": pa.list_(pa.float64()),
     "radii": pa.list_(pa.float64()),
     "children": pa.list_(pa.int64()),
 })
+_BLOCK = pa.schema({
+    "block": pa.int32(),
+    "vectors": pa.binary(),
+    "ids": pa.list_(pa.int64()),
+    "hashes": pa.list_(pa.int64()),
+})
 _HIT = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], pa.int64()))
 
 
@@ -51,13 +58,30 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Vectors as rows, padded with zeros or cut to `width`."""
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors as rows, padded with zeros."""
     vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.repeat(np.arange(len(lengths)), lengths), positions_within(lengths)] = vectors.flatten()
-    return matrix[:, :width]
+    return matrix
+
+
+def _pack(matrix: np.ndarray) -> bytes:
+    """A matrix in the .npy format, in the narrowest integers that hold it."""
+    narrowest = np.min_scalar_type(-1 - int(np.abs(matrix).max(initial=0)))
+    np.save(packed := io.BytesIO(), matrix.astype(narrowest))
+    return packed.getvalue()
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.load(io.BytesIO(packed.as_py())).astype(np.int64)
+
+
+def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    # A given count keeps adaptive execution from merging groups that are light in bytes but not in work.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _deal(parts: int) -> Column:
@@ -80,7 +104,7 @@ def build_index(
         shard, rows = rows["shard"][0].as_py(), rows.sort_by("vec_id")
         tree = MTree.load(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), page_entries)
         pages = [
-            {**vars(page), "shard": shard, "page": number, "vectors": page.vectors.ravel()}
+            {**vars(page), "shard": shard, "page": number, "vectors": _pack(page.vectors)}
             for number, page in enumerate(tree.pages)
         ]
         return pa.Table.from_pylist(pages, _PAGE)
@@ -90,10 +114,10 @@ def build_index(
 
 
 def _open_tree(pages: pa.Table) -> MTree:
-    columns = pages.sort_by("page").select(_PAGE.names[2:]).columns
-    rows = ([cell.values.to_numpy() for cell in row] for row in zip(*columns))
+    rows = zip(*pages.sort_by("page").select(_PAGE.names[2:]).columns)
     return MTree([
-        Page(ids, vectors.reshape(len(ids), len(vectors) // len(ids)), *rest) for ids, vectors, *rest in rows
+        Page(ids.values.to_numpy(), _unpack(vectors), *(cell.values.to_numpy() for cell in rest))
+        for vectors, ids, *rest in rows
     ])
 
 
@@ -106,25 +130,34 @@ def top_k(
     table on either side gives no rows. With `skip_own`, rows that have the query's id are no
     candidates. A shorter vector counts as padded with zeros. A repeated candidate takes a rank for
     each copy; a repeated query is answered once.
+
+    Every tree meets every block of queries, so both travel as packed matrices, a block as one row.
     """
     queries = staged(queries.select("vec_id", "vector").distinct(), "queries")
     blocks = max(1, math.ceil(queries.count() / block_queries))
 
-    def search(pages: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(pages) or not len(asked):
+    def gather(rows: pa.Table) -> pa.Table:
+        ids, hashes = ([rows[name].to_numpy()] for name in ("vec_id", "query_hash"))
+        return pa.table([rows["block"][:1], [_pack(_matrix(rows["vector"]))], ids, hashes], schema=_BLOCK)
+
+    def search(pages: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(pages) or not len(block):
             return _HIT.empty_table()
-        tree, query_ids = _open_tree(pages), asked["vec_id"].to_numpy()
-        vectors = _matrix(asked["vector"], tree.pages[0].vectors.shape[1])
+        query_ids, hashes = (block[name][0].values.to_numpy() for name in ("ids", "hashes"))
+        tree = _open_tree(pages)
+        width = tree.pages[0].vectors.shape[1]
+        vectors = _unpack(block["vectors"][0])[:, :width]
+        vectors = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
         ids, scores = tree.search(vectors, k, query_ids if skip_own else None)
         found = scores != NO_SCORE
-        owners = asked.select(["vec_id", "query_hash"]).take(found.nonzero()[0])
-        return pa.table([*owners.columns, ids[found], scores[found]], schema=_HIT)
+        owners = found.nonzero()[0]
+        return pa.table([query_ids[owners], hashes[owners], ids[found], scores[found]], schema=_HIT)
 
-    pages = index.pages.withColumn("block", _each_of(blocks))
-    asked = queries.withColumns({"query_hash": F.xxhash64("vector"), "block": _deal(blocks)})
+    dealt = queries.withColumns({"query_hash": F.xxhash64("vector"), "block": _deal(blocks)})
+    asked = _spread_groups(dealt, "block").applyInArrow(gather, from_arrow_schema(_BLOCK))
     hits = (
-        pages.groupBy("shard", "block")
-        .cogroup(asked.withColumn("shard", _each_of(index.shards)).groupBy("shard", "block"))
+        _spread_groups(index.pages.withColumn("block", _each_of(blocks)), "shard", "block")
+        .cogroup(_spread_groups(asked.withColumn("shard", _each_of(index.shards)), "shard", "block"))
         .applyInArrow(search, from_arrow_schema(_HIT))
     )
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
