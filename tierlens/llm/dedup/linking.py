@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.distributed.components import connected_components
-from tierlens.distributed.joins import measure
 from tierlens.distributed.staging import staged
 from tierlens.llm.dedup.minhash import MinHash, band_of, bucket_key
 from tierlens.llm.dedup.tiles import TILE, Matcher
-from tierlens.llm.support.skew import salted_lookup
+from tierlens.llm.support.skew import fetch_wide, salted_join, salted_lookup
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -46,9 +45,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _band_join(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """`(bucket, node, leader)` for the buckets that several nodes share. The least node leads."""
     entries = sets.select("node", F.explode(minhash.buckets("signature")).alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    shared = staged(leaders.where("nodes > 1").drop("nodes"), "leaders")
-    return staged(entries.join(shared, "bucket"), "buckets")
+    leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    shared = staged(leaders.where("count > 1"), "leaders")
+    return staged(salted_join(entries, shared, shared.drop("count"), ["bucket"], ["node"]), "buckets")
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
@@ -114,12 +113,6 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _rows_for(tiles: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a wide `table` that the tiles ask for, so that only those are shuffled."""
-    wanted = measure(tiles.select(key).distinct())
-    return wanted.prefilter(table, [key]) if wanted.rows else table.limit(0)
-
-
 def _by_tile(rows: DataFrame) -> DataFrame:
     # A given count keeps adaptive execution from merging partitions that are light in bytes but not in work.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -129,10 +122,9 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 def _verified_links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """Screen the tiles on signatures, then fetch the texts of the suspects and verify those."""
     tiles = staged(tiles, "tiles")
-    signatures = _rows_for(tiles, sets.select("node", "n_shingles", "signature", "row_hash"), "node")
-    signed = tiles.join(signatures, "node")
+    signed = fetch_wide(tiles, sets.select("node", "n_shingles", "signature", "row_hash"), ["node"], TILE)
     suspects = staged(_by_tile(signed).mapInArrow(matcher.suspects, signed.schema), "suspects")
-    with_texts = suspects.join(_rows_for(suspects, texts, "row_hash"), "row_hash")
+    with_texts = fetch_wide(suspects, texts, ["row_hash"], TILE)
     return staged(_by_tile(with_texts).mapInArrow(matcher.links, "a long, b long"), "links")
 
 

@@ -1,4 +1,4 @@
-"""A lookup that spreads hot keys itself, whatever the session's adaptive settings are."""
+"""Joins that spread hot keys themselves, whatever the session's adaptive settings are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +11,43 @@ _HOTTEST_KEYS = 10_000
 _SALTS_PER_PARTITION = 4
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], by: list[str], how: str = "left") -> DataFrame:
-    """A `left` or `inner` join of `rows` with a `table` that is broadcast if it is measured to be small.
+def salted_join(
+    rows: DataFrame, counts: DataFrame, table: DataFrame, keys: list[str], by: list[str], how: str = "inner"
+) -> DataFrame:
+    """An `inner` or `left` join of `rows` with `table`, where `counts` has the `count` of rows per key.
 
-    Otherwise the keys of `rows` are counted first. The rows of a hot key are dealt out by a hash of the
-    columns `by`, and only that key's entries in `table` are repeated. Rows with a null key match nothing
-    and are dealt out too. The hash gives a retried task the same salts.
+    The rows of a hot key are dealt out by a hash of the columns `by`, and only that key's entries in
+    `table` are repeated. Rows with a null key match nothing and are dealt out too. The hash gives a
+    retried task the same salts.
     """
-    side = measure(table)
-    if side.small:
-        return rows.join(side.table, keys, how)
-
     most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = F.least(F.ceil(F.col("count") / large_group_rows(rows)), F.lit(most))
-    counts = rows.select(keys).dropna().groupBy(keys).count().where(needed > 1)
-    hot = measure(counts.orderBy(F.desc("count")).limit(_HOTTEST_KEYS).select(*keys, needed.alias("salts")))
+    hottest = counts.where(needed > 1).orderBy(F.desc("count")).limit(_HOTTEST_KEYS)
+    hot = measure(hottest.select(*keys, needed.alias("salts")))
+    if how == "inner" and not hot.rows:
+        return rows.join(table, keys)
 
     salts, draw = F.coalesce("salts", F.lit(1)), F.xxhash64(*(F.col("row")[name] for name in by))
     keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     dealt = rows.select(*keys, F.struct("*").alias("row")).join(hot.table, keys, "left")
     dealt = dealt.withColumn("salt", F.when(keyed, F.pmod(draw, salts)).otherwise(draw))
-    repeated = side.stored.join(hot.table, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = table.join(hot.table, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     own = (F.col("row")[name].alias(name) for name in rows.columns if name not in keys)
     found = (name for name in table.columns if name not in keys)
     return dealt.join(repeated.drop("salts"), [*keys, "salt"], how).select(*keys, *own, *found)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], by: list[str], how: str = "left") -> DataFrame:
+    """Join `rows` with a `table` that is broadcast if it is measured to be small, else by `salted_join`."""
+    side = measure(table)
+    if side.small:
+        return rows.join(side.table, keys, how)
+    return salted_join(rows, rows.select(keys).dropna().groupBy(keys).count(), side.stored, keys, by, how)
+
+
+def fetch_wide(rows: DataFrame, table: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """An inner `salted_join` with a wide `table`, which is cut down to the keys of `rows` before its shuffle."""
+    wanted = measure(rows.groupBy(keys).count())
+    if not wanted.rows:
+        return rows.join(table.limit(0), keys)
+    return salted_join(rows, wanted.stored, wanted.prefilter(table, keys), keys, by)
