@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.building import peer, player, replay, request, rows_of, speed_models, table
 from tierlens.operators.analysis import analyze_replays, analyzed_players, score_replays, tag_rows
@@ -114,11 +115,11 @@ def test_without_predictions_there_is_no_best_player_and_no_match_tier(results):
     assert {(entry.is_best, entry.match_tier) for entry in results["nobody"]} == {(False, None)}
 
 
-def test_documents_keep_every_field_and_a_rerun_replaces_them(spark, odd, tmp_path):
+def test_documents_keep_every_field_and_a_rerun_cannot_replace_them(spark, odd, tmp_path):
     replays, models, population = odd["replays"], odd.models(), odd["population"]
-    earlier = table(spark, [replay("stale"), replay("bad", tier=None)])
-    analyze_corpus(earlier, models, population, str(tmp_path))
     analyze_corpus(replays, models, population, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        analyze_corpus(table(spark, [replay("later"), replay("bad", tier=None)]), models, population, str(tmp_path))
     documents = spark.read.json(f"{tmp_path}/documents", REPLAY)
     rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("reason")
     as_text = "to_json(struct(*))"

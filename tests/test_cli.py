@@ -95,3 +95,12 @@ def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
     assert rows_of(tiers, "kind", "fetches") == [("null", 1), ("number", 1)]
     assert run("explain --replays ./in/good.json --models ./models --population ./peers --out ./reasons") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/reasons"), "predicted_tier", "lifting") == [(7, 0), (9, 0)]
+
+
+def test_a_used_output_folder_is_refused_and_kept(spark, tmp_path, capsys, run):
+    for name in ("first", "second"):
+        (tmp_path / f"{name}.jsonl").write_text(json.dumps(replay(name)))
+    assert run("decode --fetches ./first.jsonl --out ./out") == 0
+    assert run("decode --fetches ./second.jsonl --out ./out") == 1
+    assert "out/documents already exists" in capsys.readouterr().err
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/documents"), "id") == [("first",)]

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.building import peer, player, replay, rows_of, table
@@ -61,8 +62,9 @@ def test_folds_are_even_and_keep_replays_whole(players):
 
 def test_written_splits_hold_every_player_row_once_and_unchanged(odd, tmp_path):
     replays, folder = odd["replays"], str(tmp_path)
-    prepare_splits(replays.limit(3), folder, seed=1)
     sets = prepare_splits(replays, folder, SplitSizes(population=100, test=50))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        prepare_splits(replays.limit(3), folder, seed=1)
     expected = distinct_player_rows(replays).drop("slot")
     assert rows_of(sets.drop("split")) == rows_of(expected)
 

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.building import cell_search, fetch, player, replay, rows_of, speed_models, stored, table
 from tests.odd_tables import AWKWARD_TEXT, UNUSABLE_BODIES
@@ -168,15 +169,16 @@ def test_csv_lines_are_typed_by_their_own_header_or_quarantined(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "text") == [("y,1.5",)]
 
 
-def test_saving_models_replaces_the_earlier_ones(spark, tmp_path):
+def test_saved_models_are_loaded_whole_and_never_replaced(spark, tmp_path):
     [model] = speed_models().values()
-    save_models(spark, {"stale": model, "kept/odd=name": model}, str(tmp_path))
     save_models(spark, {"kept/odd=name": model}, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_models(spark, {"later": model}, str(tmp_path))
     [(playlist, loaded)] = load_models(spark, str(tmp_path)).items()
     assert (playlist, loaded.features) == ("kept/odd=name", model.features)
     assert loaded.trees.to_pylist() == model.trees.to_pylist()
-    save_models(spark, {}, str(tmp_path))
-    assert load_models(spark, str(tmp_path)) == {}
+    save_models(spark, {}, f"{tmp_path}/none")
+    assert load_models(spark, f"{tmp_path}/none") == {}
 
 
 def test_opening_tables_leaves_the_session_alone(spark, data_root):
@@ -194,6 +196,8 @@ def test_an_unfinished_snapshot_is_not_read(spark, tmp_path):
     snapshots.write(spark.range(2))
     (tmp_path / "version=1" / "_SUCCESS").unlink()
     assert rows_of(snapshots.read()) == [(0,)]
+    snapshots.write(spark.range(5, 6))
+    assert (snapshots.latest(), rows_of(snapshots.read())) == (2, [(5,)])
 
 
 def test_upserts_survive_retries_and_compaction(spark, tmp_path):

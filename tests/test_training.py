@@ -179,7 +179,8 @@ def test_a_rebuild_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkey
     fetches = table(spark, [fetch(i, body) for i, body in enumerate(telling_replays(44))], FETCH)
     rebuild = Rebuild(store, fetches, str(tmp_path), SplitSizes(8, 12), QUICK)
 
-    def stop(*_):
+    def stop(_, output, *settings):
+        spark.range(1).write.json(f"{output}/metrics")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

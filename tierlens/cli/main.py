@@ -5,6 +5,8 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tierlens.cli.commands import COMMANDS
 from tierlens.cli.options import OPTIONS
 from tierlens.plans.analyze import NoAnalysis
@@ -39,7 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if value is not None and (load := OPTIONS[name].load):
                 values[name] = load(spark, value)
         command(spark, **values)
-    except (NoAnalysis, BadInput) as error:
+    except (NoAnalysis, BadInput, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        print(f"{error.getMessageParameters()['outputPath']} already exists; name a new --out", file=sys.stderr)
+        return 1
     return 0

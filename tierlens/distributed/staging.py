@@ -33,8 +33,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at `path` with `rows`, and return the written table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write `rows` as Parquet to `path`, which must not exist, and return the written table."""
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from tierlens.distributed.threads import concurrently
 from tierlens.operators.players import player_rows
 from tierlens.sources import folders
 from tierlens.sources.player_csv import bad_lines, check_lines, typed_rows
+from tierlens.sources.publishing import is_complete, publish
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import spread
 
@@ -32,8 +33,8 @@ def refresh_player_table(store: ReplayStore, path: str) -> DataFrame:
     """
     spark = store.spark
     base, fetched = f"{path}/origin={BASE}", f"{path}/origin={FETCHED}"
-    if store.base is not None and not folders.exists(spark, f"{base}/_SUCCESS"):
-        player_rows(spread(store.base)).write.parquet(base, mode="overwrite")
+    if store.base is not None and not is_complete(spark, base):
+        publish(spark, base, player_rows(spread(store.base)).write.parquet)
 
     folders.create(spark, fetched)
     added, present = store.added(), spark.read.schema("replay_id string").parquet(fetched).toDF("id")

@@ -18,6 +18,7 @@ from tierlens.plans.prepare import prepare_splits
 from tierlens.plans.train import train_tier_models
 from tierlens.sources import folders
 from tierlens.sources.model_store import load_models, read_manifest
+from tierlens.sources.publishing import publish
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.splits import read_splits
 from tierlens.sources.tables import spread
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 class Rebuild:
     """One rebuild, living in `folder`. Use a new folder for the next one.
 
-    Stages talk to each other only through what they write, and leave a marker when they are done.
+    Stages talk to each other only through what they write, and each one's folder appears when it is done.
     Running the same folder again resumes at the first stage that has none.
     """
 
@@ -41,24 +42,25 @@ class Rebuild:
 
     def run(self) -> DataFrame:
         """Finish the remaining stages, and return each ranked playlist's set sizes and accuracy."""
-        for stage in (self.ingest, self.split, self.train, self.evaluate):
-            self._run_once(stage)
+        stages = {"ingested": self.ingest, "splits": self.split, "models": self.train, "evaluation": self.evaluate}
+        for name, stage in stages.items():
+            self._run_once(stage, f"{self.folder}/{name}")
         return self.summary()
 
-    def ingest(self) -> None:
+    def ingest(self, output: str) -> None:
         self.store.merge(self.fetches)
+        folders.touch(self.store.spark, f"{output}/_SUCCESS")
 
-    def split(self) -> None:
-        prepare_splits(spread(self.store.read()), f"{self.folder}/splits", self.sizes, self.settings.seed)
+    def split(self, output: str) -> None:
+        prepare_splits(spread(self.store.read()), output, self.sizes, self.settings.seed)
 
-    def train(self) -> None:
-        train_tier_models(self._set("train"), f"{self.folder}/models", self.settings)
+    def train(self, output: str) -> None:
+        train_tier_models(self._set("train"), output, self.settings)
 
-    def evaluate(self) -> None:
+    def evaluate(self, output: str) -> None:
         models = load_models(self.store.spark, f"{self.folder}/models")
         test, peers = self._set("test"), self._set("population")
-        reports = f"{self.folder}/evaluation"
-        evaluate_test_set(test, self.store.read(), models, reports, peers, RANKED_PLAYLISTS)
+        evaluate_test_set(test, self.store.read(), models, output, peers, RANKED_PLAYLISTS)
 
     def summary(self) -> DataFrame:
         spark = self.store.spark
@@ -91,13 +93,11 @@ class Rebuild:
         quotas = self.store.spark.read.parquet(f"{self.folder}/splits/strata")
         return set_sizes(filter_segment(quotas, RANKED_PLAYLISTS))
 
-    def _run_once(self, stage: Callable[[], None]) -> None:
-        marker = f"{self.folder}/finished/{stage.__name__}"
-        if folders.exists(self.store.spark, marker):
+    def _run_once(self, stage: Callable[[str], None], output: str) -> None:
+        if folders.exists(self.store.spark, output):
             log.info("stage %s is already finished", stage.__name__)
-            return
-        stage()
-        folders.touch(self.store.spark, marker)
+        else:
+            publish(self.store.spark, output, stage)
 
     def _set(self, split: str) -> DataFrame:
         sets = read_splits(self.store.spark, f"{self.folder}/splits/sets", self._columns)

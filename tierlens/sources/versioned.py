@@ -1,7 +1,7 @@
 """Parquet tables that change over time.
 
 Every change is written to a new numbered folder, and counts once Spark has marked that folder as
-complete. So readers never see half a change, and a retried change replaces only itself. Old
+complete. So readers never see half a change, and a retried change is published only once. Old
 folders are kept; how long for is a matter of the storage's retention rules.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.ordered import first_per_group
 from tierlens.sources import folders
+from tierlens.sources.publishing import is_complete, write_once
 
 _PREFIX = "version="
 
@@ -28,12 +29,14 @@ class SnapshotTable:
     def folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version}"
 
+    def _numbers(self) -> list[int]:
+        names = folders.children(self.spark, self.path)
+        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+
     def versions(self) -> Iterator[int]:
         """The complete versions, newest first."""
-        names = folders.children(self.spark, self.path)
-        numbers = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        for version in sorted(numbers, reverse=True):
-            if folders.exists(self.spark, f"{self.folder(version)}/_SUCCESS"):
+        for version in sorted(self._numbers(), reverse=True):
+            if is_complete(self.spark, self.folder(version)):
                 yield version
 
     def latest(self) -> int:
@@ -41,9 +44,9 @@ class SnapshotTable:
         return next(self.versions(), -1)
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish `rows` as the given version, or as the next one."""
-        version = self.latest() + 1 if version is None else version
-        rows.write.parquet(self.folder(version), mode="overwrite")
+        """Publish `rows` as the next version, or as the given one unless that is complete already."""
+        version = max(self._numbers(), default=-1) + 1 if version is None else version
+        write_once(rows, self.folder(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version

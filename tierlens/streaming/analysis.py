@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierlens.distributed.staging import materialize, write_and_read
+from tierlens.distributed.staging import materialize, staged
 from tierlens.domain import STRATUM
 from tierlens.functions.times import utc_hour
 from tierlens.models.scoring import Models
@@ -14,6 +14,7 @@ from tierlens.operators.analysis import analyze_replays, analyzed_players, rejec
 from tierlens.operators.annotation import annotate_replays
 from tierlens.operators.evaluation import prediction_pairs
 from tierlens.operators.requests import replay_directory, resolve_requests
+from tierlens.sources.publishing import write_once
 from tierlens.sources.versioned import SnapshotTable
 from tierlens.streaming.runner import checkpointed
 
@@ -61,13 +62,13 @@ def request_stream(
 
     The replays are read once, into a directory of ids and names in which the batches look.
     """
-    directory = write_and_read(replay_directory(replays, playlists), f"{folder}/directory")
+    directory = staged(replay_directory(replays, playlists), "directory")
     table = outcome_table(requests.sparkSession, folder)
     outcome = ["hour_start", "endpoint", "status"]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         resolved = resolve_requests(materialize(batch), directory)
-        statuses = write_and_read(resolved, f"{folder}/statuses/batch={batch_id}")
+        statuses = write_once(resolved, f"{folder}/statuses/batch={batch_id}")
         counts = statuses.withColumn("hour_start", utc_hour("requested_at")).select(
             *outcome, F.lit(1).alias("requests"), F.col("requested_at").alias("last_requested_at")
         )

@@ -10,6 +10,7 @@ from tierlens.distributed.threads import concurrently
 from tierlens.functions.times import period_number
 from tierlens.operators.fetches import bad_fetches, succeeded
 from tierlens.schema import COUNT, REAL, TEXT, struct
+from tierlens.sources.publishing import write_once
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.versioned import UpsertTable
 from tierlens.streaming.runner import checkpointed
@@ -31,7 +32,7 @@ def ingest_stream(fetches: DataFrame, store: ReplayStore, folder: str) -> DataSt
         quarantine = f"{folder}/quarantine/batch={batch_id}"
         concurrently(batch.sparkSession, [
             lambda: store.merge(batch),
-            lambda: bad_fetches(batch).write.parquet(quarantine, mode="overwrite"),
+            lambda: write_once(bad_fetches(batch), quarantine),
         ])
 
     return checkpointed(fetches, folder).foreachBatch(ingest)
