@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder, staged
+from tierlens.llm.alignment.agreement import count_links
+from tierlens.llm.alignment.links import align_documents
 from tierlens.llm.archives.reader import list_packages, read_index, read_records, resolve_revisits
 from tierlens.llm.archives.writer import write_packages
 from tierlens.llm.dedup.near_duplicates import DedupSettings, find_near_duplicates
+from tierlens.llm.packing.retrieval import pack_by_retrieval
 from tierlens.llm.packing.sequences import cut_pieces, pack_pieces, pool_count
 from tierlens.llm.privacy.replacement import replace_personal_data
 from tierlens.llm.quality.classifier import THRESHOLD, quality_score, train_classifier
@@ -21,6 +24,7 @@ from tierlens.sources.tables import Tables
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 _SHARDS = 40
 _RECORD_OVERHEAD_BYTES = 16
@@ -34,6 +38,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(checksummed, pool_count(tables["documents"]))
 
 
+def retrieval_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 4096 tokens that hold lexically related documents."""
+    pieces = pack_by_retrieval(Tables(spark, data_dir)["documents"], tokenizer_file(WORD_TOKENIZER), end_id=2)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    documents = Tables(spark, data_dir).spread("documents")
+    aligned = align_documents(documents, tokenizer_file(PACKING_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    sized = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "group_ends_a", "n_links": "links_a"}
+    described = aligned.withColumns({
+        **{name: F.size(column).cast("long") for name, column in sized.items()},
+        "groups_sha256": F.when(F.col("grouped_ids") != "", F.sha2("grouped_ids", 256)).otherwise(""),
+    })
+    census = count_links(described.drop("group_ends_a", "group_ends_b", "grouped_ids"))
+    return census.agreement().select("doc_id", *sized, "n_best", "count_sum", "groups_sha256")
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     vectors = quantise(Tables(spark, data_dir)["embeddings"])

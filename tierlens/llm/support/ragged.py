@@ -37,6 +37,15 @@ class Ragged:
         offsets = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> Self:
+        """The numbers of each list. A null list has none."""
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+
+    def to_lists(self, kind: type) -> pa.ListArray:
+        """Each row as a list of numbers of a numpy type."""
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values.astype(kind, copy=False))
+
     def to_binary(self) -> pa.LargeBinaryArray:
         """The bytes of each row, without copying them."""
         buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
@@ -52,6 +61,19 @@ class Ragged:
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def rows(self, run: slice) -> Self:
+        """Some consecutive rows, without copying them."""
+        offsets = self.offsets[run.start : run.stop + 1]
+        return type(self)(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def emptied(self, flags: np.ndarray) -> Self:
+        """The same rows, the flagged ones without their values."""
+        return type(self)(self.values[np.repeat(~flags, self.lengths)], offsets_of(self.lengths * ~flags))
+
     def count(self, flags: np.ndarray) -> np.ndarray:
         """Per row, how many of its values are flagged."""
         return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))

@@ -29,16 +29,20 @@ def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded."""
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
-    def __init__(self, definition: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words, _safe_cuts(self._tokenizer))
+    The string of a special token gives that token, unless `specials_as_text` is set.
+    """
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def __init__(self, definition: bytes, specials_as_text: bool = False) -> None:
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.tokenizer.encode_special_tokens = specials_as_text
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._cache = WordCache(self.encode_words, _safe_cuts(self.tokenizer))
+
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:

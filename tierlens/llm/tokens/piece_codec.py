@@ -28,7 +28,7 @@ from tierlens.llm.tokens.word_cache import CACHED_SLAB_BYTES, WORD_STARTS, WordC
 _IDS = pa.list_(pa.int32())
 
 
-def _safe_cuts(model: PieceModel) -> np.ndarray:
+def safe_cuts(model: PieceModel) -> np.ndarray:
     """The pairs of bytes that no piece contains, whether its marker stands for a space or for itself.
 
     There are none if the model rewrites its input, sums scores over a text, or fuses unknown characters.
@@ -62,7 +62,7 @@ class PieceCodec:
 
     def __init__(self, content: bytes) -> None:
         model = PieceModel.parse(content)
-        may_cut = _safe_cuts(model)
+        may_cut = safe_cuts(model)
         self._prefix = " " if may_cut.any() and model.add_dummy_prefix else ""
         inner = without_dummy_prefix(content) if self._prefix else content
 

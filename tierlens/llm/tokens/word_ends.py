@@ -1,0 +1,80 @@
+"""A faster way to the same ids for BPE vocabularies that mark word ends and drop white space."""
+
+import json
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
+
+from tierlens.llm.support.ragged import Ragged
+from tierlens.llm.tokens.encoder import Encoder
+from tierlens.llm.tokens.word_cache import WordCache, join_lists
+
+# How such a tokenizer prepares a text: it keeps only contractions, words, single digits and punctuation.
+_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_SPECIAL_TOKENS = {"<|startoftext|>", "<|endoftext|>"}
+_WORD_END = "</w>"
+
+_WORDS_PER_LINE = 256
+
+
+class WordEndEncoder:
+    """Gives the ids of `Encoder`.
+
+    Preparing a word costs the library more than merging it. A word of ASCII letters needs nothing but lower
+    case, so such words go to the model directly, many to a line, and are told apart again by their marks.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self._whole = Encoder(definition)
+        self._bare = Tokenizer(self._whole.tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = self._bare.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for entry, number in vocabulary.items() if entry.endswith(_WORD_END)]] = True
+
+        may_cut = np.zeros((256, 256), bool)
+        may_cut[:, list(b" \n")] = True
+        may_cut[:, list(b",.")] = [[bytes([byte]).isalnum()] for byte in range(256)]
+        self._cache = WordCache(self._encode_words, may_cut)
+
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        lines = [" ".join(words[at : at + _WORDS_PER_LINE]).lower() for at in range(0, len(words), _WORDS_PER_LINE)]
+        ids = np.array([one for line in self._bare.encode_batch_fast(lines) for one in line.ids], np.uint32)
+        return Ragged(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)).to_lists(np.uint32)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        trimmed = pc.ascii_ltrim(pa.array(words, pa.string()), " \n")
+        plain = pc.match_substring_regex(trimmed, r"\A[A-Za-z]+\z").to_numpy(False)
+        others = self._whole.encode_words(trimmed.filter(~plain).to_pylist())
+        both = pa.concat_arrays([others, self._encode_plain(trimmed.filter(plain).to_pylist())])
+        return both.take(np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text. A null text has none."""
+        return Ragged.of_lists(join_lists(*self._cache.lookup(texts)))
+
+
+def fastest_encoding(definition: bytes) -> Callable[[pa.Array], Ragged]:
+    """A function from texts to their ids under a `tokenizer.json`, by the fastest way that suits it."""
+    parts = json.loads(definition)
+    suits = (
+        parts["normalizer"] == {"type": "Sequence", "normalizers": _NORMALISERS}
+        and parts["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _SPLITTERS}
+        and parts["model"].get("end_of_word_suffix") == _WORD_END
+        and all(chr(letter) + _WORD_END in parts["model"]["vocab"] for letter in range(ord("a"), ord("z") + 1))
+        and all(token["content"] in _SPECIAL_TOKENS and not token["single_word"] for token in parts["added_tokens"])
+    )
+    return (WordEndEncoder if suits else Encoder)(definition).encode
