@@ -1,7 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from tests.building import rows_of
-from tierlens.sources.publishing import publish, write_once
+from tierlens.distributed.staging import materialize, scratch_scope, shared_folder, staged
+from tierlens.distributed.threads import concurrently
+from tierlens.sources.publishing import CommitLog, new_generation, publish, resolve, write_once
 
 
 def test_a_failed_attempt_is_neither_read_nor_in_the_way(spark, tmp_path):
@@ -28,3 +32,58 @@ def test_a_folder_with_other_content_is_refused_and_kept(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_once(spark.range(2), f"{tmp_path}/table")
     assert [file.read_text() for file in (tmp_path / "table").iterdir()] == ["keep"]
+
+
+def run_job(spark, place, text):
+    """A job of two parts, the second of which is a job by itself."""
+    with new_generation(spark, str(place), "notes") as folder:
+        Path(folder, "inner").mkdir(parents=True)
+        Path(folder, "first").write_text(text)
+        with new_generation(spark, f"{folder}/inner", "other things") as inner:
+            Path(inner, "second").write_text(text.format())
+
+
+def test_a_rerun_replaces_all_parts_together_or_none(spark, tmp_path):
+    def read(pinned=None):
+        return [Path(resolve(spark, f"{tmp_path}/{part}", pinned)).read_text() for part in ("first", "inner/second")]
+
+    run_job(spark, tmp_path, "one")
+    (tmp_path / "mine.txt").write_text("keep")
+    assert read(pinned := {}) == ["one", "one"]
+    with pytest.raises(KeyError):
+        run_job(spark, tmp_path, "{fails halfway}")
+    assert read() == ["one", "one"]
+    run_job(spark, f"{tmp_path}/", "two")
+    assert (read(), read(pinned)) == (["two", "two"], ["one", "one"])
+    assert Path(resolve(spark, f"{tmp_path}/mine.txt")).read_text() == "keep"
+
+
+def test_a_job_refuses_a_place_that_is_not_its_own(spark, tmp_path):
+    (tmp_path / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        run_job(spark, tmp_path, "one")
+    assert [file.name for file in tmp_path.iterdir()] == ["mine.txt"]
+
+
+@pytest.mark.parametrize("path", ["/nowhere/*.json", "file:///nowhere/at/all", "relative/nowhere/", "."])
+def test_other_paths_resolve_to_themselves(spark, path):
+    assert resolve(spark, path) == path
+
+
+def test_a_writer_that_was_overtaken_commits_nothing(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    log.write(0, {"by": "first"})
+    with pytest.raises(FileExistsError):
+        log.write(0, {"by": "second"})
+    assert log.read(log.last()) == {"by": "first"}
+
+
+def test_a_scope_releases_its_own_scratch_and_no_other(spark):
+    def files():
+        return {file for file in Path(shared_folder(spark)).rglob("*") if file.is_file()}
+
+    earlier, before = staged(spark.range(1), "earlier"), files()
+    with scratch_scope(spark):
+        concurrently(spark, [lambda: staged(earlier, "own"), lambda: materialize(earlier)])
+        assert files() - before
+    assert files() <= before and rows_of(earlier) == [(0,)]

@@ -1,8 +1,8 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.building import peer, player, replay, rows_of, table
@@ -11,6 +11,8 @@ from tierlens.operators.sampling import SplitSizes, deal_folds, holdout_split, s
 from tierlens.plans.prepare import prepare_splits, top_up_population
 from tierlens.queries.preparation import holdout_by_match
 from tierlens.schema import PLAYER_TABLE, TEST_ROW
+from tierlens.sources.publishing import resolve
+from tierlens.sources.splits import read_splits
 from tierlens.sources.versioned import SnapshotTable
 
 
@@ -61,10 +63,10 @@ def test_folds_are_even_and_keep_replays_whole(players):
 
 
 def test_written_splits_hold_every_player_row_once_and_unchanged(odd, tmp_path):
-    replays, folder = odd["replays"], str(tmp_path)
-    sets = prepare_splits(replays, folder, SplitSizes(population=100, test=50))
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        prepare_splits(replays.limit(3), folder, seed=1)
+    replays = odd["replays"]
+    prepare_splits(table(odd.spark, [replay("of an earlier run")]), str(tmp_path), seed=1)
+    prepare_splits(replays, str(tmp_path), SplitSizes(population=100, test=50))
+    sets, folder = read_splits(odd.spark, f"{tmp_path}/sets"), resolve(odd.spark, str(tmp_path))
     expected = distinct_player_rows(replays).drop("slot")
     assert rows_of(sets.drop("split")) == rows_of(expected)
 
@@ -79,7 +81,7 @@ def test_written_splits_hold_every_player_row_once_and_unchanged(odd, tmp_path):
     reported = rows_of(read(f"{folder}/small_strata").where("players > 0"), "playlist_id", "tier")
     assert set(reported) == {stratum for stratum, size in strata.items() if size < peers + tests}
     assert ("no-rank", "no_tier") in rows_of(read(f"{folder}/rejected"), "id", "reason")
-    header = next(tmp_path.glob("sets/split=train/*.csv")).read_text().splitlines()[0]
+    header = next(Path(folder).glob("sets/split=train/*.csv")).read_text().splitlines()[0]
     assert header.split(",")[11:14] == ["id", "stats.core.shots", "stats.core.shots_against"]
 
 
@@ -87,7 +89,7 @@ def test_splits_can_be_written_as_parquet(spark, tmp_path):
     replays = table(spark, [replay("m", ["a", "c"])])
     sets = prepare_splits(replays, str(tmp_path), SplitSizes(1, 1), file_format="parquet")
     assert rows_of(sets, "split") == [("population",), ("test",), ("train",)]
-    assert spark.read.parquet(f"{tmp_path}/sets/split=train").schema == PLAYER_TABLE
+    assert spark.read.parquet(resolve(spark, f"{tmp_path}/sets/split=train")).schema == PLAYER_TABLE
 
 
 def test_a_strict_split_refuses_a_small_stratum(spark, tmp_path):

@@ -28,6 +28,7 @@ from tierlens.plans.train import (
 )
 from tierlens.schema import FETCH, INT, REAL, TEXT, struct
 from tierlens.sources.model_store import load_models, read_manifest
+from tierlens.sources.publishing import resolve
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import literal_table
 
@@ -84,7 +85,7 @@ def test_features_leave_out_keys_the_label_and_sparse_statistics(spark, trained)
     duels, doubles = (set(run.models[playlist].features) for playlist in ("ranked-duels", "ranked-doubles"))
     assert mates in doubles - duels
     assert not doubles & {"id", "replay_id", "player_id", "date", "team", "slot", "tier"}
-    reported = rows_of(spark.read.json(f"{folder}/dropped_statistics"), "playlist_id", "statistic")
+    reported = rows_of(spark.read.json(resolve(spark, f"{folder}/dropped_statistics")), "playlist_id", "statistic")
     assert ("ranked-duels", mates) in reported
 
 

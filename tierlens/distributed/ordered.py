@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup, measure
 from tierlens.distributed.staging import materialize
+from tierlens.session import setting
 
 LARGE_GROUP_ROWS = "spark.tierlens.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 20_000
@@ -41,14 +42,8 @@ def top_per_group(rows: DataFrame, keys: list[str], order: Order, count: int) ->
     if count <= int(settings.get(_GROUP_LIMIT)):
         return top
     # An untuned session would shuffle every row for so large a count, so this one job runs with a higher limit.
-    chosen = settings.get(_GROUP_LIMIT, None)
-    settings.set(_GROUP_LIMIT, count)
-    try:
+    with setting(rows.sparkSession, _GROUP_LIMIT, count):
         return materialize(top)
-    finally:
-        settings.unset(_GROUP_LIMIT)
-        if chosen is not None:
-            settings.set(_GROUP_LIMIT, chosen)
 
 
 def large_group_rows(rows: DataFrame) -> int:

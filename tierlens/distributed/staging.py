@@ -4,9 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.sources import folders
+
+# The scratch folders and checkpoints made in the innermost open scope.
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -21,15 +27,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables and checkpoints that the block makes when it ends, and no others.
+
+    Write a job's result to a folder of your own inside the block: the DataFrames built there may need its scratch.
+    """
+    token = _MADE_IN_SCOPE.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            folders.remove(spark, folder, recursive=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tierlens/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tierlens/{purpose}-{uuid.uuid4().hex}"
+    _MADE_IN_SCOPE.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _MADE_IN_SCOPE.get(None)) is not None:
+        made.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ T = TypeVar("T")
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6
 ) -> list[T]:
-    """Run the actions under the caller's job group and tags, and return their results in order."""
+    """Run the actions under the caller's job group, tags and scratch scope, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

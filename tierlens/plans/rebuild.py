@@ -3,15 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierlens.domain import RANKED_PLAYLISTS, RANKS, STRATUM
 from tierlens.models.training import ForestSettings
-from tierlens.operators.players import filter_segment, player_rows
+from tierlens.operators.players import filter_segment
 from tierlens.operators.sampling import SPLITS, SplitSizes, set_sizes
 from tierlens.plans.evaluate import evaluate_test_set
 from tierlens.plans.prepare import prepare_splits
@@ -100,9 +98,4 @@ class Rebuild:
             publish(self.store.spark, output, stage)
 
     def _set(self, split: str) -> DataFrame:
-        sets = read_splits(self.store.spark, f"{self.folder}/splits/sets", self._columns)
-        return sets.where(F.col("split") == split).drop("split")
-
-    @cached_property
-    def _columns(self) -> StructType:
-        return player_rows(self.store.read()).drop("slot").schema
+        return read_splits(self.store.spark, f"{self.folder}/splits/sets", split).drop("split")

@@ -1,6 +1,7 @@
 """Session settings that suit these jobs. They affect speed and memory, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,19 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run inside the block."""
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+        if chosen is not None:
+            spark.conf.set(key, chosen)
+
+
 def get_spark(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a tuned session. Master, memory and folders are left to `spark-submit`."""
     builder = SparkSession.builder.appName("tierlens")

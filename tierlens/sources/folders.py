@@ -1,10 +1,18 @@
 """The few file-system calls that jobs need, on whatever storage the cluster's Hadoop reaches."""
 
+import re
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -15,12 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as it must be given to code that lacks Spark's defaults."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches nothing else, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -34,6 +52,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def files(spark: SparkSession, path: str) -> list[File]:
+    """The file at `path`, or all files below it, with qualified paths; none if it does not exist."""
+    system, location = _locate(spark, path)
+    found, pending = [], [location] if system.exists(location) else []
+    while pending:
+        for entry in system.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                found.append(File(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
 def create(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -61,3 +92,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, own_path: str, recursive: bool = False) -> None:
+    """For `ownership.release` and `scratch_scope` alone, which know that this run has made the path."""
+    system, location = _locate(spark, own_path)
+    system.delete(location, recursive)

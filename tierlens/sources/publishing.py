@@ -1,22 +1,76 @@
-"""Output of steps that may be run again after a crash, written so that nothing ever has to be deleted.
+"""Output that is written again, or after a crash, without overwriting or deleting anything.
 
 A step writes into a hidden folder beside its target, which is renamed once it is whole. So a target that
 exists is complete, on storage with atomic renames. What a failed attempt leaves is ignored by readers.
+
+A job whose rerun replaces its output writes all its tables into a new generation of its place. One small
+file then makes that generation the current one. Readers `resolve` the place first, so they find all tables
+of one finished run, and may go on reading them while later runs finish.
 """
 
+import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlens.sources import folders
+from tierlens.sources.ownership import note_written
+
+_COMMITS = "_commits"
+_GENERATION = "generation-"
+
+# The folders that this program is filling, and that no reader can find yet.
+_DRAFTS: set[str] = set()
+
+
+@dataclass(frozen=True)
+class CommitLog:
+    """Numbered JSON records in a folder, each of which appears whole or not at all."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, number: int) -> str:
+        return f"{self.folder}/{number:012}.json"
+
+    def numbers(self) -> list[int]:
+        stems = (name[:-5] for name in folders.children(self.spark, self.folder) if name.endswith(".json"))
+        return [int(stem) for stem in stems if len(stem) == 12 and stem.isdecimal()]
+
+    def last(self) -> int:
+        """The number of the newest record; -1 if there is none."""
+        return max(self.numbers(), default=-1)
+
+    def read(self, number: int) -> dict:
+        return json.loads(folders.read_text(self.spark, self.path(number)))
+
+    def write(self, number: int, record: dict) -> None:
+        draft = f"{self.folder}/{uuid.uuid4().hex}.draft"
+        folders.write_text(self.spark, draft, json.dumps(record))
+        note_written(self.spark, draft)
+        if self.last() >= number:
+            raise FileExistsError(f"another writer has committed to {self.folder} in the meantime")
+        folders.move(self.spark, draft, self.path(number))
+        note_written(self.spark, self.path(number))
+
+
+@contextmanager
+def _drafting(folder: str) -> Iterator[str]:
+    _DRAFTS.add(f"{folder}/")
+    try:
+        yield folder
+    finally:
+        _DRAFTS.remove(f"{folder}/")
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
     """Let `write` fill a new folder, and then make that folder `path`, which must not exist."""
-    attempt = posixpath.join(posixpath.dirname(path), f"_attempt-{uuid.uuid4().hex}")
-    write(attempt)
+    with _drafting(posixpath.join(posixpath.dirname(path), f"_attempt-{uuid.uuid4().hex}")) as attempt:
+        write(attempt)
     if folders.exists(spark, path):
         raise FileExistsError(f"{path} already exists; the new output is in {attempt}")
     folders.move(spark, attempt, path)
@@ -36,3 +90,58 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     else:
         publish(spark, path, rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _claim(spark: SparkSession, place: str, content: str) -> None:
+    mark = f"{place}/_holds-{content}"
+    if not folders.exists(spark, mark):
+        if folders.children(spark, place):
+            raise FileExistsError(f"{place} already exists and holds no {content}; name another folder")
+        folders.touch(spark, mark)
+
+
+@contextmanager
+def new_generation(spark: SparkSession, place: str, content: str) -> Iterator[str]:
+    """A new folder, which replaces the current generation of `place` if the block ends without an error.
+
+    `place` must be new, empty, or hold the same kind of `content` already. A job that runs inside another
+    one's unpublished folder writes there directly, and is published together with it.
+    """
+    place = place.rstrip("/")
+    if f"{place}/".startswith(tuple(_DRAFTS)):
+        yield place
+        return
+    _claim(spark, place, content)
+    name, log = f"{_GENERATION}{uuid.uuid4().hex}", CommitLog(spark, f"{place}/{_COMMITS}")
+    with _drafting(f"{place}/{name}") as folder:
+        yield folder
+    log.write(log.last() + 1, {"generation": name})
+
+
+def resolve(spark: SparkSession, path: str, pinned: dict[str, str] | None = None) -> str:
+    """Where `path` is found now, if it names a job's place or something in its current generation.
+
+    Any other path is returned as it is. Calls that share a `pinned` dictionary see one generation of a place.
+    """
+    pinned, (parent, name) = {} if pinned is None else pinned, posixpath.split(path.rstrip("/"))
+    if not folders.exists(spark, path):
+        outer = resolve(spark, parent, pinned) if parent and not parent.endswith(":") else parent
+        return path if outer == parent else f"{outer}/{name}"
+    place, log = folders.qualified(spark, path), CommitLog(spark, posixpath.join(path, _COMMITS))
+    if place not in pinned and folders.is_folder(spark, place) and (last := log.last()) >= 0:
+        pinned[place] = log.read(last)["generation"]
+    return f"{path.rstrip('/')}/{pinned[place]}" if place in pinned else path
+
+
+def other_generations(spark: SparkSession, place: str) -> dict[str, str]:
+    """The folders of `place` that new readers no longer need, each `replaced` or `unfinished`.
+
+    An unfinished one is that of a failed run, or of one that is still writing.
+    """
+    log = CommitLog(spark, f"{place}/{_COMMITS}")
+    finished = [log.read(number)["generation"] for number in log.numbers()]
+    return {
+        f"{place}/{name}": "replaced" if name in finished else "unfinished"
+        for name in folders.children(spark, place)
+        if name.startswith(_GENERATION) and name not in finished[-1:]
+    }
