@@ -28,6 +28,7 @@ UNUSABLE_BODIES = {
         '{"id": "two"}{"id": "objects"}',
         '{"id": "two"}, {"id": "items"}',
         '{"id": "closed"}]',
+        '{"id": "forged"},{"id":"tierlens:end-of-body"}] junk',
         '[{"id": "listed"}]',
         "{'id': 'single quotes'}",
         '{"id": "typo", "min_rank": {"tier": tru}}',

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.building import peer, player, replay, request, rows_of, speed_models, table
 from tierlens.operators.analysis import analyze_replays, analyzed_players, score_replays, tag_rows
@@ -16,6 +15,7 @@ from tierlens.plans.analyze import (
 )
 from tierlens.plans.retag import retag_with_corpus_peers
 from tierlens.schema import PLAYER_TABLE, REPLAY, REQUEST
+from tierlens.sources.publishing import resolve
 from tierlens.sources.versioned import SnapshotTable
 
 WORKED_MATCH = replay(
@@ -115,13 +115,12 @@ def test_without_predictions_there_is_no_best_player_and_no_match_tier(results):
     assert {(entry.is_best, entry.match_tier) for entry in results["nobody"]} == {(False, None)}
 
 
-def test_documents_keep_every_field_and_a_rerun_cannot_replace_them(spark, odd, tmp_path):
+def test_documents_keep_every_field_and_a_rerun_replaces_them(spark, odd, tmp_path):
     replays, models, population = odd["replays"], odd.models(), odd["population"]
+    analyze_corpus(table(spark, [replay("earlier"), replay("bad", tier=None)]), models, population, str(tmp_path))
     analyze_corpus(replays, models, population, str(tmp_path))
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        analyze_corpus(table(spark, [replay("later"), replay("bad", tier=None)]), models, population, str(tmp_path))
-    documents = spark.read.json(f"{tmp_path}/documents", REPLAY)
-    rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("reason")
+    documents = spark.read.json(resolve(spark, f"{tmp_path}/documents"), REPLAY)
+    rejected = spark.read.parquet(resolve(spark, f"{tmp_path}/rejected")).drop("reason")
     as_text = "to_json(struct(*))"
     assert rows_of(documents.union(rejected).selectExpr(as_text)) == rows_of(replays.selectExpr(as_text))
 
@@ -156,7 +155,7 @@ def test_only_replays_that_were_served_are_written_and_only_once(spark, populati
     answers = answer_requests(requests, replays, speed_models(), population, str(tmp_path))
     expected = [(200, "pc.c", 9)] * 3 + [(401, None, None)]
     assert rows_of(answers, "status", "best_player_id", "tag_count") == expected
-    assert rows_of(spark.read.json(f"{tmp_path}/documents", "id string")) == [("worked",)]
+    assert rows_of(spark.read.json(resolve(spark, f"{tmp_path}/documents"), "id string")) == [("worked",)]
 
 
 def test_retagging_keeps_the_order_and_a_second_run_changes_nothing(spark, population, tmp_path):

@@ -72,6 +72,16 @@ def test_no_body_is_shuffled(odd, capsys):
     assert "Exchange hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 2
 
 
+def test_the_outcomes_can_be_filtered(odd):
+    results = analyze_bodies(odd["replay_fetches"], odd.models(), odd["population"])
+    assert results.where("outcome = 'analyzed'").count() == rows_of(results, "outcome").count(("analyzed",)) > 0
+
+
+def test_a_body_too_deep_to_walk_is_reported(spark):
+    deep = '{"a":' + "[" * 200_000 + "]" * 200_000 + "}"
+    assert rows_of(field_census(table(spark, [fetch(0, deep)], FETCH))) == [("", "too_deep", 1, 1, START, "unknown")]
+
+
 def test_the_census_counts_every_value_at_every_depth(spark):
     roster = '{"blue": {"players": [{"name": "a"}, {"name": "b"}, {"name": 3}, null]}, "season": 1.5}'
     strange = '{"id": {"lost": 1}, "i\\u0064": true, "": {"x": [[1, 2], []]}, "\\ud800": null}'

@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.building import cell_search, fetch, player, replay, rows_of, speed_models, stored, table
 from tests.odd_tables import AWKWARD_TEXT, UNUSABLE_BODIES
@@ -11,12 +10,12 @@ from tierlens.plans.collect import collect_replays
 from tierlens.plans.player_table import import_player_csv, refresh_player_table
 from tierlens.schema import FETCH, PLAYER_TABLE, SEARCH_PAGE
 from tierlens.sources.documents import read_json_replays
-from tierlens.sources.id_index import IdIndex
 from tierlens.sources.model_store import load_models, save_models
 from tierlens.sources.player_csv import check_lines, lines_of_contents, lines_of_files, read_player_csv
 from tierlens.sources.quarantine import BadInput
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.tables import Tables
+from tierlens.sources.term_index import TermIndex
 from tierlens.sources.versioned import SnapshotTable, UpsertTable
 
 
@@ -103,14 +102,14 @@ def test_small_batches_are_compacted_and_a_playlist_filter_skips_folders(spark,
 
 def test_an_id_lookup_reads_a_few_buckets_of_a_few_runs(spark, tmp_path):
     def ids(start, stop):
-        return spark.range(start, stop).selectExpr("string(id) AS id")
+        return spark.range(start, stop).selectExpr("string(id) AS term")
 
-    index = IdIndex(spark, str(tmp_path), bucket_ids=50).including(ids(0, 1000), 1000)
-    for start in range(1000, 1040, 10):
+    index = TermIndex(spark, str(tmp_path), bucket_entries=50).including(ids(0, 1100), 1100)
+    for start in range(1100, 1140, 10):
         index = index.including(ids(start, start + 10), 10)
-    near = {found for (found,) in rows_of(index.near(ids(999, 1001)))}
-    assert [run.ids for run in index.runs] == [1000, 40]
-    assert near >= {"999", "1000"} and len(near) < 200
+    near = index.near(ids(1099, 1101))
+    assert [run.entries for run in index.runs] == [1100, 40]
+    assert set(rows_of(near)) >= {("1099",), ("1100",)} and near.count() < 200 and len(near.inputFiles()) <= 3
 
 
 def test_collecting_follows_the_given_grid_and_never_changes_a_stored_replay(spark, tmp_path):
@@ -169,16 +168,15 @@ def test_csv_lines_are_typed_by_their_own_header_or_quarantined(spark, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "text") == [("y,1.5",)]
 
 
-def test_saved_models_are_loaded_whole_and_never_replaced(spark, tmp_path):
+def test_saved_models_are_loaded_whole_and_replace_earlier_ones(spark, tmp_path):
     [model] = speed_models().values()
+    save_models(spark, {"earlier": model, "gone": model}, str(tmp_path))
     save_models(spark, {"kept/odd=name": model}, str(tmp_path))
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        save_models(spark, {"later": model}, str(tmp_path))
     [(playlist, loaded)] = load_models(spark, str(tmp_path)).items()
     assert (playlist, loaded.features) == ("kept/odd=name", model.features)
     assert loaded.trees.to_pylist() == model.trees.to_pylist()
-    save_models(spark, {}, f"{tmp_path}/none")
-    assert load_models(spark, f"{tmp_path}/none") == {}
+    save_models(spark, {}, str(tmp_path))
+    assert load_models(spark, str(tmp_path)) == {}
 
 
 def test_opening_tables_leaves_the_session_alone(spark, data_root):

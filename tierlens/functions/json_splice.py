@@ -18,7 +18,11 @@ _SEPARATOR = re.compile(r"[\s,:]*")
 _LINE_BREAK = re.compile(r"[\r\n][ \t]*")
 
 
-def _items(source: str) -> Iterator[str]:
+def on_one_line(source: str) -> str:
+    return _LINE_BREAK.sub("", source).strip()
+
+
+def split_items(source: str) -> Iterator[str]:
     """The source of each element of an array, or of each key and value of an object."""
     scanner, end = json.JSONDecoder(parse_int=str, parse_float=str), 1
     while source[start := _SEPARATOR.match(source, end).end()] not in "]}":
@@ -26,27 +30,28 @@ def _items(source: str) -> Iterator[str]:
         yield source[start:end]
 
 
-def _fields(source: str) -> dict[str, str]:
-    items = _items(source)
+def split_object(source: str) -> dict[str, str]:
+    """The source of each value of an object, by key. Of a repeated key the last counts."""
+    items = split_items(source)
     return {json.loads(key): value for key, value in zip(items, items, strict=True)}
 
 
-def _object(fields: dict[str, str]) -> str:
+def join_object(fields: dict[str, str]) -> str:
     return "{" + ",".join(f"{json.dumps(key)}:{value}" for key, value in fields.items()) + "}"
 
 
 def _splice(body: str, additions: str, rosters: dict[str, list[str] | None]) -> str | None:
     try:
-        document = _fields(_LINE_BREAK.sub("", body).strip())
+        document = split_object(on_one_line(body))
         for name, results in rosters.items():
             if results:
-                team = _fields(document[name])
-                pairs = zip(_items(team["players"]), results, strict=True)
-                players = ",".join(_object(_fields(player) | _fields(result)) for player, result in pairs)
-                document[name] = _object(team | {"players": f"[{players}]"})
+                team = split_object(document[name])
+                pairs = zip(split_items(team["players"]), results, strict=True)
+                players = (join_object(split_object(player) | split_object(result)) for player, result in pairs)
+                document[name] = join_object(team | {"players": f"[{','.join(players)}]"})
     except (ValueError, LookupError, RecursionError):
         return None
-    return _object(document | _fields(additions))
+    return join_object(document | split_object(additions))
 
 
 def splice_annotations(body: Column, additions: Column, rosters: Column) -> Column:

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
@@ -14,6 +14,8 @@ from tierlens.operators.fetches import succeeded
 from tierlens.schema import COUNT, REPLAY, TEXT, struct
 from tierlens.sources.tables import literal_table
 
+TOO_DEEP = "too_deep"
+
 _VALUE_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 _TYPE_KINDS = {StructType: "object", ArrayType: "array", NumericType: "number", BooleanType: "boolean"}
 _TALLY = struct(path=TEXT, kind=TEXT, occurrences=COUNT, fetches=COUNT, first_seen=COUNT)
@@ -33,7 +35,10 @@ def _found(body: str) -> Iterator[tuple[str, str]]:
     """The path and kind of every value inside a body. Only a complete JSON object has any."""
     try:
         document = json.loads(body, parse_int=float)
-    except (ValueError, RecursionError):
+    except ValueError:
+        return
+    except RecursionError:
+        yield "", TOO_DEEP
         return
     pending = list(document.items()) if isinstance(document, dict) else []
     while pending:
@@ -60,6 +65,21 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([paths, kinds, *numbers], schema=to_arrow_schema(_TALLY))
 
 
+def undeclared_paths(document: Column | str, schema: StructType = REPLAY) -> Column:
+    """The sorted, distinct paths outside `schema` at which a JSON document holds a string, number or boolean."""
+    declared = {path for field in schema for path, _ in _declared(field.name, field.dataType)}
+
+    def paths_of(text: str) -> list[bytes]:
+        held = {path for path, kind in _found(text or "") if kind in ("string", "number", "boolean")}
+        return [path.encode(errors="replace") for path in sorted(held - declared)]
+
+    @F.arrow_udf(ArrayType(TEXT))
+    def undeclared(texts: pa.Array) -> pa.Array:
+        return pa.array(map(paths_of, texts.to_pylist()), pa.list_(pa.string()))
+
+    return undeclared(document)
+
+
 def field_census(fetches: DataFrame, schema: StructType = REPLAY) -> DataFrame:
     """One row per `path` and JSON `kind` in the successful fetches whose body is one JSON object.
 
@@ -69,6 +89,7 @@ def field_census(fetches: DataFrame, schema: StructType = REPLAY) -> DataFrame:
 
     Of a key that an object repeats, the last value counts. Spark's variants reject such an object, so
     bodies are walked in Python. Each batch is reduced to its counts before anything is shuffled.
+    Bodies nested thousands of levels deep cannot be walked. They are counted under the kind `too_deep`.
     """
     bodies = fetches.where(succeeded() & F.isnotnull("body"))
     tallies = bodies.select(F.unix_micros("fetched_at").alias("seen"), "body").mapInArrow(_tally, _TALLY)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup, measure
 from tierlens.distributed.ordered import first_per_group, top_per_group
+from tierlens.distributed.positions import semi_join_in_place
 from tierlens.domain import RANKED_PLAYLISTS, RANKS, Ranks
 from tierlens.functions.matches import season_code
 from tierlens.functions.numbers import rank_label
@@ -116,7 +117,7 @@ def grid_fetches(searches: DataFrame, fetches: DataFrame, grid: Grid) -> DataFra
         & (F.col("min_rank") == F.col("max_rank"))
     )
     links = search_hits(cell_searches).select("link").distinct()
-    return lookup(fetches, links, ["link"], "left_semi")
+    return semi_join_in_place(fetches, measure(links), ["link"])
 
 
 def hydrate_listing(searches: DataFrame, fetches: DataFrame) -> DataFrame:

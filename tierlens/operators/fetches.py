@@ -4,6 +4,7 @@ A body is read in two steps. The first checks its syntax and finds its id, which
 discard failures, repeats and known replays. Only what is left pays for the second, typed parse.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tierlens.distributed.joins import JoinSide, measure
 from tierlens.distributed.ordered import first_per_group
+from tierlens.distributed.positions import POSITION, rows_at, with_positions
 from tierlens.functions.arrays import once
 from tierlens.functions.json_text import strict_text, text_as_variant
 from tierlens.schema import REPLAY, TEXT
@@ -21,7 +23,6 @@ HTTP_OK = 200
 ARRIVAL = ["fetched_at", "fetch_id"]
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
-_END_MARK = "tierlens:end-of-body"
 
 
 def succeeded() -> Column:
@@ -32,13 +33,15 @@ def classify_fetches(fetches: DataFrame) -> DataFrame:
     """Add `outcome` (`http_error`, `malformed`, `no_id` or `ok`) and, if `ok`, the replay's `id`.
 
     Spark's JSON parser stops after the first value and ignores whatever follows. So the body is
-    parsed as the first item of a list whose second item is a known mark: if exactly that comes
-    next, the body was one complete value. An id that is not a JSON string counts as null.
+    parsed as the first item of a list whose second item is a mark: if exactly that comes next, the
+    body was one complete value. The mark is drawn anew for each call, so no body can imitate it.
+    An id that is not a JSON string counts as null.
     """
-    listed = F.concat(F.lit("["), "body", F.lit(f',{{"id":"{_END_MARK}"}}]'))
+    end_mark = secrets.token_hex(16)
+    listed = F.concat(F.lit("["), "body", F.lit(f',{{"id":"{end_mark}"}}]'))
     items = F.from_json(F.when(succeeded(), listed), "array<struct<id: variant>>", _JSON_OPTIONS)
     replay_id, mark = (F.expr(strict_text(f"get(items, {place}).id", TEXT)) for place in range(2))
-    complete = (F.array_size("items") == 2) & F.get("items", 0).isNotNull() & (mark == _END_MARK)
+    complete = (F.array_size("items") == 2) & F.get("items", 0).isNotNull() & (mark == end_mark)
     outcome = (
         F.when(~succeeded(), "http_error")
         .when(~complete.eqNullSafe(True), "malformed")
@@ -73,33 +76,15 @@ def decode_bodies(
 
 
 def first_copies(fetches: DataFrame) -> JoinSide:
-    """Per fetched `id`, the `fetch_id` of its first good copy and how many `deliveries` that fetch had.
+    """Per fetched `id`, the position of its first good copy among fetches that have positions."""
+    copies = good_fetches(fetches).select("id", *ARRIVAL, *POSITION)
+    return measure(first_per_group(copies, ["id"], [*ARRIVAL, *POSITION]).drop(*ARRIVAL))
 
-    A log file that is delivered twice repeats its fetches, ids and all.
-    """
-    copies = good_fetches(fetches).groupBy("id", "fetch_id").agg(
-        F.min("fetched_at").alias("fetched_at"), F.count("*").alias("deliveries")
-    )
-    return measure(first_per_group(copies, ["id"], ARRIVAL).drop("fetched_at"))
 
+def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPLAY) -> DataFrame:
+    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`.
 
-def decode_unseen(fetches: DataFrame, copies: JoinSide, stored: DataFrame, schema: StructType) -> DataFrame:
-    """The documents of those `first_copies` whose id `stored` lacks, with their `fetch_id`.
-
-    While the chosen ids can be broadcast, only the bodies of repeated fetches are shuffled.
+    Copies are chosen by file and row, so no body is shuffled however many are new or repeated.
     """
-    chosen = measure(copies.absent_from(stored, ["id"]).withColumnRenamed("id", "chosen_id"))
-    bodies = fetches.where(succeeded()).select("fetch_id", "body")
-    if not chosen.small:
-        bodies = chosen.prefilter(bodies, ["fetch_id"])
-    bodies, repeated = bodies.join(chosen.table, "fetch_id"), F.col("deliveries") > 1
-    if not chosen.stored.where(repeated).isEmpty():
-        own = good_fetches(bodies.where(repeated).withColumn("status_code", F.lit(HTTP_OK))).where("id = chosen_id")
-        bodies = bodies.where(~repeated).union(first_per_group(own, ["id"], ["body"]).select(bodies.columns))
-    # Fetches of files are numbered by a hash, so two documents may share a `fetch_id`.
-    return decode_bodies(bodies, schema, ["fetch_id", "chosen_id"]).where("id = chosen_id").drop("chosen_id")
-
-
-def new_replays(fetches: DataFrame, stored: DataFrame, schema: StructType = REPLAY) -> DataFrame:
-    """The first good copy of each fetched replay that `stored` lacks, with its `fetch_id`."""
-    return decode_unseen(fetches, first_copies(fetches), stored, schema)
+    fetches = with_positions(fetches)
+    return decode_bodies(rows_at(fetches, first_copies(fetches).absent_from(stored, ["id"])), schema)

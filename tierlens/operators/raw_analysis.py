@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.distributed.staging import staged
+from tierlens.functions.arrays import once
 from tierlens.functions.json_splice import splice_annotations
+from tierlens.functions.matches import rejection_reason
 from tierlens.models.scoring import Models
-from tierlens.operators.analysis import analyze_replays, rejected_replays
+from tierlens.operators.analysis import analyze_replays
 from tierlens.operators.annotation import annotate_replays
-from tierlens.operators.fetches import bad_fetches, decode_bodies, good_fetches
+from tierlens.operators.fetches import classify_fetches, decode_bodies
 from tierlens.schema import REPLAY, narrowed
 
 ANALYZED = "analyzed"
@@ -33,15 +36,19 @@ def analyze_bodies(fetches: DataFrame, models: Models, population: DataFrame) ->
 
     The outcome is that of `classify_fetches` for an unusable reply, else the replay's rejection reason,
     else `analyzed`. An analyzed body gains the fields of `annotate_replays` and keeps all its own, also
-    those that the replay schema lacks. Any other body is returned as it came.
+    those that the replay schema lacks. Any other body is returned as it came. Each body is decoded once.
     """
-    replays = decode_bodies(good_fetches(fetches), _NEEDED, [*_ORIGIN, "body"])
-    annotated = annotate_replays(analyze_replays(replays, models, population))
-    analyzed = annotated.withColumn("document", _annotated_body()).select(
+    usable = {"text": F.col("body"), "body": F.when(F.isnotnull("id"), F.col("body"))}
+    decoded = decode_bodies(classify_fetches(fetches).withColumns(usable), _NEEDED, [*_ORIGIN, "outcome", "text"])
+    verdict = F.when(F.isnull("id"), F.col("outcome")).otherwise(F.coalesce(rejection_reason(models), F.lit(ANALYZED)))
+    replays = staged(decoded.withColumn("outcome", verdict).withColumnRenamed("text", "body"), "decoded", "outcome")
+
+    accepted = F.col("outcome") == ANALYZED
+    annotated = annotate_replays(analyze_replays(replays.where(accepted), models, population))
+    analyzed = annotated.withColumn("document", once(_annotated_body())).select(
         *_ORIGIN,
         F.when(F.isnull("document"), "malformed").otherwise(ANALYZED).alias("outcome"),
         F.when(F.isnotnull("document"), F.col("id")).alias("replay_id"),
         F.coalesce("document", "body").alias("body"),
     )
-    rejected = rejected_replays(replays, models).select(*_ORIGIN, "reason", "id", "body")
-    return analyzed.union(rejected).union(bad_fetches(fetches).select(*_ORIGIN, "outcome", F.lit(None), "body"))
+    return analyzed.union(replays.where(~accepted).select(*_ORIGIN, "outcome", "id", "body"))

@@ -1,11 +1,13 @@
 """Jobs that write the flat player table and keep it current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tierlens.distributed.joins import lookup
 from tierlens.distributed.staging import cached, write_and_read
 from tierlens.distributed.threads import concurrently
 from tierlens.operators.players import player_rows
+from tierlens.schema import TEXT
 from tierlens.sources import folders
 from tierlens.sources.player_csv import bad_lines, check_lines, typed_rows
 from tierlens.sources.publishing import is_complete, publish
@@ -29,7 +31,8 @@ def refresh_player_table(store: ReplayStore, path: str) -> DataFrame:
 
     The rows of the store's base are written once, under `origin=base`. After that, only replays
     that were added to the store and are not in the table yet are flattened and appended. A replay's
-    rows always share a file, so a refresh that stopped halfway leaves no replay half done.
+    rows always share a file, so a refresh that stopped halfway leaves no replay half done. A statistic
+    that the store has gained is a new column, null in the rows written before; other readers need `mergeSchema`.
     """
     spark = store.spark
     base, fetched = f"{path}/origin={BASE}", f"{path}/origin={FETCHED}"
@@ -40,4 +43,4 @@ def refresh_player_table(store: ReplayStore, path: str) -> DataFrame:
     added, present = store.added(), spark.read.schema("replay_id string").parquet(fetched).toDF("id")
     pending = added.select("id").join(present, "id", "left_anti")
     player_rows(lookup(added, pending, ["id"], "left_semi")).write.parquet(fetched, mode="append")
-    return spark.read.parquet(path)
+    return spark.read.schema(StructType([*player_rows(added).schema]).add("origin", TEXT)).parquet(path)
