@@ -8,6 +8,7 @@ from tierlens.cli.main import build_parser, main
 from tierlens.cli.options import OPTIONS
 from tierlens.schema import PLAYER_TABLE
 from tierlens.sources.model_store import save_models
+from tierlens.sources.publishing import resolve
 from tierlens.sources.versioned import SnapshotTable
 
 
@@ -37,6 +38,8 @@ def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys, run):
 
     inputs = "--replays ./store --models ./models --population ./splits/sets/split=population"
     assert run("merge --fetches ./replays.jsonl --store ./store") == 0
+    assert run("prepare --replays ./store --out ./splits") == 0
+    assert run("train --players ./splits/sets/split=train --out ./models") == 0
     assert run("prepare --replays ./store --out ./splits --population-size 10 --test-size 6") == 0
     assert run("train --players ./splits/sets/split=train --out ./models --max-depth 2") == 0
     assert run(f"evaluate --test-set ./splits/sets/split=test {inputs} --out ./reports") == 0
@@ -50,6 +53,11 @@ def test_from_json_files_to_a_players_last_match(spark, tmp_path, capsys, run):
     assert run(f"replay --replay-id nowhere {inputs}") == 1
     assert "not_found" in capsys.readouterr().err
 
+    assert run("train --players ./splits/sets/split=train --out ./splits") == 1
+    assert "holds no models" in capsys.readouterr().err
+    assert run("generations --place ./models") == 0
+    assert capsys.readouterr().out.split()[::2] == ["current", "replaced"]
+
 
 def test_searching_a_store_that_is_named_by_its_path_alone(spark, tmp_path, capsys, run):
     stored(spark, tmp_path, [replay("old", tier=5), replay("duel", playlist_id="ranked-duels", pro=False)])
@@ -69,6 +77,13 @@ def test_searching_a_store_that_is_named_by_its_path_alone(spark, tmp_path, caps
         assert run(f"search --replays ./store {filters}") == 0
         assert [json.loads(line)["replay_id"] for line in capsys.readouterr().out.splitlines()] == expected
 
+    assert run("upkeep --store ./store --keep 7") == 1
+    assert run("upkeep --store ./store --keep 0") == 0
+    assert "bytes after" in capsys.readouterr().out
+    for command in ("get --replay-id new", "get-last --name z"):
+        assert run(f"{command} --store ./store") == 0
+        assert json.loads(capsys.readouterr().out) == fetched[1]
+
 
 def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
     (tmp_path / "in").mkdir()
@@ -77,8 +92,9 @@ def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
     save_models(spark, speed_models(), f"{tmp_path}/models")
     table(spark, [], PLAYER_TABLE).write.parquet(f"{tmp_path}/peers")
 
+    assert run("analyze --replays ./in/unranked.json --models ./models --population ./peers --out ./out") == 0
     assert run("analyze --replays ./in --models ./models --population ./peers --out ./out") == 0
-    assert rows_of(spark.read.json(f"{tmp_path}/out/documents"), "id", "predict.tier") == [("good", 8)]
+    assert rows_of(spark.read.json(resolve(spark, f"{tmp_path}/out/documents")), "id", "predict.tier") == [("good", 8)]
     assert run("route --replays ./in --models ./models --out ./routes") == 0
     rejected = spark.read.parquet(f"{tmp_path}/routes/rejected")
     assert rows_of(rejected, "id", "reason", "duration") == [("unranked", "no_tier", 300)]
@@ -90,6 +106,8 @@ def test_analyzing_and_routing_json_documents(spark, tmp_path, capsys, run):
     assert run("analyze-raw --fetches ./in --models ./models --population ./peers --out ./raw") == 0
     assert rows_of(spark.read.json(f"{tmp_path}/raw/documents"), "id", "predict.tier") == [("good", 8)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/raw/quarantine"), "outcome") == [("malformed",), ("no_tier",)]
+    assert run("stream-json --watched ./in --store ./store --models ./models --population ./peers --out ./live") == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/live/batches/0/documents"), "id", "predict.tier") == [("good", 8)]
     assert run("census --fetches ./in --out ./fields") == 0
     tiers = spark.read.parquet(f"{tmp_path}/fields").where("path = 'min_rank.tier'")
     assert rows_of(tiers, "kind", "fetches") == [("null", 1), ("number", 1)]

@@ -8,11 +8,13 @@ from tierlens.queries import catalog, sql
 # The queries that take another route when a table cannot be broadcast or a group is hot.
 SIZE_DEPENDENT = [
     "answer_analysis_requests",
+    "audit_split_leakage",
     "cohort_percentiles",
     "collect_replays",
     "corpus_percentiles",
     "evaluate_tag_frequency",
     "full_percentile_profiles",
+    "lookup_stored_replays",
     "pending_downloads",
     "player_tier_trend",
     "population_drift",

@@ -11,6 +11,7 @@ from tierlens.operators.collection import Grid
 from tierlens.operators.sampling import SplitSizes
 from tierlens.operators.search import MAX_HITS, find_replays
 from tierlens.plans.analyze import (
+    NoAnalysis,
     analyze_by_id,
     analyze_corpus,
     analyze_json,
@@ -20,16 +21,21 @@ from tierlens.plans.analyze import (
 )
 from tierlens.plans.collect import collect_replays, decode_documents
 from tierlens.plans.evaluate import EVALUATED_PLAYLISTS, evaluate_test_set
+from tierlens.plans.lookup import get_last_match, get_replay, search_store
 from tierlens.plans.player_table import import_player_csv, refresh_player_table
 from tierlens.plans.prepare import prepare_splits, top_up_population
 from tierlens.plans.rebuild import Rebuild
+from tierlens.plans.release import publish_release
 from tierlens.plans.retag import retag_with_corpus_peers
 from tierlens.plans.train import cluster_play_styles, train_tier_models, tune_tier_models
+from tierlens.plans.upkeep import maintain_store
 from tierlens.sources.player_csv import lines_of_files
+from tierlens.sources.publishing import other_generations, resolve
 from tierlens.sources.replay_store import ReplayStore
 from tierlens.sources.versioned import SnapshotTable
 from tierlens.streaming.analysis import analyze_stream, confusion_stream, request_stream
 from tierlens.streaming.downloads import deliveries_stream, fetch_rate_stream, ingest_stream
+from tierlens.streaming.json_files import json_file_stream
 from tierlens.streaming.players import latest_replay_stream, population_stream, sessions_stream
 from tierlens.streaming.runner import landing_stream, run_available
 
@@ -62,8 +68,33 @@ def collect(
 
 @command
 def merge(spark, fetches, store, base=None):
-    """Store every fetched replay that the store lacks."""
-    ReplayStore(spark, store, base).merge(fetches)
+    """Store every fetched replay that the store lacks, and print the store's version."""
+    print(ReplayStore(spark, store, base).merge(fetches))
+
+
+@command
+def upkeep(spark, store, keep=()):
+    """Combine a store's small files, give up earlier versions, and list the files that can then be expired."""
+    outcome = maintain_store(spark, store, keep)
+    print(outcome, *(file.path for file in outcome.reclaimable), sep="\n")
+
+
+def _print_found(document, asked):
+    if document is None:
+        raise NoAnalysis(f"{asked}: not_found")
+    print(document)
+
+
+@command
+def get(spark, store, replay_id):
+    """Print one stored document whole, without analyzing it."""
+    _print_found(get_replay(spark, store, replay_id), f"replay {replay_id!r}")
+
+
+@command
+def get_last(spark, store, name):
+    """Print the stored document of a player's last match, without analyzing it."""
+    _print_found(get_last_match(spark, store, name), f"player {name!r}")
 
 
 @command
@@ -153,10 +184,11 @@ def styles(spark, replays, population, out):
 
 @command
 def search(
-    spark, replays, playlists=None, seasons=None, min_rank=None, max_rank=None, pro=None, name=None, count=MAX_HITS
+    spark, corpus, playlists=None, seasons=None, min_rank=None, max_rank=None, pro=None, name=None, count=MAX_HITS
 ):
     """Print the newest replays that pass the given filters, one JSON line each."""
-    hits = find_replays(replays, playlists, seasons, min_rank, max_rank, pro, name, count)
+    find = search_store if isinstance(corpus, ReplayStore) else find_replays
+    hits = find(corpus, playlists, seasons, min_rank, max_rank, pro, name, count)
     for (line,) in hits.selectExpr("to_json(struct(*))").collect():
         print(line)
 
@@ -186,15 +218,15 @@ def explain(spark, replays, models, population, out):
 
 
 @command
-def replay(spark, replay_id, replays, models, population):
+def replay(spark, replay_id, corpus, models, population):
     """Print the annotated document of one replay."""
-    print(analyze_by_id(replays, models, population, replay_id))
+    print(analyze_by_id(corpus, models, population, replay_id))
 
 
 @command
-def last(spark, name, replays, models, population):
+def last(spark, name, corpus, models, population):
     """Print the annotated document of a player's last match."""
-    print(analyze_last_match(replays, models, population, name))
+    print(analyze_last_match(corpus, models, population, name))
 
 
 @command
@@ -240,6 +272,36 @@ def rebuild(
     Rebuild(ReplayStore(spark, store, base), fetches, out, sizes, settings).run().show()
 
 
+@command
+def release(
+    spark,
+    replays,
+    out,
+    population_size=SplitSizes.population,
+    test_size=SplitSizes.test,
+    max_depth=ForestSettings.max_depth,
+    seed=SEED,
+):
+    """Split, train and analyze, and replace the last run's sets, models and documents together."""
+    sizes, settings = SplitSizes(population_size, test_size), ForestSettings(max_depth=max_depth, seed=seed)
+    publish_release(replays, out, sizes, settings).summary().show()
+
+
+@command
+def generations(spark, place):
+    """Print the folder that holds a job's current output, and those of its replaced and unfinished runs."""
+    if (current := resolve(spark, place)) != place:
+        print("current", current)
+    for folder, state in other_generations(spark, place).items():
+        print(state, folder)
+
+
+@command
+def stream_json(spark, watched, store, models, population, out, base=None, max_files=None):
+    """Store and analyze the unseen replays of the JSON files that have arrived since the last run."""
+    run_available(json_file_stream(watched, ReplayStore(spark, store, base), models, population, out, max_files))
+
+
 @command
 def stream_ingest(spark, landing, store, out, base=None):
     """Store the replays of the fetches that have landed since the last run."""

@@ -6,12 +6,16 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tierlens.cli.commands import COMMANDS
 from tierlens.cli.options import OPTIONS
+from tierlens.distributed.staging import scratch_scope
 from tierlens.plans.analyze import NoAnalysis
 from tierlens.session import get_spark
+from tierlens.sources.publishing import resolve
 from tierlens.sources.quarantine import BadInput
+from tierlens.sources.replay_store import NoSuchVersion
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -24,7 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             option, required = OPTIONS[parameter.name], parameter.default is parameter.empty
             subcommand.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                f"--{option.flag or parameter.name.replace('_', '-')}",
+                dest=parameter.name,
                 help=option.help + ("" if required or not parameter.default else " (default: %(default)s)"),
                 required=required,
                 default=None if required else parameter.default,
@@ -33,15 +38,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _loaded(spark: SparkSession, values: dict) -> dict:
+    """Open the inputs. Those that lie in one job's place all come from the same run of that job."""
+    loaded, pinned = dict(values), {}
+    for name, value in values.items():
+        if value is not None and (load := OPTIONS[name].load):
+            many = isinstance(value, list)
+            paths = [resolve(spark, path, pinned) for path in (value if many else [value])]
+            loaded[name] = load(spark, paths if many else paths[0])
+    return loaded
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     values = vars(build_parser().parse_args(arguments))
     command, spark = COMMANDS[values.pop("command")], get_spark()
     try:
-        for name, value in values.items():
-            if value is not None and (load := OPTIONS[name].load):
-                values[name] = load(spark, value)
-        command(spark, **values)
-    except (NoAnalysis, BadInput, FileExistsError) as error:
+        with scratch_scope(spark):
+            command(spark, **_loaded(spark, values))
+    except (NoAnalysis, NoSuchVersion, BadInput, FileExistsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     except AnalysisException as error:

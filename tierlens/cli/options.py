@@ -1,9 +1,10 @@
 """The options that commands share, and how each becomes the value that a job expects."""
 
+import posixpath
 from argparse import BooleanOptionalAction
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlens import queries
 from tierlens.domain import RANKS
 from tierlens.models.scoring import Models
+from tierlens.plans.release import Release, is_release
 from tierlens.sources import folders
 from tierlens.sources.documents import json_files_as_fetches, read_json_replays
 from tierlens.sources.model_store import load_models
 from tierlens.sources.player_csv import read_player_csv
 from tierlens.sources.replay_store import ReplayStore, is_store
-from tierlens.sources.splits import FILE_FORMATS
+from tierlens.sources.splits import FILE_FORMATS, holds_splits, read_splits
 from tierlens.sources.tables import models_from_table
 from tierlens.sources.versioned import SnapshotTable
 
 
 @dataclass(frozen=True)
 class Option:
+    """An option with `load` names inputs. Its `flag` is its parameter's name unless it says otherwise."""
+
     help: str
     load: Callable[[SparkSession, Any], Any] | None = None
     parsing: dict[str, Any] = field(default_factory=dict)
+    flag: str | None = None
 
 
 def _holds(spark: SparkSession, path: str, suffix: str) -> bool:
@@ -49,7 +54,13 @@ def _replay_source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _replays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (_replay_source(spark, path) for path in paths))
+    sources = (_replay_source(spark, path) for path in paths)
+    return reduce(lambda all_so_far, more: all_so_far.unionByName(more, allowMissingColumns=True), sources)
+
+
+def _corpus(spark: SparkSession, paths: list[str]) -> DataFrame | ReplayStore:
+    """A single store stays a store, so that its indexes can be used."""
+    return ReplayStore(spark, paths[0]) if len(paths) == 1 and is_store(spark, paths[0]) else _replays(spark, paths)
 
 
 def _fetches(spark: SparkSession, path: str) -> DataFrame:
@@ -58,15 +69,22 @@ def _fetches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _players(spark: SparkSession, path: str) -> DataFrame:
+def _players(spark: SparkSession, path: str, split: str) -> DataFrame:
+    if is_release(spark, path):
+        return Release(spark, path).players(split)
+    parent, name = posixpath.split(path.rstrip("/"))
+    if name.startswith("split=") and holds_splits(spark, parent):
+        return read_splits(spark, parent, name.removeprefix("split=")).drop("split")
     if _holds(spark, path, ".csv"):
         return read_player_csv(spark, path)
     # Read as a plain table, a folder of versions would give the rows of all of them.
     versions = SnapshotTable(spark, path)
-    return versions.read() if versions.latest() >= 0 else spark.read.parquet(path)
+    return versions.read() if versions.latest() >= 0 else spark.read.parquet(path, mergeSchema=True)
 
 
 def _models(spark: SparkSession, path: str) -> Models:
+    if is_release(spark, path):
+        return Release(spark, path).models()
     if folders.exists(spark, f"{path}/manifest"):
         return load_models(spark, path)
     return models_from_table(spark.read.parquet(path))
@@ -80,17 +98,22 @@ OPTIONS = {
     "data": Option("a folder that holds each table as <name>.parquet"),
     "query": Option("the query to run", parsing={"choices": list(queries.catalog()), "metavar": "NAME"}),
     "replays": Option("replay stores, Parquet tables, .json files of one replay, or .jsonl files", _replays, _MANY),
+    "corpus": Option("a replay store, whose indexes are used, or any replays to scan", _corpus, _MANY, "replays"),
+    "keep": Option("the earlier versions of the store that stay readable", parsing=_NUMBER | _MANY),
+    "place": Option("a folder that a job has written to"),
     "store": Option("the folder of the replay store"),
     "base": Option("a Parquet table of replays that a new store starts as"),
     "searches": Option("a Parquet table of search pages", _parquet),
     "fetches": Option("a Parquet table of fetches, .json files of one replay, or .jsonl files", _fetches),
     "requests": Option("a Parquet table of analysis requests", _parquet),
     "csv": Option("a CSV export of player rows, or a folder of them"),
-    "players": Option("player rows, as Parquet or CSV", _players),
-    "population": Option("the peers that players are compared with, as Parquet or CSV", _players),
-    "test_set": Option("the test rows, as Parquet or CSV", _players),
-    "models": Option("a folder of saved models, or a Parquet table of forests", _models),
+    "players": Option("player rows, as Parquet, CSV or a release", partial(_players, split="train")),
+    "population": Option("the peers, as Parquet, CSV or a release", partial(_players, split="population")),
+    "test_set": Option("the test rows, as Parquet, CSV or a release", partial(_players, split="test")),
+    "models": Option("a folder of saved models, a release, or a Parquet table of forests", _models),
     "landing": Option("the folder in which Parquet files arrive"),
+    "watched": Option("the folder in which .json files of one replay and .jsonl files arrive"),
+    "max_files": Option("the most files to a batch", parsing=_NUMBER),
     "search_landing": Option("the folder in which Parquet files of search pages arrive"),
     "replay_id": Option("the id of the replay"),
     "name": Option("the player's name"),

@@ -17,6 +17,7 @@ from tierlens.queries import (
     evaluation,
     preparation,
     statistics,
+    store,
     streams,
     training,
 )
@@ -26,7 +27,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by its name."""
     return {
         name: function
-        for module in (corpus, preparation, analysis, evaluation, statistics, accounts, training, streams)
+        for module in (corpus, store, preparation, analysis, evaluation, statistics, accounts, training, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

@@ -1,5 +1,6 @@
 """Collecting, storing and searching replays."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.distributed.staging import scratch_folder
-from tierlens.domain import RANKED_PLAYLISTS
+from tierlens.domain import RANKED_PLAYLISTS, Ranks
 from tierlens.functions.matches import blue_won, match_winner, team_goals
 from tierlens.functions.rosters import roster, roster_size
 from tierlens.functions.times import match_time
@@ -73,13 +74,9 @@ def _statistics_present() -> Column:
     return F.expr(f"size(array_compact(flatten(transform(stats, s -> array({values})))))")
 
 
-def reopen_replay_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow a store in runs that share only its path, open it once more, and describe every document."""
-    tables = Tables(spark, data_dir)
-    path, fetches = open_store(tables).path, tables["replay_fetches"]
-    ReplayStore(spark, path).merge(fetches.where(F.col("fetched_at") < _FIRST_MERGE_UNTIL))
-    ReplayStore(spark, path).merge(fetches)
-    return ReplayStore(spark, path).read().withColumn("stats", roster("stats")).select(
+def describe_replays(replays: DataFrame) -> DataFrame:
+    """The headline of each replay, with counts that show whether its players and their statistics are all there."""
+    return replays.withColumn("stats", roster("stats")).select(
         "id",
         "playlist_id",
         "title",
@@ -90,6 +87,15 @@ def reopen_replay_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reopen_replay_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a store in runs that share only its path, open it once more, and describe every document."""
+    tables = Tables(spark, data_dir)
+    path, fetches = open_store(tables).path, tables["replay_fetches"]
+    ReplayStore(spark, path).merge(fetches.where(F.col("fetched_at") < _FIRST_MERGE_UNTIL))
+    ReplayStore(spark, path).merge(fetches)
+    return describe_replays(ReplayStore(spark, path).read())
+
+
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the fetched documents, and whether decoding keeps it or it is unknown or mistyped."""
     return census.field_census(Tables(spark, data_dir).spread("replay_fetches"))
@@ -152,18 +158,22 @@ def search_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_replays(tables["search_pages"], tables["replays"], tables.ranks())
 
 
-def find_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two searches from plain filters: a download's, for one season and rank, and one name's last match."""
-    tables = Tables(spark, data_dir)
-    replays, ranks = tables["replays"], tables.ranks()
+def run_searches(find: Callable[..., DataFrame], replays: DataFrame | ReplayStore, ranks: Ranks) -> DataFrame:
+    """The hits that a search function gives for the standing searches, by `search_name`."""
     answers = (
-        search.find_replays(replays, ranks=ranks, **filters).withColumn("search_name", F.lit(name))
+        find(replays, ranks=ranks, **filters).withColumn("search_name", F.lit(name))
         for name, filters in _SEARCHES.items()
     )
     hits = reduce(DataFrame.union, answers)
     return hits.select("search_name", "position", "replay_id", "link", "playlist_id", "match_time")
 
 
+def find_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two searches from plain filters: a download's, for one season and rank, and one name's last match."""
+    tables = Tables(spark, data_dir)
+    return run_searches(search.find_replays, tables["replays"], tables.ranks())
+
+
 def latest_replay_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last match of every player name."""
     return search.latest_replay(Tables(spark, data_dir)["replays"])

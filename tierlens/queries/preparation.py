@@ -7,7 +7,7 @@ from tierlens.distributed.staging import scratch_folder, write_and_read
 from tierlens.domain import ROW_KEY, STRATUM
 from tierlens.functions.arrays import array_count, array_sum, as_numbers
 from tierlens.functions.matches import is_usable
-from tierlens.operators import features, players, sampling
+from tierlens.operators import features, leakage, players, sampling
 from tierlens.operators.players import distinct_player_rows, value_digest
 from tierlens.plans import player_table, prepare, train
 from tierlens.queries.corpus import open_store
@@ -82,6 +82,12 @@ def exclude_sampled_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select(*ROW_KEY, "id", *STRATUM)
 
 
+def audit_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which test players share their match or their account with rows that a model would be trained on."""
+    tables = Tables(spark, data_dir)
+    return leakage.split_leakage(tables["replays"], tables["test_rows"], tables["population"])
+
+
 def top_up_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the population's thin cohorts from the corpus, and count what each gained."""
     tables = Tables(spark, data_dir)

@@ -212,6 +212,31 @@ first_copies AS (
     SELECT * FROM unseen_fetches
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id) = 1
 ),
+-- Every document of the store after a merge. Those that it started with have no fetched_at.
+stored_documents AS (
+    SELECT * EXCLUDE (roster), len(roster)::INT AS players,
+        list_transform(roster, lambda p: json_extract_string(p, '$.name')) AS names,
+        len(list_filter(
+            flatten(list_transform(roster, lambda p: json_extract_string(p, [${statistic_paths}]))),
+            lambda x: x != 'NaN'
+        ))::INT AS stat_values
+    FROM (
+        SELECT id, NULL AS fetched_at, link, playlist_id, title, season, pro, min_rank.tier AS tier,
+            max_rank.tier AS max_tier, match_time, list_transform(roster, lambda p: to_json(p)) AS roster
+        FROM matches
+        UNION ALL
+        SELECT id, fetched_at, doc ->> '$.link', playlist_id, title, try_cast(doc ->> '$.season' AS BIGINT),
+            try_cast(doc ->> '$.pro' AS BOOLEAN), tier, try_cast(doc ->> '$.max_rank.tier' AS INT),
+            CASE
+                WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+                    THEN timezone('UTC', try_cast(date AS TIMESTAMPTZ))
+                WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
+                    THEN try_cast(date AS TIMESTAMP)
+            END,
+            roster
+        FROM (SELECT *, doc ->> '$.date' AS date FROM first_copies)
+    )
+),
 listed_hits AS (
     SELECT * EXCLUDE (hits), generate_subscripts(hits, 1)::INT AS position, unnest(hits, recursive := true)
     FROM search_pages

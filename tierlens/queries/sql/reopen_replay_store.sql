@@ -1,20 +1 @@
-SELECT id, playlist_id, title, tier, match_time, len(roster)::INT AS players,
-    len(list_filter(
-        flatten(list_transform(roster, lambda p: json_extract_string(p, [${statistic_paths}]))),
-        lambda x: x != 'NaN'
-    ))::INT AS stat_values
-FROM (
-    SELECT id, playlist_id, title, min_rank.tier AS tier, match_time,
-        list_transform(roster, lambda p: to_json(p)) AS roster
-    FROM matches
-    UNION ALL
-    SELECT id, playlist_id, title, tier,
-        CASE
-            WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-                THEN timezone('UTC', try_cast(date AS TIMESTAMPTZ))
-            WHEN regexp_full_match(date, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
-                THEN try_cast(date AS TIMESTAMP)
-        END,
-        roster
-    FROM (SELECT *, doc ->> '$.date' AS date FROM first_copies)
-)
+SELECT id, playlist_id, title, tier, match_time, players, stat_values FROM stored_documents

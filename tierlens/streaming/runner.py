@@ -15,14 +15,18 @@ Writers = DataStreamWriter | Sequence[DataStreamWriter]
 
 
 def landing_stream(
-    spark: SparkSession, landing: str, schema: StructType = REPLAY, max_files: int | None = None
+    spark: SparkSession,
+    landing: str,
+    schema: StructType | str = REPLAY,
+    max_files: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that appear under `landing`, at most `max_files` to a batch."""
+    """The files that appear under `landing`, at most `max_files` to a batch."""
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing)
+    return reader.load(landing, file_format)
 
 
 def checkpointed(stream: DataFrame, folder: str, name: str = "main") -> DataStreamWriter:
