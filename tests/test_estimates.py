@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import player, replay, rows_of, table
-from tierlens.distributed import networks, solver
+from tierlens.distributed import networks
 from tierlens.distributed.components import TASK_EDGES
 from tierlens.domain import SERIES
 from tierlens.models.styles import TEAM_PLAYLISTS, TRAITS, play_styles
@@ -117,10 +117,16 @@ def test_inferred_tiers_rise_evenly_along_a_chain_and_islands_get_none(spark, ei
 def test_a_chain_of_a_thousand_replays_takes_few_rounds(spark, monkeypatch, task_edges):
     chain = [replay(f"link{i:04}", [f"p{i}"], [f"p{i + 1}"], tier=None) for i in range(1000)]
     ends = [replay("low", ["p0"], [], tier=1), replay("high", ["p1000"], [], tier=22)]
-    rounds = []
-    for module, name in ((solver, "write_and_read"), (networks, "_without")):
-        step = getattr(module, name)
-        monkeypatch.setattr(module, name, lambda *arguments, step=step: rounds.append(1) or step(*arguments))
+    rounds, solve = [], networks.conjugate_gradient
+
+    def counted(step):
+        return lambda *arguments: rounds.append(1) or step(*arguments)
+
+    def counting_solve(system, multiply, *rest):
+        return solve(system, counted(multiply), *rest)
+
+    monkeypatch.setattr(networks, "_without", counted(networks._without))
+    monkeypatch.setattr(networks, "conjugate_gradient", counting_solve)
     spark.conf.set(TASK_EDGES, task_edges)
     try:
         found = rows_of(infer_tiers(table(spark, chain + ends)), "replay_id", "estimated_tier")
