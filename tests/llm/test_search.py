@@ -76,13 +76,22 @@ def test_shards_and_query_blocks_add_up_to_a_scan(spark):
     ([(0, [1.0])], []),
     ([(0, []), (1, [])], [(0, 1, 1, 0)]),
     ([(0, [128.0]), (1, [-128.0, 5.0]), (2, [32768.0])], [(0, 1, 2, 2**22), (0, 2, 1, -(2**14))]),
-    ([(0, [1.0, 2.0]), (1, [3.0]), (2, []), (None, [9.0]), (3, [1e30])], [(0, 1, 1, 3), (0, 2, 2, 0)]),
+    ([(0, [1.0, 2.0]), (1, [3.0]), (2, []), (None, [9.0])], [(0, 1, 1, 3), (0, 2, 2, 0)]),
+    ([(0, [256.0, 0.0]), (1, [2.56e9, 0.0]), (2, [128.0, 0.0])], [(0, 1, 1, 655_360_000_000), (0, 2, 2, 2**15)]),
+    ([(0, [1e30, 1e30, 3.0]), (1, [1e38, -1e38, 2.0])], [(0, 1, 1, 6)]),
+    ([(0, [1.0]), (9, [-1e30]), *((at, [1.0]) for at in range(1, 6))], [(0, at, at, 1) for at in range(1, 6)]),
 ])
 def test_few_short_and_unusable_vectors(spark, rows, expected):
     vectors = quantise(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
     assert rows_of(top_k(build_index(vectors), vectors.where("vec_id = 0"), 5)) == expected
 
 
+def test_a_best_score_beyond_64_bits_is_an_error_and_not_a_silent_loss(spark):
+    vectors = quantise(spark.createDataFrame([(0, [1.0]), (3, [1e30])], "vec_id long, embedding array<float>"))
+    with pytest.raises(Exception, match="vectors 0 and 3 exceeds 64 bits"):
+        top_k(build_index(vectors), vectors.where("vec_id = 0"), 5).collect()
+
+
 def test_the_query_matches_its_statement(spark, data_root, tmp_path):
     given = pq.read_table(data_root / "sf0.001" / "embeddings.parquet")
     unusable = [None, *([0.5] * 63 + [odd] for odd in (None, float("nan"), float("inf"), float("-inf")))]

@@ -15,6 +15,12 @@ import numpy as np
 NO_CHILD = -1
 NO_SCORE = -(2**63 - 1)
 
+# A score that 64 bits cannot hold is given as this number, with its sign.
+OVERFLOW = 2**63 - 2
+
+# Two vectors with squared norms below this have a score that fits.
+_LONG = 2.0**62
+
 # Rounding errors in distances stay below this share of the largest distance. Bounds are relaxed by it.
 _TOLERANCE = 1e-6
 _QUERIES_AT_ONCE = 128
@@ -35,6 +41,19 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
+def _wide_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact scores of vectors of any length. Only the long ones are multiplied as Python's unbounded integers."""
+    whole = np.frompyfunc(int, 1, 1)
+    long_queries, long_vectors = (_squared_norms(side) >= _LONG for side in (queries, vectors))
+    ordinary = np.where(long_vectors[:, None], 0, vectors).astype(np.int64)
+    scores = np.where(long_queries[:, None], 0, queries).astype(np.int64) @ ordinary.T
+    if long_queries.any():
+        scores[long_queries] = np.clip(whole(queries[long_queries]) @ whole(vectors).T, -OVERFLOW, OVERFLOW)
+    if long_vectors.any():
+        scores[:, long_vectors] = np.clip(whole(queries) @ whole(vectors[long_vectors]).T, -OVERFLOW, OVERFLOW)
+    return scores
+
+
 def _most_central(points: np.ndarray) -> int:
     return (points @ points.sum(axis=0)).argmax()
 
@@ -141,6 +160,17 @@ class MTree:
                     heapq.heappush(waiting, (bounds[near].min(), *visit))
         return leaders
 
+    def _every_leaf(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int) -> _Leaders:
+        """The search where a score may overflow, and so tells nothing about a distance."""
+        leaders = _Leaders(np.zeros(len(queries)), k)
+        for page in (page for page in self.pages if page.children[0] == NO_CHILD):
+            scores = _wide_scores(queries, page.vectors)
+            self.computed += scores.size
+            if own_ids is not None:
+                scores[own_ids[:, None] == page.ids] = NO_SCORE
+            leaders.offer(np.arange(len(queries)), page.ids, scores)
+        return leaders
+
     def search(
         self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +178,12 @@ class MTree:
 
         Entries with a query's id in `own_ids` are passed over. Queries near one another travel together.
         """
-        if _squared_norms(queries).max() * self.squared_norm < 2.0**104:
-            queries = queries.astype(np.float64)  # Still exact, and much faster to multiply.
+        longest = _squared_norms(queries).max()
+        if max(longest, self.squared_norm) >= _LONG:
+            leaders = self._every_leaf(queries, own_ids, k)
+            return leaders.ids, leaders.scores
+        # Doubles are much faster to multiply, and exact as long as a score has no more than 52 bits.
+        queries = queries.astype(np.float64 if longest * self.squared_norm < 2.0**104 else np.int64)
         order = np.argsort(self._scores(queries, self.pages[0].vectors).argmax(axis=1), kind="stable")
         ids, scores = np.empty((2, len(queries), k), np.int64)
         for block in np.array_split(order, math.ceil(len(order) / _QUERIES_AT_ONCE)):

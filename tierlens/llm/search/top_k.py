@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlens.distributed.staging import staged
-from tierlens.llm.search.mtree import NO_SCORE, MTree, Page
-from tierlens.llm.support.ragged import positions_within
+from tierlens.llm.search.mtree import NO_SCORE, OVERFLOW, MTree, Page
+from tierlens.llm.support.ragged import Ragged, positions_within
 
 SHARD_ROWS = 16_384
 PAGE_ENTRIES = 256
@@ -47,35 +47,37 @@ class VectorIndex:
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`(vec_id, vector)`, with each component x of `embedding` as the integer `floor(scale * x)`.
 
-    A row takes no part if its id or its vector is null, if a component is null or not finite, or if
-    the vector is so long (a norm of 2**31 after scaling) that scores might not fit into 64 bits.
-    Other columns are ignored.
+    The integers are held as doubles, which is exact at any size. A row takes no part if its id or its vector
+    is null, or if a component is null or not finite. Other columns are ignored.
     """
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62)).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    return embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < math.inf)).select(
+        F.col("vec_id").cast("long"), F.transform(scaled, whole).alias("vector")
     )
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows, padded with zeros."""
-    vectors = vectors.combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.repeat(np.arange(len(lengths)), lengths), positions_within(lengths)] = vectors.flatten()
+    vectors = Ragged.of_lists(vectors.combine_chunks())
+    matrix = np.zeros((len(vectors), vectors.lengths.max()), vectors.values.dtype)
+    matrix[vectors.owners(), positions_within(vectors.lengths)] = vectors.values
     return matrix
 
 
 def _pack(matrix: np.ndarray) -> bytes:
-    """A matrix in the .npy format, in the narrowest integers that hold it."""
-    narrowest = np.min_scalar_type(-1 - int(np.abs(matrix).max(initial=0)))
-    np.save(packed := io.BytesIO(), matrix.astype(narrowest))
+    """A matrix in the .npy format, in the narrowest integers that hold it, if any do."""
+    largest = int(np.abs(matrix).max(initial=0))
+    np.save(packed := io.BytesIO(), matrix.astype(np.min_scalar_type(-1 - largest)) if largest < 2**63 else matrix)
     return packed.getvalue()
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.load(io.BytesIO(packed.as_py())).astype(np.int64)
+    matrix = np.load(io.BytesIO(packed.as_py()))
+    return matrix.astype(np.result_type(matrix, np.int64))
 
 
 def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
@@ -129,7 +131,8 @@ def top_k(
     Ties go to the smaller `vec_id`. With fewer than `k` candidates all are returned, and an empty
     table on either side gives no rows. With `skip_own`, rows that have the query's id are no
     candidates. A shorter vector counts as padded with zeros. A repeated candidate takes a rank for
-    each copy; a repeated query is answered once.
+    each copy; a repeated query is answered once. Vectors of any length take part; the job fails
+    only if a score that it must return does not fit into 64 bits.
 
     Every tree meets every block of queries, so both travel as packed matrices, a block as one row.
     """
@@ -161,8 +164,10 @@ def top_k(
         .applyInArrow(search, from_arrow_schema(_HIT))
     )
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
+    too_large = F.raise_error(F.format_string("the score of vectors %s and %s exceeds 64 bits", "query_id", "vec_id"))
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(too_large)
     return (
         hits.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", score.alias("score"))
     )
