@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierlens.llm.privacy import lexicon
 from tierlens.llm.privacy.lexicon import GIVEN_NAMES, IBAN_COUNTRIES, STREET_WORDS, TITLES
 
 
@@ -30,6 +31,8 @@ _CARD_FORMS = [r"\d{15,16}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}
 _PHONE_FORMS = [
     r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
     r"(?=[(\d])(?<=\+\d{1,3}[ .-]?)(?:[ ()-]{0,2}\d){7,12}(?!\.\d)",
+    # Groups of digits with spaces between them are a number only outside a longer row of such groups.
+    r"(?=\d)(?<!\d )(?:\d{3} \d{3}[ -]\d{4}|0\d{1,4} \d{3,4} ?\d{3,4}|0[1-9](?: \d\d){4})(?![ .]\d)",
 ]
 _IBAN_FORMS = [
     rf"{_any_of(countries.split())}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items()
@@ -52,10 +55,13 @@ STREET_NAME = rf"{_START}(?:{_PROPER}(?={_JOINED})|{_PROPER_RUN})"
 SHAPES = {
     "email": Shape("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
     "secret": Shape(
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+        r"""(?i:password|passwd|passphrase|secret|token|(?:api|access|private|secret)[_-]?key)["']? ?"""
         r"""(?:= ?["']?|: ?["']|: ?(?=[^\s\d]{0,64}+\d))""",
         r"""(?=[^\s"']{0,8}[\p{L}\p{N}])[^\s"']{6,}+""",
     ),
+    "bearer_token": Shape("[Bb]earer ", r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{11,4096}[\w~+/-]"),
+    "url_password": Shape(r"[a-z][a-z\d+]{1,24}+://[^\s:/@]{0,64}+:", r"[^\s/@]{1,256}+@"),
+    "private_key": Shape("BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY-----", r"(?:[\w+/=\\\r\n]++|[:,] ?|-(?!-)){1,64}+"),
     "access_key": Shape(r"(?:AKIA|ASIA|gh[opsu]_|xox[abp]-|sk-(?=[\w-]{0,32}\d))", r"\w[\w-]{15,}+"),
     "web_token": Shape("eyJ", r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     "iban": Shape("", r"(?=[A-Z]{2}\d\d)" + _any_of(_IBAN_FORMS) + _END),
@@ -66,21 +72,45 @@ SHAPES = {
     "national_id": Shape("", r"\d{3}-\d{2}-\d{4}" + _END),
     "phone": Shape(r"(?:\+(?:1|\d{1,3}(?=[ .(-])|\d\d)[ .-]?)?", _any_of(_PHONE_FORMS) + _END),
     "street": Shape("", _any_of(_STREET_FORMS)),
+    "han_name": Shape("", rf"[{lexicon.HAN_SURNAMES}]\p{{IsHan}}{{1,2}}?(?={_any_of(lexicon.HAN_TITLES)}|{_END})"),
 }
 PUNCTUATED_KINDS = ("card", "iban", "mac", "national_id", "phone")
 CASELESS_KINDS = ("email", "ipv6", "mac")
 GIVEN_KINDS = ("female_name", "male_name")
+NAME_KINDS = ("surname", *GIVEN_KINDS)
 
 
 def _given_names(gender: str) -> list[str]:
     return [name for (_, its_gender), names in GIVEN_NAMES.items() if its_gender == gender for name in names]
 
 
-_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?+" + _END
+def _either_case(words: Iterable[str]) -> str:
+    """The words as they are given, or in capitals."""
+    return _any_of(spelling for word in words for spelling in (word, word.upper()))
+
+
+_WORD = r"(?:\p{Lu}['’](?=\p{Lu}))?+\p{Lu}(?:\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?+|\p{Lu}{1,30}+)" + _END
 _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
-_FULL_NAME = r"(?=\p{Lu}\p{Ll}{1,30}+\.?[ -]\p{Lu})" + _any_of([
-    rf"(?:{_any_of(_ALL_TITLES)}\.? ){{1,3}}{_WORD}(?:[ -]{_WORD}){{0,3}}",
-    rf"{_any_of(_given_names('female') + _given_names('male'))}(?:[ -]{_WORD}){{1,3}}",
+_NAME = rf"(?!{_either_case(lexicon.NOT_NAMES)}{_END}){_WORD}"
+_INITIALS, _PARTICLES = r"(?:\p{Lu}\. ?){1,3}+", rf"(?:{_any_of(lexicon.PARTICLES)}[ -]){{1,2}}"
+_NEXT_NAME = rf"[ -](?:{_INITIALS}|{_PARTICLES})?{_NAME}"
+_SURNAME_SHAPE = _any_of([
+    _either_case(lexicon.SURNAMES) + _END,
+    rf"\p{{Lu}}\p{{Ll}}{{2,20}}{_any_of(lexicon.SURNAME_ENDINGS)}{_END}",
+    r"(?:O['’]|Ma?c)\p{Lu}\p{Ll}",
+    r"(?:van|von|bin) ",
+    r"\p{Lu}\. \p{Lu}\p{Ll}",
+])
+
+# Every name starts like this, which spares most capitalised words the lists.
+_TWO_CAPITALS = rf"(?=\p{{Lu}}[\p{{L}}'’]{{1,40}}+(?:\.?[ -]\p{{Lu}}| {_PARTICLES}\p{{Lu}}))"
+_FULL_NAME = _TWO_CAPITALS + _any_of([
+    rf"(?:{_any_of(_ALL_TITLES)}\.? |{_either_case(_ALL_TITLES)}\. ){{1,3}}"
+    rf"(?:{_INITIALS}|{_PARTICLES})?{_WORD}(?:{_NEXT_NAME}){{0,3}}",
+    rf"{_either_case(_given_names('female') + _given_names('male'))}(?:{_NEXT_NAME}){{1,3}}",
+    rf"{_NAME}(?=(?:[ -]{_NAME})? {_SURNAME_SHAPE})(?:{_NEXT_NAME}){{1,3}}",
+    rf"(?<=(?i:\b{_any_of(lexicon.CUES_BEFORE)}),?\s){_NAME}(?:{_NEXT_NAME}){{1,3}}+(?! \p{{Lu}})",
+    rf"{_NAME}(?:{_NEXT_NAME}){{1,2}}(?= {_any_of(lexicon.CUES_AFTER)}{_END})",
 ])
 _STRUCTURED = [shape.label + shape.body for shape in SHAPES.values()]
 
@@ -97,20 +127,20 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def full_names(text: Column) -> Column:
-    """The runs of capitalised words that start with a title or a known given name."""
+    """The runs of capitalised words that a title, a known name, their shape or their context shows to be names."""
     return matches(text, _START + _FULL_NAME)
 
 
 def name_words(full_name: Column) -> Column:
-    """`(word, kind)` for each word of a full name but its title. The last word is the surname."""
-    words = F.filter(matches(full_name, _START + _WORD), lambda word: ~word.isin(_ALL_TITLES))
+    """`(word, kind)` for each word of a full name but its title, initials and particles. The last word is the surname."""
+    words = F.filter(matches(full_name, _START + _WORD), lambda word: ~F.initcap(word).isin(_ALL_TITLES))
 
     def kind(word: Column, at: Column) -> Column:
         known = F.when(at == F.size(words) - 1, "surname")
         for gender in ("female", "male"):
-            known = known.when(word.isin(_given_names(gender)), f"{gender}_name")
+            known = known.when(F.initcap(word).rlike(rf"^{_any_of(_given_names(gender))}$"), f"{gender}_name")
         for gender in ("female", "male"):
-            titled = full_name.rlike(rf"^{_any_of(TITLES[gender])}\.? ")
+            titled = full_name.rlike(rf"(?iu)^{_any_of(TITLES[gender])}\.? ")
             known = known.when(titled & (at == 0), f"{gender}_name")
         return known.otherwise("surname")
 
@@ -136,4 +166,5 @@ def label_of(mention: Column, kind: Column) -> Column:
 def canonical(body: Column, kind: Column) -> Column:
     """The same value for every spelling of an entity."""
     bare = F.when(kind.isin(*PUNCTUATED_KINDS), F.regexp_replace(body, r"\W", "")).otherwise(body)
-    return F.when(kind.isin(*CASELESS_KINDS), F.lower(bare)).when(kind.isNotNull(), bare)
+    folded = F.when(kind.isin(*CASELESS_KINDS), F.lower(bare)).when(kind.isin(*NAME_KINDS), F.initcap(bare))
+    return folded.when(kind.isNotNull(), bare)

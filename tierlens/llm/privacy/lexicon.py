@@ -4,11 +4,17 @@
 GIVEN_NAMES = {
     ("Latin", "female"): (
         "Alice Anna Camille Carmen Claire Elena Elizabeth Emily Emma Hannah Isabel Jane Jennifer Julia "
-        "Laura Linda Lucía Maria Marie María Mary Olivia Patricia Sarah Sophie Susan"
+        "Laura Linda Lucía Maria Marie María Mary Olivia Patricia Sarah Sophie Susan "
+        "Aisha Amanda Amina Amy Ana Angela Anita Anne Ashley Barbara Catherine Chiara Chloe Deborah Diana Eva "
+        "Fatima Francesca Giulia Helen Ingrid Jessica Karen Katarzyna Kate Leila Lisa Margaret Marta Mei Melissa "
+        "Michelle Monica Nancy Natalia Nicole Olga Priya Rachel Rebecca Rosa Sandra Sara Sofia Stephanie Sunita Yuki"
     ).split(),
     ("Latin", "male"): (
         "Carlos Charles Daniel David Felix Hans Jacques James Javier John Joseph José Juan Klaus Louis "
-        "Lukas Michael Miguel Oliver Paul Peter Pierre Richard Robert Thomas William"
+        "Lukas Michael Miguel Oliver Paul Peter Pierre Richard Robert Thomas William "
+        "Abdul Adam Ahmed Alexander Ali Amit Andrew Anthony Antonio Benjamin Brian Christopher Diego Edward Eric "
+        "Francisco George Giovanni Hassan Henry Hiroshi Ibrahim Ivan Jacob Jason Jean Jonathan Jorge Kenji Kevin "
+        "Lars Luis Manuel Marco Matthew Mohamed Mohammed Muhammad Omar Patrick Pedro Piotr Rahul Ryan Samuel Steven"
     ).split(),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
@@ -23,6 +29,38 @@ TITLES = {
     "any": "Dr Prof".split(),
 }
 
+# Common surnames, and the endings that mark many others.
+SURNAMES = (
+    "Adams Ahmed Ali Bernard Chen Clark Cohen Davies Davis Dubois Evans Fischer Garcia García Gupta Harris Huang "
+    "Hussain Jones Khan Kim Kumar Lee Lewis Li Liu Martin Meyer Miller Moore Murphy Müller Nguyen Patel Pereira "
+    "Roberts Rossi Santos Sato Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Wang Williams Zhang"
+).split()
+SURNAME_ENDINGS = "berg enko escu ez mann moto opoulos ov ova sen ska ski son stein vich wicz".split()
+
+# The commonest Chinese surnames, and the forms of address that follow a name.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑張劉陳楊黃趙吳孫"
+HAN_TITLES = "先生 女士 小姐 教授 医生".split()
+
+# The small words inside surnames.
+PARTICLES = "al bin da de del della den der di dos du el la le ten van von zu".split()
+
+# What stands just before or after the name of a person.
+CUES_BEFORE = (
+    "according to,author:,colleague,contact,dear,friend,interviewed,met,name is,name:,patient,regards,"
+    "signed by,sincerely,spoke to,spoke with,told,written by"
+).split(",")
+CUES_AFTER = "asked,died,explained,replied,said,says,told,was born,wrote".split(",")
+
+# Capitalised words that belong to no name, although they may stand beside one or look like one.
+NOT_NAMES = (
+    "After An And Ask At Before But By Call Contact Dear For From Hello Hi If In Later Meet My On Our Patient "
+    "Please So Thanks That The Then This To Today When While With Yesterday "
+    "Airport Bank Bay Center Centre City College Committee Company Corp Council County Court Department East Fort "
+    "Foundation Group Hospital Hotel House Inc Institute Island Lake License Ltd Ministry Mount Museum National New "
+    "North Office Police River Saint San Santa School South State States Times United University West "
+    "Lesson Person Poison Prison Reason Season Comparison"
+).split()
+
 # Words for a street, by where they stand: after its name, before it, or joined to its end.
 STREET_WORDS = {
     "after": "Avenue Ave Boulevard Blvd Lane Road Rd Street St".split(),
@@ -56,6 +94,13 @@ SURNAME_STYLES = [
     ("", _LATIN_STEMS, "berg bury by croft dale field ford ham ley more ton well wick wood worth".split()),
 ]
 
+# Once the lists are used up, names are built from these consonants and vowels, and an ending for each gender.
+NAME_SOUNDS = {
+    "Cyrillic": ("бвгдзклмнпрст", "аеиоу", {"female": "на", "male": "н"}),
+    "Greek": ("βγδζθκλμνπρστ", "αειο", {"female": "να", "male": "νος"}),
+    "Latin": ("bdfgjklmnprstvz", "aeiou", {"female": "na", "male": "no"}),
+}
+
 # A character that matches a pattern is replaced by one of those beside it. The first match counts.
 ALPHABETS = [
     (r"\p{N}", "0123456789"),

@@ -32,13 +32,14 @@ def _mentions(flagged: DataFrame) -> DataFrame:
     names = (
         flagged.select("row_id", F.explode("full_names").alias("name"))
         .select("row_id", F.inline(detection.name_words(F.col("name"))))
-        .groupBy("row_id", F.col("word").alias("mention"))
+        .groupBy("row_id", F.lower("word").alias("word"))
         .agg(F.min("kind").alias("name_kind"))
     )
     mention, kind = F.col("mention"), F.col("kind")
     found = flagged.select("row_id", F.posexplode(_at_mentions(detection.matches)).alias("place", "mention"))
     return (
-        found.join(names, ["row_id", "mention"], "left")
+        found.withColumn("word", F.lower(mention))
+        .join(names, ["row_id", "word"], "left")
         .withColumn("kind", F.coalesce("name_kind", detection.structured_kind(mention)))
         .withColumn("label", detection.label_of(mention, kind))
         .withColumn("body", F.substr(mention, F.length("label") + 1))
@@ -47,26 +48,20 @@ def _mentions(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _corpus_key(entities: DataFrame) -> str:
-    """A key that only someone who knows every original value can compute."""
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "kind", "value"))) for half in range(2)]
-    return entities.agg(F.concat_ws("-", *halves)).first()[0]
-
-
 def _respelled() -> Column:
     """The surrogate in the mention's own punctuation and case."""
     body, kind, surrogate = map(F.col, ("body", "kind", "surrogate"))
     punctuated = _interleave(F.split(body, r"\w"), detection.matches(surrogate, r"\w"))
     spelled = F.when(kind.isNull(), body).when(kind.isin(*detection.PUNCTUATED_KINDS), punctuated).otherwise(surrogate)
-    in_capitals = kind.isin(*detection.CASELESS_KINDS) & (body == F.upper(body))
+    in_capitals = kind.isin(*detection.CASELESS_KINDS, *detection.NAME_KINDS) & (body == F.upper(body))
     return F.concat("label", F.when(in_capitals, F.upper(spelled)).otherwise(spelled))
 
 
-def _edits(mentions: DataFrame, key: str | None) -> DataFrame:
+def _edits(mentions: DataFrame, key: str) -> DataFrame:
     """Per `row_id`, the `edits`: the new `text` and the `kind` of each of its mentions in order."""
     known, other_words = mentions.where("kind IS NOT NULL"), mentions.where("kind IS NULL")
     entities = staged(known.select("kind", "value").distinct(), "entities")
-    surrogates = surrogate_table(entities, key or _corpus_key(entities))
+    surrogates = surrogate_table(entities, key)
     edit = F.struct("place", _respelled().alias("text"), "kind")
     return (
         salted_lookup(known, surrogates, ["kind", "value"], ["row_id"])
@@ -82,20 +77,23 @@ def replace_personal_data(
     """Every row of `documents`, with surrogates for the personal data in its `text`.
 
     Replaced are e-mail, street, IP and hardware addresses, phone, card, bank account and national id
-    numbers, access keys, web tokens, assigned secrets, and names that start with a title or a known
-    given name. Once a document has named a person, each word of the name is replaced wherever it stands
-    in that document. An entity has the same surrogate throughout the corpus, however it is spelled, and
-    no two entities share one.
+    numbers, access and private keys, web and bearer tokens, passwords in URLs, assigned secrets, and the
+    names of `detection.full_names`. Once a document has named a person, each word of the name is replaced
+    wherever it stands capitalised in that document; initials and particles stay. An entity has the same
+    surrogate throughout the corpus, in its own punctuation and case, and no two entities share one.
 
-    Surrogates follow from `key`, else from the setting `spark.tierlens.surrogateSecret`, else from a
-    digest of all entities found. The key is part of the query plan and the originals are in the
-    checkpoint folder, so guard event logs and that folder like the corpus itself.
+    Surrogates follow from `key`, else from the setting `spark.tierlens.surrogateSecret`; one is required.
+    Under one key, two batches give an entity the same surrogate unless another entity of only one of them
+    draws it too. That is rare for long values, but usual for names. The key is part of the query plan, so
+    guard event logs like the corpus. The originals lie in scratch until a surrounding `scratch_scope` ends.
 
     A null or empty text stays as it is, as does any text without a mention. Texts of any length are
     searched whole. Ids play no part, so null and repeated ones and repeated rows are kept. No other
     column changes, except that an `n_chars` follows a rewritten text. If `report` names a column, it is
-    added or replaced, and lists the kind of each replaced mention.
+    added or replaced, and lists the kind of each replaced mention. An empty table stays empty.
     """
+    if not (key := key or documents.sparkSession.conf.get(SECRET, None)):
+        raise ValueError(f"surrogates need a secret key: pass one, or set {SECRET}")
     sensitive = F.coalesce(F.col("text").rlike(detection.ANYTHING), F.lit(False))
     flagged = materialize(
         documents.where(sensitive).select(
@@ -104,7 +102,6 @@ def replace_personal_data(
             F.array_distinct(detection.full_names(F.col("text"))).alias("full_names"),
         )
     )
-    key = key or documents.sparkSession.conf.get(SECRET, None)
     edits = _edits(staged(_mentions(flagged), "mentions"), key)
 
     none = F.array().cast("array<string>")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import measure
 from tierlens.distributed.staging import scratch_folder, write_and_read
-from tierlens.llm.privacy.detection import GIVEN_KINDS, STREET_NAME, matches
-from tierlens.llm.privacy.lexicon import ALPHABETS, GIVEN_NAMES, SURNAME_STYLES
+from tierlens.llm.privacy.detection import GIVEN_KINDS, NAME_KINDS, STREET_NAME, matches
+from tierlens.llm.privacy.lexicon import ALPHABETS, GIVEN_NAMES, HAN_SURNAMES, NAME_SOUNDS, SURNAME_STYLES
 
-# A format has only so many values. After this many collisions a surrogate starts to grow: a name by
-# a further part, anything else by a digit. That is why every entity finds one in a few attempts.
-_ATTEMPTS_PER_NAME_PART = 3
+# After this many collisions a name is no longer taken from a list but built from syllables, one more at each
+# attempt. Any other format has only so many values, and gains a digit at each attempt once they seem used up.
+_ATTEMPTS_FROM_LISTS = 3
 _ATTEMPTS_IN_FORMAT = 8
 
+_HAN_CODES = range(0x4E00, 0x9FA6)
+
 # The range of an address octet of any length, then of one, two and three digits.
 _OCTET_LOWS, _OCTET_ENDS = [0, 1, 10, 100], [256, 10, 100, 256]
 
@@ -92,18 +94,42 @@ def _ipv4(value: Column, seed: Column, attempt: Column) -> Column:
 
 
 def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
-    def part(number: Column) -> Column:
-        given = [
-            F.when((kind == f"{gender}_name") & value.rlike(rf"^\p{{Is{script}}}"), _pick(names, seed, number))
-            for (script, gender), names in GIVEN_NAMES.items()
-        ]
-        family = [
-            F.when(value.rlike(pattern), F.concat(_pick(stems, seed, number), _pick(endings, number, seed)))
-            for pattern, stems, endings in SURNAME_STYLES
-        ]
-        return F.coalesce(*given, *family)
+    """One capitalised word in the script of `value`, and of its gender."""
+
+    def syllables(consonants: str, vowels: str) -> Column:
+        def syllable(at: Column) -> Column:
+            return F.concat(_pick(consonants, seed, at), _pick(vowels, at, seed))
+
+        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), attempt), syllable), ""))
+
+    def written_in(script: str) -> Column:
+        return F.lit(True) if script == "Latin" else value.rlike(rf"^\p{{Is{script}}}")
+
+    listed = attempt < _ATTEMPTS_FROM_LISTS
+    built = F.coalesce(*(F.when(written_in(script), syllables(*sounds[:2])) for script, sounds in NAME_SOUNDS.items()))
+    given = [
+        F.when(
+            (kind == f"{gender}_name") & written_in(script),
+            F.when(listed, _pick(GIVEN_NAMES[script, gender], seed)).otherwise(ending),
+        )
+        for script, (_, _, endings) in NAME_SOUNDS.items()
+        for gender, ending in endings.items()
+    ]
+    family = [
+        F.when(value.rlike(pattern), F.concat_ws("", F.when(listed, _pick(stems, seed)), _pick(endings, seed, seed)))
+        for pattern, stems, endings in SURNAME_STYLES
+    ]
+    return F.concat_ws("", F.when(~listed, built), F.coalesce(*given, *family))
+
+
+def _han_name(value: Column, seed: Column) -> Column:
+    """A common surname, and as many further characters as before."""
+
+    def character(at: Column) -> Column:
+        return F.decode(F.unhex(F.hex(_HAN_CODES.start + _draw(len(_HAN_CODES), seed, at))), "UTF-16BE")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), attempt, F.lit(_ATTEMPTS_PER_NAME_PART)), part), "-")
+    given = F.array_join(F.transform(F.sequence(F.lit(2), F.length(value)), character), "")
+    return F.concat(_pick(HAN_SURNAMES, seed), given)
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -121,8 +147,9 @@ def _proposal_steps(key: str) -> list[dict[str, Column]]:
     host, top_level = (F.regexp_extract(value, r"(@.*)(\..*)", group) for group in (1, 2))
     domain = F.concat(_scramble(host, F.col("host_seed"), F.lit(False)), top_level)
     surrogate = (
-        F.when(kind.isin("surname", *GIVEN_KINDS), F.col("name"))
+        F.when(kind.isin(*NAME_KINDS), F.col("name"))
         .when(kind == "street", _street(value, F.col("name"), seed))
+        .when(kind == "han_name", _han_name(scrambled, seed))
         .when(kind == "iban", _iban(value, scrambled))
         .when(kind == "email", F.concat(scrambled, domain))
         .when(kind == "card", _card(value, scrambled))
@@ -135,7 +162,7 @@ def _proposal_steps(key: str) -> list[dict[str, Column]]:
         "hexadecimal": kind.isin("ipv6", "mac") | value.rlike(r"^\p{XDigit}{16,}+\W*+$"),
     }
     scrambling = _scramble(F.concat(growth, own), seed, F.col("hexadecimal"))
-    naming = F.when(kind.isin("street", "surname", *GIVEN_KINDS), _name(kind, value, seed, attempt))
+    naming = F.when(kind.isin("street", *NAME_KINDS), _name(kind, value, seed, attempt))
     return [seeds, {"scrambled": scrambling, "name": naming}, {"surrogate": surrogate}]
 
 

@@ -3,6 +3,8 @@
 Tokenizer files are taken from the folder that the environment variable TOKENIZER_DIR names.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tierlens.llm.archives.writer import write_packages
 from tierlens.llm.dedup.near_duplicates import DedupSettings, find_near_duplicates
 from tierlens.llm.packing.retrieval import pack_by_retrieval
 from tierlens.llm.packing.sequences import cut_pieces, pack_pieces, pool_count
-from tierlens.llm.privacy.replacement import replace_personal_data
+from tierlens.llm.privacy.replacement import SECRET, replace_personal_data
 from tierlens.llm.quality.classifier import THRESHOLD, quality_score, train_classifier
 from tierlens.llm.search.top_k import build_index, quantise, top_k
 from tierlens.llm.sharding import assign_shards
@@ -22,6 +24,8 @@ from tierlens.llm.tokens.files import tokenizer_file
 from tierlens.llm.tokens.piece_codec import encode_documents
 from tierlens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -114,10 +118,17 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret, or else a public key that is only good for trying things out."""
+    if not (key := spark.conf.get(SECRET, None)):
+        log.warning("%s is not set, so anyone can test guesses against these surrogates", SECRET)
+    return key or "public trial key"
+
+
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and the kinds that were replaced."""
     documents = Tables(spark, data_dir).spread("documents").select("doc_id", "text")
-    replaced = replace_personal_data(documents, report="kinds")
+    replaced = replace_personal_data(documents, surrogate_key(spark), report="kinds")
     return replaced.withColumn("n_replaced", F.size("kinds").cast("long"))
 
 
