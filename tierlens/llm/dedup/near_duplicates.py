@@ -44,6 +44,7 @@ def find_near_duplicates(documents: DataFrame, settings: DedupSettings = DedupSe
     fewer words than a shingle is one shingle. A null, empty or blank text has none, is linked with
     nothing and is kept. Texts of any length are read whole. Repeated rows are repeated in the result.
     A row with a null `doc_id` is kept only if its group has no id at all. Other columns are ignored.
+    An empty table gives no rows.
     """
     return _decisions(documents, settings).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -135,6 +135,7 @@ def encode_documents(documents: DataFrame, model_path: str | Path, threads: int
     `parity` says that the rebuilt tokenizer needed no correction, and `round_trip` that the ids decode
     to the text. Null and empty texts have no ids. Bytes that are not UTF-8 count as U+FFFD. Rows are
     independent and nothing is shuffled, so repeats stay. Columns with the three names are replaced.
+    An empty table stays empty.
     """
     codec = _codec(documents, model_path)
 
