@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in four stages.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER --conf spark.tierlens.surrogateSecret=KEY \\
+        corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. Its result is written as
 Parquet and read again as the next stage's `docs`, so a lost executor costs only part of one stage. Stages
 apply the library's tuning where the session has no setting of its own, which keeps Arrow batches small.
+A stage's own scratch is released as soon as its result is written.
 """
 
 import argparse
@@ -12,12 +14,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.distributed.staging import scratch_folder, write_and_read
+from tierlens.distributed.staging import scratch_folder, scratch_scope, write_and_read
 from tierlens.llm.dedup.near_duplicates import drop_near_duplicates
 from tierlens.llm.packing.sequences import pack_documents
 from tierlens.llm.privacy.replacement import replace_personal_data
 from tierlens.llm.quality.classifier import filter_by_quality, train_classifier
-from tierlens.llm.queries import PACKING_TOKENIZER, held_out
+from tierlens.llm.queries import PACKING_TOKENIZER, held_out, surrogate_key
 from tierlens.llm.tokens.files import tokenizer_file
 from tierlens.session import get_spark, tune
 from tierlens.sources.tables import Tables
@@ -27,6 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what a classifier fitted to the folder's `labels` rejects. Without labels, everything stays.
 
     Null texts are scored as empty. Repeated rows share their verdict, and all columns are kept.
+    An empty table stays empty.
     """
     labels = Tables(tune(spark), sf_dir)["labels"].where(~held_out())
     return filter_by_quality(docs, train_classifier(docs, labels))
@@ -35,21 +38,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles overlap by 80%, keep the least `doc_id`, once.
 
-    Null and blank texts are in no group and stay. All columns are kept.
+    Null and blank texts are in no group and stay. All columns are kept, and an empty table stays empty.
     """
     tune(spark)
     return drop_near_duplicates(docs)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row and column stays, null texts included."""
-    return replace_personal_data(docs)
+    """Put surrogates in place of personal data.
+
+    Every row and column stays, null texts included, and an empty table stays empty.
+    """
+    return replace_personal_data(docs, surrogate_key(spark))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its token ids and its place in a sequence of 2048.
 
     A null or empty text is the end id alone. Columns other than `doc_id` and `text` are left behind.
+    An empty table gives no rows.
     """
     tune(spark)
     packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
@@ -69,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "pipeline")
     docs = Tables(spark, sf_dir).spread("documents")
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
@@ -78,7 +86,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(get_spark(), arguments.data_dir).write.parquet(arguments.output)
+    with scratch_scope(spark := get_spark()):
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
