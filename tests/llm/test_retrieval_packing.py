@@ -10,17 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.building import rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, document_table, documents, odd_rows, prose, write_folder
 from tierlens.llm.packing.bm25 import CorpusStatistics, InvertedIndex, terms_of
 from tierlens.llm.packing.retrieval import fill_windows, pack_by_retrieval, with_shards
-from tierlens.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER, retrieval_packs
+from tierlens.llm.queries import WORD_TOKENIZER, retrieval_packs
 from tierlens.llm.tokens.files import tokenizer_file
-from tierlens.llm.tokens.word_ends import WordEndEncoder, fastest_encoding
 
 END = 2
 
@@ -36,11 +33,6 @@ def ids_of(path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def encode(path):
-    return fastest_encoding(path.read_bytes())
-
-
 def on_topic(number: int, topics: int) -> str:
     """Common words mixed with those of the topic that the number selects."""
     draw = random.Random(number)
@@ -69,31 +61,21 @@ def windows_of(pieces: list[tuple], capacity: int) -> list[list]:
     return list(windows.values())
 
 
-FRAGMENTS = st.sampled_from([*" \n\t,.'x7É\u0301", "'s", "'LL", "Word", "ΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>"])
-
-
-@settings(max_examples=300, deadline=None, database=None)
-@given(texts=st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1))
-def test_words_encoded_apart_give_the_ids_of_the_whole_text(encode, ids_of, texts):
-    assert [ids.tolist() for ids in encode(pa.array(texts))] == list(map(ids_of, texts))
-
-
-def test_only_a_word_end_vocabulary_takes_the_short_cut(encode):
-    assert isinstance(encode.__self__, WordEndEncoder)
-    assert not isinstance(fastest_encoding(tokenizer_file(PACKING_TOKENIZER).read_bytes()).__self__, WordEndEncoder)
-
-
-def test_a_shards_index_scores_by_the_statistics_of_the_whole_corpus(spark):
+def test_a_shards_index_scores_by_the_statistics_of_the_whole_corpus(spark, monkeypatch):
+    monkeypatch.setattr("tierlens.llm.packing.bm25._FEWEST_PRUNED", 0)
     texts = [*AWKWARD_TEXTS, *(on_topic(number, 9) for number in range(50)), *(prose(seed, 25) for seed in range(9))]
     corpus = CorpusStatistics(documents(spark, enumerate(texts)))
     index, expected = InvertedIndex(terms_of(pa.array(texts[:40])), corpus), plain_scores(texts)
-    for seed in range(40):
-        assert index.scores(seed) == pytest.approx(expected[seed][:40], rel=1e-4)
+    for unused in (np.arange(40) % step == 0 for step in (1, 2, 4)):
+        for seed in range(40):
+            scores = np.where(unused, expected[seed][:40], -np.inf)
+            assert index.neighbours(seed, unused) == pytest.approx(scores, rel=1e-4)
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_the_one_that_overflows_is_the_next_seed():
     nearness = {0: [9, 1, 0, 5, 7, 0, 0], 3: [9, 0, 0, 9, 9, 0, 2], 1: [0] * 7}
-    order = fill_windows([4, 1, 1, 15, 3, 1, 8], lambda seed: np.array(nearness.pop(seed)), capacity=10)
+    lengths = [4, 1, 1, 15, 3, 1, 8]
+    order = fill_windows(lengths, lambda seed, unused: np.where(unused, nearness.pop(seed), -np.inf), capacity=10)
     assert order.tolist() == [0, 4, 3, 6, 1, 2, 5] and not nearness
 
 

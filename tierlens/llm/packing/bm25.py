@@ -23,9 +23,13 @@ _COUNTER_BITS = 22
 _STRIPES = 64
 
 # A term in more than this share of a shard's documents gets a full row of weights instead of a list.
-_DENSE_SHARE = 1 / 8
+_DENSE_SHARE = 1 / 16
 _FEWEST_DENSE = 8
 
+# The lists are rid of used documents whenever only this share of theirs is left, unless those are few anyway.
+_PRUNED_AT = 0.65
+_FEWEST_PRUNED = 256
+
 # Texts are cut into terms in portions that stay in the processor's cache.
 _CACHE_BYTES = 2**18
 
@@ -53,12 +57,12 @@ def _stripes(numbers: Iterable[int], counters: Iterable[np.ndarray]) -> Iterator
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's document frequencies in stripes. A last stripe holds its numbers of documents and of terms."""
-    counters, sizes = np.zeros(2**_COUNTER_BITS, np.int32), np.zeros(2, np.int64)
+    """A task's document frequencies in stripes. A last stripe holds its numbers of documents, terms and bytes."""
+    counters, sizes = np.zeros(2**_COUNTER_BITS, np.int32), np.zeros(3, np.int64)
     for texts in (batch["text"][slab] for batch in batches for slab in slabs(batch["text"])):
         terms = terms_of(texts)
         np.add.at(counters, counter_of(terms.distinct().values), np.int32(1))
-        sizes += len(terms), len(terms.values)
+        sizes += len(terms), len(terms.values), len(Ragged.of_texts(texts).values)
     if sizes[0]:
         yield from _stripes(range(_STRIPES + 1), [*counters.reshape(_STRIPES, -1), sizes])
 
@@ -72,16 +76,16 @@ def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class CorpusStatistics:
-    """The number of `documents`, their `mean_length` in terms, and each term's inverse document frequency."""
+    """The number of `documents`, their `text_bytes` and `mean_length` in terms, and the rarity of each term."""
 
     def __init__(self, documents: DataFrame) -> None:
         layout = "stripe long, counts binary"
         partial = documents.select("text").mapInArrow(_count_terms, layout)
         stripes = partial.repartition("stripe").mapInArrow(_add_stripes, layout).toArrow().sort_by("stripe")
-        counts = np.frombuffer(b"".join(stripes["counts"].to_pylist()) or bytes(16), "<i8")
-        self.documents, self.terms = counts[-2:].tolist()
-        self.mean_length = max(self.terms, 1) / max(self.documents, 1)
-        holders = np.minimum(counts[:-2], self.documents).astype(np.float32)
+        counts = np.frombuffer(b"".join(stripes["counts"].to_pylist()) or bytes(24), "<i8")
+        self.documents, terms, self.text_bytes = counts[-3:].tolist()
+        self.mean_length = max(terms, 1) / max(self.documents, 1)
+        holders = np.minimum(counts[:-3], self.documents).astype(np.float32)
         self._rarities = np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
 
     def rarity(self, terms: np.ndarray) -> np.ndarray:
@@ -106,7 +110,8 @@ class InvertedIndex:
         occurrences = occurrences.view("<u8").ravel()
         occurrences.sort()
         firsts, frequencies = _runs_of(occurrences)
-        self._holders, posted = occurrences[firsts].view("<u4").reshape(-1, 2).T
+        holders, posted = occurrences[firsts].view("<u4").reshape(-1, 2).T
+        self._holders = holders.astype(np.intp)
         self._starts, self._lengths = _runs_of(posted)
         self._vocabulary = posted[self._starts]
 
@@ -120,14 +125,28 @@ class InvertedIndex:
         self._rows = np.zeros((np.count_nonzero(common), size), np.float32)
         for row, start, length in zip(self._rows, self._starts[common], self._lengths[common]):
             row[self._holders[start : start + length]] = self._weights[start : start + length]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the query that has each distinct term of document `seed`."""
+        self._keep(~np.repeat(common, self._lengths))
+        self._listed = size
+
+    def _keep(self, flags: np.ndarray) -> None:
+        kept = np.flatnonzero(flags)
+        bounds = offsets_of(flags)[np.append(self._starts, len(flags))]
+        self._starts, self._lengths = bounds[:-1], np.diff(bounds)
+        self._holders, self._weights = self._holders.take(kept), self._weights.take(kept)
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """The BM25 score of each `unused` document for the distinct terms of document `seed`; else minus infinity.
+
+        A used document must stay so, since such documents are dropped from the lists from time to time.
+        """
+        if (left := np.count_nonzero(unused)) < _PRUNED_AT * self._listed and left > _FEWEST_PRUNED:
+            self._keep(unused[self._holders])
+            self._listed = left
         own = np.sort(self._terms.values[self._terms.offsets[seed] : self._terms.offsets[seed + 1]])
         asked = np.searchsorted(self._vocabulary, own[_runs_of(own)[0]])
-        rows = self._row_of[asked]
-        starts, lengths = self._starts[asked[rows < 0]], self._lengths[asked[rows < 0]]
+        rows, lengths = self._row_of[asked], self._lengths[asked]
         offsets = offsets_of(lengths)
-        entries = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-        listed = np.bincount(self._holders[entries], self._weights[entries], len(self._terms))
-        return listed + self._rows[rows[rows >= 0]].sum(axis=0)
+        entries = np.arange(offsets[-1]) + np.repeat(self._starts[asked] - offsets[:-1], lengths)
+        listed = np.bincount(self._holders.take(entries), self._weights.take(entries), len(unused))
+        dense = np.bincount(rows[rows >= 0], minlength=len(self._rows)).astype(np.float32) @ self._rows
+        return np.where(unused, listed + dense, -np.inf)

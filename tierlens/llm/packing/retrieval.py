@@ -21,8 +21,8 @@ from tierlens.distributed.joins import lookup
 from tierlens.llm.packing.bm25 import CorpusStatistics, InvertedIndex, terms_of
 from tierlens.llm.support.batches import by_slabs, group_bounds, per_worker, whole_groups
 from tierlens.llm.support.ragged import Ragged, offsets_of
+from tierlens.llm.tokens.merging import MergingEncoder
 from tierlens.llm.tokens.threads import limit_threads
-from tierlens.llm.tokens.word_ends import fastest_encoding
 
 CAPACITY = 4096
 
@@ -47,26 +47,27 @@ def key_terms(terms: Ragged, corpus: CorpusStatistics) -> np.ndarray:
     return keys
 
 
-def fill_windows(lengths: list[int], scores: Callable[[int], np.ndarray], capacity: int) -> np.ndarray:
+def fill_windows(lengths: list[int], neighbours: Callable[[int, np.ndarray], np.ndarray], capacity: int) -> np.ndarray:
     """The order in which to lay documents end to end, so that each window follows its seed with neighbours.
 
     The document that overflows a window opens the next and is its seed. After an exact fit the first unused
-    one is. Neighbours come by falling `scores(seed)`, and equal ones, related or not, by rising number.
+    one is. Others come by falling score in `neighbours(seed, unused)`, and equal ones, related or not, by number.
     """
-    barred, order, filled = np.zeros(len(lengths)), [], 0
+    unused, order, filled = np.ones(len(lengths), bool), [], 0
 
     def place(document: int) -> int:
-        barred[document] = -np.inf
+        unused[document] = False
         order.append(document)
         return lengths[document]
 
     while len(order) < len(lengths):
         if filled == 0:
-            filled = place(int(barred.argmax()))
+            filled = place(int(unused.argmax()))
         else:
-            nearness = scores(order[-1])
+            scores = neighbours(order[-1], unused)
             while filled < capacity and len(order) < len(lengths):
-                filled += place(int((nearness + barred).argmax()))
+                filled += place(int(scores.argmax()))
+                scores[order[-1]] = -np.inf
         filled %= capacity
     return np.array(order)
 
@@ -107,7 +108,7 @@ def with_shards(documents: DataFrame, corpus: Broadcast, shard_bytes: int) -> Da
     heavier is dealt out by `draw` to as many shards as it needs. Only such cells are looked up.
     """
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    cells = max(1, math.ceil((documents.agg(F.sum(weight)).first()[0] or 0) / shard_bytes))
+    cells = max(1, math.ceil((corpus.value.text_bytes + _ROW_BYTES * corpus.value.documents) / shard_bytes))
     rows = documents.withColumns({"cell": F.pmod(F.hash(_key_term(corpus)), F.lit(cells)), "draw": F.xxhash64("*")})
     parts = rows.groupBy("cell").agg(F.round(F.sum(weight) / shard_bytes).cast("long").alias("parts"))
     part = F.pmod("draw", F.coalesce("parts", F.lit(1)))
@@ -135,13 +136,14 @@ def pack_by_retrieval(
     """
     spark, documents = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), "text")
     corpus = spark.sparkContext.broadcast(CorpusStatistics(documents))
-    encoding = per_worker(spark, fastest_encoding, Path(tokenizer_path).read_bytes())
+    encoder = per_worker(spark, MergingEncoder, Path(tokenizer_path).read_bytes())
 
     def pack_shard(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = encoding()(rows["text"])
-        tokens = Ragged(np.insert(ids.values.astype("<u4"), ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
+        ids = encoder().encode(rows["text"])
+        little_endian = ids.values.astype("<u4", copy=False)
+        tokens = Ragged(np.insert(little_endian, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
         index = InvertedIndex(terms_of(rows["text"]), corpus.value)
-        order = fill_windows(tokens.lengths.tolist(), index.scores, capacity)
+        order = fill_windows(tokens.lengths.tolist(), index.neighbours, capacity)
         return _pieces(rows["doc_id"], tokens, order, rows["shard"][0].as_py(), capacity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
