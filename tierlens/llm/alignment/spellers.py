@@ -12,14 +12,11 @@ from sentencepiece import SentencePieceProcessor
 
 from tierlens.llm.support.batches import per_worker
 from tierlens.llm.support.ragged import Ragged
-from tierlens.llm.tokens.encoder import Encoder
+from tierlens.llm.tokens.merging import HIDDEN_BYTES, MergingEncoder
 from tierlens.llm.tokens.piece_codec import safe_cuts
 from tierlens.llm.tokens.piece_model import BYTE, METASPACE, PieceModel, without_dummy_prefix
 from tierlens.llm.tokens.word_cache import WordCache, join_lists
 
-# The bytes that a byte-level vocabulary writes as themselves. The others take code points from 256 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 @dataclass(frozen=True)
 class Speller:
@@ -40,11 +37,9 @@ def spaced(texts: pa.Array) -> pa.Array:
 
 def byte_level_speller(definition: bytes) -> Speller:
     """From a byte-level `tokenizer.json`. The strings of special tokens are plain text."""
-    encoder = Encoder(definition, specials_as_text=True)
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    unhide = dict(enumerate(hidden, 256))
+    encoder = MergingEncoder(definition, specials_as_text=True)
     entries = map(encoder.tokenizer.id_to_token, range(max(encoder.tokenizer.get_vocab().values()) + 1))
-    spellings = [(entry or "").translate(unhide).encode("latin-1", "replace") for entry in entries]
+    spellings = [(entry or "").translate(HIDDEN_BYTES).encode("latin-1", "replace") for entry in entries]
     for number, token in encoder.tokenizer.get_added_tokens_decoder().items():
         spellings[number] = token.content.encode()
     return Speller(lambda texts: encoder.encode(spaced(texts)), pa.array(spellings, pa.large_binary()))
