@@ -50,7 +50,7 @@ def test_a_file_without_a_chosen_row_is_not_opened_again(spark, tmp_path):
 
 def test_with_broadcasting_off_no_body_is_in_any_exchange(odd, as_if_large, monkeypatch, capsys):
     def explained(action, frame_of):
-        return lambda self, *arguments, **named: frame_of(self).explain("formatted") or action(self, *arguments, **named)
+        return lambda self, *given, **named: frame_of(self).explain("formatted") or action(self, *given, **named)
 
     monkeypatch.setattr(DataFrame, "checkpoint", explained(DataFrame.checkpoint, lambda frame: frame))
     monkeypatch.setattr(DataFrameWriter, "parquet", explained(DataFrameWriter.parquet, lambda writer: writer._df))
@@ -61,4 +61,5 @@ def test_with_broadcasting_off_no_body_is_in_any_exchange(odd, as_if_large, monk
 
     plans = capsys.readouterr().out
     exchanged = re.findall(r"^\(\d+\) \w*Exchange\nInput.*", plans, re.MULTILINE)
-    assert "body#" in plans and exchanged and not [columns for columns in exchanged if re.search("body#|blue#", columns)]
+    assert "body#" in plans and exchanged
+    assert not [columns for columns in exchanged if re.search("body#|blue#", columns)]

@@ -16,10 +16,10 @@ def _ties() -> Column:
     """One row per way in which a player row can be tied to another of its playlist. Equal structs are tied."""
     match, nothing = F.nullif("match_guid", F.lit("")), F.lit("")
     keys = [(F.col("replay_id"), nothing), (match, nothing), (nothing, F.col("player_id")), (match, F.col("player_id"))]
-    ties = (
-        F.when(game.isNotNull(), F.struct(F.lit(kind).alias("kind"), "playlist_id", game.alias("game"), who.alias("who")))
-        for kind, (game, who) in zip(_TIES, keys)
-    )
+    ties = []
+    for kind, (game, who) in zip(_TIES, keys):
+        tie = F.struct(F.lit(kind).alias("kind"), "playlist_id", game.alias("game"), who.alias("who"))
+        ties.append(F.when(game.isNotNull(), tie))
     return F.explode(F.array_compact(F.array(*ties))).alias("tie")
 
 
