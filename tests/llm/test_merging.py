@@ -14,7 +14,7 @@ from tierlens.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER
 from tierlens.llm.tokens.files import tokenizer_file
 from tierlens.llm.tokens.merging import MergingEncoder
 
-FRAGMENTS = st.sampled_from([*" \n\t,.'ax7Éİ́", "'s", "'LL", "Word", "ΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>"])
+FRAGMENTS = st.sampled_from([*" \n\t,.'ax7Éİ\u0301", "'s", "'LL", "Word", "ΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>"])
 
 
 def assert_same_ids(encoder, tokenizer, texts):

@@ -105,7 +105,8 @@ def with_shards(documents: DataFrame, corpus: Broadcast, shard_bytes: int) -> Da
     """`(doc_id, text, shard, draw)`, where `draw` is a hash of the row.
 
     Key terms are hashed to cells of about a shard each. A cell that a common term or a mass of copies makes
-    heavier is dealt out by `draw` to as many shards as it needs. Only such cells are looked up.
+    heavier is dealt out by `draw` to as many shards as it needs. Only such cells are looked up. Rows that
+    agree in both id and text stay together, so give a mass of copies distinct ids.
     """
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     cells = max(1, math.ceil((corpus.value.text_bytes + _ROW_BYTES * corpus.value.documents) / shard_bytes))

@@ -132,7 +132,7 @@ def full_names(text: Column) -> Column:
 
 
 def name_words(full_name: Column) -> Column:
-    """`(word, kind)` for each word of a full name but its title, initials and particles. The last word is the surname."""
+    """`(word, kind)` for each word of a full name but its title, initials and particles. The last is the surname."""
     words = F.filter(matches(full_name, _START + _WORD), lambda word: ~F.initcap(word).isin(_ALL_TITLES))
 
     def kind(word: Column, at: Column) -> Column:
