@@ -5,14 +5,16 @@ a 32-bit hash.
 """
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tierlens.llm.support.batches import by_slabs, slabs
 from tierlens.llm.support.ragged import Ragged, offsets_of
-from tierlens.llm.support.words import token_hashes
+from tierlens.llm.support.words import mix
 
 # The customary parameters of BM25: how soon a term's frequency saturates, and how much length counts.
 K1, B = 1.2, 0.75
@@ -35,11 +37,22 @@ _CACHE_BYTES = 2**18
 
 
 def _slab_terms(texts: pa.Array) -> pa.ListArray:
-    content = Ragged.of_texts(texts)
-    letters = (content.values | 0x20) - np.uint8(ord("a")) < 26
-    inside = letters | (content.values - np.uint8(ord("0")) < 10) | (content.values >= 0x80)
-    lowered = Ragged(content.values | (letters.view(np.uint8) << 5), content.offsets)
-    return token_hashes(lowered, inside).to_lists(np.uint32)
+    content = Ragged.of_texts(pc.binary_replace_slice(texts, 0, 0, b" "))
+    data = np.concatenate([content.values, np.zeros(8, np.uint8)])
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
+    inside = letters | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    data |= letters.view(np.uint8) << 5
+    starts, stops = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
+    eights, lengths = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)), stops - starts
+
+    # The first and the last eight bytes cover nearly every term. The rare longer one is hashed by itself.
+    hashes = (eights[starts] << (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] += mix(eights[stops[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    view, spans = memoryview(data), zip(starts[longest].tolist(), stops[longest].tolist())
+    hashes[longest] = [crc32(view[start:stop]) for start, stop in spans]
+    return Ragged(mix(hashes), np.searchsorted(starts, content.offsets)).to_lists(np.uint32)
 
 
 def terms_of(texts: pa.Array) -> Ragged:
@@ -126,7 +139,7 @@ class InvertedIndex:
         for row, start, length in zip(self._rows, self._starts[common], self._lengths[common]):
             row[self._holders[start : start + length]] = self._weights[start : start + length]
         self._keep(~np.repeat(common, self._lengths))
-        self._listed = size
+        self._listed = np.arange(size)
 
     def _keep(self, flags: np.ndarray) -> None:
         kept = np.flatnonzero(flags)
@@ -139,14 +152,16 @@ class InvertedIndex:
 
         A used document must stay so, since such documents are dropped from the lists from time to time.
         """
-        if (left := np.count_nonzero(unused)) < _PRUNED_AT * self._listed and left > _FEWEST_PRUNED:
+        if (left := np.count_nonzero(unused)) < _PRUNED_AT * len(self._listed) and left > _FEWEST_PRUNED:
             self._keep(unused[self._holders])
-            self._listed = left
+            columns = np.flatnonzero(unused[self._listed])
+            self._rows, self._listed = self._rows.take(columns, axis=1), self._listed[columns]
         own = np.sort(self._terms.values[self._terms.offsets[seed] : self._terms.offsets[seed + 1]])
         asked = np.searchsorted(self._vocabulary, own[_runs_of(own)[0]])
         rows, lengths = self._row_of[asked], self._lengths[asked]
         offsets = offsets_of(lengths)
         entries = np.arange(offsets[-1]) + np.repeat(self._starts[asked] - offsets[:-1], lengths)
-        listed = np.bincount(self._holders.take(entries), self._weights.take(entries), len(unused))
-        dense = np.bincount(rows[rows >= 0], minlength=len(self._rows)).astype(np.float32) @ self._rows
-        return np.where(unused, listed + dense, -np.inf)
+        scores = np.zeros(len(unused), np.float32)
+        scores[self._listed] = np.bincount(rows[rows >= 0], minlength=len(self._rows)).astype(np.float32) @ self._rows
+        np.add.at(scores, self._holders.take(entries), self._weights.take(entries))
+        return np.where(unused, scores, -np.inf)

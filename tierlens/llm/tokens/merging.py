@@ -106,6 +106,7 @@ class MergingEncoder(Encoder):
             may_cut[:, list(b" \n")] = True
             may_cut[:, list(b",.")] = [[bytes([byte]).isalnum()] for byte in range(256)]
             self._cache = WordCache(self.encode_words, may_cut)
+            self._cache.releases_memory = False
         before = r"[ \n]?" if self._marks_ends else " ?"
         self._plain = rf"\A(?P<word>{before}[{''.join(letters)}]{{1,{_LONGEST_PLAIN}}})"
         self.merges = Merges(model)

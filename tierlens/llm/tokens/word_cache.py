@@ -34,6 +34,9 @@ class WordCache:
     `may_cut[a, b]` says whether a text may be cut between the bytes `a` and `b`, for `b` in `WORD_STARTS`.
     """
 
+    # A caller that releases memory when its task ends can save mapping it anew for every lookup.
+    releases_memory = True
+
     def __init__(self, encode: Callable[[list[str]], pa.Array], may_cut: np.ndarray) -> None:
         self._encode = encode
         self._may_cut = may_cut
@@ -74,5 +77,6 @@ class WordCache:
         words, bounds = self._cut(Ragged.of_texts(texts))
         coded = words.dictionary_encode()
         values = self._values_of(coded.dictionary).take(coded.indices)
-        release_memory()
+        if self.releases_memory:
+            release_memory()
         return values, bounds
