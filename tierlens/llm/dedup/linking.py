@@ -3,6 +3,7 @@
 Documents with equal shingle sets become one node first. Then each node is checked against two
 bucket leaders, which joins a large group of near copies at linear cost. Last, every bucket that
 still holds several components is searched in full, in tiles of bounded size, so no candidate is lost.
+Where a bucket holds very many, a prefix filter first spares the pairs that cannot be similar.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tierlens.distributed.components import connected_components
 from tierlens.distributed.staging import staged
 from tierlens.llm.dedup.minhash import MinHash, band_of, bucket_key
+from tierlens.llm.dedup.prefixes import sift
 from tierlens.llm.dedup.tiles import TILE, Matcher
 from tierlens.llm.support.skew import fetch_wide, salted_join, salted_lookup
 
@@ -18,6 +20,9 @@ BLOCK_BYTES = 4 * 2**20
 
 _LEADERS_PER_NODE = 2
 
+# A bucket with more components than this is crowded: filtering its pairs is cheaper than comparing them.
+_CROWD = 64
+
 # Added to a text's length, so that a block of short texts is bounded in rows too.
 _ROW_BYTES = 4096
 
@@ -66,31 +71,55 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     ).withColumns({"component": F.col("node"), "band": F.lit(0)})
 
 
-def _open_members(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of buckets that hold several components; `inside` marks the heaviest component's.
-
-    A large group of near copies crowds a bucket in almost every band. It meets the outsiders of all
-    those buckets in one `pooled` bucket per leader, and only the outsiders stay in their own.
-    """
-    members = staged(members.join(nodes, "node"), "labelled")
-    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+def _open_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The buckets with a pair left to compare, their `heaviest` component, and whether it is `heavy`: over a block."""
+    weights = members.groupBy("bucket", "component").agg(
+        F.sum("weight").alias("weight"), F.bool_or("passive").alias("some"), F.bool_and("passive").alias("every")
+    )
     buckets = weights.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("heaviest"),
-        (F.max("weight") > block_bytes).alias("crowded"),
+        (F.max("weight") > block_bytes).alias("heavy"),
         F.count("*").alias("components"),
+        F.bool_or("some").alias("any_passive"),
+        F.bool_and("every").alias("all_passive"),
     )
-    crowded, pooled = F.col("crowded"), F.col("pooled")
-    inside = F.col("component") == F.col("heaviest")
+    return staged(buckets.where("components > 1 AND NOT all_passive").drop("all_passive"), "census")
+
+
+def _sides(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of `buckets`, where those marked `inside` need not meet one another.
+
+    A large group of near copies fills a bucket in almost every band. It meets the outsiders of all
+    those buckets in one `pooled` bucket per leader, and only the outsiders stay in their own. Passive
+    members count as inside too, so they also meet the heaviest component's active ones in the pool.
+    """
+    heavy, pooled, passive = map(F.col, ("heavy", "pooled", "passive"))
+    in_heaviest = F.col("component") == F.col("heaviest")
+    in_pool = heavy | (F.col("any_passive") & (in_heaviest != passive))
     bucket = F.when(pooled, bucket_key(0, "leader", "heaviest")).otherwise(F.col("bucket"))
+    inside = in_heaviest | (passive & ~pooled)
     return (
-        salted_lookup(members, buckets.where("components > 1"), ["bucket"], ["node"], "inner")
+        salted_lookup(members, buckets, ["bucket"], ["node"], "inner")
         .withColumn("pooled", F.explode(F.lit([False, True])))
-        .where(F.when(pooled, crowded).otherwise(~(crowded & inside)))
+        .where(F.when(pooled, in_pool).otherwise(~(heavy & in_heaviest)))
         .select(bucket.alias("bucket"), pooled, "node", "component", "weight", inside.alias("inside"))
-        .distinct()
     )
 
 
+def _open_members(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, matcher: Matcher, block_bytes: int
+) -> DataFrame:
+    """The `_sides` of all buckets that hold several components, the crowded ones after sifting."""
+    members = staged(members.withColumn("passive", F.lit(False)), "labelled")
+    buckets, crowded = _open_buckets(members, block_bytes), F.col("components") > _CROWD
+    sides = _sides(members, buckets.where(~crowded))
+    if not buckets.where(crowded).isEmpty():
+        crowds = staged(salted_lookup(members, buckets.where(crowded), ["bucket"], ["node"], "inner"), "crowds")
+        sifted = sift(crowds, sets, texts, matcher)
+        sides = sides.union(_sides(sifted, _open_buckets(sifted, block_bytes)))
+    return sides.distinct()
+
+
 def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles that hold every pair of `_open_members` that is still to be compared.
 
@@ -106,6 +135,7 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     last_partner = F.when(inside, outer).otherwise(outer + inner) - 1
     return (
         salted_lookup(members, blocks, ["bucket"], ["node"], "inner")
+        .where(first_partner <= last_partner)
         .withColumn("block", F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
         .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"left": F.least(block, "partner"), "right": F.greatest(block, "partner")})
@@ -161,8 +191,8 @@ def link_documents(documents: DataFrame, matcher: Matcher, block_bytes: int = BL
         F.least("weight", F.lit(block_bytes)).alias("weight"),
         F.coalesce("component", "node").alias("component"),
     )
-    tiles = _remaining_tiles(_open_members(members, nodes, block_bytes), block_bytes)
-    other_links = _verified_links(tiles, sets, texts, matcher)
+    still_open = _open_members(members.join(nodes, "node"), sets, texts, matcher, block_bytes)
+    other_links = _verified_links(_remaining_tiles(still_open, block_bytes), sets, texts, matcher)
 
     groups = _group_ids(sets, connected_components(first_links.union(other_links)))
     return salted_lookup(sketches, groups, ["set_digest"], ["row_hash"]).select(
