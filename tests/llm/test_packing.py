@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import defaultdict
@@ -6,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -125,5 +127,23 @@ def test_packing_ignores_the_layout_and_takes_a_crowded_pool_in_parts(spark):
     assert count_gapless_sequences(packed(2), 100) < 8_300
 
 
+def test_repacking_saves_the_room_that_the_pools_leave_and_keeps_all_columns(spark):
+    pieces = spark.range(600).selectExpr("id AS pool", "'extra' AS row", "1 AS `a.b`", "id * 37 % 40 + 1 AS length")
+    packed = pack_pieces(pieces, pools=12, capacity=200).cache()
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset", "gap"]
+    assert rows_of(packed, "pool", "row", "length") == rows_of(pieces, "pool", "row", "length")
+    assert count_gapless_sequences(packed, 200) == math.ceil(15 * sum(range(1, 41)) / 200)
+    packed.unpersist()
+
+
+@pytest.mark.parametrize("effort, sequences, gap", [(0, 4, 1), (None, 3, 0)])
+def test_the_gap_tells_a_search_that_was_cut_short_from_a_finished_one(spark, effort, sequences, gap):
+    pieces = spark.createDataFrame(pa.table({"length": [10, 5, 4, 3, 3, 3, 2]}))
+    packed = pack_pieces(pieces, pools=1, capacity=10, effort=effort)
+    best = len(complete_bins([10, 5, 4, 3, 3, 3, 2], 10, math.inf))
+    assert count_gapless_sequences(packed, 10) == sequences == best + gap
+    assert set(rows_of(packed, "gap")) == {(gap,)}
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(queries.PACKING_TOKENIZER)).count() == 0

@@ -118,7 +118,7 @@ class Stock:
             if seen < _FILLINGS_AT_ONCE:
                 return
 
-    def completions(self, effort: int) -> Iterator[Bin]:
+    def completions(self, effort: float) -> Iterator[Bin]:
         """Each undominated bin around the largest item. While one is current, its items are out of stock."""
         anchor = self.largest(self.capacity)
         self.take([anchor])
@@ -130,7 +130,7 @@ class Stock:
         self.put([anchor])
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, effort: int) -> list[Bin]:
+def complete_bins(sizes: Sequence[int], capacity: int, effort: float) -> list[Bin]:
     """Pack sizes from 1 to `capacity` into as few bins as can be found by enumerating `effort` fillings.
 
     Best fit gives the first incumbent, so the result is never worse. A branch is cut when its waste

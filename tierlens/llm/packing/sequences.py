@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tierlens.llm.packing.bin_completion import complete_bins
-from tierlens.llm.support.batches import group_bounds, per_worker, slabs
+from tierlens.distributed.staging import staged
+from tierlens.llm.packing.bin_completion import Stock, complete_bins
+from tierlens.llm.support.batches import group_bounds, per_worker, release_memory, slabs
 from tierlens.llm.support.ragged import Ragged, offsets_of, positions_within
 from tierlens.llm.tokens.encoder import Encoder
 from tierlens.llm.tokens.threads import limit_threads
@@ -28,8 +29,12 @@ POOL_DOCUMENTS = 8192
 EFFORT = 40
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_PLACE = ["sequence_id", "offset", "gap"]
 _POOL_SHIFT = 32
 
+# This many pools put their emptiest sequences together, to be packed once more as one pool.
+_POOLS_REPACKED = 32
+
 
 def _pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
     totals = tokens.lengths + 1
@@ -67,24 +72,31 @@ def cut_pieces(
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, _PIECE)
 
 
-def _place(lengths: np.ndarray, capacity: int, effort: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence, counted from 0, and the offset of each piece."""
-    bins = complete_bins(lengths.tolist(), capacity, effort * len(lengths))
+def _place(lengths: np.ndarray, capacity: int, effort: int | None) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sequence, counted from 0, and the offset of each piece, and a lower bound on the number of sequences."""
+    bins = complete_bins(lengths.tolist(), capacity, math.inf if effort is None else effort * len(lengths))
+    fewest = len(bins) if effort is None else Stock(lengths.tolist(), capacity).fewest_bins()
     sizes = np.fromiter(chain.from_iterable(bins), np.int64)
     counts = np.fromiter(map(len, bins), np.int64)
     starts = offsets_of(sizes)[:-1]
     offsets = starts - np.repeat(starts[offsets_of(counts)[:-1]], counts)
     slots = np.empty(len(lengths), np.int64)
     slots[np.argsort(lengths, kind="stable")] = np.argsort(sizes, kind="stable")
-    return np.repeat(np.arange(len(bins)), counts)[slots], offsets[slots]
+    return np.repeat(np.arange(len(bins)), counts)[slots], offsets[slots], fewest
+
+
+def _loosest(sequences: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Flag the pieces of the emptiest sequences, as many as one pool may hand on."""
+    loads, counts = np.bincount(sequences, lengths), np.bincount(sequences)
+    order = np.argsort(loads, kind="stable")
+    within_share = offsets_of(counts[order])[:-1] < POOL_DOCUMENTS // _POOLS_REPACKED
+    return np.isin(sequences, order[within_share & (loads[order] < capacity)])
 
 
-def _problems(
-    batches: Iterator[pa.RecordBatch], most_pieces: int
-) -> Iterator[tuple[int, int, pa.Table]]:
+def _problems(batches: Iterator[pa.RecordBatch], most_pieces: float) -> Iterator[tuple[int, int, pa.Table]]:
     """Each pool's rows, at most `most_pieces` at a time, with the pool and how many came before them."""
     parts = (
-        (batch["pool"][start].as_py(), batch[start:stop].drop_columns("pool"))
+        (batch["pool"][start].as_py(), batch[start:stop])
         for batch in batches
         for start, stop in pairwise(group_bounds(batch, ["pool"]).tolist())
     )
@@ -97,46 +109,102 @@ def _problems(
                 rows, before = rows[most_pieces:], before + most_pieces
             held = rows.to_batches()
         yield pool, before, rows
+        release_memory()
 
 
-def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY, effort: int = EFFORT) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with a `length` from 1 to `capacity`.
+def _placed(rows: pa.Table, **columns: np.ndarray | int) -> list[pa.RecordBatch]:
+    numbers = {name: np.full(len(rows), values, np.int64) for name, values in columns.items()}
+    return pa.table({"row": rows["row"], "length": rows["length"], **numbers}).to_batches()
 
-    Pieces are dealt by hash into `pools`, each a fair sample of the corpus, which are packed side by
-    side after one shuffle. The result does not depend on how the input is partitioned. All other
-    columns travel along, so drop `ids` first if only the plan is wanted.
-    """
-    pieces = pieces.drop("pool", "sequence_id", "offset")
-    layout = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+
+def _layout(rows: DataFrame, *numbers: str) -> StructType:
+    return StructType([rows.schema["row"], *(StructField(name, LongType()) for name in ("length", *numbers))])
+
+
+def _pack_pools(pieces: DataFrame, pools: int, capacity: int, effort: int | None, most_pieces: int) -> DataFrame:
+    """Each piece as a `row` with its place, and the `pool` in which it is packed again, or -1."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool, before, rows in _problems(batches, 2 * POOL_DOCUMENTS):
-            sequences, offsets = _place(rows["length"].to_numpy(), capacity, effort)
-            rows = rows.append_column("sequence_id", pa.array((pool << _POOL_SHIFT) + before + sequences))
-            yield from rows.append_column("offset", pa.array(offsets)).to_batches()
+        for pool, before, rows in _problems(batches, most_pieces):
+            lengths = rows["length"].to_numpy()
+            sequences, offsets, fewest = _place(lengths, capacity, effort)
+            next_pool = (pool // _POOLS_REPACKED << _POOL_SHIFT) + before
+            yield from _placed(
+                rows,
+                sequence_id=(pool << _POOL_SHIFT) + before + sequences,
+                offset=offsets,
+                gap=sequences.max() + 1 - fewest,
+                pool=np.where(_loosest(sequences, lengths, capacity), next_pool, -1),
+            )
 
     # Pools are few and heavy, so they are dealt in turn; hashing would give some task several.
     tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    draw = F.xxhash64(*pieces.columns)
+    rows, draw = pieces.select(F.struct("*").alias("row"), "length"), F.xxhash64("row")
     return (
-        pieces.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int"))
+        rows.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int"))
         .repartitionById(tasks, "pool")
         .sortWithinPartitions("pool", "length", draw)
-        .mapInArrow(pack, layout)
+        .mapInArrow(pack, _layout(rows, *_PLACE, "pool"))
     )
 
 
+def _repack(loose: DataFrame, capacity: int, effort: int | None) -> DataFrame:
+    """Pack the whole sequences of each `pool` again, under their old ids. They stay as they are unless one is saved."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, rows in _problems(batches, math.inf):
+            places, offsets = rows["sequence_id"].to_numpy(), rows["offset"].to_numpy()
+            sequences, new_offsets, fewest = _place(rows["length"].to_numpy(), capacity, effort)
+            if sequences.max() + 1 < len(old_ids := np.unique(places)):
+                places, offsets = old_ids[sequences], new_offsets
+            yield from _placed(rows, sequence_id=places, offset=offsets, gap=len(np.unique(places)) - fewest)
+
+    ordered = loose.repartition("pool").sortWithinPartitions("pool", "sequence_id", "offset")
+    return ordered.mapInArrow(pack, _layout(loose, *_PLACE))
+
+
+def pack_pieces(
+    pieces: DataFrame,
+    pools: int,
+    capacity: int = CAPACITY,
+    effort: int | None = EFFORT,
+    most_pieces: int = 2 * POOL_DOCUMENTS,
+) -> DataFrame:
+    """Add `sequence_id`, `offset` and `gap` to pieces with a `length` from 1 to `capacity`.
+
+    Pieces are dealt by hash into `pools`, each a fair sample of the corpus, which are packed side by
+    side after one shuffle; a pool of more than `most_pieces` counts as several. Every pool ends with
+    some room to spare, so the emptiest sequences of several pools are then packed again together.
+
+    The search enumerates `effort` fillings a piece. `gap` is the most sequences that a longer one could
+    save in the piece's last pool, so 0 proves that pool optimal. With an effort of None every search runs
+    to its end, which can take exponential time; with a single pool the whole packing is then optimal.
+
+    The result does not depend on how the input is partitioned. Columns with the three names are
+    replaced. All others travel along, so drop `ids` first if only the plan is wanted.
+    """
+    placed = _pack_pools(pieces.drop(*_PLACE), pools, capacity, effort, most_pieces)
+    if pools > 1:
+        placed = staged(placed, "pools")
+        placed = placed.where("pool < 0").drop("pool").union(_repack(placed.where("pool >= 0"), capacity, effort))
+    return placed.select("row.*", *_PLACE)
+
+
 def pool_count(documents: DataFrame) -> int:
     """Enough pools for these documents, each of which has at most one piece that is not full."""
     return max(1, math.ceil(documents.count() / POOL_DOCUMENTS))
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str | Path,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    effort: int | None = EFFORT,
 ) -> DataFrame:
-    """Every piece of `cut_pieces` with its place in a sequence. An empty table gives no rows."""
+    """Every piece of `cut_pieces` with its place by `pack_pieces`. An empty table gives no rows."""
     pieces = cut_pieces(documents, tokenizer_path, capacity, end_id)
-    return pack_pieces(pieces, pool_count(documents), capacity)
+    return pack_pieces(pieces, pool_count(documents), capacity, effort)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
