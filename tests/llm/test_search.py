@@ -7,6 +7,7 @@ from tests.building import rows_of
 from tests.comparing import assert_same_table
 from tests.llm.corpus import run_statement, write_folder
 from tierlens.llm import queries, statements
+from tierlens.llm.search.cells import Cells, choose_pivots, nearest_pivots
 from tierlens.llm.search.mtree import NO_CHILD, MTree
 from tierlens.llm.search.top_k import build_index, quantise, top_k
 
@@ -71,6 +72,35 @@ def test_shards_and_query_blocks_add_up_to_a_scan(spark):
     assert rows_of(top_k(index, table.where("vec_id % 9 = 0"), 3, block_queries=5)) == expected
 
 
+def test_clustered_vectors_in_many_shards_need_a_small_share_of_a_scan(spark):
+    vectors, ids = clustered(np.random.default_rng(2), 8000), list(range(8000))
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "vector": vectors.tolist()}))
+    index, computed = build_index(table, shard_rows=125, page_entries=32), spark.sparkContext.accumulator(0)
+    found = top_k(index, table.where("vec_id % 50 = 0"), 5, block_queries=40, computed=computed).collect()
+    assert sorted(map(tuple, found)) == [
+        (query, rank, *hit)
+        for query in ids[::50]
+        for rank, hit in enumerate(scan(ids, vectors, vectors[query], query, 5), 1)
+    ]
+    assert index.cells.first_shards[-1] > 40 and 0 < computed.value < 0.1 * 160 * 8000
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_floor_hides_no_vector_that_reaches_it(shape):
+    vectors = SHAPES[shape](np.random.default_rng(3))
+    ids, asked = np.arange(len(vectors)), vectors[::10]
+    tree = MTree.load(ids, vectors, page_entries=8)
+    best, scores = tree.search(asked, 5)
+    assert np.array_equal(tree.search(asked, 5, floors=scores[:, -1])[0], best)
+
+    pivots = choose_pivots(vectors[::3], 12)
+    cell_of, distances = nearest_pivots(vectors, pivots)
+    radii = np.array([distances[cell_of == cell].max(initial=0) for cell in range(len(pivots))])
+    cells = Cells(pivots, radii, np.arange(len(pivots) + 1))
+    for cell in range(len(pivots)):
+        assert cells.may_gain(asked, scores[:, -1], cell)[(cell_of[best] == cell).any(axis=1)].all()
+
+
 @pytest.mark.parametrize("rows, expected", [
     ([], []),
     ([(0, [1.0])], []),

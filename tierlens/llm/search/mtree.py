@@ -72,11 +72,12 @@ def _split(points: np.ndarray, parts: int, random: np.random.Generator) -> list[
 class _Leaders:
     """The best `k` entries so far of each query, and the distance within which a rival must lie."""
 
-    def __init__(self, base: np.ndarray, k: int) -> None:
+    def __init__(self, base: np.ndarray, k: int, floors: np.ndarray) -> None:
         self.base = base
         self.scores = np.full((len(base), k), NO_SCORE)
         self.ids = np.zeros((len(base), k), np.int64)
         self.reach = np.full(len(base), np.inf)
+        self._narrow(np.arange(len(base)), floors[:, None])
 
     def distances(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self.base[queries, None] - 2.0 * scores, 0))
@@ -89,8 +90,11 @@ class _Leaders:
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
         self.scores[queries] = np.take_along_axis(scores, best, axis=1)
-        last = self.distances(queries, self.scores[queries, -1:])[:, 0]
-        self.reach[queries] = last + _TOLERANCE * np.sqrt(self.base[queries])
+        self._narrow(queries, self.scores[queries, -1:])
+
+    def _narrow(self, queries: np.ndarray, least_scores: np.ndarray) -> None:
+        reach = self.distances(queries, least_scores)[:, 0] + _TOLERANCE * np.sqrt(self.base[queries])
+        self.reach[queries] = np.minimum(self.reach[queries], reach)
 
 
 class MTree:
@@ -130,9 +134,9 @@ class MTree:
         self.computed += len(queries) * len(vectors)
         return (queries @ vectors.T.astype(queries.dtype)).astype(np.int64)
 
-    def _best_first(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int) -> _Leaders:
+    def _best_first(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int, floors: np.ndarray) -> _Leaders:
         """Visit pages by rising lower bound, each once, with those of the queries that still need it."""
-        leaders = _Leaders(_squared_norms(queries) + self.squared_norm, k)
+        leaders = _Leaders(_squared_norms(queries) + self.squared_norm, k, floors)
         zeros = np.zeros(len(queries))
         waiting = [(0.0, 0, np.arange(len(queries)), zeros, zeros)]
         while waiting:
@@ -162,7 +166,7 @@ class MTree:
 
     def _every_leaf(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int) -> _Leaders:
         """The search where a score may overflow, and so tells nothing about a distance."""
-        leaders = _Leaders(np.zeros(len(queries)), k)
+        leaders = _Leaders(np.zeros(len(queries)), k, np.full(len(queries), NO_SCORE))
         for page in (page for page in self.pages if page.children[0] == NO_CHILD):
             scores = _wide_scores(queries, page.vectors)
             self.computed += scores.size
@@ -172,12 +176,14 @@ class MTree:
         return leaders
 
     def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, floors: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per query the `k` best ids and their scores, ties to the smaller id, padded with `NO_SCORE`.
 
         Entries with a query's id in `own_ids` are passed over. Queries near one another travel together.
+        Entries that score less than a query's number in `floors` may be missing.
         """
+        floors = np.full(len(queries), NO_SCORE) if floors is None else floors
         longest = _squared_norms(queries).max()
         if max(longest, self.squared_norm) >= _LONG:
             leaders = self._every_leaf(queries, own_ids, k)
@@ -187,6 +193,6 @@ class MTree:
         order = np.argsort(self._scores(queries, self.pages[0].vectors).argmax(axis=1), kind="stable")
         ids, scores = np.empty((2, len(queries), k), np.int64)
         for block in np.array_split(order, math.ceil(len(order) / _QUERIES_AT_ONCE)):
-            leaders = self._best_first(queries[block], None if own_ids is None else own_ids[block], k)
+            leaders = self._best_first(queries[block], None if own_ids is None else own_ids[block], k, floors[block])
             ids[block], scores[block] = leaders.ids, leaders.scores
         return ids, scores

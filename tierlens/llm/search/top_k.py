@@ -1,23 +1,35 @@
-"""Exact top-k search: an M-tree per shard of the vectors, each met by every block of the queries."""
+"""Exact top-k search: an M-tree per shard of nearby vectors, and queries that visit only the shards they need.
+
+A query searches its home shard first. The k-th score there is its floor: elsewhere it skips every shard,
+page and entry that the triangle inequality puts below that.
+"""
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tierlens.distributed.ordered import overall_totals
 from tierlens.distributed.staging import staged
+from tierlens.llm.search.cells import Cells, choose_pivots, fitted, nearest_pivots
 from tierlens.llm.search.mtree import NO_SCORE, OVERFLOW, MTree, Page
-from tierlens.llm.support.ragged import Ragged, positions_within
+from tierlens.llm.support.ragged import Ragged, offsets_of, positions_within
 
 SHARD_ROWS = 16_384
 PAGE_ENTRIES = 256
 BLOCK_QUERIES = 16_384
 
+# Pivots are chosen from a sample of this many vectors for each. They decide the cost of a search, never its result.
+MOST_CELLS = 1024
+SAMPLE_PER_CELL = 16
+
 _PAGE = pa.schema({
     "shard": pa.int32(),
     "page": pa.int32(),
@@ -27,21 +39,22 @@ _PAGE = pa.schema({
     "radii": pa.list_(pa.float64()),
     "children": pa.list_(pa.int64()),
 })
+_PER_QUERY = ["query_id", "query_hash", "home", "floor"]
 _BLOCK = pa.schema({
     "block": pa.int32(),
+    "shards": pa.list_(pa.int32()),
     "vectors": pa.binary(),
-    "ids": pa.list_(pa.int64()),
-    "hashes": pa.list_(pa.int64()),
+    **dict.fromkeys(_PER_QUERY, pa.list_(pa.int64())),
 })
 _HIT = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], pa.int64()))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """One row per page of the trees of shards 0 to `shards - 1`. The table can be stored and reused."""
+    """One row per page of the shards' trees, and the cells that say where each shard lies."""
 
     pages: DataFrame
-    shards: int
+    cells: Cells
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -86,12 +99,40 @@ def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
+def _draw() -> Column:
+    return F.xxhash64("vec_id", "vector")
+
+
+def _pivots(vectors: DataFrame, shard_rows: int) -> np.ndarray:
+    rows = vectors.count()
+    count = min(max(1, math.ceil(rows / shard_rows)), MOST_CELLS)
+    wanted = count * SAMPLE_PER_CELL
+    thinned = vectors.where(F.pmod(_draw(), F.lit(max(1, rows // (2 * wanted)))) == 0)
+    sample = thinned.orderBy(_draw()).limit(wanted).select("vector").toArrow()
+    return choose_pivots(_matrix(sample["vector"]), count) if len(sample) else np.zeros((1, 0))
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _into_shards(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, Cells]:
+    """Give each vector a `shard` of its nearest pivot's cell. A crowded cell is dealt by hash to as many as it needs."""
+    pivots = _pivots(vectors, shard_rows)
+
+    @F.arrow_udf("cell long, distance double")
+    def nearest(vector: pa.Array) -> pa.Array:
+        found = nearest_pivots(_matrix(pa.chunked_array([vector])), pivots)
+        return pa.StructArray.from_arrays(found, ["cell", "distance"])
+
+    placed = vectors.select("vec_id", "vector", nearest("vector").alias("nearest"))
+    placed = staged(placed.select("vec_id", "vector", "nearest.*"), "cells")
+    one_row_per_cell = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
+    used, sizes, radii = (column.to_numpy() for column in one_row_per_cell.columns)
+    parts = np.zeros(len(pivots), np.int64)
+    parts[used] = np.maximum(np.round(sizes / shard_rows), 1)
+    first, count = (
+        F.get(F.from_json(F.lit(str(numbers.tolist())), "array<int>"), F.col("cell").cast("int"))
+        for numbers in (offsets_of(parts), parts)
+    )
+    shard = (first + F.pmod(_draw(), count)).cast("int")
+    return placed.select("vec_id", "vector", shard.alias("shard")), Cells(pivots[used], radii, offsets_of(parts[used]))
 
 
 def build_index(
@@ -100,7 +141,6 @@ def build_index(
     """Index every row of `quantise`, in trees of about `shard_rows` vectors."""
     if page_entries < 2:
         raise ValueError("a page needs room for two entries")
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
 
     def load(rows: pa.Table) -> pa.Table:
         shard, rows = rows["shard"][0].as_py(), rows.sort_by("vec_id")
@@ -111,8 +151,9 @@ def build_index(
         ]
         return pa.Table.from_pylist(pages, _PAGE)
 
-    by_shard = vectors.select("vec_id", "vector", _deal(shards).alias("shard")).groupBy("shard")
-    return VectorIndex(staged(by_shard.applyInArrow(load, from_arrow_schema(_PAGE)), "pages"), shards)
+    sharded, cells = _into_shards(vectors, shard_rows)
+    pages = _spread_groups(sharded, "shard").applyInArrow(load, from_arrow_schema(_PAGE))
+    return VectorIndex(staged(pages, "pages"), cells)
 
 
 def _open_tree(pages: pa.Table) -> MTree:
@@ -123,46 +164,90 @@ def _open_tree(pages: pa.Table) -> MTree:
     ])
 
 
-def top_k(
-    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = BLOCK_QUERIES
-) -> DataFrame:
-    """`(query_id, rank, vec_id, score)`: the `k` highest inner products of each quantised query.
+def _in_blocks(queries: DataFrame, cells: Cells, block_queries: int) -> DataFrame:
+    """The distinct queries with their `home` shard and a `block` that they share with queries from nearby."""
 
-    Ties go to the smaller `vec_id`. With fewer than `k` candidates all are returned, and an empty
-    table on either side gives no rows. With `skip_own`, rows that have the query's id are no
-    candidates. A shorter vector counts as padded with zeros. A repeated candidate takes a rank for
-    each copy; a repeated query is answered once. Vectors of any length take part; the job fails
-    only if a score that it must return does not fit into 64 bits.
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = cells.home_shards(_matrix(pa.chunked_array([batch["vector"]])), batch["draw"].to_numpy())
+            yield batch.append_column("home", pa.array(homes))
 
-    Every tree meets every block of queries, so both travel as packed matrices, a block as one row.
-    """
-    queries = staged(queries.select("vec_id", "vector").distinct(), "queries")
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    asked = queries.select("vec_id", "vector").distinct().select(
+        F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query_hash"), "vector", _draw().alias("draw")
+    )
+    located = staged(asked.mapInArrow(locate, f"{asked.schema.toDDL()}, home long"), "queries")
+    block = F.expr(f"int(position div {block_queries})").alias("block")
+    return overall_totals(located, ["home", "draw"]).select("query_id", "query_hash", "vector", "home", block)
+
+
+def _hits(
+    index: VectorIndex, queries: DataFrame, k: int, skip_own: bool, computed: Accumulator | None, at_home: bool
+) -> DataFrame:
+    """The best `k` hits that reach a query's `floor`, from its home shard or else from each of the others."""
+    cells = index.cells
 
     def gather(rows: pa.Table) -> pa.Table:
-        ids, hashes = ([rows[name].to_numpy()] for name in ("vec_id", "query_hash"))
-        return pa.table([rows["block"][:1], [_pack(_matrix(rows["vector"]))], ids, hashes], schema=_BLOCK)
+        vectors, facts = _matrix(rows["vector"]), {name: rows[name].to_numpy() for name in _PER_QUERY}
+        shards = np.unique(facts["home"]) if at_home else cells.shards_in_reach(vectors, facts["floor"])
+        if computed is not None:
+            computed.add(len(vectors) * len(cells.pivots))
+        block = {"block": rows["block"][0].as_py(), "shards": shards.astype(np.int32), "vectors": _pack(vectors)}
+        return pa.Table.from_pylist([block | facts], _BLOCK)
 
     def search(pages: pa.Table, block: pa.Table) -> pa.Table:
         if not len(pages) or not len(block):
             return _HIT.empty_table()
-        query_ids, hashes = (block[name][0].values.to_numpy() for name in ("ids", "hashes"))
+        shard, vectors = pages["shard"][0].as_py(), _unpack(block["vectors"][0])
+        query_ids, hashes, homes, floors = (block[name][0].values.to_numpy() for name in _PER_QUERY)
+        asking = np.flatnonzero(homes == shard if at_home else (homes != shard) & cells.may_gain(vectors, floors, shard))
+        if not len(asking):
+            return _HIT.empty_table()
         tree = _open_tree(pages)
-        width = tree.pages[0].vectors.shape[1]
-        vectors = _unpack(block["vectors"][0])[:, :width]
-        vectors = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
-        ids, scores = tree.search(vectors, k, query_ids if skip_own else None)
-        found = scores != NO_SCORE
-        owners = found.nonzero()[0]
+        vectors = fitted(vectors[asking], tree.pages[0].vectors.shape[1])
+        ids, scores = tree.search(vectors, k, query_ids[asking] if skip_own else None, floors[asking])
+        if computed is not None:
+            computed.add(tree.computed)
+        found = (scores != NO_SCORE) & (scores >= floors[asking, None])
+        owners = asking[found.nonzero()[0]]
         return pa.table([query_ids[owners], hashes[owners], ids[found], scores[found]], schema=_HIT)
 
-    dealt = queries.withColumns({"query_hash": F.xxhash64("vector"), "block": _deal(blocks)})
-    asked = _spread_groups(dealt, "block").applyInArrow(gather, from_arrow_schema(_BLOCK))
-    hits = (
-        _spread_groups(index.pages.withColumn("block", _each_of(blocks)), "shard", "block")
-        .cogroup(_spread_groups(asked.withColumn("shard", _each_of(index.shards)), "shard", "block"))
+    blocks = staged(_spread_groups(queries, "block").applyInArrow(gather, from_arrow_schema(_BLOCK)), "blocks")
+    visits = blocks.withColumn("shard", F.explode("shards")).drop("shards")
+    visitors = blocks.select(F.col("block").alias("visitor"), F.explode("shards").alias("shard"))
+    return (
+        _spread_groups(index.pages.join(visitors, "shard"), "shard", "visitor")
+        .cogroup(_spread_groups(visits, "shard", "block"))
         .applyInArrow(search, from_arrow_schema(_HIT))
     )
+
+
+def top_k(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    skip_own: bool = True,
+    block_queries: int = BLOCK_QUERIES,
+    computed: Accumulator | None = None,
+) -> DataFrame:
+    """`(query_id, rank, vec_id, score)`: the `k` highest inner products of each quantised query.
+
+    Ties go to the smaller `vec_id`. With fewer than `k` candidates all are returned, and an empty
+    table on either side gives no rows. With `skip_own`, rows that have the query's id are no
+    candidates. A shorter vector counts as padded with zeros. A repeated candidate takes a rank for
+    each copy; a repeated query is answered once. Vectors of any length take part; the job fails
+    only if a score that it must return does not fit into 64 bits.
+
+    Trees and queries travel as packed matrices, a block of queries as one row. An accumulator given as
+    `computed` counts the scores of pivots and tree entries, to show how much of a scan the index spares.
+    """
+    shards, key = index.cells.first_shards[-1], ["query_id", "query_hash"]
+    queries = _in_blocks(queries if shards else queries.limit(0), index.cells, block_queries)
+    hits = _hits(index, queries.withColumn("floor", F.lit(NO_SCORE)), k, skip_own, computed, at_home=True)
+    if shards > 1:
+        hits = staged(hits, "hits")
+        floors = hits.groupBy(key).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+        bounded = queries.join(floors, key, "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+        hits = hits.union(_hits(index, bounded, k, skip_own, computed, at_home=False))
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     too_large = F.raise_error(F.format_string("the score of vectors %s and %s exceeds 64 bits", "query_id", "vec_id"))
     score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(too_large)
