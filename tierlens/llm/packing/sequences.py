@@ -16,9 +16,8 @@ from tierlens.distributed.staging import staged
 from tierlens.llm.packing.bin_completion import Stock, complete_bins
 from tierlens.llm.support.batches import group_bounds, per_worker, release_memory, slabs
 from tierlens.llm.support.ragged import Ragged, offsets_of, positions_within
-from tierlens.llm.tokens.encoder import Encoder
+from tierlens.llm.tokens.merging import MergingEncoder
 from tierlens.llm.tokens.threads import limit_threads
-from tierlens.llm.tokens.word_cache import CACHED_SLAB_BYTES
 
 CAPACITY = 2048
 
@@ -28,6 +27,9 @@ POOL_DOCUMENTS = 8192
 # How many fillings the search may enumerate for each piece of a pool.
 EFFORT = 40
 
+# Tokenizing briefly takes some twenty times the size of the text.
+_SLAB_BYTES = 2 * 2**20
+
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE = ["sequence_id", "offset", "gap"]
 _POOL_SHIFT = 32
@@ -61,12 +63,12 @@ def cut_pieces(
     others are full. `ids` holds little-endian unsigned 32-bit numbers. A null or empty text is the
     end id alone. A null or repeated `doc_id` is passed on as it is. Other columns are ignored.
     """
-    encoder = per_worker(documents.sparkSession, Encoder, Path(tokenizer_path).read_bytes())
+    encoder = per_worker(documents.sparkSession, MergingEncoder, Path(tokenizer_path).read_bytes())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limit_threads(1)
         for batch in batches:
-            for slab in slabs(batch["text"], CACHED_SLAB_BYTES):
+            for slab in slabs(batch["text"], _SLAB_BYTES):
                 yield _pieces(batch["doc_id"][slab], encoder().encode(batch["text"][slab]), capacity, end_id)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, _PIECE)
