@@ -71,5 +71,7 @@ class Cells:
 
     def shards_in_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
         """The shards in which any of the queries may gain."""
-        flags = [self._in_reach(queries[rows], floors[rows], slice(None)).any(axis=0) for rows in _portions(len(floors))]
-        return np.flatnonzero(np.repeat(np.any(flags, axis=0), np.diff(self.first_shards)))
+        wanted = np.zeros(len(self.pivots), bool)
+        for rows in _portions(len(queries)):
+            wanted |= self._in_reach(queries[rows], floors[rows], slice(None)).any(axis=0)
+        return np.flatnonzero(np.repeat(wanted, np.diff(self.first_shards)))

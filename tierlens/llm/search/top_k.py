@@ -113,7 +113,7 @@ def _pivots(vectors: DataFrame, shard_rows: int) -> np.ndarray:
 
 
 def _into_shards(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, Cells]:
-    """Give each vector a `shard` of its nearest pivot's cell. A crowded cell is dealt by hash to as many as it needs."""
+    """Give each vector a `shard` of its nearest pivot's cell. A crowded cell is dealt by hash to several."""
     pivots = _pivots(vectors, shard_rows)
 
     @F.arrow_udf("cell long, distance double")
@@ -199,8 +199,8 @@ def _hits(
             return _HIT.empty_table()
         shard, vectors = pages["shard"][0].as_py(), _unpack(block["vectors"][0])
         query_ids, hashes, homes, floors = (block[name][0].values.to_numpy() for name in _PER_QUERY)
-        asking = np.flatnonzero(homes == shard if at_home else (homes != shard) & cells.may_gain(vectors, floors, shard))
-        if not len(asking):
+        wanted = homes == shard if at_home else (homes != shard) & cells.may_gain(vectors, floors, shard)
+        if not len(asking := np.flatnonzero(wanted)):
             return _HIT.empty_table()
         tree = _open_tree(pages)
         vectors = fitted(vectors[asking], tree.pages[0].vectors.shape[1])
