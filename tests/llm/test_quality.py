@@ -9,7 +9,7 @@ import pytest
 from tests.building import rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose, write_folder
 from tierlens.llm import queries
-from tierlens.llm.quality.boosting import BoostedTrees, fit_trees
+from tierlens.llm.quality.boosting import BoostedTrees, BoostingSettings, fit_trees
 from tierlens.llm.quality.classifier import filter_by_quality, quality_score, train_classifier
 from tierlens.llm.quality.statistics import feature_matrix, text_statistics
 
@@ -47,6 +47,32 @@ def test_trees_learn_an_interaction_and_are_walked_like_plain_trees():
         assert model.probabilities(row[None])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def plain_tree(matrix, gradients, hessians, rows, depth, settings):
+    """Each leaf's rows and value, found by trying every value of every feature as the threshold."""
+
+    def worth(side):
+        return gradients[side].sum() ** 2 / (hessians[side].sum() + settings.l2)
+
+    splits = [(rows[column <= value], rows[column > value]) for column in matrix[rows].T for value in set(column)]
+    splits = [sides for sides in splits if depth and min(map(len, sides)) >= settings.min_leaf_rows]
+    best = max(splits, key=lambda sides: sum(map(worth, sides)), default=None)
+    if best is None or sum(map(worth, best)) - worth(rows) <= settings.min_gain:
+        return [(rows, -settings.learning_rate * gradients[rows].sum() / (hessians[rows].sum() + settings.l2))]
+    return [leaf for side in best for leaf in plain_tree(matrix, gradients, hessians, side, depth - 1, settings)]
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    random, settings = np.random.default_rng(1), BoostingSettings(trees=8, depth=3)
+    matrix = random.integers(0, 12, (600, 4)).astype(np.float32)
+    truth = (matrix[:, 0] * matrix[:, 1] + random.normal(0, 15, 600) > 30).astype(int)
+    margins = np.full(600, np.log((truth.sum() + 1) / (601 - truth.sum())))
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        for rows, value in plain_tree(matrix, chances - truth, chances * (1 - chances), np.arange(600), 3, settings):
+            margins[rows] += value
+    assert fit_trees(matrix, truth, settings).probabilities(matrix) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_held_out_labels_are_predicted_but_never_read(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     scores = queries.quality_scores(spark, str(folder)).toPandas().sort_values("doc_id", ignore_index=True)

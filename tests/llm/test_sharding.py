@@ -1,3 +1,4 @@
+import math
 import zlib
 
 import numpy as np
@@ -37,6 +38,32 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     assert (np.abs(np.diff(visits[:, 1:], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_curve(bits):
+    """The cells of a square in the order of the Hilbert curve: four turned copies of the next smaller one."""
+    if not bits:
+        return [(0, 0)]
+    smaller, half = plain_curve(bits - 1), 2 ** (bits - 1)
+    return [
+        *((y, x) for x, y in smaller),
+        *((x, y + half) for x, y in smaller),
+        *((x + half, y + half) for x, y in smaller),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in smaller),
+    ]
+
+
+def plain_cells(values, cells):
+    bounds = [sorted(values)[math.ceil(border * len(values) / cells) - 1] for border in range(1, cells)]
+    return [sum(bound < value for bound in bounds) for value in values]
+
+
+def test_shards_are_those_of_a_plain_sort_along_the_curve(points):
+    ids, *dimensions = zip(*rows_of(points, "doc_id", "source", "score"))
+    places = map(plain_curve(4).index, zip(*(plain_cells(values, 16) for values in dimensions)))
+    expected = [(doc_id, place, at * 7 // len(ids)) for at, (place, doc_id) in enumerate(sorted(zip(places, ids)))]
+    found = assign_shards(points, ["source", "score"], 7, bits=4)
+    assert rows_of(found, "doc_id", "curve_index", "shard") == sorted(expected)
+
+
 def test_shards_have_equal_counts_whatever_the_layout(points, either_size):
     assigned = assign_shards(points, ["source", "score"], 7).toPandas()
     assert_gapless_runs(assigned)
