@@ -114,8 +114,9 @@ _FULL_NAME = _TWO_CAPITALS + _any_of([
 ])
 _STRUCTURED = [shape.label + shape.body for shape in SHAPES.values()]
 
-# Most words are plain lower-case letters before a space. One test spares them all the others.
-_NO_PLAIN_WORD = r"(?![a-z]{1,30}+[ ,\n](?![=:]))"
+# A mention starts with a letter, a digit or a phone number's sign, and never with a plain lower-case word
+# before a space or the end of a sentence. This one test spares most places all the others.
+_NO_PLAIN_WORD = r"(?=[\p{L}\p{N}(+])(?!\p{Ll}{1,30}+(?:[ ,\n](?![=:])|[.!?;]\s))"
 
 ANYTHING = _START + _NO_PLAIN_WORD + _any_of([*_STRUCTURED, _FULL_NAME])
 STRUCTURED = _START + _NO_PLAIN_WORD + _any_of(_STRUCTURED)
