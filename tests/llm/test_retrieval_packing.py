@@ -119,6 +119,23 @@ def test_a_mass_of_copies_is_dealt_to_many_shards(spark):
     assert sum(sizes) == 3000 and max(sizes) < 200
 
 
+def test_a_mass_of_repeated_rows_is_dealt_to_many_shards_and_none_is_lost(spark, either_size):
+    rows = [(number, on_topic(number, 500)) for number in range(1000)]
+    rows += [rows[7]] * 1000 + [(None, None)] * 1000
+    tables = [documents(spark, rows, parts).select("doc_id", "text") for parts in (1, 4)]
+    corpus = spark.sparkContext.broadcast(CorpusStatistics(tables[0]))
+    sharded, again = (with_shards(table, corpus, 50_000).collect() for table in tables)
+    assert Counter(sharded) == Counter(again)
+    assert Counter((row.doc_id, row.text) for row in sharded) == Counter(rows)
+    assert max(Counter(row.shard for row in sharded).values()) < 300
+
+
+def test_tasks_grow_with_the_corpus_beyond_the_sessions_partitions(spark, path):
+    table = documents(spark, [(number, on_topic(number, 60)) for number in range(600)])
+    few, many = (pack_by_retrieval(table, path, END, 256, size).rdd.getNumPartitions() for size in (2**22, 2_000))
+    assert few == 1 and many > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("content", ["ordinary", "no terms", "no rows"])
 def test_the_report_on_a_data_folder(spark, data_root, tmp_path, ids_of, content):
     texts = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()

@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import lookup
+from tierlens.distributed.joins import lookup, measure
+from tierlens.distributed.staging import staged
 from tierlens.llm.packing.bm25 import CorpusStatistics, InvertedIndex, terms_of
 from tierlens.llm.support.batches import by_slabs, group_bounds, per_worker, whole_groups
 from tierlens.llm.support.ragged import Ragged, offsets_of
@@ -32,6 +33,8 @@ SHARD_BYTES = 6 * 2**20
 # What a row weighs beside its text, so that a shard of very short documents is bounded in rows too.
 _ROW_BYTES = 256
 
+_MOST_CELLS_PER_TASK = 16
+
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _WINDOW_BITS = 24
 
@@ -101,19 +104,54 @@ def _key_term(corpus: Broadcast) -> Column:
     return key_term("text")
 
 
+def _weight() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+
+
+def _cell_count(corpus: CorpusStatistics, shard_bytes: int) -> int:
+    return max(1, math.ceil((corpus.text_bytes + _ROW_BYTES * corpus.documents) / shard_bytes))
+
+
+def _spread(rows: DataFrame, cells: int, *keys: str) -> DataFrame:
+    """Partition by `keys`, beyond the session's number of partitions if a task would get too many cells."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(min(cells, usual), cells // _MOST_CELLS_PER_TASK), *keys)
+
+
+def _in_portions(rows: DataFrame, cells: int, shard_bytes: int) -> DataFrame:
+    """The same rows with a `portion`, which numbers the copies of each a shard's worth at a time.
+
+    No hash tells equal rows apart, so they are counted where they lie and made anew by many tasks.
+    """
+    count, portion = F.col("count"), F.col("portion")
+    size = F.greatest(F.floor(shard_bytes / _weight()), F.lit(1))
+    counted = rows.groupBy(rows.columns).count()
+    portions = counted.withColumn("portion", F.explode(F.sequence(F.lit(0), F.floor((count - 1) / size))))
+    copy = F.explode(F.sequence(F.lit(1), F.least(size, count - portion * size)))
+    return _spread(portions, cells, "draw", "portion").withColumn("copy", copy).drop("count", "copy")
+
+
 def with_shards(documents: DataFrame, corpus: Broadcast, shard_bytes: int) -> DataFrame:
     """`(doc_id, text, shard, draw)`, where `draw` is a hash of the row.
 
     Key terms are hashed to cells of about a shard each. A cell that a common term or a mass of copies makes
-    heavier is dealt out by `draw` to as many shards as it needs. Only such cells are looked up. Rows that
-    agree in both id and text stay together, so give a mass of copies distinct ids.
+    heavier is dealt out by `draw` to as many shards as it needs. Only such cells are looked up. A row that is
+    repeated, id and all, for more than a shard goes to its cell's shards in turn.
     """
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    cells = max(1, math.ceil((corpus.value.text_bytes + _ROW_BYTES * corpus.value.documents) / shard_bytes))
+    cells = _cell_count(corpus.value, shard_bytes)
     rows = documents.withColumns({"cell": F.pmod(F.hash(_key_term(corpus)), F.lit(cells)), "draw": F.xxhash64("*")})
-    parts = rows.groupBy("cell").agg(F.round(F.sum(weight) / shard_bytes).cast("long").alias("parts"))
-    part = F.pmod("draw", F.coalesce("parts", F.lit(1)))
-    dealt = lookup(rows, parts.where("parts > 1"), ["cell"])
+    weights = rows.groupBy("cell", "draw").agg(F.sum(_weight()).alias("weight"), F.count("*").alias("copies"))
+    weights = staged(weights, "weights")
+    masses = measure(weights.where((F.col("copies") > 1) & (F.col("weight") > shard_bytes)).select("draw"))
+    numbered = rows.withColumn("portion", F.lit(0))
+    if masses.rows:
+        repeated = _in_portions(rows.join(masses.table, "draw", "left_semi"), cells, shard_bytes)
+        numbered = numbered.join(masses.table, "draw", "left_anti").unionByName(repeated)
+
+    sizes = weights.groupBy("cell").agg(F.round(F.sum("weight") / shard_bytes).cast("long").alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    part = (F.pmod("draw", parts) + F.col("portion")) % parts
+    dealt = lookup(numbered, sizes.where("parts > 1"), ["cell"])
     return dealt.select("doc_id", "text", (part * cells + F.col("cell")).alias("shard"), "draw")
 
 
@@ -153,5 +191,5 @@ def pack_by_retrieval(
             for start, stop in pairwise(group_bounds(rows, ["shard"]).tolist()):
                 yield pack_shard(rows[start:stop])
 
-    sharded = with_shards(documents, corpus, shard_bytes).repartition("shard")
+    sharded = _spread(with_shards(documents, corpus, shard_bytes), _cell_count(corpus.value, shard_bytes), "shard")
     return sharded.sortWithinPartitions("shard", "draw", "doc_id").mapInArrow(pack, _PIECE)
