@@ -12,7 +12,7 @@ from tierlens.domain import RANKED_PLAYLISTS
 from tierlens.models.forest import Forest
 from tierlens.models.metrics import mean_absolute_error, root_mean_squared_error
 from tierlens.models.scoring import Models, row_score
-from tierlens.models.training import MIN_TRAINING_ROWS, ForestSettings, TrainingSet, fit_forests
+from tierlens.models.training import MIN_TRAINING_ROWS, ForestSettings, TrainingSet, fit_forests, stage_examples
 from tierlens.operators.features import null_counts, select_features
 from tierlens.operators.players import filter_segment
 from tierlens.operators.sampling import deal_folds
@@ -47,50 +47,50 @@ def tune_depth(
     shallow forest is the top of a deep one: each fold is fitted once and read at every depth.
     """
     spark = players.sparkSession
-    with cached(filter_segment(players, playlists)) as rows:
-        replays = rows.groupBy("playlist_id").agg(F.count_distinct("replay_id").alias("replays"))
-        eligible = replays.where(F.col("replays") >= MIN_REPLAYS_PER_FOLD * folds)
-        features = select_features(null_counts(rows), statistic_columns(rows))
-        subjects = features.join(eligible, "playlist_id", "left_semi").collect()
-        dealt = deal_folds(rows, folds, settings.seed)
-
-        deepest = replace(settings, max_depth=max(depths))
-        fold_models = fit_forests(spark, {
-            f"{playlist}/{fold}": TrainingSet(
-                filter_segment(dealt, [playlist]).where(F.col("fold") != fold),
-                size - size // folds,
-                features,
-                deepest,
-            )
-            for playlist, size, features in subjects
-            for fold in range(folds)
-        })
-        guesses = F.array(*(
-            F.struct(
-                F.lit(depth).alias("max_depth"),
-                row_score(rows, fold_models, _variant("fold"), depth).alias("score"),
-            )
-            for depth in depths
-        ))
-        best_first = Window.partitionBy("playlist_id").orderBy("rmse", "max_depth")
-        trials = materialize(
-            filter_segment(dealt, [subject.playlist_id for subject in subjects])
-            .select("playlist_id", "tier", F.inline(guesses))
-            .groupBy("playlist_id", "max_depth")
-            .agg(F.count("*").alias("n"), *_errors(F.col("score.raw_prediction")))
-            .withColumn("chosen", F.row_number().over(best_first) == 1)
+    rows = stage_examples(players, playlists)
+    replays = rows.groupBy("playlist_id").agg(F.count_distinct("replay_id").alias("replays"))
+    eligible = replays.where(F.col("replays") >= MIN_REPLAYS_PER_FOLD * folds)
+    features = select_features(null_counts(rows), statistic_columns(rows))
+    subjects = features.join(eligible, "playlist_id", "left_semi").collect()
+    dealt = deal_folds(rows, folds, settings.seed)
+
+    deepest = replace(settings, max_depth=max(depths))
+    fold_models = fit_forests(spark, {
+        f"{playlist}/{fold}": TrainingSet(
+            filter_segment(dealt, [playlist]).where(F.col("fold") != fold),
+            size - size // folds,
+            features,
+            deepest,
+        )
+        for playlist, size, features in subjects
+        for fold in range(folds)
+    })
+    guesses = F.array(*(
+        F.struct(
+            F.lit(depth).alias("max_depth"),
+            row_score(rows, fold_models, _variant("fold"), depth).alias("score"),
         )
+        for depth in depths
+    ))
+    best_first = Window.partitionBy("playlist_id").orderBy("rmse", "max_depth")
+    trials = materialize(
+        filter_segment(dealt, [subject.playlist_id for subject in subjects])
+        .select("playlist_id", "tier", F.inline(guesses))
+        .groupBy("playlist_id", "max_depth")
+        .agg(F.count("*").alias("n"), *_errors(F.col("score.raw_prediction")))
+        .withColumn("chosen", F.row_number().over(best_first) == 1)
+    )
 
-        chosen = dict(trials.where("chosen").select("playlist_id", "max_depth").collect())
-        return trials, fit_forests(spark, {
-            playlist: TrainingSet(
-                filter_segment(rows, [playlist]),
-                size,
-                features,
-                replace(settings, max_depth=chosen[playlist]),
-            )
-            for playlist, size, features in subjects
-        })
+    chosen = dict(trials.where("chosen").select("playlist_id", "max_depth").collect())
+    return trials, fit_forests(spark, {
+        playlist: TrainingSet(
+            filter_segment(rows, [playlist]),
+            size,
+            features,
+            replace(settings, max_depth=chosen[playlist]),
+        )
+        for playlist, size, features in subjects
+    })
 
 
 def _season_histories(rows: DataFrame) -> DataFrame:
