@@ -4,7 +4,7 @@ import pytest
 
 from tests.building import rows_of, table
 from tests.test_training import QUICK, SPEED, telling_replays
-from tierlens.models import training
+from tierlens.models import training, validation
 from tierlens.operators.players import player_rows
 from tierlens.plans import train
 
@@ -22,3 +22,9 @@ def test_tuning_reads_each_fold_at_every_depth(spark, tmp_path):
     trials = train.tune_tier_models(player_rows(table(spark, telling_replays(60)), SPEED), str(tmp_path), [1, 3], QUICK)
     found = rows_of(trials.selectExpr("max_depth", "n", "rmse = 0 AS flawless", "chosen"))
     assert found == [(1, 120, False, False), (3, 120, True, True)]
+
+
+def test_a_backtest_learns_from_earlier_seasons(spark):
+    replays = telling_replays(40, season=1) + telling_replays(4, "n", season=2)
+    result = validation.season_backtest(player_rows(table(spark, replays), SPEED, ["season"]), QUICK)
+    assert rows_of(result) == [("ranked-doubles", 2, 80, 8, 6, 1.0, 0.0, 0.0)]

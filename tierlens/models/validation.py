@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.distributed.joins import lookup
-from tierlens.distributed.staging import cached, materialize
+from tierlens.distributed.staging import materialize
 from tierlens.domain import RANKED_PLAYLISTS
 from tierlens.models.forest import Forest
 from tierlens.models.metrics import mean_absolute_error, root_mean_squared_error
@@ -126,34 +126,34 @@ def season_backtest(
     `players` must carry its replay's `season`. Features too are chosen from earlier seasons only.
     """
     keys = ["playlist_id", "season"]
-    with cached(filter_segment(players, playlists).where("season IS NOT NULL")) as rows:
-        histories = materialize(_season_histories(rows))
-        models = fit_forests(players.sparkSession, {
-            f"{past.playlist_id}/{past.season}": TrainingSet(
-                filter_segment(rows, [past.playlist_id]).where(F.col("season") < past.season),
-                past.player_rows,
-                past.features,
-                settings,
-            )
-            for past in histories.collect()
-        })
-        facts = histories.select(
-            *keys,
-            "mean_tier",
-            F.col("player_rows").alias("train_rows"),
-            F.size("features").alias("feature_count"),
+    rows = stage_examples(players.where("season IS NOT NULL"), playlists)
+    histories = materialize(_season_histories(rows))
+    models = fit_forests(players.sparkSession, {
+        f"{past.playlist_id}/{past.season}": TrainingSet(
+            filter_segment(rows, [past.playlist_id]).where(F.col("season") < past.season),
+            past.player_rows,
+            past.features,
+            settings,
         )
-        return materialize(
-            lookup(rows, facts, keys, "inner")
-            .withColumn("score", row_score(rows, models, _variant("season")))
-            .groupBy(*keys, "train_rows")
-            .agg(
-                F.count("*").alias("scored_rows"),
-                F.max("feature_count").alias("feature_count"),
-                mean_absolute_error(F.col("mean_tier")).alias("baseline_mae"),
-                *_errors(F.col("score.raw_prediction")),
-            )
+        for past in histories.collect()
+    })
+    facts = histories.select(
+        *keys,
+        "mean_tier",
+        F.col("player_rows").alias("train_rows"),
+        F.size("features").alias("feature_count"),
+    )
+    return materialize(
+        lookup(rows, facts, keys, "inner")
+        .withColumn("score", row_score(rows, models, _variant("season")))
+        .groupBy(*keys, "train_rows")
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.max("feature_count").alias("feature_count"),
+            mean_absolute_error(F.col("mean_tier")).alias("baseline_mae"),
+            *_errors(F.col("score.raw_prediction")),
         )
+    )
 
 
 def compare_models(players: DataFrame, stored: Models, fresh: Models) -> DataFrame:
