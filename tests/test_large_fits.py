@@ -2,11 +2,15 @@
 
 import pytest
 
-from tests.building import rows_of, table
+from tests.building import fetch, rows_of, stored, table
 from tests.test_training import QUICK, SPEED, telling_replays
 from tierlens.models import training, validation
 from tierlens.operators.players import player_rows
+from tierlens.operators.sampling import SplitSizes
 from tierlens.plans import train
+from tierlens.plans.rebuild import Rebuild
+from tierlens.schema import FETCH
+from tierlens.sources.replay_store import ReplayStore
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -28,3 +32,15 @@ def test_a_backtest_learns_from_earlier_seasons(spark):
     replays = telling_replays(40, season=1) + telling_replays(4, "n", season=2)
     result = validation.season_backtest(player_rows(table(spark, replays), SPEED, ["season"]), QUICK)
     assert rows_of(result) == [("ranked-doubles", 2, 80, 8, 6, 1.0, 0.0, 0.0)]
+
+
+@pytest.fixture(scope="module")
+def rebuild(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rebuild")
+    store = ReplayStore(spark, f"{folder}/store", stored(spark, folder, telling_replays(40)))
+    fetches = table(spark, [fetch(i, body) for i, body in enumerate(telling_replays(4, "n"))], FETCH)
+    return Rebuild(store, fetches, str(folder), SplitSizes(8, 12), QUICK)
+
+
+def test_a_rebuild_evaluates_its_forests(rebuild):
+    assert rows_of(rebuild.run()) == [("ranked-doubles", 8, 12, 68, True, 24, 0.0, 1.0)]
