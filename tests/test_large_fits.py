@@ -44,3 +44,9 @@ def rebuild(spark, tmp_path_factory):
 
 def test_a_rebuild_evaluates_its_forests(rebuild):
     assert rows_of(rebuild.run()) == [("ranked-doubles", 8, 12, 68, True, 24, 0.0, 1.0)]
+
+
+def test_a_rebuild_counts_the_confusion_of_its_forests(rebuild):
+    rebuild.run()
+    counted = rows_of(rebuild.confusion().where("n > 0"), "tier", "prediction", "n")
+    assert counted == [(tier, tier, 6) for tier in range(1, 5)]
