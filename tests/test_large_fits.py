@@ -5,11 +5,13 @@ import pytest
 from tests.building import fetch, rows_of, stored, table
 from tests.test_training import QUICK, SPEED, telling_replays
 from tierlens.models import training, validation
+from tierlens.operators.analysis import analyze_replays
 from tierlens.operators.players import player_rows
 from tierlens.operators.sampling import SplitSizes
 from tierlens.plans import train
 from tierlens.plans.rebuild import Rebuild
-from tierlens.schema import FETCH
+from tierlens.schema import FETCH, PLAYER_TABLE
+from tierlens.sources.model_store import load_models
 from tierlens.sources.replay_store import ReplayStore
 
 
@@ -50,3 +52,16 @@ def test_a_rebuild_counts_the_confusion_of_its_forests(rebuild):
     rebuild.run()
     counted = rows_of(rebuild.confusion().where("n > 0"), "tier", "prediction", "n")
     assert counted == [(tier, tier, 6) for tier in range(1, 5)]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, tmp_path_factory):
+    folder, players = str(tmp_path_factory.mktemp("models")), player_rows(table(spark, telling_replays(60)), SPEED)
+    return players, folder, train.train_tier_models(players, folder, QUICK)
+
+
+def test_fresh_forests_analyze_unseen_replays(spark, trained):
+    _, folder, _ = trained
+    unseen, peers = table(spark, telling_replays(4, "n")), table(spark, [], PLAYER_TABLE)
+    analyzed = analyze_replays(unseen, load_models(spark, folder), peers)
+    assert rows_of(analyzed, "id", "match_tier") == [(f"n{i}", i + 1) for i in range(4)]
