@@ -65,3 +65,10 @@ def test_fresh_forests_analyze_unseen_replays(spark, trained):
     unseen, peers = table(spark, telling_replays(4, "n")), table(spark, [], PLAYER_TABLE)
     analyzed = analyze_replays(unseen, load_models(spark, folder), peers)
     assert rows_of(analyzed, "id", "match_tier") == [(f"n{i}", i + 1) for i in range(4)]
+
+
+def test_saved_forests_score_every_row_as_before(spark, trained, tmp_path):
+    players, folder, run = trained
+    loaded, fitted = load_models(spark, folder)["ranked-doubles"], run.models["ranked-doubles"]
+    assert loaded.trees.to_pylist() == fitted.trees.to_pylist()
+    assert train.score_players(players, folder, str(tmp_path)).where("raw_prediction = tier").count() == 120
