@@ -72,3 +72,8 @@ def test_saved_forests_score_every_row_as_before(spark, trained, tmp_path):
     loaded, fitted = load_models(spark, folder)["ranked-doubles"], run.models["ranked-doubles"]
     assert loaded.trees.to_pylist() == fitted.trees.to_pylist()
     assert train.score_players(players, folder, str(tmp_path)).where("raw_prediction = tier").count() == 120
+
+
+def test_forests_are_measured_on_the_held_out_quarter(trained):
+    _, _, run = trained
+    assert rows_of(run.metrics, "train_rows", "holdout_rows", "rmse", "r2") == [(90, 30, 0.0, 1.0)]
