@@ -11,7 +11,7 @@ from tierlens.operators.sampling import SplitSizes
 from tierlens.plans import train
 from tierlens.plans.rebuild import Rebuild
 from tierlens.schema import FETCH, PLAYER_TABLE
-from tierlens.sources.model_store import load_models
+from tierlens.sources.model_store import load_models, read_manifest
 from tierlens.sources.replay_store import ReplayStore
 
 
@@ -77,3 +77,9 @@ def test_saved_forests_score_every_row_as_before(spark, trained, tmp_path):
 def test_forests_are_measured_on_the_held_out_quarter(trained):
     _, _, run = trained
     assert rows_of(run.metrics, "train_rows", "holdout_rows", "rmse", "r2") == [(90, 30, 0.0, 1.0)]
+
+
+def test_the_only_telling_feature_has_all_the_importance(spark, trained):
+    _, folder, _ = trained
+    ranking = train.feature_ranking(read_manifest(spark, folder))
+    assert rows_of(ranking.where("importance != 0"), "position", "feature", "importance") == [(1, *SPEED, 1.0)]
