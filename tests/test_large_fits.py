@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import fetch, rows_of, stored, table
+from tests.building import fetch, forest, rows_of, stored, table
 from tests.test_training import QUICK, SPEED, telling_replays
 from tierlens.models import training, validation
 from tierlens.operators.analysis import analyze_replays
@@ -83,3 +83,9 @@ def test_the_only_telling_feature_has_all_the_importance(spark, trained):
     _, folder, _ = trained
     ranking = train.feature_ranking(read_manifest(spark, folder))
     assert rows_of(ranking.where("importance != 0"), "position", "feature", "importance") == [(1, *SPEED, 1.0)]
+
+
+def test_fresh_forests_beat_a_stored_constant(trained):
+    players, _, run = trained
+    comparison = validation.compare_models(players, {"ranked-doubles": forest([], [{"value": 2.0}])}, run.models)
+    assert rows_of(comparison, "n", "stored_mae", "fresh_mae", "fresh_is_better") == [(120, 1.0, 0.0, True)]
