@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import player, replay, rows_of, table
+from tests.traffic import traffic
 from tierlens.distributed import networks
 from tierlens.distributed.components import TASK_EDGES
 from tierlens.domain import SERIES
@@ -136,6 +137,16 @@ def test_a_chain_of_a_thousand_replays_takes_few_rounds(spark, monkeypatch, task
     assert len(rounds) <= 36
 
 
+def test_the_rounds_over_a_large_network_broadcast_nothing(spark):
+    arcs = [(f"n{a:02}", f"n{b:02}", 1.0, 0.0, 0.0) for i in range(9) for a, b in ((i, i + 1), (i + 1, i))]
+    ends = [("n00", None, 0.0, 1.0, 0.0), ("n09", None, 0.0, 1.0, 11.0)]
+    rows = spark.createDataFrame(arcs + ends, "key string, other string, weight double, anchors double, pull double")
+    with traffic(spark) as moved:
+        solved = rows_of(networks._solve_distributed(rows, 1e-7))
+    assert [value for _, value in solved] == pytest.approx(list(range(1, 11)))
+    assert moved["broadcasts"] == 0
+
+
 def test_each_player_has_the_style_of_the_nearest_settled_centre(sample, tmp_path):
     players = filter_segment(player_rows(sample["replays"], list(TRAITS.values())), TEAM_PLAYLISTS)
     members = cluster_play_styles(sample["replays"], sample["population"], str(tmp_path)).toPandas()
