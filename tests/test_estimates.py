@@ -99,6 +99,14 @@ def test_ratings_are_the_least_squares_solution(spark, either_size):
     assert ratings == pytest.approx(expected, abs=1e-3)
 
 
+def test_no_iteration_of_the_ratings_broadcasts_its_vector(spark):
+    replays = table(spark, [replay("m", ["a"], ["b"], (3, 0), 5)])
+    with traffic(spark) as moved:
+        ratings = rows_of(result_ratings(replays), "player_id", "rating")
+    assert ratings == [("pc.a", pytest.approx(6)), ("pc.b", pytest.approx(4))]
+    assert moved["broadcasts"] == 0
+
+
 def test_inferred_tiers_rise_evenly_along_a_chain_and_islands_get_none(spark, either_size):
     chain = [replay(f"link{i}", [f"p{i}", f"p{i}"], [f"p{i + 1}", f"once{i}"], tier=None) for i in range(4)]
     ends = [replay("low", ["p0"], [], tier=-2), replay("high", ["p4"], None, tier=8, playlist_id=None)]
