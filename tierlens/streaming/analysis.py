@@ -14,6 +14,7 @@ from tierlens.operators.analysis import analyze_replays, analyzed_players, rejec
 from tierlens.operators.annotation import annotate_replays
 from tierlens.operators.evaluation import prediction_pairs
 from tierlens.operators.requests import replay_directory, resolve_requests
+from tierlens.sources.documents import DOCUMENT_FILES
 from tierlens.sources.publishing import write_once
 from tierlens.sources.versioned import SnapshotTable
 from tierlens.streaming.runner import checkpointed
@@ -22,15 +23,16 @@ from tierlens.streaming.runner import checkpointed
 def analyze_stream(
     replays: DataFrame, models: Models, population: DataFrame, folder: str
 ) -> list[DataStreamWriter]:
-    """Write each arriving replay exactly once: annotated to `documents`, or to `rejected`.
+    """Write each arriving replay exactly once: annotated to gzip files in `documents`, or to `rejected`.
 
     A replay's analysis depends on no other, so this is the batch plan itself, and keeps no state.
     """
     documents = annotate_replays(analyze_replays(replays, models, population))
-    outputs = [("documents", "json", documents), ("rejected", "parquet", rejected_replays(replays, models))]
+    rejected = rejected_replays(replays, models)
+    outputs = [("documents", "json", documents, DOCUMENT_FILES), ("rejected", "parquet", rejected, {})]
     return [
-        checkpointed(rows, folder, name).format(kind).option("path", f"{folder}/{name}")
-        for name, kind, rows in outputs
+        checkpointed(rows, folder, name).format(kind).options(path=f"{folder}/{name}", **options)
+        for name, kind, rows, options in outputs
     ]
 
 
