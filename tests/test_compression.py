@@ -5,6 +5,7 @@ import json
 from functools import partial
 
 from tests.building import replay, speed_models, table
+from tierlens.plans.analyze import analyze_corpus
 from tierlens.schema import PLAYER_TABLE
 from tierlens.streaming.analysis import analyze_stream
 from tierlens.streaming.runner import backfill
@@ -23,3 +24,8 @@ def test_the_stream_compresses_its_documents(spark, tmp_path):
     job = partial(analyze_stream, models=speed_models(), population=table(spark, [], PLAYER_TABLE), folder=tmp_path)
     backfill(job, table(spark, list(map(replay, IDS))), deliveries=1)
     assert_whole_and_small(tmp_path.glob("documents/part-*"))
+
+
+def test_the_analysis_job_compresses_its_documents(spark, tmp_path):
+    analyze_corpus(table(spark, list(map(replay, IDS))), speed_models(), table(spark, [], PLAYER_TABLE), str(tmp_path))
+    assert_whole_and_small(tmp_path.glob("*/documents/part-*"))
