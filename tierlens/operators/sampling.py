@@ -7,11 +7,12 @@ partitioned, nor on which task attempt happens to read it.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.distributed.joins import lookup, measure
+from tierlens.distributed.joins import JoinSide, lookup, measure
 from tierlens.distributed.ordered import top_per_group
 from tierlens.domain import SEED, STRATUM
 
@@ -20,6 +21,8 @@ SPLITS = ("population", "test", "train")
 # Peers per cohort in a population of the default size with all 22 tiers present.
 COHORT_SIZE = 136
 
+_SAMPLE_KEY = ["replay_id", "player_id"]
+
 HOLDOUT_SHARE = Fraction(1, 4)
 
 _BANDS_PER_HALVING = 8
@@ -101,18 +104,18 @@ def split_distribution(quotas: DataFrame) -> DataFrame:
     )
 
 
+def _sampled_keys(*samples: DataFrame) -> JoinSide:
+    return measure(reduce(DataFrame.union, (sample.select(_SAMPLE_KEY) for sample in samples)).distinct())
+
+
 def exclude_sampled(players: DataFrame, *samples: DataFrame) -> DataFrame:
     """The player rows whose replay and account occur together in none of the samples."""
-    keys = ["replay_id", "player_id"]
-    for sample in samples:
-        players = players.join(sample.select(keys).distinct(), keys, "left_anti")
-    return players
+    return _sampled_keys(*samples).unmatched(players, _SAMPLE_KEY) if samples else players
 
 
 def only_sampled(players: DataFrame, sample: DataFrame) -> DataFrame:
     """The player rows whose replay and account occur together in the sample."""
-    keys = ["replay_id", "player_id"]
-    return players.join(sample.select(keys).distinct(), keys, "left_semi")
+    return _sampled_keys(sample).matched(players, _SAMPLE_KEY)
 
 
 def _ticket(purpose: str, seed: int, key: Sequence[str]) -> Column:
