@@ -49,6 +49,7 @@ def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row and column stays, null texts included, and an empty table stays empty.
     """
+    tune(spark)
     return replace_personal_data(docs, surrogate_key(spark))
 
 

@@ -22,12 +22,21 @@ CACHED_SLAB_BYTES = 8 * 2**20
 _NEW_WORD_BYTES = 2**17
 _MOST_REMEMBERED_BYTES = 48 * 2**20
 
+# Remembered words lie in chunks of at least this many, so that adding some never copies them all.
+_CHUNK_WORDS = 2**15
+
 
 def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists from each of `bounds` to the next."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def _extended(held: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    *full, last = held.chunks
+    ending = [last, more] if len(last) >= _CHUNK_WORDS else [pa.concat_arrays([last, more])]
+    return pa.chunked_array([*full, *ending])
+
+
 class WordCache:
     """Applies `encode`, which maps a list of words to one value each, to the words of many texts.
 
@@ -40,8 +49,9 @@ class WordCache:
     def __init__(self, encode: Callable[[list[str]], pa.Array], may_cut: np.ndarray) -> None:
         self._encode = encode
         self._may_cut = may_cut
-        self._words = pa.array([], pa.large_binary())
-        self._values = encode([])
+        self._no_values = encode([])
+        self._words = pa.chunked_array([pa.array([], pa.large_binary())])
+        self._values = pa.chunked_array([self._no_values])
 
     def _cut(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
         data = texts.values
@@ -59,18 +69,18 @@ class WordCache:
 
     def _values_of(self, words: pa.Array) -> pa.Array:
         """The values of distinct `words`. New ones are remembered while there is room."""
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words, words)
+        known, values = asked.drop_null().to_numpy(), self._values.filter(asked.is_valid()).chunks
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = np.flatnonzero(places < 0)
-        if not len(unknown):
-            return self._values.take(places)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        values = pa.concat_arrays([self._values, by_slabs(self._encode_new, new_words, _NEW_WORD_BYTES)])
-        if self._words.nbytes + new_words.nbytes + values.nbytes <= _MOST_REMEMBERED_BYTES:
-            self._words, self._values = pa.concat_arrays([self._words, new_words]), values
-        return values.take(places)
+        places[known] = np.arange(len(known))
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(known) + np.arange(len(unknown))
+            new_words = words.take(unknown)
+            values.append(new_values := by_slabs(self._encode_new, new_words, _NEW_WORD_BYTES))
+            size = sum(part.nbytes for part in (self._words, self._values, new_words, new_values))
+            if size <= _MOST_REMEMBERED_BYTES:
+                self._words, self._values = _extended(self._words, new_words), _extended(self._values, new_values)
+        return pa.concat_arrays([self._no_values, *values]).take(places)
 
     def lookup(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The value of every word in order, and the offsets of each text's words. A null text has none."""
